@@ -1 +1 @@
-"""Column expressions for numbers, text, dates, JSON values and map positions. All run in the JVM."""
+"""Column expressions for numbers, text, dates, JSON values and map positions."""

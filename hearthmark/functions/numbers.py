@@ -39,3 +39,13 @@ def ratio_or(numerator: Column, denominator: Column, default: float) -> Column:
 def or_zero(value: Column | str) -> Column:
     """``value`` with null counted as 0."""
     return F.coalesce(value, F.lit(0))
+
+
+def array_sum(values: Column) -> Column:
+    """The sum of a list of doubles, added in order; null if any of them is."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def array_mean(values: Column) -> Column:
+    """The mean of a list of doubles; null if it is empty."""
+    return F.try_divide(array_sum(values), F.array_size(values))

@@ -18,7 +18,7 @@ MIN_USERNAME_LENGTH = 2
 
 UNIQUE_COLUMNS = ("username", "email")
 FORM_ORDER = ("submitted_at", "form_id")
-CREATED, APPLIED, REFUSED, INVALID = "created", "applied", "refused", "invalid"
+CREATED, APPLIED, INSERTED, REFUSED, INVALID = "created", "applied", "inserted", "refused", "invalid"
 
 
 def forms_of_kind(forms: DataFrame, kind: str) -> DataFrame:
@@ -164,7 +164,7 @@ def judge_searches(searches: DataFrame, users: DataFrame, default_time: Column)
         F.when(F.col("city").isNull() | F.col("state_code").isNull() | F.col("user_id").isNull(), "missing_value")
         .when(too_long, "too_long")
         .when(F.col("has_owner").isNull(), "unknown_user")
-        .otherwise("inserted")
+        .otherwise(INSERTED)
     )
-    dated = F.coalesce("date_searched", F.when(F.col("outcome") == "inserted", default_time))
+    dated = F.coalesce("date_searched", F.when(F.col("outcome") == INSERTED, default_time))
     return known.select(*searches.columns, outcome.alias("outcome")).withColumn("date_searched", dated)

@@ -55,11 +55,16 @@ def first_copies(listings: DataFrame) -> DataFrame:
     return kept.select(*listings.columns, "copies")
 
 
+def content_digest(listings: DataFrame, without: Sequence[str] = ()) -> Column:
+    """A digest that copies of a listing share: of all columns but ``row_id`` and those in ``without``."""
+    content = [(name, kind) for name, kind in listings.dtypes if name != "row_id" and name not in without]
+    # Adding zero turns -0.0 into 0.0, which it equals but is not spelt like.
+    return fingerprint(F.struct(*((F.col(n) + 0).alias(n) if kind == "double" else n for n, kind in content)))
+
+
 def narrow(listings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep ``row_id`` and ``columns``; a digest stands in for the ``rest``, so that long texts are never shuffled."""
-    rest = [name for name in listings.columns if name != "row_id" and name not in columns]
-    digest = fingerprint(F.struct(*rest)) if rest else F.lit(None)
-    return null_non_finite(listings).select("row_id", *columns, digest.alias("rest"))
+    return null_non_finite(listings).select("row_id", *columns, content_digest(listings, columns).alias("rest"))
 
 
 def usable_homes(listings: DataFrame, also: Sequence[str] = ()) -> DataFrame:

@@ -113,16 +113,21 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return first_rows(records.withColumn("content", fingerprint(F.col("cells"))), ["content"], RECORD_ID).drop("content")
 
 
-def records_as_listings(records: DataFrame) -> DataFrame:
-    """The typed columns that preparation needs. A cell that should be a number and is none becomes null."""
+def distinct_listings(records: DataFrame) -> DataFrame:
+    """The records of :func:`distinct_records`, with their ``copies`` and only the typed columns that preparation needs.
+
+    A cell that should be a number and is none becomes null. The other cells are shuffled only as part of a digest.
+    """
     cells = F.col("cells")
-    return records.select(
-        *RECORD_ID,
-        cells["prop_type"].alias("prop_type"),
-        cells["address.state_code"].alias("state_code"),
-        *(parse_number(cells[path]).alias(name) for name, path in MEASURE_PATHS.items()),
-        parse_number(cells["price"]).alias("price"),
-    )
+    typed = {
+        "prop_type": cells["prop_type"],
+        "state_code": cells["address.state_code"],
+        **{name: parse_number(cells[path]) for name, path in MEASURE_PATHS.items()},
+        "price": parse_number(cells["price"]),
+    }
+    copies = records.withColumns({**typed, "content": fingerprint(cells)}).groupBy("content", *typed)
+    firsts = copies.agg(F.min(F.struct(*RECORD_ID)).alias("first"), F.count("*").alias("copies"))
+    return firsts.select("first.*", *typed, "copies")
 
 
 def with_row_ids(records: DataFrame) -> DataFrame:

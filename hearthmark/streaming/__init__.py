@@ -1 +1,5 @@
-"""Jobs that keep tables current as files arrive."""
+"""Jobs that keep tables current as files arrive.
+
+Each call works through the files that have come since the last call with the same ``out_dir``, and then returns; run it
+on a schedule. There are no watermarks, because late rows count and a copy must be recognised however late it is.
+"""
