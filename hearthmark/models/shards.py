@@ -60,8 +60,11 @@ def _pack(rows: DataFrame, features: Sequence[str], parts: int) -> RDD:
         table = np.frombuffer(b"".join(row.block for row in blocks)).reshape(-1, width)
         yield number, table[:, 2:].astype(FEATURE_TYPE), table[:, 1].copy(), table[:, 0].astype(np.int8)
 
-    blocks = dealt_by_id(rows, parts).select("fold", "label", *features).mapInArrow(to_bytes, "block BINARY")
-    return blocks.rdd.mapPartitionsWithIndex(to_shard)
+    blocks = dealt_by_id(rows, parts).select("fold", "label", *features).mapInArrow(to_bytes, "block BINARY").rdd
+    if blocks.getNumPartitions() != parts:
+        # Spark leaves out the shuffle of an empty table.
+        blocks = blocks.repartition(parts)
+    return blocks.mapPartitionsWithIndex(to_shard)
 
 
 class Shards:

@@ -7,40 +7,54 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hearthmark.functions.numbers import or_zero
 from hearthmark.models.base import Model, Regressor
 from hearthmark.models.shards import dealt_by_id, shard_count
 from hearthmark.schemas import SEED
 from hearthmark.sources.tables import small_table
 from hearthmark.sources.versions import Version
 
+# The last digits of a mean depend on the order of the rows, and would decide between equally good splits.
+INTERCEPT_DECIMALS = 9
+
 
 @dataclass(frozen=True)
 class TreeModel(Model):
-    """A fitted Spark ML pipeline: the vector assembler and the trees."""
+    """A fitted Spark ML pipeline, whose trees estimate how far a label lies from the ``intercept``."""
 
+    intercept: float
     pipeline: PipelineModel
 
+    SCHEMA = "intercept DOUBLE"
+
     def predict(self, rows: DataFrame) -> DataFrame:
-        return self.pipeline.transform(rows).drop("features")
+        predicted = self.pipeline.transform(rows).drop("features")
+        return predicted.withColumn("prediction", self.intercept + F.col("prediction"))
 
     def save(self, version: Version) -> None:
-        self.pipeline.save(version.path_of("model"))
+        version.write(model=small_table(version.spark, [(self.intercept,)], self.SCHEMA))
+        self.pipeline.save(version.path_of("trees"))
 
     @classmethod
     def load(cls, version: Version) -> "TreeModel":
-        return cls(PipelineModel.load(version.path_of("model")))
+        return cls(version.read("model", cls.SCHEMA).first().intercept, PipelineModel.load(version.path_of("trees")))
 
 
 def _fit_trees(estimator: Estimator, train: DataFrame, features: Sequence[str]) -> TreeModel:
-    """Spark ML draws its random numbers by partition, so the rows are first dealt in a way that depends on ids alone."""
-    count = train.count()
-    rows = dealt_by_id(train, shard_count(count)).select(*features, "label")
+    """Spark ML draws its random numbers by partition, so the rows are first dealt by their ids.
+
+    The labels are centred, so that a tree whose resample happens to be empty predicts their mean and not zero.
+    """
+    count, mean = train.agg(F.count("*"), or_zero(F.avg("label"))).first()
+    intercept = round(mean, INTERCEPT_DECIMALS)
+    rows = dealt_by_id(train, shard_count(count)).select(*features, (F.col("label") - intercept).alias("label"))
     if not count:
         # Spark ML refuses an empty table. Like the other families, the model of no rows predicts zero.
         rows = small_table(train.sparkSession, [[0.0] * len(rows.columns)], rows.schema)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return TreeModel(Pipeline(stages=[assembler, estimator]).fit(rows))
+    return TreeModel(intercept, Pipeline(stages=[assembler, estimator]).fit(rows))
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from hearthmark.operators.ordered import top_rows
 from hearthmark.operators.quantiles import sketched_quantiles
 from hearthmark.operators.registry import champion
 from hearthmark.operators.trials import TIE_DECIMALS
-from hearthmark.plans.preparation import load_model_sets, load_split_homes
+from hearthmark.plans.inputs import load_model_sets, load_split_homes
 from hearthmark.schemas import FEATURES, MODEL_INPUTS
 from hearthmark.sources.model_registry import ModelRegistry
 from hearthmark.sources.tables import read_table

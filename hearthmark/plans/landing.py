@@ -1,4 +1,7 @@
-"""Jobs that land listings as files, and that read the landed objects back into tables."""
+"""Jobs that land listings as files, and that read the landed objects back into tables.
+
+The objects come from the stored table of them, or straight from a bucket or directory named as ``objects_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from hearthmark.operators.joins import lookup
 from hearthmark.operators.offers import distinct_offers
 from hearthmark.operators.records import RECORD_ID, LandedRecords, distinct_records, folder_types, verbatim_records
 from hearthmark.operators.responses import FEEDS, SOLD, listing_cells, of_api, staged_responses
+from hearthmark.plans.inputs import load_objects
 from hearthmark.sources.city_store import CityStore, CsvCityStore
 from hearthmark.sources.objects import LEGACY_SUFFIX, RELANDED, in_folder, read_chunks, reland_objects
 from hearthmark.sources.tables import read_table
@@ -31,13 +35,15 @@ SHOWN_CELLS = {
 }
 
 
-def compile_raw_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compile_raw_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, objects_dir: str | None = None
+) -> DataFrame:
     """Rebuild one cleaned, duplicate-free text table from the landed sold objects, each read by its own header.
 
     Writes ``compiled``, with the columns of all objects, and a ``quarantine`` of the unreadable objects. Returns the
     main cells of every kept record.
     """
-    landed = LandedRecords.read(in_folder(read_table(spark, data_dir, "landed_objects"), SOLD.api))
+    landed = LandedRecords.read(in_folder(load_objects(spark, data_dir, objects_dir), SOLD.api))
     records = stage(distinct_records(landed.records()))
     job_output(spark, out_dir, "raw-table").publish(
         compiled=cells_to_columns(records, landed.united_names()), quarantine=landed.unreadable()
@@ -46,17 +52,19 @@ def compile_raw_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     return records.select(*RECORD_ID, *shown, F.size("cells").alias("filled_cells"))
 
 
-def read_objects_verbatim(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_objects_verbatim(spark: SparkSession, data_dir: str, objects_dir: str | None = None) -> DataFrame:
     """Read the landed objects raw, without header or cleaning, to see what was really stored."""
-    return verbatim_records(read_chunks(read_table(spark, data_dir, "landed_objects")))
+    return verbatim_records(read_chunks(load_objects(spark, data_dir, objects_dir)))
 
 
-def infer_column_types(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def infer_column_types(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, objects_dir: str | None = None
+) -> DataFrame:
     """Find the landed columns whose every value is a number, per object and per folder.
 
     Writes each feed's folder as one table, with those columns as doubles and the others as text.
     """
-    landed = LandedRecords.read(read_table(spark, data_dir, "landed_objects"))
+    landed = LandedRecords.read(load_objects(spark, data_dir, objects_dir))
     profiles = materialize(landed.column_profiles())
     types = materialize(folder_types(profiles))
     with job_output(spark, out_dir, "typed-folders").new_version() as version:
@@ -78,12 +86,14 @@ def infer_column_types(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def reland_legacy_objects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def reland_legacy_objects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, objects_dir: str | None = None
+) -> DataFrame:
     """Copy the gzip objects misnamed ``.tgz`` to ``objects/`` under a true suffix, and return a manifest of them.
 
     Bad objects go to a ``quarantine`` with their bytes. A restart leaves alone the objects that are already whole.
     """
-    objects, output = read_table(spark, data_dir, "landed_objects"), job_output(spark, out_dir, "relanded")
+    objects, output = load_objects(spark, data_dir, objects_dir), job_output(spark, out_dir, "relanded")
     with output.new_version() as version:
         version.write(manifest=reland_objects(objects, f"{output.path}/objects"))
         manifest = version.read("manifest")
@@ -107,12 +117,14 @@ def land_offers_by_city(spark: SparkSession, data_dir: str, out_dir: str | None
     return store.read()
 
 
-def replace_recollected_cities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def replace_recollected_cities(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, objects_dir: str | None = None
+) -> DataFrame:
     """Load the landed sold objects into a store, then replace whole the cities that the responses bring afresh.
 
     Returns each city's rows before and after, the latter counted in the written store.
     """
-    landed = LandedRecords.read(in_folder(read_table(spark, data_dir, "landed_objects"), SOLD.api))
+    landed = LandedRecords.read(in_folder(load_objects(spark, data_dir, objects_dir), SOLD.api))
     stored_key = F.upper(F.regexp_replace("object_path", rf"\A{SOLD.api}/|\Q{LEGACY_SUFFIX}\E\z", "")).alias("city_key")
     store = CityStore(job_output(spark, out_dir, "sold-cities"), ("city_key",))
     if store.folder.latest() is None:

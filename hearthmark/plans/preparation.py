@@ -9,10 +9,9 @@ from hearthmark.operators.quantiles import sketched_quantiles
 from hearthmark.operators.records import RECORD_ID, LandedRecords, distinct_listings, with_row_ids
 from hearthmark.operators.responses import SOLD
 from hearthmark.operators.splits import TRAIN, in_split, split_by_stratum, with_contiguous_folds
-from hearthmark.plans.listings import load_homes
-from hearthmark.schemas import FEATURES, MODEL_INPUTS
+from hearthmark.plans.inputs import load_homes, load_objects, load_split_homes
+from hearthmark.schemas import FEATURES
 from hearthmark.sources.objects import in_folder
-from hearthmark.sources.tables import read_table
 from hearthmark.sources.versions import VersionedFolder, job_output
 from hearthmark.sources.workspace import stage
 
@@ -20,16 +19,6 @@ from hearthmark.sources.workspace import stage
 SMALLEST_STRATUM = 2
 
 
-def load_split_homes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable homes, each with its ``split``."""
-    return split_by_stratum(load_homes(spark, data_dir))
-
-
-def load_model_sets(spark: SparkSession, data_dir: str) -> PreparedSets:
-    """Train and test with the model inputs scaled and no outlier removed."""
-    return prepare_sets(load_split_homes(spark, data_dir), MODEL_INPUTS)
-
-
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the usable single-family sales, and derive the twelve features and the log-price label."""
     homes = load_homes(spark, data_dir)
@@ -104,8 +93,10 @@ def sets_from_objects(objects: DataFrame, output: VersionedFolder) -> PreparedSe
     return sets
 
 
-def create_train_test_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def create_train_test_sets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, objects_dir: str | None = None
+) -> DataFrame:
     """Run :func:`sets_from_objects` on the landed sold objects, and return every home with its split and features."""
-    objects = in_folder(read_table(spark, data_dir, "landed_objects"), SOLD.api)
+    objects = in_folder(load_objects(spark, data_dir, objects_dir), SOLD.api)
     sets = sets_from_objects(objects, job_output(spark, out_dir, "train-test-sets"))
     return sets.rows.select(*RECORD_ID, "state_code", "split", "label", F.array(*FEATURES).alias("features"))

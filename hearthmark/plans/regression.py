@@ -13,7 +13,7 @@ from hearthmark.models.price_model import PriceModel
 from hearthmark.models.support_vector import SupportVectorRegressor
 from hearthmark.models.trees import DecisionTree, RandomForest
 from hearthmark.operators.splits import TEST, in_split
-from hearthmark.plans.preparation import load_model_sets, load_split_homes
+from hearthmark.plans.inputs import load_model_sets, load_split_homes
 from hearthmark.schemas import MODEL_INPUTS
 from hearthmark.sources.tables import small_table
 from hearthmark.sources.versions import VersionedFolder, job_output

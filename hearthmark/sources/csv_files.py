@@ -12,6 +12,7 @@ from hearthmark.functions.dates import EXACT_TIME_FORMAT
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

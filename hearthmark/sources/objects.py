@@ -58,9 +58,8 @@ DAMAGE = (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError, csv.Error)
 def read_object_files(spark: SparkSession, root: str) -> DataFrame:
     """The files ``<root>/<folder>/<name>`` of a bucket or directory, in the shape of the landed-objects table."""
     files = spark.read.format("binaryFile").load(f"{root}/*/*")
-    encoded = F.replace(F.substring_index("path", "/", -2), F.lit("+"), F.lit("%2B"))
     return files.select(
-        F.url_decode(encoded).alias("object_path"),
+        F.substring_index("path", "/", -2).alias("object_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("gz_bytes"),
     )

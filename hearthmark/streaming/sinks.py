@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from hearthmark.operators.ordered import first_rows
 from hearthmark.sources.tables import small_table
 from hearthmark.sources.versions import VersionedFolder, read_versions
+from hearthmark.sources.workspace import materialize
 
 # Every so many batches a keyed table is written whole, so that a reader never has to merge more layers than this.
 BATCHES_PER_SNAPSHOT = 32
@@ -25,16 +26,11 @@ def drain(stream: DataFrame, output: VersionedFolder, tables: BatchTables, mode:
     """
 
     def publish(batch: DataFrame, number: int) -> None:
-        latest = output.latest()
-        batch.persist()
-        try:
-            # The stream's state moves on only if every partition is computed, whatever the tables read of it.
-            batch.count()
-            if latest is None or latest.number < number:
-                with output.new_version(number) as version:
-                    version.write(**tables(batch, number))
-        finally:
-            batch.unpersist()
+        # Also a published batch is computed: that is what moves the stream's state on.
+        rows, latest = materialize(batch), output.latest()
+        if latest is None or latest.number < number:
+            with output.new_version(number) as version:
+                version.write(**tables(rows, number))
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output.path}/checkpoint")
     writer.foreachBatch(publish).trigger(availableNow=True).start().awaitTermination()

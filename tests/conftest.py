@@ -3,11 +3,13 @@
 import os
 from collections.abc import Iterator
 
+import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+from hearthmark.plans.common_sql import SCALED_HOMES
 from hearthmark.session import build_session
-from tests.support import Tables, configured
+from tests.support import Tables, configured, run_sql
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +39,13 @@ def small_data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def scaled(data_dir) -> pd.DataFrame:
+    """The scaled homes of ``data_dir`` with their split and consecutive fold, computed without Spark."""
+    fold = "ntile(5) OVER (PARTITION BY split ORDER BY row_id) - 1"
+    return run_sql(data_dir, f"WITH {SCALED_HOMES} SELECT *, {fold} AS fold FROM scaled ORDER BY row_id").to_pandas()
+
+
 @pytest.fixture
 def tables(spark, tmp_path) -> Tables:
     """An empty data folder."""

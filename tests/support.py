@@ -1,9 +1,10 @@
 """Building input tables and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -106,3 +107,29 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     differing = [pair for pair in zip(actual, expected) if not _is_close(*pair, tolerance)]
     assert not differing, f"{len(differing)} rows differ, first (actual, expected): {differing[0]}"
     assert len(actual) == len(expected)
+
+
+def assert_agrees(result: DataFrame, data_dir: str, sql: str) -> list[tuple]:
+    """``result`` has the columns and the rows of ``sql``. Returns those rows."""
+    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual, expected)
+    return rows_of(actual)
+
+
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as shown:
+        result.explain(mode)
+    return shown.getvalue()
+
+
+def assert_near_quantile(estimate: float, values, share: float) -> None:
+    """The rank of ``estimate`` among the array ``values`` is within one percent of ``share``."""
+    assert (values < estimate - 1e-9).mean() <= share + 0.01 and (values <= estimate + 1e-9).mean() >= share - 0.01
+
+
+def error_ratio(predicted: DataFrame) -> float:
+    """The mean absolute error of the predictions, as a share of that of predicting the mean label."""
+    rows = predicted.select("label", "prediction").toPandas()
+    return (rows.label - rows.prediction).abs().mean(skipna=False) / (rows.label - rows.label.mean()).abs().mean()
