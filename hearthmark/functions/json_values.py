@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthmark.functions.numbers import parse_number, parse_whole_number
-
 FIELD_LIST = "array<struct<key: string, value: variant>>"
 
 
@@ -22,20 +20,15 @@ def is_sealed_object(sealed: Column, text: Column) -> Column:
     return F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text)) & text.rlike(r"\A\s*\{")
 
 
-def number_at(value: Column, path: str | Column) -> Column:
-    """The number at ``path``; a string that spells a number counts."""
-    return parse_number(F.try_variant_get(value, path, "string"))
-
-
-def whole_number_at(value: Column, path: str) -> Column:
-    """The integer at ``path``; a string that spells one counts."""
-    return parse_whole_number(F.try_variant_get(value, path, "string"))
+def spelling_at(value: Column, path: str) -> Column:
+    """Whatever is at ``path`` as text, so that a number and a string that spells it come out alike."""
+    return F.try_variant_get(value, path, "string")
 
 
 def text_at(value: Column, path: str) -> Column:
     """The JSON string at ``path``, decoded."""
     is_text = F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "STRING"
-    return F.when(is_text, F.try_variant_get(value, path, "string"))
+    return F.when(is_text, spelling_at(value, path))
 
 
 def texts_at(value: Column, path: str) -> Column:

@@ -110,8 +110,9 @@ def with_all_predictions(homes: DataFrame, models: Sequence[SavedModel]) -> Data
 def per_model(predicted: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
     """Unfold :func:`with_all_predictions` into ``model_id``, ``label`` and ``prediction``."""
     ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
-    unfolded = predicted.select("label", F.posexplode("predictions").alias("index", "prediction"))
-    return unfolded.select(ids[F.col("index")].alias("model_id"), "label", "prediction")
+    # For an inner explode Spark would compute the predictions a second time, just to skip empty lists.
+    unfolded = predicted.select("label", F.posexplode_outer("predictions").alias("index", "prediction"))
+    return unfolded.dropna(subset=["index"]).select(ids[F.col("index")].alias("model_id"), "label", "prediction")
 
 
 def as_version_row(preparation: Preparation, model: BoostedModel, trained_at: datetime, test_mse: float) -> DataFrame:

@@ -59,17 +59,26 @@ def commonest_names(names: DataFrame) -> list[str]:
     return sorted(row.name for row in counts.orderBy(F.desc("count"), "name").take(MAX_COLUMNS))
 
 
-def column_names(names: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:
-    """A distinct column name for each of ``names`` that needs no quoting; Spark takes no notice of case."""
+def column_names(names: Sequence[str], reserved: Iterable[str] = ()) -> dict[str, str]:
+    """A distinct column name for each of ``names`` that needs no quoting.
+
+    Spark takes no notice of case. Where names clash, the usual lower-case spelling stays and the others get a '_'.
+    """
     taken = {name.lower() for name in (*reserved, OTHER_CELLS)}
     chosen = {}
-    for name in names:
+    for name in sorted(names, key=lambda name: not re.fullmatch(r"[a-z0-9_.]+", name)):
         candidate = re.sub(r"\W", "_", name) or "unnamed"
         while candidate.lower() in taken:
             candidate += "_"
         taken.add(candidate.lower())
         chosen[name] = candidate
-    return chosen
+    return {name: chosen[name] for name in names}
+
+
+def flat_cell(rows: DataFrame, name: str) -> Column:
+    """The text column that :func:`cells_to_columns` made for a dotted ``name``; null if no row had that name."""
+    column = column_names([name])[name]
+    return F.col(column) if column in rows.columns else F.lit(None).cast("string")
 
 
 def cells_to_columns(rows: DataFrame, names: Sequence[str], numeric: Iterable[str] = ()) -> DataFrame:

@@ -1,5 +1,6 @@
 """Records of landed objects. As objects differ in their columns, a record is a map from column name to cell."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from hearthmark.functions.numbers import parse_number
 from hearthmark.functions.text import clean_cell, fingerprint
 from hearthmark.operators.flatten import commonest_names
 from hearthmark.operators.joins import lookup
-from hearthmark.operators.ordered import first_rows, sum_before, with_running
+from hearthmark.operators.ordered import sum_before, with_running
 from hearthmark.operators.responses import MEASURE_PATHS
 from hearthmark.sources.objects import read_chunks
 from hearthmark.sources.workspace import stage
@@ -54,14 +55,29 @@ def cleaned_entries(chunks: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LandedRecords:
-    """Views of :func:`cleaned_entries`."""
+    """Views of :func:`cleaned_entries`. Headers and problems travel with the records, so one pass serves them all."""
 
     entries: DataFrame
 
     @classmethod
-    def read(cls, objects: DataFrame) -> "LandedRecords":
-        """Inflate and clean ``objects`` once, however many views are used."""
-        return cls(stage(cleaned_entries(read_chunks(objects))))
+    def of(cls, objects: DataFrame) -> "LandedRecords":
+        """The entries of ``objects``, which may be a stream."""
+        return cls(cleaned_entries(read_chunks(objects)))
+
+    def staged(self) -> "LandedRecords":
+        """Computed once, however many views are used."""
+        return LandedRecords(stage(self.entries))
+
+    def with_content(self) -> DataFrame:
+        """The entries with a digest ``content`` that only records with the same cells under the same names share."""
+        own_object = F.when(F.col("record_no") > 0, None).otherwise(F.col("object_path"))
+        return self.entries.withColumn("content", fingerprint(F.struct("cells", own_object.alias("object"))))
+
+    def distinct(self) -> "LandedRecords":
+        """Of equal records only the first, by object and position, with the number of its ``copies``."""
+        first = F.min_by(F.struct(*self.entries.columns), F.struct(*RECORD_ID))
+        groups = self.with_content().groupBy("content").agg(first.alias("first"), F.count("*").alias("copies"))
+        return LandedRecords(groups.select("first.*", "copies"))
 
     def records(self) -> DataFrame:
         """``object_path``, ``record_no`` from 1 and ``cells`` of every record of the readable objects."""
@@ -108,26 +124,14 @@ def folder_types(profiles: DataFrame) -> DataFrame:
     return profiles.groupBy("folder", "column_name").agg(F.bool_and("numeric_in_object").alias("numeric_in_folder"))
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """Of records with the same cells under the same names, the first by object and position."""
-    return first_rows(records.withColumn("content", fingerprint(F.col("cells"))), ["content"], RECORD_ID).drop("content")
-
-
-def distinct_listings(records: DataFrame) -> DataFrame:
-    """The records of :func:`distinct_records`, with their ``copies`` and only the typed columns that preparation needs.
-
-    A cell that should be a number and is none becomes null. The other cells are shuffled only as part of a digest.
-    """
-    cells = F.col("cells")
-    typed = {
-        "prop_type": cells["prop_type"],
-        "state_code": cells["address.state_code"],
-        **{name: parse_number(cells[path]) for name, path in MEASURE_PATHS.items()},
-        "price": parse_number(cells["price"]),
-    }
-    copies = records.withColumns({**typed, "content": fingerprint(cells)}).groupBy("content", *typed)
-    firsts = copies.agg(F.min(F.struct(*RECORD_ID)).alias("first"), F.count("*").alias("copies"))
-    return firsts.select("first.*", *typed, "copies")
+def sale_columns(cell: Callable[[str], Column]) -> list[Column]:
+    """The typed columns that preparation needs, from the text ``cell`` of each dotted name. Non-numbers become null."""
+    return [
+        cell("prop_type").alias("prop_type"),
+        cell("address.state_code").alias("state_code"),
+        *(parse_number(cell(path)).alias(name) for name, path in MEASURE_PATHS.items()),
+        parse_number(cell("price")).alias("price"),
+    ]
 
 
 def with_row_ids(records: DataFrame) -> DataFrame:

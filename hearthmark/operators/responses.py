@@ -6,14 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmark.functions.json_values import (
-    is_sealed_object,
-    number_at,
-    parse_sealed,
-    text_at,
-    texts_at,
-    whole_number_at,
-)
+from hearthmark.functions.json_values import is_sealed_object, parse_sealed, spelling_at, text_at, texts_at
+from hearthmark.functions.numbers import parse_number, parse_whole_number
 from hearthmark.operators.flatten import fields_as_cells, leaf_fields
 from hearthmark.sources.tables import spread
 from hearthmark.sources.workspace import stage
@@ -67,7 +61,7 @@ def of_api(responses: DataFrame, api: str) -> DataFrame:
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Each response once, however often it was delivered."""
-    return spread(responses, "response_id").dropDuplicates(["response_id"])
+    return spread(responses.dropDuplicates(["response_id"]), responses)
 
 
 def _per_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column]) -> Column:
@@ -106,7 +100,7 @@ def judge_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Data
 
 def response_summaries(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """One narrow judged row per response. Bodies are parsed where they are read and left behind before the shuffle."""
-    return judge_responses(spread(responses, "response_id"), feeds).drop("body", "listings").distinct()
+    return judge_responses(spread(responses), feeds).drop("body", "listings").distinct()
 
 
 def staged_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -121,29 +115,33 @@ def invalid_responses(judged: DataFrame) -> DataFrame:
 
 
 def explode_listings(judged: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per listing of the valid responses: the ``keep`` columns, its ``slot`` from 0 and the JSON ``listing``."""
-    return judged.select(*keep, F.posexplode("listings").alias("slot", "listing"))
+    """One row per listing of the valid responses: the ``keep`` columns, its ``slot`` from 0 and the ``listing``."""
+    # For an inner explode Spark would compute the list a second time, just to skip the empty ones.
+    listings = judged.select(*keep, F.posexplode_outer("listings").alias("slot", "listing"))
+    return listings.where(F.col("slot").isNotNull())
 
 
 def typed_listings(judged: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The listings of both feeds as one flat, typed table."""
+    """The listings of both feeds as one flat, typed table. A string that spells a number counts as that number."""
     listing = F.col("listing")
-    return explode_listings(judged, ["response_id", "api"]).select(
+    spelt = explode_listings(judged, ["response_id", "api"]).select(
         "response_id",
         "slot",
         "api",
-        whole_number_at(listing, "$.property_id").alias("property_id"),
+        spelling_at(listing, "$.property_id").alias("property_id"),
         text_at(listing, "$.prop_type").alias("prop_type"),
-        *(number_at(listing, f"$.{path}").alias(name) for name, path in MEASURE_PATHS.items()),
-        _per_feed(feeds, lambda feed: number_at(listing, f"$.{feed.price_field}")).alias("price"),
+        *(spelling_at(listing, f"$.{path}").alias(name) for name, path in MEASURE_PATHS.items()),
+        _per_feed(feeds, lambda feed: spelling_at(listing, f"$.{feed.price_field}")).alias("price"),
         text_at(listing, "$.address.state_code").alias("state_code"),
         text_at(listing, "$.address.city").alias("city"),
         texts_at(listing, "$.tags").alias("tags"),
     )
+    numbers = {name: parse_number(F.col(name)) for name in (*MEASURE_PATHS, "price")}
+    return spelt.withColumns({"property_id": parse_whole_number(F.col("property_id")), **numbers})
 
 
 def listing_fields(judged: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per listing: the ``keep`` columns, its ``slot`` and all its ``fields`` as a list of (dotted path, value)."""
+    """One row per listing: the ``keep`` columns, its ``slot`` and its ``fields``, a list of (dotted path, value)."""
     listings = explode_listings(judged, keep)
     return listings.withColumn("fields", leaf_fields(listings, "listing")).drop("listing")
 

@@ -2,14 +2,15 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.functions.dates import DEFAULT_RUN_TIME
 from hearthmark.functions.numbers import parse_number, parse_whole_number
 from hearthmark.operators import pages, worklist
-from hearthmark.operators.flatten import cells_to_columns, commonest_names
+from hearthmark.operators.flatten import cells_to_columns, commonest_names, flat_cell
 from hearthmark.operators.joins import lookup
 from hearthmark.operators.responses import (
     FEEDS,
@@ -123,10 +124,7 @@ def collect_sale_listings(
 ) -> DataFrame:
     """Run the collection of homes on sale, and return the main fields of the listings as read from the landed files."""
     landed = collect(spark, data_dir, out_dir, SALE.api, run_time, override_budget).store.read()
-
-    def cell(name: str) -> Column:
-        return F.col(name) if name in landed.columns else F.lit(None).cast("string")
-
+    cell = partial(flat_cell, landed)
     return landed.select(
         *pages.LOGGED_PAGE,
         "slot",
@@ -134,8 +132,8 @@ def collect_sale_listings(
         cell("prop_type").alias("prop_type"),
         parse_number(cell("list_price")).alias("list_price"),
         parse_number(cell("beds")).alias("beds"),
-        parse_number(cell("building_size_size")).alias("building_size"),
-        parse_number(cell("address_lat")).alias("lat"),
+        parse_number(cell("building_size.size")).alias("building_size"),
+        parse_number(cell("address.lat")).alias("lat"),
     )
 
 

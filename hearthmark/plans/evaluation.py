@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.functions.dates import DEFAULT_RUN_TIME
 from hearthmark.models.linear import LinearRegressor, Moments
 from hearthmark.models.preparation import prepare_sets
-from hearthmark.models.saved import load_champion, load_models, per_model, with_all_predictions, with_champion_prediction
+from hearthmark.models.saved import load_models, per_model, with_all_predictions, with_champion_prediction
 from hearthmark.models.score_card import append_score_card, score_card
 from hearthmark.operators.homes import usable_homes
 from hearthmark.operators.metrics import METRICS, error, regression_scores
@@ -16,7 +16,7 @@ from hearthmark.operators.ordered import top_rows
 from hearthmark.operators.quantiles import sketched_quantiles
 from hearthmark.operators.registry import champion
 from hearthmark.operators.trials import TIE_DECIMALS
-from hearthmark.plans.inputs import load_model_sets, load_split_homes
+from hearthmark.plans.inputs import load_current_model, load_model_sets, load_split_homes
 from hearthmark.schemas import FEATURES, MODEL_INPUTS
 from hearthmark.sources.model_registry import ModelRegistry
 from hearthmark.sources.tables import read_table
@@ -24,9 +24,9 @@ from hearthmark.sources.versions import job_output
 from hearthmark.sources.workspace import materialize
 
 
-def _homes_priced_by_champion(spark: SparkSession, data_dir: str) -> DataFrame:
+def _homes_priced_by_champion(spark: SparkSession, data_dir: str, registry_dir: str | None) -> DataFrame:
     """All usable homes with the current model's prediction; none if there is no current model."""
-    model = load_champion(read_table(spark, data_dir, "model_versions"))
+    model = load_current_model(spark, data_dir, registry_dir)
     homes = usable_homes(read_table(spark, data_dir, "listings"))
     return with_champion_prediction(homes if model else homes.limit(0), model)
 
@@ -46,7 +46,7 @@ def leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = prepare_sets(load_split_homes(spark, data_dir))
     moments = Moments.of(sets.train, FEATURES)
 
-    def entry(name: str, features: tuple[str, ...]):
+    def entry(name: str, features: tuple[str, ...]) -> Column:
         miss = F.col("label") - LinearRegressor().solve(moments.only(features)).expression()
         scores = F.avg(miss * miss).alias("test_mse"), F.avg(F.abs(miss)).alias("test_mae")
         return F.struct(F.lit(name).alias("feature_set"), *scores)
@@ -55,15 +55,16 @@ def leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return sets.test.agg(entries.alias("entries")).select(F.inline("entries"))
 
 
-def score_card_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_card_by_state(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Score the current model on all usable sales, state by state."""
-    predicted = _homes_priced_by_champion(spark, data_dir).select("state_code", "label", "prediction")
+    predicted = _homes_priced_by_champion(spark, data_dir, registry_dir).select("state_code", "label", "prediction")
     return regression_scores(materialize(predicted), ["state_code"])
 
 
-def largest_errors(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def largest_errors(spark: SparkSession, data_dir: str, count: int = 10, registry_dir: str | None = None) -> DataFrame:
     """List the sales in each state that the current model misprices most."""
-    homes = _homes_priced_by_champion(spark, data_dir).select("state_code", "row_id", "price", error().alias("residual"))
+    priced = _homes_priced_by_champion(spark, data_dir, registry_dir)
+    homes = priced.select("state_code", "row_id", "price", error().alias("residual"))
     worst = top_rows(homes, ["state_code"], [F.round(F.abs("residual"), TIE_DECIMALS).desc(), "row_id"], count)
     return worst.select("state_code", "place", "row_id", "price", "residual")
 

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmark.models.preparation import PreparedSets, prepare_sets
+from hearthmark.models.saved import SavedModel, load_champion
 from hearthmark.operators.homes import usable_homes
 from hearthmark.operators.splits import split_by_stratum
 from hearthmark.schemas import MODEL_INPUTS
+from hearthmark.sources.model_registry import ModelRegistry
 from hearthmark.sources.objects import read_object_files
 from hearthmark.sources.tables import read_table
+from hearthmark.sources.versions import VersionedFolder
 from hearthmark.sources.workspace import stage
 
 
@@ -16,6 +19,13 @@ def load_objects(spark: SparkSession, data_dir: str, objects_dir: str | None = N
     return read_object_files(spark, objects_dir) if objects_dir else read_table(spark, data_dir, "landed_objects")
 
 
+def load_current_model(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> SavedModel | None:
+    """The champion of the stored model table, or of the registry that a training job keeps in ``registry_dir``."""
+    if registry_dir:
+        return load_champion(ModelRegistry(VersionedFolder(spark, registry_dir)).current())
+    return load_champion(read_table(spark, data_dir, "model_versions"))
+
+
 def load_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable homes, computed once for the several scans that most jobs make of them."""
     return stage(usable_homes(read_table(spark, data_dir, "listings")))
@@ -29,3 +39,15 @@ def load_split_homes(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_model_sets(spark: SparkSession, data_dir: str) -> PreparedSets:
     """Train and test with the model inputs scaled and no outlier removed."""
     return prepare_sets(load_split_homes(spark, data_dir), MODEL_INPUTS)
+
+
+def load_written_sets(spark: SparkSession, data_dir: str, sets_dir: str | None, fresh: VersionedFolder) -> PreparedSets:
+    """The sets that a preparation job published in ``sets_dir``.
+
+    Without one they are first prepared from the listings, with the outliers of train dropped, and written to ``fresh``.
+    """
+    if sets_dir:
+        return PreparedSets.load(VersionedFolder(spark, sets_dir).current())
+    with fresh.new_version() as version:
+        prepare_sets(load_split_homes(spark, data_dir), drop_outliers=True).save(version)
+    return PreparedSets.load(version)

@@ -12,7 +12,7 @@ from hearthmark.operators.flatten import cells_to_columns, flatten_structs
 from hearthmark.operators.homes import null_non_finite
 from hearthmark.operators.joins import lookup
 from hearthmark.operators.offers import distinct_offers
-from hearthmark.operators.records import RECORD_ID, LandedRecords, distinct_records, folder_types, verbatim_records
+from hearthmark.operators.records import RECORD_ID, LandedRecords, folder_types, verbatim_records
 from hearthmark.operators.responses import FEEDS, SOLD, listing_cells, of_api, staged_responses
 from hearthmark.plans.inputs import load_objects
 from hearthmark.sources.city_store import CityStore, CsvCityStore
@@ -43,8 +43,8 @@ def compile_raw_table(
     Writes ``compiled``, with the columns of all objects, and a ``quarantine`` of the unreadable objects. Returns the
     main cells of every kept record.
     """
-    landed = LandedRecords.read(in_folder(load_objects(spark, data_dir, objects_dir), SOLD.api))
-    records = stage(distinct_records(landed.records()))
+    landed = LandedRecords.of(in_folder(load_objects(spark, data_dir, objects_dir), SOLD.api)).distinct().staged()
+    records = landed.records().drop("copies")
     job_output(spark, out_dir, "raw-table").publish(
         compiled=cells_to_columns(records, landed.united_names()), quarantine=landed.unreadable()
     )
@@ -64,7 +64,7 @@ def infer_column_types(
 
     Writes each feed's folder as one table, with those columns as doubles and the others as text.
     """
-    landed = LandedRecords.read(load_objects(spark, data_dir, objects_dir))
+    landed = LandedRecords.of(load_objects(spark, data_dir, objects_dir)).staged()
     profiles = materialize(landed.column_profiles())
     types = materialize(folder_types(profiles))
     with job_output(spark, out_dir, "typed-folders").new_version() as version:
@@ -124,7 +124,7 @@ def replace_recollected_cities(
 
     Returns each city's rows before and after, the latter counted in the written store.
     """
-    landed = LandedRecords.read(in_folder(load_objects(spark, data_dir, objects_dir), SOLD.api))
+    landed = LandedRecords.of(in_folder(load_objects(spark, data_dir, objects_dir), SOLD.api)).staged()
     stored_key = F.upper(F.regexp_replace("object_path", rf"\A{SOLD.api}/|\Q{LEGACY_SUFFIX}\E\z", "")).alias("city_key")
     store = CityStore(job_output(spark, out_dir, "sold-cities"), ("city_key",))
     if store.folder.latest() is None:

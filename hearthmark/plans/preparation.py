@@ -1,16 +1,25 @@
 """Preparing homes for the models: features, the split, imputing, outliers, scaling and folds."""
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmark.functions.dates import DEFAULT_RUN_TIME
+from hearthmark.functions.numbers import or_zero
 from hearthmark.models.preparation import Preparation, PreparedSets, fit_preparation, prepare_sets, with_outlier_scores
+from hearthmark.operators.flatten import flat_cell
 from hearthmark.operators.homes import KEPT, number_states, rejection_reason, with_features, with_label
+from hearthmark.operators.pages import LOGGED_PAGE
 from hearthmark.operators.quantiles import sketched_quantiles
-from hearthmark.operators.records import RECORD_ID, LandedRecords, distinct_listings, with_row_ids
+from hearthmark.operators.records import RECORD_ID, LandedRecords, sale_columns, with_row_ids
 from hearthmark.operators.responses import SOLD
-from hearthmark.operators.splits import TRAIN, in_split, split_by_stratum, with_contiguous_folds
-from hearthmark.plans.inputs import load_homes, load_objects, load_split_homes
+from hearthmark.operators.splits import TEST, TRAIN, in_split, split_by_stratum, with_contiguous_folds
+from hearthmark.plans.collection import collect
+from hearthmark.plans.inputs import load_homes, load_objects, load_split_homes, load_written_sets
 from hearthmark.schemas import FEATURES
+from hearthmark.sources.csv_files import read_csv, write_csv
 from hearthmark.sources.objects import in_folder
 from hearthmark.sources.versions import VersionedFolder, job_output
 from hearthmark.sources.workspace import stage
@@ -25,16 +34,19 @@ def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(homes, number_states(homes)).select("row_id", "state_code", *FEATURES, "label")
 
 
-def stratified_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stratified_split(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Split the homes 80/20, repeatably and with exact counts in every state.
 
     Writes ``homes``, the union, whose partitions ``split=train`` and ``split=test`` are the two sets, and the
-    ``small_states`` that cannot be split and go to train whole.
+    ``small_states`` that cannot be split. These go to train whole, or are an error if the split is ``strict``.
     """
     homes = load_split_homes(spark, data_dir).withColumn("too_small", F.col("stratum_size") < SMALLEST_STRATUM)
+    small_states = homes.where("too_small").select("state_code", "stratum_size")
+    if strict and (state := small_states.first()):
+        raise ValueError(f"State {state.state_code!r} has too few homes to be split.")
     with job_output(spark, out_dir, "split").new_version() as version:
         homes.drop("stratum_size").write.partitionBy("split").parquet(version.path_of("homes"))
-        version.write(small_states=homes.where("too_small").select("state_code", "stratum_size"))
+        version.write(small_states=small_states)
     return homes.select("row_id", "state_code", "split", "too_small")
 
 
@@ -45,8 +57,9 @@ def contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approximate_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of prices in every state for train and for test, to check that the split is balanced."""
-    spread = sketched_quantiles(load_split_homes(spark, data_dir), ["state_code", "split"], F.col("price"), (10, 50, 90))
-    return spread.withColumnRenamed("row_count", "homes")
+    homes = load_split_homes(spark, data_dir)
+    quantiles = sketched_quantiles(homes, ["state_code", "split"], F.col("price"), (10, 50, 90))
+    return quantiles.withColumnRenamed("row_count", "homes")
 
 
 def fit_preparation_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,30 +86,74 @@ def isolation_outlier_scores(spark: SparkSession, data_dir: str, out_dir: str |
     return scored.select("row_id", "score", "is_outlier")
 
 
-def sets_from_objects(objects: DataFrame, output: VersionedFolder) -> PreparedSets:
-    """The whole preparation, from landed objects to sets that are split, imputed, free of outliers and scaled.
+def publish_sets(sales: DataFrame, output: VersionedFolder, **further_tables: DataFrame) -> PreparedSets:
+    """The whole preparation, from distinct landed records to sets that are split, imputed, free of outliers and scaled.
 
-    Publishes in one step the sets, the preparation, a ``quarantine`` of the unreadable objects, and a ``funnel`` that
-    counts every record by its fate. A rerun replaces all of them, and a stop leaves none half written.
+    ``sales`` has a record's id, its number of ``copies`` and its :func:`sale_columns`. The sets, the preparation and a
+    ``funnel`` that counts every record by its fate are published in one step, so a stop leaves none half written.
     """
-    landed = LandedRecords.read(objects)
-    listings = stage(distinct_listings(landed.records()).withColumn("reason", rejection_reason()))
+    judged = stage(sales.withColumn("reason", rejection_reason()))
     is_kept = F.col("reason") == KEPT
-    homes = split_by_stratum(with_label(with_row_ids(listings.where(is_kept))), identity=RECORD_ID)
+    homes = split_by_stratum(with_label(with_row_ids(judged.where(is_kept))), identity=RECORD_ID)
     sets = prepare_sets(homes, drop_outliers=True)
 
-    duplicates = listings.agg(F.lit("duplicate"), F.sum(F.col("copies") - 1))
-    fates = listings.where(~is_kept).select("reason").union(sets.rows.select("split")).groupBy("reason").count()
+    duplicates = judged.agg(F.lit("duplicate"), or_zero(F.sum(F.col("copies") - 1)))
+    fates = judged.where(~is_kept).select("reason").union(sets.rows.select("split")).groupBy("reason").count()
     with output.new_version() as version:
         sets.save(version)
-        version.write(quarantine=landed.unreadable(), funnel=fates.union(duplicates).toDF("fate", "records"))
+        version.write(funnel=fates.union(duplicates).toDF("fate", "records"), **further_tables)
     return sets
 
 
 def create_train_test_sets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, objects_dir: str | None = None
 ) -> DataFrame:
-    """Run :func:`sets_from_objects` on the landed sold objects, and return every home with its split and features."""
-    objects = in_folder(load_objects(spark, data_dir, objects_dir), SOLD.api)
-    sets = sets_from_objects(objects, job_output(spark, out_dir, "train-test-sets"))
+    """Make the train and test sets from the landed sold objects, and return every home with its split and features.
+
+    See :func:`publish_sets` for what is written; unreadable objects go to a ``quarantine`` beside it.
+    """
+    landed = LandedRecords.of(in_folder(load_objects(spark, data_dir, objects_dir), SOLD.api)).distinct().staged()
+    sales = landed.records().select(*RECORD_ID, "copies", *sale_columns(lambda name: F.col("cells")[name]))
+    sets = publish_sets(sales, job_output(spark, out_dir, "train-test-sets"), quarantine=landed.unreadable())
     return sets.rows.select(*RECORD_ID, "state_code", "split", "label", F.array(*FEATURES).alias("features"))
+
+
+def prepare_collected_listings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    override_budget: bool = True,
+) -> DataFrame:
+    """Bring the collection of sold homes up to date, and make the train and test ``sets`` from all it has landed.
+
+    A listing that overlapping pages brought twice counts once. Returns every home with the page and slot it came from.
+    """
+    output = job_output(spark, out_dir, "collection")
+    landed = collect(spark, data_dir, output.path, SOLD.api, run_time, override_budget).store.read()
+    page = F.to_json(F.struct(*LOGGED_PAGE)).alias("object_path")
+    first = F.min(F.struct(page, (F.col("slot") + 1).cast("bigint").alias("record_no")))
+    fields = landed.drop(*LOGGED_PAGE, "slot").columns
+    listings = landed.groupBy(*fields).agg(first.alias("first"), F.count("*").alias("copies")).where("copies > 0")
+    sales = listings.select("first.*", "copies", *sale_columns(partial(flat_cell, landed)))
+    return publish_sets(sales, output / "sets").rows.select(
+        F.col("object_path").alias("page"),
+        (F.col("record_no") - 1).cast("int").alias("slot"),
+        "state_code",
+        "split",
+        "label",
+        F.array(*FEATURES).alias("features"),
+    )
+
+
+def export_sets_as_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sets_dir: str | None = None
+) -> DataFrame:
+    """Write the ``train`` and ``test`` sets as gzip CSV for other tools, and return what reading them back gives."""
+    output = job_output(spark, out_dir, "csv-sets")
+    sets = load_written_sets(spark, data_dir, sets_dir, output / "sets")
+    with (output / "csv").new_version() as version:
+        write_csv(sets.train, version.path_of(TRAIN), compression="gzip")
+        write_csv(sets.test, version.path_of(TEST), compression="gzip")
+    train, test = (read_csv(spark, version.path_of(split), sets.rows.schema) for split in (TRAIN, TEST))
+    return train.unionByName(test)

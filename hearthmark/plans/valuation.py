@@ -1,4 +1,7 @@
-"""Pricing homes that are on sale or that users ask about."""
+"""Pricing homes that are on sale or that users ask about.
+
+The current model is the champion of the stored model table, unless ``registry_dir`` names a written registry.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from hearthmark.functions.geo import chord_to_km, is_on_map, unit_vector
 from hearthmark.functions.numbers import array_mean
 from hearthmark.functions.text import address_key
 from hearthmark.models.linear import LinearRegressor
-from hearthmark.models.saved import load_champion, with_champion_prediction
+from hearthmark.models.saved import with_champion_prediction
 from hearthmark.operators.homes import is_house, null_non_finite, usable_homes, with_label
 from hearthmark.operators.joins import lookup
 from hearthmark.operators.neighbours import nearest_neighbours
@@ -16,6 +19,7 @@ from hearthmark.operators.offers import offered_houses
 from hearthmark.operators.ordered import first_rows
 from hearthmark.operators.responses import SALE, SOLD, invalid_responses, of_api, staged_responses, typed_listings
 from hearthmark.operators.scaling import Scaler
+from hearthmark.plans.inputs import load_current_model
 from hearthmark.schemas import MEASURES, MODEL_INPUTS
 from hearthmark.sources.tables import read_table, small_table
 from hearthmark.sources.versions import job_output
@@ -33,9 +37,9 @@ def _houses_on_sale(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
     return offered_houses(read_table(spark, data_dir, "offers")).select("offer_id", *columns).distinct()
 
 
-def prepare_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_offers(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Apply the current model's saved state numbering, imputer and scaler to the houses on sale, without refitting."""
-    model = load_champion(read_table(spark, data_dir, "model_versions"))
+    model = load_current_model(spark, data_dir, registry_dir)
     if model is None:
         return small_table(spark, [], PREPARED_SCHEMA)
     inputs = model.with_inputs(_houses_on_sale(spark, data_dir, "state_code", *MEASURES))
@@ -44,9 +48,9 @@ def prepare_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.scaler.transform(inputs).select("offer_id", model_id, *MODEL_INPUTS, "filled_inputs")
 
 
-def offer_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_feature_drift(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Show month by month how far the offers have moved from the data on which the current scaler was fitted."""
-    model = load_champion(read_table(spark, data_dir, "model_versions"))
+    model = load_current_model(spark, data_dir, registry_dir)
     if model is None:
         return small_table(spark, [], DRIFT_SCHEMA)
     inputs = model.with_inputs(_houses_on_sale(spark, data_dir, "collected_at", "state_code", *MEASURES))
@@ -64,14 +68,17 @@ def offer_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.groupBy(month).agg(F.array(*entries).alias("entries")).select("month_start", F.inline("entries"))
 
 
-def predict_offers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_offers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, registry_dir: str | None = None
+) -> DataFrame:
     """Price every single-family house on sale with the current model, and publish the ``predictions``."""
-    model = load_champion(read_table(spark, data_dir, "model_versions"))
+    model = load_current_model(spark, data_dir, registry_dir)
     houses = _houses_on_sale(spark, data_dir, "list_price", "state_code", *MEASURES)
     ask_ratio = F.when(F.col("list_price") > 0, F.try_divide("list_price", "estimate")).alias("ask_ratio")
     priced = with_champion_prediction(houses if model else houses.limit(0), model)
     priced = priced.select("offer_id", "model_id", "prediction", "estimate", ask_ratio)
-    return job_output(spark, out_dir, "offer-predictions").publish(predictions=priced).read("predictions", priced.schema)
+    version = job_output(spark, out_dir, "offer-predictions").publish(predictions=priced)
+    return version.read("predictions", priced.schema)
 
 
 def offer_comparables(spark: SparkSession, data_dir: str, k: int = COMPARABLES) -> DataFrame:
@@ -93,7 +100,7 @@ def offer_comparables(spark: SparkSession, data_dir: str, k: int = COMPARABLES)
     )
 
 
-def value_requested_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_requested_addresses(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Find each address that a user typed among the listings, and price its newest listing with the current model."""
     requests = read_table(spark, data_dir, "valuation_requests")
     requests = requests.select("request_id", address_key(F.col("address")).alias("address"))
@@ -103,7 +110,7 @@ def value_requested_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Only the houses that somebody asked about are ranked and priced, and each of them once.
     wanted = lookup(houses, requests.select("address").distinct(), ["address"], "left_semi")
-    model = load_champion(read_table(spark, data_dir, "model_versions"))
+    model = load_current_model(spark, data_dir, registry_dir)
     priced = with_champion_prediction(first_rows(wanted, ["address"], [F.desc("row_id")]), model)
     answered = lookup(requests, priced.select("address", "row_id", "estimate"), ["address"])
     return answered.select("request_id", "row_id", "estimate")

@@ -140,7 +140,7 @@ def read_chunks(objects: DataFrame) -> DataFrame:
 
     is_large = F.length("gz_bytes") > LARGE_OBJECT_BYTES
     large = decoded(objects.where(is_large)).repartition("object_path", "first_record_no")
-    return decoded(spread(objects.where(~is_large), "object_path")).unionByName(large)
+    return decoded(spread(objects.where(~is_large))).unionByName(large)
 
 
 def _measure_content(gz_bytes: bytes) -> dict:
@@ -207,5 +207,4 @@ def reland_objects(objects: DataFrame, target_dir: str) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_pylist([entry(*found) for found in _each_object([batch])], MANIFEST)
 
-    contents = spread(objects.select("object_path", "gz_bytes"), "object_path")
-    return contents.mapInArrow(reland, from_arrow_schema(MANIFEST))
+    return spread(objects.select("object_path", "gz_bytes")).mapInArrow(reland, from_arrow_schema(MANIFEST))

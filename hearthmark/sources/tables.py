@@ -31,12 +31,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for costly work; a large scan is left alone."""
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of ``rows`` if the ``scan`` they come from is too small to do so; else leave them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if rows.isStreaming or (rows if scan is None else scan).rdd.getNumPartitions() >= cores:
         return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(cores)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

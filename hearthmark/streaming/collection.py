@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmark.functions.text import fingerprint
 from hearthmark.operators import pages
 from hearthmark.operators.joins import lookup
-from hearthmark.operators.records import LandedRecords, cleaned_entries
-from hearthmark.operators.responses import SOLD, distinct_responses, invalid_responses, judge_responses, typed_listings
-from hearthmark.sources.objects import in_folder, read_chunks
+from hearthmark.operators.records import LandedRecords
+from hearthmark.operators.responses import SOLD, invalid_responses, judge_responses, typed_listings
+from hearthmark.sources.objects import in_folder
 from hearthmark.sources.tables import stream_table
 from hearthmark.sources.versions import job_output
+from hearthmark.streaming.copies import drop_copies
 from hearthmark.streaming.sinks import KeyedTable, drain, read_appended
 
 PROGRESS_SCHEMA = """
@@ -21,7 +21,7 @@ PROGRESS_SCHEMA = """
 def stream_response_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and flatten responses as they arrive. Appends to ``listings`` and ``quarantine``, each response once."""
     output = job_output(spark, out_dir, "response-stream")
-    judged = judge_responses(distinct_responses(stream_table(spark, data_dir, "api_responses")))
+    judged = judge_responses(drop_copies(stream_table(spark, data_dir, "api_responses"), "response_id"))
     drain(judged, output, lambda batch, _: {"listings": typed_listings(batch), "quarantine": invalid_responses(batch)})
     listings = read_appended(output, "listings", typed_listings(judged).schema)
     return listings.select("response_id", "slot", "api", "property_id", "prop_type", "state_code", "price")
@@ -35,7 +35,7 @@ def stream_city_progress(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     output = job_output(spark, out_dir, "progress-stream")
     judged = judge_responses(stream_table(spark, data_dir, "api_responses")).drop("body", "listings")
-    outcomes = pages.page_outcomes(distinct_responses(judged))
+    outcomes = pages.page_outcomes(drop_copies(judged, "response_id"))
     page_table = KeyedTable(output, "pages", pages.PAGE, outcomes.schema)
     progress_table = KeyedTable(output, "progress", pages.CITY, PROGRESS_SCHEMA)
 
@@ -61,11 +61,8 @@ def stream_landed_objects(spark: SparkSession, data_dir: str, out_dir: str | Non
     Unreadable objects go to a ``quarantine``. Returns the table's records and properties per state and property type.
     """
     output = job_output(spark, out_dir, "object-stream")
-    entries = cleaned_entries(read_chunks(in_folder(stream_table(spark, data_dir, "landed_objects"), SOLD.api)))
-    is_unreadable = F.col("problem").isNotNull()
-    content = fingerprint(F.struct("cells", F.when(is_unreadable, F.col("object_path")).alias("unreadable")))
-    unseen = entries.where(is_unreadable | (F.col("record_no") > 0)).withColumn("content", content)
-    unseen = unseen.dropDuplicates(["content"]).drop("content")
+    arriving = LandedRecords.of(in_folder(stream_table(spark, data_dir, "landed_objects"), SOLD.api))
+    unseen = drop_copies(arriving.with_content(), "content").drop("content")
 
     def tables(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         return {"compiled": LandedRecords(batch).records(), "quarantine": LandedRecords(batch).unreadable()}

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmark.models.saved import load_champion, with_champion_prediction
+from hearthmark.models.saved import with_champion_prediction
 from hearthmark.operators.homes import HOME_COLUMNS, content_digest, is_usable_sale, null_non_finite, with_label
 from hearthmark.operators.metrics import error, mean_absolute_error, mean_squared_error
 from hearthmark.operators.offers import offered_houses
 from hearthmark.operators.scaling import STATISTICS_SCHEMA, feature_statistics
+from hearthmark.plans.inputs import load_current_model
 from hearthmark.schemas import MEASURES
-from hearthmark.sources.tables import read_table, stream_table
+from hearthmark.sources.tables import stream_table
 from hearthmark.sources.versions import job_output
+from hearthmark.streaming.copies import drop_copies
 from hearthmark.streaming.sinks import KeyedTable, drain, read_replaced
 
 
@@ -18,7 +20,7 @@ def _arriving_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable sale when it first arrives. All that is remembered of it is a digest."""
     sales = null_non_finite(stream_table(spark, data_dir, "listings").where(is_usable_sale()))
     homes = sales.select(*HOME_COLUMNS, "sold_on", content_digest(sales).alias("content"))
-    return with_label(homes.dropDuplicates(["content"]))
+    return with_label(drop_copies(homes, "content"))
 
 
 def stream_preparation_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -29,12 +31,14 @@ def stream_preparation_state(spark: SparkSession, data_dir: str, out_dir: str |
     return read_replaced(output, "scaler", STATISTICS_SCHEMA).drop("center")
 
 
-def stream_model_error(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_model_error(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, registry_dir: str | None = None
+) -> DataFrame:
     """Keep a table of ``scores``: the current model's error by month of sale.
 
     Every model has a folder of its own, so a new champion is scored from the start and never mixed with the old one.
     """
-    model = load_champion(read_table(spark, data_dir, "model_versions"))
+    model = load_current_model(spark, data_dir, registry_dir)
     homes = with_champion_prediction(_arriving_homes(spark, data_dir).where(F.col("sold_on").isNotNull()), model)
     scores = homes.groupBy(F.trunc("sold_on", "month").alias("month_start")).agg(
         F.count("*").alias("homes"),
@@ -49,16 +53,18 @@ def stream_model_error(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_replaced(output, "scores", scores.schema)
 
 
-def stream_offer_valuations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_offer_valuations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, registry_dir: str | None = None
+) -> DataFrame:
     """Keep each property's latest offer, priced by the current model, in a table of ``valuations``.
 
-    Offers are reduced to the latest per property before any is priced, and an older one that comes late changes nothing.
+    Only the latest offer of a property is priced, and an older one that comes late does not replace it.
     """
     output = job_output(spark, out_dir, "valuation-stream")
     houses = offered_houses(stream_table(spark, data_dir, "offers")).where(F.col("property_id").isNotNull())
     offer = F.struct("collected_at", "offer_id", "list_price", "state_code", *MEASURES)
     latest = houses.groupBy("property_id").agg(F.max(offer).alias("offer")).select("property_id", "offer.*")
-    priced = with_champion_prediction(latest, load_champion(read_table(spark, data_dir, "model_versions")))
+    priced = with_champion_prediction(latest, load_current_model(spark, data_dir, registry_dir))
     valuations = priced.select("property_id", "offer_id", "collected_at", "list_price", "estimate")
     table = KeyedTable(output, "valuations", ["property_id"], valuations.schema)
     drain(valuations, output, table.layer, "update")

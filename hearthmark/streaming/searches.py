@@ -11,6 +11,7 @@ from hearthmark.operators.activity import PLACE, by_place
 from hearthmark.schemas import TABLES
 from hearthmark.sources.tables import read_table, stream_table
 from hearthmark.sources.versions import job_output
+from hearthmark.streaming.copies import drop_copies
 from hearthmark.streaming.sinks import KeyedTable, drain, read_appended
 
 JUDGED_SCHEMA = f"{TABLES['city_searches']}, outcome STRING"
@@ -44,7 +45,8 @@ def stream_search_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     output = job_output(spark, out_dir, "count-stream")
     dated = by_place(stream_table(spark, data_dir, "city_searches").where(F.col("date_searched").isNotNull()))
     searches = dated.select(utc_day(F.col("date_searched")).alias("searched_on"), *PLACE, "user_id")
-    newcomers = searches.where(F.col("user_id").isNotNull()).dropDuplicates()
+    visits = searches.where(F.col("user_id").isNotNull()).withColumn("visit", F.to_json(F.struct("*")))
+    newcomers = drop_copies(visits, "visit").drop("visit")
     events = searches.withColumn("is_mark", F.lit(False)).unionByName(newcomers.withColumn("is_mark", F.lit(True)))
     counts = events.groupBy(*CITY_DAY).agg(
         F.count_if(~F.col("is_mark")).alias("searches"), F.count_if("is_mark").alias("searchers")

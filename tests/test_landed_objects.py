@@ -76,7 +76,7 @@ def test_the_compiled_table_has_every_column_and_a_quarantine(spark, awkward_dir
     landing.compile_raw_table(spark, awkward_dir, out_dir)
     version = published(spark, out_dir)
     twin = version.read("compiled").where("object_path = 'sold/AA-Twin.tgz'").first()
-    assert (twin.is_new, twin.Beds, twin.beds_, twin.unnamed, twin.lot_size_size) == (None, "1", "2", "x", "9")
+    assert (twin.is_new, twin.Beds_, twin.beds, twin.unnamed, twin.lot_size_size) == (None, "1", "2", "x", "9")
     assert twin.only_here is None
     assert_same_rows(version.read("quarantine"), [(path, problem) for path, (_, problem) in UNREADABLE.items()])
 

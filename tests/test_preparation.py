@@ -4,7 +4,7 @@ import hashlib
 import math
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -20,8 +20,8 @@ from hearthmark.plans.common_sql import SPLIT_HOMES
 from hearthmark.schemas import FEATURES, MEASURES
 from hearthmark.sources.tables import read_table, small_table
 from tests.plain_objects import compiled_records, number, readable_objects
-from tests.samples import START, listing
-from tests.support import assert_agrees, assert_near_quantile, plan_of, published, rows_of, run_sql
+from tests.samples import START, listing, response, sold_body, worklist_line
+from tests.support import assert_agrees, assert_near_quantile, assert_same_rows, plan_of, published, rows_of, run_sql
 
 
 @pytest.fixture
@@ -99,6 +99,8 @@ def test_the_split_is_written_with_prices_and_small_states(spark, odd_dir, out_d
     assert [version.read(name).count() for name in ("homes/split=train", "homes/split=test", "homes")] == [6, 1, 7]
     assert version.read("homes").first().price == 200_000
     assert rows_of(version.read("small_states")) == [("aa", 1)]
+    with pytest.raises(ValueError, match="'aa' has too few homes"):
+        preparation.stratified_split(spark, odd_dir, strict=True)
 
 
 def test_folds_have_exact_sizes(spark, many_partitions):
@@ -160,6 +162,35 @@ def test_sets_from_landed_objects(spark, data_dir, out_dir):
     assert sum(funnel.values()) == sum(len(rows) - 1 for rows in readable_objects(data_dir, "sold/").values())
 
 
+def test_sets_from_the_collectors_own_store(spark, tables, out_dir):
+    def sale(number: int) -> dict:
+        address = {"state_code": "AA", "lon": -90 + number / 100, "lat": 40}
+        return {"prop_type": "single_family", "price": 1000 * number or "on request", "address": address}
+
+    pages = [sold_body(300, *map(sale, range(30))), sold_body(300, *map(sale, range(25, 51)))]
+    tables.add("api_responses", [response(number, body, offset=200 * number) for number, body in enumerate(pages)])
+    tables.add("city_log", [worklist_line(1, "Elm")])
+    first, again = (rows_of(preparation.prepare_collected_listings(spark, tables.path, out_dir)) for _ in range(2))
+
+    assert_same_rows(again, first)
+    assert sorted(round(math.exp(row[4])) for row in first) == list(range(1000, 51_000, 1000))
+    funnel = dict(published(spark, f"{out_dir}/sets").read("funnel").collect())
+    assert (funnel["duplicate"], funnel["no_price"], funnel["test"], sum(funnel.values())) == (5, 1, 10, 56)
+
+
+def test_the_sets_survive_csv_exactly(spark, small_data_dir, out_dir):
+    written = preparation.scale_features(spark, small_data_dir, out_dir)
+    assert rows_of(preparation.export_sets_as_csv(spark, small_data_dir, sets_dir=out_dir)) == rows_of(written)
+
+
+def test_one_citys_pages(spark, tables):
+    rows = [listing(n, city="elm", sold_on=date(2020, 1, 1) + timedelta(n // 2) if n else None) for n in range(202)]
+    tables.add("listings", [*rows, listing(300, city="Elm "), listing(301, state_code="BB")])
+    first, last = rows_of(listings.listing_pages(spark, tables.path, "aa", "Elm"))
+    assert first[:4] == ("AA", "ELM", 0, 202) and first[4][:4] == (200, 201, 198, 199)
+    assert last == ("AA", "ELM", 200, 202, (1, 0))
+
+
 def test_price_quantiles_are_within_one_percent_of_rank(spark, data_dir):
     homes = run_sql(data_dir, f"WITH {SPLIT_HOMES} SELECT state_code, split, price FROM split_homes").to_pandas()
     groups = dict(list(homes.groupby(["state_code", "split"]).price))
