@@ -16,8 +16,10 @@ again, so that difference never builds up, and every reported error is that of t
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from hearthmark.functions.batches import over_batches
@@ -120,10 +122,13 @@ class BoostedTrees(Regressor):
         with Shards.for_one_fit(train, features, validation) as shards:
             return _boost(self, shards, stop_early=True)
 
-    def cross_validate(self, folded: DataFrame, features: Sequence[str]) -> BoostingRun:
-        """Boost all folds in step until ``patience`` trees in a row have not lowered their mean held-out RMSE."""
-        with Shards(folded, features) as shards:
-            return _boost(self, shards, stop_early=True)
+    def cross_validate(self, folds: Shards, keep_models: bool = True) -> BoostingRun:
+        """Boost all folds in step until ``patience`` trees in a row have not lowered their mean held-out RMSE.
+
+        A search needs only the errors. Without ``keep_models``, no more than one block of trees is held at a time.
+        """
+        with folds.branch() as shards:
+            return _boost(self, shards, stop_early=True, keep_models=keep_models)
 
 
 @dataclass(frozen=True)
@@ -142,16 +147,18 @@ class _Block:
     def _training(self, shard: Shard, fit: int) -> tuple[np.ndarray, np.ndarray, float]:
         """Features and residuals of the shard's train rows, and for how many rows of the whole each one stands."""
         trains = shard.fold != fit
-        return shard.x[trains], self._errors(shard, fit)[trains], self.train_rows[fit] / max(trains.sum(), 1)
+        stands_for = self.train_rows[fit] / max(trains.sum(), 1)
+        return np.asfortranarray(shard.x[trains]), self._errors(shard, fit)[trains], stands_for
 
-    def _weights(self, shard: Shard, number: int, rows: int) -> np.ndarray:
-        settings, weights = self.settings, np.ones(rows)
-        random = np.random.default_rng([settings.seed, number, shard.number + 1])
+    def _weights(self, shard: Shard, rows: int) -> np.ndarray:
+        """The weights by tree and row. One series of draws serves the block: each tree reads it one place later."""
+        settings, draws = self.settings, np.ones(rows + MAX_BLOCK_TREES)
+        random = np.random.default_rng([settings.seed, self.numbers.start, shard.number + 1])
         if settings.row_share < 1:
-            weights *= random.random(rows) < settings.row_share
+            draws *= random.random(len(draws)) < settings.row_share
         if settings.temperature:
-            weights *= random.standard_exponential(rows) ** settings.temperature
-        return weights
+            draws *= random.standard_exponential(len(draws)) ** settings.temperature
+        return sliding_window_view(draws, rows)
 
     def _columns(self, number: int, width: int) -> np.ndarray:
         shuffled = np.random.default_rng([self.settings.seed, number]).permutation(width)
@@ -161,26 +168,28 @@ class _Block:
         """The shapes of the trees that fall to this shard's turns."""
         (x, residuals, stands_for), rules = self._training(shard, fit), self.settings.rules
         bins, thresholds = bin_features(x)
+        block_weights = self._weights(shard, len(x))
         rate, shapes = self.settings.learning_rate * len(self.proposers), []
         for number in self.numbers[self.proposers.index(shard.number) :: len(self.proposers)]:
-            weights = self._weights(shard, number, len(x)) * stands_for
+            weights = block_weights[number - self.numbers.start] * stands_for
             tree = grow_tree(bins, thresholds, self._columns(number, x.shape[1]), residuals, weights, rules)
             leaves = next(tree.leaves(x))
             values = rules.leaf_value(np.bincount(leaves, residuals * weights), np.bincount(leaves, weights))
-            residuals -= rate * values[leaves]
+            residuals -= (rate * values)[leaves]
             shapes.append(tuple(tree))
         return shapes
 
     def leaf_sums(self, shapes: Sequence[Forest], shard: Shard) -> Sums:
         """Per fit, the sums of weighted residuals and of weights in every leaf."""
-        rules, results = self.settings.rules, []
+        rules, rate, results = self.settings.rules, self.settings.learning_rate, []
         for fit, forest in enumerate(shapes):
             x, residuals, stands_for = self._training(shard, fit)
-            sums, bounds = np.zeros((2, len(forest.value))), forest.bounds()
-            for number, start, end, nodes in zip(self.numbers, bounds, bounds[1:], forest.leaves(x)):
-                leaves, weights = nodes - start, self._weights(shard, number, len(x))
+            trees = zip(pairwise(forest.bounds()), forest.leaves(x), self._weights(shard, len(x)))
+            sums = np.zeros((2, len(forest.value)))
+            for (start, end), nodes, weights in trees:
+                leaves = nodes - start
                 sums[:, start:end] = [np.bincount(leaves, part, end - start) for part in (residuals * weights, weights)]
-                residuals -= (self.settings.learning_rate * rules.leaf_value(*sums[:, start:end] * stands_for))[leaves]
+                residuals -= (rate * rules.leaf_value(*sums[:, start:end] * stands_for))[leaves]
             results.append(sums)
         return results
 
@@ -225,16 +234,18 @@ def patient_stop(errors: Sequence[float], patience: int) -> tuple[int, int]:
     return best + 1, len(errors)
 
 
-def _boost(settings: BoostedTrees, shards: Shards, stop_early: bool) -> BoostingRun:
+def _boost(settings: BoostedTrees, shards: Shards, stop_early: bool, keep_models: bool = True) -> BoostingRun:
     size, blocks, errors = _block_size(settings, shards), [], np.zeros((2, 0, shards.fits))
     together = max(1, min(shards.count, size, int(MAX_PROPOSAL_RATE / settings.learning_rate)))
     best = tried = settings.rounds
     for first in range(0, settings.rounds, size):
-        proposers = [(len(blocks) * together + turn) % shards.count for turn in range(together)]
+        proposers = [(first // size * together + turn) % shards.count for turn in range(together)]
         numbers = range(first, min(first + size, settings.rounds))
         block = _Block(settings, numbers, shards.label_mean, shards.train_rows, proposers)
-        blocks.append(_fit_block(block, shards))
-        sums = np.array(shards.update(partial(block.apply, blocks[-1])))
+        fitted = _fit_block(block, shards)
+        if keep_models:
+            blocks.append(fitted)
+        sums = np.array(shards.update(partial(block.apply, fitted)))
         errors = np.concatenate([errors, sums / np.maximum(shards.held_out_rows, 1)], axis=1)
         if stop_early:
             best, tried = patient_stop(np.sqrt(errors[0]).mean(axis=1), settings.patience)

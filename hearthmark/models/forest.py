@@ -18,8 +18,8 @@ NODES = pa.schema(
     }
 )
 
-# Several trees are walked at once, as many as keep the working arrays in the processor's cache.
-WALK_CELLS = 1 << 15
+# Up to this many nodes, testing every split on whole columns is quicker than following each row down its own path.
+SMALL_TREE_NODES = 128
 
 
 class Forest(NamedTuple):
@@ -90,7 +90,8 @@ class Forest(NamedTuple):
         tree = np.searchsorted(self.roots, index, side="right") - 1
         is_leaf, start = self.children[:, 0] == index, self.roots[tree]
         splits = (self.feature, self.threshold, self.children[:, 0] - start, self.children[:, 1] - start)
-        columns = [tree, index - start, *(pa.array(c, mask=is_leaf) for c in splits), pa.array(self.value, mask=~is_leaf)]
+        masked = [pa.array(column, mask=is_leaf) for column in splits]
+        columns = [tree, index - start, *masked, pa.array(self.value, mask=~is_leaf)]
         return pa.table(columns, names=NODES.names).cast(NODES)
 
     def first(self, count: int) -> "Forest":
@@ -103,15 +104,31 @@ class Forest(NamedTuple):
         return np.append(self.roots, len(self.value))
 
     def leaves(self, x: np.ndarray) -> Iterator[np.ndarray]:
-        """For each tree in turn, the leaf that every row of ``x`` reaches."""
-        values, row_starts, children = x.ravel(), np.arange(len(x)) * x.shape[1], self.children.ravel()
-        step = max(1, WALK_CELLS // max(1, len(x)))
-        for first in range(0, len(self.roots), step):
-            node = np.repeat(self.roots[first : first + step, None], len(x), axis=1)
-            for _ in range(self.depths[first : first + step].max()):
-                goes_right = values.take(row_starts + self.feature.take(node)) >= self.threshold.take(node)
-                node = children.take(node + node + goes_right)
-            yield from node
+        """For each tree in turn, the leaf that every row of ``x`` reaches. Column-major ``x`` saves a copy."""
+        columns, trees = np.ascontiguousarray(x.T), self._replace(threshold=self.threshold.astype(x.dtype))
+        for root, end, depth in zip(self.roots.tolist(), self.bounds()[1:], self.depths):
+            if depth and end - root <= SMALL_TREE_NODES:
+                yield np.add(trees._test_every_split(columns, root, root), root, dtype=np.intp)
+            else:
+                yield trees._follow_paths(columns, root, depth)
+
+    def _test_every_split(self, columns: np.ndarray, root: int, node: int) -> np.ndarray:
+        """The leaf, counted from ``root``, that each row would reach if it started at ``node``."""
+        left, right = self.children[node].tolist()
+        if left == node:
+            return np.uint8(node - root)
+        below, above = self._test_every_split(columns, root, left), self._test_every_split(columns, root, right)
+        goes_right = (columns[self.feature[node]] >= self.threshold[node]).view(np.uint8)
+        # The same as np.where(goes_right, above, below), without a branch per row.
+        return below ^ (goes_right * (below ^ above))
+
+    def _follow_paths(self, columns: np.ndarray, root: int, depth: int) -> np.ndarray:
+        rows = np.arange(columns.shape[1])
+        node = np.full(len(rows), root)
+        for _ in range(depth):
+            goes_right = columns.take(self.feature.take(node) * len(rows) + rows) >= self.threshold.take(node)
+            node = self.children.take(node + node + goes_right)
+        return node
 
     def total(self, x: np.ndarray) -> np.ndarray:
         """For every row, the sum of the values of the leaves it reaches."""

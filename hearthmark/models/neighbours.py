@@ -52,7 +52,8 @@ class NeighbourModel(Model):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         found = similar_homes(rows, self.train, self.features, self.k)
-        return rows.join(found.select("row_id", neighbour_estimate(self.weighting).alias("prediction")), "row_id", "left")
+        predictions = found.select("row_id", neighbour_estimate(self.weighting).alias("prediction"))
+        return rows.join(predictions, "row_id", "left")
 
     def save(self, version: Version) -> None:
         settings = small_table(version.spark, [(self.features, self.k, self.weighting)], self.SCHEMA)

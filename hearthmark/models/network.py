@@ -24,7 +24,7 @@ from hearthmark.sources.versions import Version
 # Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
 GRADIENT_DECAY, SQUARE_DECAY, ADAM_EPSILON = 0.9, 0.999, 1e-8
 
-# Shards are averaged after every epoch. Small ones run several epochs in between, until they have taken this many steps.
+# Shards are averaged after every epoch. Small ones run several epochs in between, to take at least this many steps.
 STEPS_PER_AVERAGE = 100
 
 
@@ -181,7 +181,9 @@ class DenseNetwork(Regressor):
     def _is_finished(self, progress: _Progress) -> bool:
         return bool(progress.history) and progress.history[-1].epochs - progress.best_epochs >= self.patience
 
-    def _train_shard(self, sizes: Sequence[int], work: Sequence[tuple], epochs: range, steps: int, shard: Shard) -> Sums:
+    def _train_shard(
+        self, sizes: Sequence[int], work: Sequence[tuple], epochs: range, steps: int, shard: Shard
+    ) -> Sums:
         """Per fit: the state after ``epochs`` times the rows trained on, and the squared errors of the state before."""
         states, errors = [], []
         for fit, state, mean, deviation in work:

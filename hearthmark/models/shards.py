@@ -4,6 +4,7 @@ This is the library's only use of RDDs. Hundreds of passes, each with per-row st
 they are for, and Spark ML trains its own models the same way. Only sums of the size of a model ever leave the tasks.
 """
 
+import copy
 import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any, NamedTuple
@@ -80,11 +81,11 @@ class Shards:
         self.features, self.fits = tuple(features), fits
         self.train_rows = totals[:, 0]
         self.held_out_rows = sum(row[1] for row in labels) - self.train_rows
-        self.label_mean = totals[:, 1] / np.maximum(self.train_rows, 1)
-        self.label_deviation = np.sqrt(np.maximum(totals[:, 2] / np.maximum(self.train_rows, 1) - self.label_mean**2, 0))
+        self.label_mean, mean_square = totals[:, 1:].T / np.maximum(self.train_rows, 1)
+        self.label_deviation = np.sqrt(np.maximum(mean_square - self.label_mean**2, 0))
         self.count = shard_count(int(self.train_rows.max()))
         self._blocks = _pack(folded, features, self.count).persist(StorageLevel.MEMORY_AND_DISK)
-        self._updates = 0
+        self._borrowed, self._updates = None, 0
 
     @classmethod
     def for_one_fit(cls, train: DataFrame, features: Sequence[str], validation: DataFrame | None = None) -> "Shards":
@@ -99,7 +100,13 @@ class Shards:
         return self
 
     def __exit__(self, *_) -> None:
-        self._blocks.unpersist()
+        self._release(self._blocks)
+
+    def branch(self) -> "Shards":
+        """The same cached rows with a state of their own, so that trials can run side by side without packing anew."""
+        branch = copy.copy(self)
+        branch._borrowed = self._blocks
+        return branch
 
     def total(self, function: Callable[[Shard], Sums]) -> Sums:
         """Add up ``function`` of every shard."""
@@ -114,7 +121,7 @@ class Shards:
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
         sums = self._add_up(self._blocks.map(lambda block: block[-1]))
-        previous.unpersist()
+        self._release(previous)
         return sums
 
     def ask(self, numbers: Sequence[int], function: Callable[[Shard, int], Any]) -> list[list]:
@@ -126,6 +133,10 @@ class Shards:
         found = context.runJob(answers, list, [fit * count + number for fit in range(self.fits) for number in numbers])
         return [found[start : start + len(numbers)] for start in range(0, len(found), len(numbers))]
 
+    def _release(self, blocks: RDD) -> None:
+        if blocks is not self._borrowed:
+            blocks.unpersist()
+
     def _add_up(self, sums: RDD) -> Sums:
         levels = max(1, math.ceil(math.log(self.count, SUMS_PER_TASK)))
         return sums.treeReduce(lambda left, right: [a + b for a, b in zip(left, right, strict=True)], levels)

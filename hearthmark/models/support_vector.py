@@ -147,7 +147,8 @@ class SupportVectorRegressor(Regressor):
             terms = np.column_stack([kernel_features(x, self.kernel), np.ones(len(y))])
             for index, (fit, coefficients) in enumerate(current):
                 miss, trains = y - terms @ coefficients, fold != fit
-                above, below = (trains / np.maximum(np.abs(miss - e), LEAST_MARGIN) for e in (self.epsilon, -self.epsilon))
+                above = trains / np.maximum(np.abs(miss - self.epsilon), LEAST_MARGIN)
+                below = trains / np.maximum(np.abs(miss + self.epsilon), LEAST_MARGIN)
                 weighted = terms * np.sqrt((above + below) / 2)[:, None]
                 grams[index] += weighted.T @ weighted
                 targets[index] += (above * (y - self.epsilon) + below * (y + self.epsilon)) @ terms / 2

@@ -19,6 +19,9 @@ from hearthmark.sources.versions import Version
 # The last digits of a mean depend on the order of the rows, and would decide between equally good splits.
 INTERCEPT_DECIMALS = 9
 
+# Spark ML searches the splits of a level in one task per partition, and that work does not shrink with the rows.
+FEWEST_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class TreeModel(Model):
@@ -49,7 +52,8 @@ def _fit_trees(estimator: Estimator, train: DataFrame, features: Sequence[str])
     """
     count, mean = train.agg(F.count("*"), or_zero(F.avg("label"))).first()
     intercept = round(mean, INTERCEPT_DECIMALS)
-    rows = dealt_by_id(train, shard_count(count)).select(*features, (F.col("label") - intercept).alias("label"))
+    rows = dealt_by_id(train, max(shard_count(count), FEWEST_PARTITIONS))
+    rows = rows.select(*features, (F.col("label") - intercept).alias("label"))
     if not count:
         # Spark ML refuses an empty table. Like the other families, the model of no rows predicts zero.
         rows = small_table(train.sparkSession, [[0.0] * len(rows.columns)], rows.schema)

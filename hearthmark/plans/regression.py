@@ -89,16 +89,16 @@ def elastic_net_regression(
 def boosted_early_stopping(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, booster: BoostedTrees = BoostedTrees()
 ) -> DataFrame:
-    """Find the number of boosted trees with the lowest test error, refit with it, and predict the test homes.
+    """Find the number of boosted trees with the lowest test error, and predict the test homes with that many.
 
+    The trees are fitted on all of train, so the first ones are exactly what a refit with that number would give.
     Saves the model, and as ``errors`` the test error after every tree that was tried.
     """
     homes = load_split_homes(spark, data_dir)
     sets = prepare_sets(homes, MODEL_INPUTS)
     run = booster.stop_early_on(sets.train, sets.test, MODEL_INPUTS)
-    model = booster.with_rounds(run.rounds).fit(sets.train, MODEL_INPUTS)
     errors = small_table(spark, enumerate(run.squared_errors[:, 0], 1), "rounds INT, test_mse DOUBLE")
-    saved = save_and_reload(job_output(spark, out_dir, "model"), sets, model, errors=errors)
+    saved = save_and_reload(job_output(spark, out_dir, "model"), sets, run.models[0], errors=errors)
     return saved.predict(homes.where(in_split(TEST))).select(*PREDICTED, F.lit(run.rounds).alias("rounds"))
 
 
