@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -13,6 +14,7 @@ from hearthmark.plans import (
     evaluation,
     landing,
     listings,
+    market,
     preparation,
     regression,
     responses,
@@ -35,6 +37,7 @@ JOB_MODULES = (
     training,
     valuation,
     evaluation,
+    market,
     accounts,
     collection_streams,
     pricing,
@@ -93,6 +96,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("hearthmark").setLevel(logging.INFO)
     job, result_dir = options.pop("job"), options.pop("result_dir")
     result = job(build_session(), **options)
     if result_dir:

@@ -15,6 +15,9 @@ MAX_CONCURRENT_JOBS = 8
 
 def concurrently(spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """``function`` of every item, in order. The jobs keep the caller's job group and scheduler pool."""
+    items = list(items)
+    if len(items) <= 1:
+        return [function(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
         return [job.result() for job in running]

@@ -31,6 +31,11 @@ def utc_day(moment: Column) -> Column:
     return _utc_clock(moment).cast("date")
 
 
+def utc_month(moment: Column) -> Column:
+    """The first day of a timestamp's UTC month."""
+    return F.trunc(utc_day(moment), "month")
+
+
 def format_utc(moment: Column, pattern: str) -> Column:
     """A timestamp as UTC text. ``to_csv`` serves because, unlike ``date_format``, it takes a time zone."""
     return F.when(moment.isNotNull(), F.to_csv(F.struct(moment), {"timestampFormat": pattern, "timeZone": "UTC"}))

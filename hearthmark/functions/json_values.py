@@ -41,13 +41,35 @@ def fields_of(value: Column) -> Column:
     return F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
 
 
-def open_objects(fields: Column) -> Column:
-    """Replace every field that holds an object with that object's fields, their names joined by a dot."""
+def leaf_fields(value: Column) -> Column:
+    """An object's fields at any depth as a list of (key, value), keys joined by dots. Lists are not entered.
 
-    def opened(field: Column) -> Column:
+    SQL expressions cannot recurse, so a fold opens one level of objects per step. No value has more levels than it has
+    opening braces, and a step that finds nothing left to open costs next to nothing.
+    """
+    none = F.array().cast(FIELD_LIST)
+
+    def children(field: Column) -> Column:
         def named(child: Column) -> Column:
             return F.struct(F.concat_ws(".", field["key"], child["key"]).alias("key"), child["value"].alias("value"))
 
-        return F.coalesce(F.transform(fields_of(field["value"]), named), F.array(field))
+        return F.coalesce(F.transform(fields_of(field["value"]), named), none)
+
+    def walk(leaves: Column, level: Column) -> Column:
+        return F.struct(leaves.alias("leaves"), level.alias("level"))
+
+    def step(state: Column, _: Column) -> Column:
+        ended = F.filter(state["level"], lambda field: fields_of(field["value"]).isNull())
+        return walk(F.concat(state["leaves"], ended), F.flatten(F.transform(state["level"], children)))
+
+    steps = F.array_repeat(F.lit(0), F.regexp_count(value.cast("string"), F.lit(r"\{")))
+    return F.aggregate(steps, walk(none, F.coalesce(fields_of(value), none)), step, lambda state: state["leaves"])
+
 
-    return F.flatten(F.transform(fields, opened))
+def fields_as_cells(fields: Column) -> Column:
+    """The non-null ``fields`` as a map from path to text. Of two fields with one path, the first counts."""
+    paths = fields["key"]
+    firsts = F.filter(fields, lambda field, index: F.array_position(paths, field["key"]) == index + 1)
+    distinct = F.when(F.array_distinct(paths) == paths, fields).otherwise(firsts)
+    texts = F.transform(distinct, lambda field: F.struct(field["key"], field["value"].cast("string").alias("text")))
+    return F.map_from_entries(F.filter(texts, lambda cell: cell["text"].isNotNull()))

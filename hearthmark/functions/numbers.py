@@ -19,6 +19,11 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def sql_double(value: float) -> str:
+    """``value`` as SQL, exactly. A wide expression is far quicker to parse from text than to build call by call."""
+    return f"double('{float(value)!r}')"
+
+
 def parse_number(text: Column) -> Column:
     """The finite double that ``text`` spells, else null."""
     return F.when(text.rlike(NUMBER_PATTERN), finite(text.try_cast("double")))

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthmark.functions.numbers import sql_double
 from hearthmark.models.base import Model, Regressor
 from hearthmark.schemas import FOLDS
 from hearthmark.sources.tables import small_table
@@ -34,7 +35,8 @@ class LinearModel(Model):
 
     def expression(self) -> Column:
         """The prediction as a column."""
-        return sum((F.col(name) * weight for name, weight in zip(self.features, self.weights)), F.lit(self.intercept))
+        terms = (f"`{name}` * {sql_double(weight)}" for name, weight in zip(self.features, self.weights))
+        return F.expr(" + ".join([sql_double(self.intercept), *terms]))
 
     def terms(self) -> list[tuple[str, float]]:
         """Each feature's name and weight, and then the intercept."""

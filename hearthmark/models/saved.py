@@ -20,7 +20,7 @@ from hearthmark.operators.scaling import FeatureScale, Scaler
 from hearthmark.schemas import MEASURES, MODEL_INPUTS, TABLES
 from hearthmark.sources.tables import small_table
 
-# Models travel to the tasks that apply them. Together they may have this many tree nodes and state codes (about 300 MB).
+# Models travel to the tasks that apply them. Together they may have this many tree nodes and state codes (300 MB).
 MAX_MODEL_ENTRIES = 8_000_000
 
 
@@ -42,7 +42,8 @@ class SavedModel:
         """Unpack a row."""
         vectors = (np.array(row[name].as_py()) for name in ("fill_values", "centers", "scales", "weights"))
         forest = Forest.from_nodes(pa.Table.from_struct_array(row["nodes"].values))
-        return cls(row["model_id"].as_py(), tuple(row["state_codes"].as_py()), *vectors, row["intercept"].as_py(), forest)
+        state_codes = tuple(row["state_codes"].as_py())
+        return cls(row["model_id"].as_py(), state_codes, *vectors, row["intercept"].as_py(), forest)
 
     @property
     def scaler(self) -> Scaler:
@@ -95,11 +96,15 @@ def load_models(versions: DataFrame) -> list[SavedModel]:
     return _unpack(versions)
 
 
+def with_estimate(predicted: DataFrame, model_id: int | None) -> DataFrame:
+    """Add the ``model_id`` behind the rows' ``prediction``, and their ``estimate`` in dollars."""
+    return predicted.withColumns({"model_id": F.lit(model_id).cast("bigint"), "estimate": F.exp("prediction")})
+
+
 def with_champion_prediction(homes: DataFrame, model: SavedModel | None) -> DataFrame:
-    """Add ``model_id``, ``prediction`` and the ``estimate`` in dollars; all null if there is no model."""
-    model_id = F.lit(model.model_id if model else None).cast("bigint")
+    """Add ``prediction``, ``model_id`` and the ``estimate`` in dollars; all null if there is no model."""
     prediction = model.prediction() if model else F.lit(None).cast("double")
-    return homes.withColumns({"model_id": model_id, "prediction": prediction}).withColumn("estimate", F.exp("prediction"))
+    return with_estimate(homes.withColumn("prediction", prediction), model.model_id if model else None)
 
 
 def with_all_predictions(homes: DataFrame, models: Sequence[SavedModel]) -> DataFrame:

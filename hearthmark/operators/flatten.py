@@ -1,21 +1,16 @@
 """From nested values to flat columns."""
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthmark.functions.json_values import FIELD_LIST, fields_of, open_objects
-
 # Names found in the data become columns up to this number. Rarer ones stay together in one JSON column.
 MAX_COLUMNS = 1000
 OTHER_CELLS = "other_cells"
 
-# How many levels of nested objects listings usually have. Deeper ones cost a further scan, and nothing else.
-USUAL_DEPTH = 2
-
 
 def flatten_structs(rows: DataFrame) -> DataFrame:
     """Replace each struct column, at any depth, with columns ``<struct>_<field>``. Lists stay whole."""
@@ -30,29 +25,6 @@ def flatten_structs(rows: DataFrame) -> DataFrame:
     return rows.select(*(leaf for f in rows.schema for leaf in leaves(F.col(f"`{f.name}`"), f.name, f.dataType)))
 
 
-def leaf_fields(rows: DataFrame, column: str) -> Column:
-    """An expression for the fields of the JSON objects in ``column``: a list of (key, value), keys joined by dots.
-
-    No field is known beforehand, so ``rows`` is scanned to learn how deep the objects go. Lists are not entered.
-    """
-    fields = F.coalesce(fields_of(F.col(column)), F.array().cast(FIELD_LIST))
-    levels = USUAL_DEPTH
-    while True:
-        for _ in range(levels):
-            fields = open_objects(fields)
-        unfinished = F.exists(fields, lambda field: fields_of(field["value"]).isNotNull())
-        if not rows.agg(F.bool_or(unfinished)).first()[0]:
-            return fields
-        levels *= 2
-
-
-def fields_as_cells(fields: Column) -> Column:
-    """The non-null ``fields`` as a map from path to text. Of two fields with one path, the first counts."""
-    filled = F.filter(fields, lambda field, index: F.array_position(fields["key"], field["key"]) == index + 1)
-    texts = F.transform(filled, lambda field: F.struct(field["key"], field["value"].cast("string")))
-    return F.map_filter(F.map_from_entries(texts), lambda _, text: text.isNotNull())
-
-
 def commonest_names(names: DataFrame) -> list[str]:
     """The values of a one-column DataFrame that get a column of their own, in alphabetical order."""
     counts = names.toDF("name").groupBy("name").count()
@@ -81,13 +53,18 @@ def flat_cell(rows: DataFrame, name: str) -> Column:
     return F.col(column) if column in rows.columns else F.lit(None).cast("string")
 
 
+def with_cells(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Add a text column for each entry of ``names``, which maps a name in the map ``cells`` to the column's name."""
+    # Looked up one by one, every column would decode the map's keys from the Parquet scan again.
+    picked = F.transform(F.lit(list(names)).cast("array<string>"), lambda name: F.col("cells")[name])
+    columns = {column: F.expr(f"_picked[{index}]") for index, column in enumerate(names.values())}
+    return rows.withColumn("_picked", picked).withColumns(columns).drop("_picked")
+
+
 def cells_to_columns(rows: DataFrame, names: Sequence[str], numeric: Iterable[str] = ()) -> DataFrame:
     """Replace the map ``cells`` with a column for each of ``names``: doubles for the ``numeric`` ones, else text."""
-    others, numeric = [name for name in rows.columns if name != "cells"], set(numeric)
-    columns = [
-        F.col("cells")[name].cast("double" if name in numeric else "string").alias(alias)
-        for name, alias in column_names(names, others).items()
-    ]
+    columns = column_names(names, [*rows.columns, "_picked"])
+    table = with_cells(rows, columns).withColumns({columns[n]: F.col(columns[n]).cast("double") for n in numeric})
     if len(names) >= MAX_COLUMNS:
-        columns.append(F.to_json(F.map_filter("cells", lambda name, _: ~name.isin(*names))).alias(OTHER_CELLS))
-    return rows.select(*others, *columns)
+        table = table.withColumn(OTHER_CELLS, F.to_json(F.map_filter("cells", lambda name, _: ~name.isin(*names))))
+    return table.drop("cells")

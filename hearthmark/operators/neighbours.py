@@ -178,7 +178,9 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, slack: flo
     empty if there are no points. With a ``slack`` above 0 fewer cells are visited, and the i-th neighbour may be up to
     ``1 + slack`` times as far as the true one.
     """
-    points = materialize(top_rows(points.select("id", "vector", "label"), ["vector"], ["id"], k).drop("place"))
+    # Sorting by a hash first spares Spark nearly all comparisons of whole vectors.
+    hashed = points.select("id", "vector", "label", F.xxhash64("vector").alias("hash"))
+    points = materialize(top_rows(hashed, ["hash", "vector"], ["id"], k).drop("hash", "place"))
     count, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
         return small_table(points.sparkSession, [], RESULT_SCHEMA)

@@ -1,6 +1,8 @@
 """Listings of homes on sale, which the service sends nested."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.operators.homes import is_house, null_non_finite
@@ -15,6 +17,7 @@ def offered_houses(offers: DataFrame) -> DataFrame:
         "collected_at",
         "list_price",
         "address.state_code",
+        "address.city",
         *(F.col(path).alias(name) for name, path in MEASURE_PATHS.items()),
     )
     return null_non_finite(flat)
@@ -23,3 +26,15 @@ def offered_houses(offers: DataFrame) -> DataFrame:
 def distinct_offers(offers: DataFrame) -> DataFrame:
     """Each offer once, however often it was delivered."""
     return offers.dropDuplicates(["offer_id"])
+
+
+def latest_offers(offers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The id, the time and the ``columns`` of each property's latest offer. ``offers`` may be a stream."""
+    latest = F.max(F.struct("collected_at", "offer_id", *columns)).alias("offer")
+    properties = offers.where(F.col("property_id").isNotNull()).groupBy("property_id")
+    return properties.agg(latest).select("property_id", "offer.*")
+
+
+def ask_ratio() -> Column:
+    """The asking price as a share of the ``estimate``; null unless the price is positive."""
+    return F.when(F.col("list_price") > 0, F.try_divide("list_price", "estimate"))

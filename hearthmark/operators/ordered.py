@@ -5,14 +5,14 @@ order, so that a large group spans many ranges. The window runs within each rang
 carries the result from one range to the next.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthmark.functions.numbers import or_zero
-from hearthmark.sources.workspace import materialize
+from hearthmark.sources.workspace import materialize, partition_count
 
 Order = Sequence[Column | str]
 
@@ -25,6 +25,16 @@ class Running(NamedTuple):
     value: Column
     whole_group: bool = False
 
+    def over(self, window: WindowSpec, value: Column) -> Column:
+        """The aggregate of ``value`` over the rows of ``window`` that count."""
+        last = Window.unboundedFollowing if self.whole_group else -1
+        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last))
+
+    def result(self, own_range: WindowSpec, other_ranges: Column) -> Column:
+        """Combine a row's own range with what the other ranges of its group carry over, which is null without any."""
+        inside = self.over(own_range, self.value)
+        return F.coalesce(other_ranges, inside) if self.whole_group else self.merge(other_ranges, inside)
+
 
 def _add(left: Column, right: Column) -> Column:
     return or_zero(left) + or_zero(right)
@@ -50,33 +60,31 @@ def group_sum(value: Column) -> Running:
     return Running(F.sum, _add, value, whole_group=True)
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running) -> DataFrame:
-    """Add running aggregates per group of ``keys``. ``order`` must tell apart the rows of a group."""
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    group = F.struct(F.lit(0).alias("_all"), *keys).alias("_group")
-
-    def over(window, running: Running, value: Column) -> Column:
-        last = Window.unboundedFollowing if running.whole_group else -1
-        return running.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last))
-
+def _with_carried(ranged: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    """Add ``_carried``: for each of ``columns``, what the other ranges of a row's group contribute to it."""
+    group = F.struct(F.lit(0).alias("_all"), *keys)
     totals = ranged.groupBy("_range", *keys).agg(*(r.aggregate(r.value).alias(name) for name, r in columns.items()))
-    across = Window.partitionBy("_group").orderBy("_range")
-    carried = totals.withColumn("_group", group).select(
-        "_range",
-        "_group",
-        F.struct(*(over(across, r, F.col(name)).alias(name) for name, r in columns.items())).alias("_carried"),
-        F.count("*").over(Window.partitionBy("_group")).alias("_ranges"),
+    ranges = Window.partitionBy("_group")
+    carried = F.struct(*(r.over(ranges.orderBy("_range"), F.col(name)).alias(name) for name, r in columns.items()))
+    spanning = (
+        totals.withColumn("_group", group)
+        .select("_range", "_group", carried.alias("_carried"), F.count("*").over(ranges).alias("_ranges"))
+        .where(F.col("_ranges") > 1)
     )
-    # Only the first and the last group of a range can reach into another: at most two rows per partition remain.
-    carried = F.broadcast(carried.where(F.col("_ranges") > 1))
+    # Only the first and the last group of a range can reach into another, so this has at most two rows per partition.
+    return ranged.withColumn("_group", group).join(F.broadcast(spanning), ["_range", "_group"], "left")
 
-    def result(name: str, running: Running) -> Column:
-        inside = over(Window.partitionBy("_range", *keys).orderBy(*order), running, running.value)
-        outside = F.col("_carried")[name]
-        return (F.coalesce(outside, inside) if running.whole_group else running.merge(outside, inside)).alias(name)
 
-    joined = ranged.withColumn("_group", group).join(carried, ["_range", "_group"], "left")
-    return joined.select(*rows.columns, *(result(name, running) for name, running in columns.items()))
+def with_running(rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running) -> DataFrame:
+    """Add running aggregates per group of ``keys``. ``order`` must tell apart the rows of a group."""
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    carried = dict.fromkeys(columns, F.lit(None))
+    if partition_count(ranged) > 1:
+        ranged = _with_carried(ranged, keys, columns)
+        carried = {name: F.col("_carried")[name] for name in columns}
+    own_range = Window.partitionBy("_range", *keys).orderBy(*order)
+    results = (running.result(own_range, carried[name]).alias(name) for name, running in columns.items())
+    return ranged.select(*rows.columns, *results)
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -84,6 +92,11 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return with_running(rows, keys, order, position=sum_before(F.lit(1)), group_size=group_sum(F.lit(1)))
 
 
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``previous``: the ``order`` and ``columns`` of the row before, null for the first row of a group."""
+    return with_running(rows, keys, order, previous=max_before(F.struct(*order, *columns)))
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place`` from 1.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthmark.functions.dates import utc_day
 from hearthmark.functions.numbers import or_zero
 from hearthmark.operators.joins import lookup
-from hearthmark.operators.ordered import max_before, with_position, with_running
+from hearthmark.operators.ordered import with_position, with_previous
 from hearthmark.operators.responses import is_valid
 
 PAGE_SIZE = 200
@@ -113,7 +113,7 @@ def daily_health(summaries: DataFrame) -> DataFrame:
         utc_day(F.col("fetched_at")).alias("fetched_on"),
         is_valid().alias("valid"),
     )
-    calls = with_running(calls, PAGE, ["response_id"], previous=max_before(F.struct("response_id", "valid")))
+    calls = with_previous(calls, PAGE, ["response_id"], ["valid"])
     is_retry = ~F.col("previous.valid")
     return calls.groupBy("api", "fetched_on").agg(
         F.count("*").alias("calls"),

@@ -1,6 +1,5 @@
 """Records of landed objects. As objects differ in their columns, a record is a map from column name to cell."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthmark.functions.numbers import parse_number
 from hearthmark.functions.text import clean_cell, fingerprint
-from hearthmark.operators.flatten import commonest_names
+from hearthmark.operators.flatten import commonest_names, flat_cell
 from hearthmark.operators.joins import lookup
 from hearthmark.operators.ordered import sum_before, with_running
 from hearthmark.operators.responses import MEASURE_PATHS
@@ -17,6 +16,11 @@ from hearthmark.sources.workspace import stage
 
 RECORD_ID = ("object_path", "record_no")
 
+# The columns that preparation needs, and the cell that each comes from.
+SALE_TEXTS = {"prop_type": "prop_type", "state_code": "address.state_code"}
+SALE_NUMBERS = {**MEASURE_PATHS, "price": "price"}
+SALE_CELLS = (*SALE_TEXTS.values(), *SALE_NUMBERS.values())
+
 
 def _record_no() -> Column:
     return (F.col("first_record_no") + F.col("index")).alias("record_no")
@@ -124,14 +128,11 @@ def folder_types(profiles: DataFrame) -> DataFrame:
     return profiles.groupBy("folder", "column_name").agg(F.bool_and("numeric_in_object").alias("numeric_in_folder"))
 
 
-def sale_columns(cell: Callable[[str], Column]) -> list[Column]:
-    """The typed columns that preparation needs, from the text ``cell`` of each dotted name. Non-numbers become null."""
-    return [
-        cell("prop_type").alias("prop_type"),
-        cell("address.state_code").alias("state_code"),
-        *(parse_number(cell(path)).alias(name) for name, path in MEASURE_PATHS.items()),
-        parse_number(cell("price")).alias("price"),
-    ]
+def sale_columns(flat: DataFrame) -> list[Column]:
+    """The typed columns that preparation needs, from a table with a text column per cell. Non-numbers become null."""
+    texts = (flat_cell(flat, path).alias(name) for name, path in SALE_TEXTS.items())
+    numbers = (parse_number(flat_cell(flat, path)).alias(name) for name, path in SALE_NUMBERS.items())
+    return [*texts, *numbers]
 
 
 def with_row_ids(records: DataFrame) -> DataFrame:

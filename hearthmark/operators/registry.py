@@ -27,7 +27,7 @@ def replay_promotions(versions: DataFrame) -> DataFrame:
     scored = versions.select(*AGE, version_name().alias("version_name"), finite(F.col("test_mse")).alias("score"))
     contests = with_running(scored, [], AGE, holder=min_before(F.when(score.isNotNull(), F.struct("score", *AGE))))
     wins = score.isNotNull() & (holder.isNull() | (score < holder["score"]))
-    defeats = contests.where(wins).select(holder["model_id"].alias("model_id"), F.col("trained_at").alias("archived_at"))
+    defeats = contests.where(wins).select("holder.model_id", F.col("trained_at").alias("archived_at"))
     status = F.when(~wins, REJECTED).when(F.col("archived_at").isNull(), CURRENT).otherwise(ARCHIVED)
     return contests.join(defeats, "model_id", "left").select(
         "model_id", "version_name", status.alias("status"), holder["model_id"].alias("challenged_id"), "archived_at"

@@ -6,9 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmark.functions.json_values import is_sealed_object, parse_sealed, spelling_at, text_at, texts_at
+from hearthmark.functions.json_values import (
+    fields_as_cells,
+    is_sealed_object,
+    leaf_fields,
+    parse_sealed,
+    spelling_at,
+    text_at,
+    texts_at,
+)
 from hearthmark.functions.numbers import parse_number, parse_whole_number
-from hearthmark.operators.flatten import fields_as_cells, leaf_fields
 from hearthmark.sources.tables import spread
 from hearthmark.sources.workspace import stage
 
@@ -142,8 +149,7 @@ def typed_listings(judged: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFram
 
 def listing_fields(judged: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per listing: the ``keep`` columns, its ``slot`` and its ``fields``, a list of (dotted path, value)."""
-    listings = explode_listings(judged, keep)
-    return listings.withColumn("fields", leaf_fields(listings, "listing")).drop("listing")
+    return explode_listings(judged, keep).select(*keep, "slot", leaf_fields(F.col("listing")).alias("fields"))
 
 
 def listing_cells(judged: DataFrame, keep: Sequence[str]) -> DataFrame:

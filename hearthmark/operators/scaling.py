@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmark.functions.numbers import or_zero, sql_double
 from hearthmark.sources.tables import small_table
 
 STATISTICS_SCHEMA = "feature STRING, homes BIGINT, missing BIGINT, fill_value DOUBLE, center DOUBLE, scale DOUBLE"
@@ -23,21 +24,24 @@ def feature_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     from that of the values present. A constant feature has scale 1, and one without values is filled with 0.
     """
 
-    def entry(name: str) -> Column:
-        value, homes = F.col(name).cast("double"), F.count("*")
-        varies = F.min(value) < F.max(value)
-        mean = F.when(varies, F.avg(value)).otherwise(F.coalesce(F.min(value), F.lit(0.0)))
-        deviation = F.sqrt(F.var_pop(value) * F.try_divide(F.count(value), homes))
-        return F.struct(
-            F.lit(name).alias("feature"),
-            homes.alias("homes"),
-            (homes - F.count(value)).alias("missing"),
-            mean.alias("fill_value"),
-            mean.alias("center"),
-            F.when(varies & (deviation > 0), deviation).otherwise(1.0).alias("scale"),
-        )
-
-    return rows.agg(F.array(*map(entry, features)).alias("entries")).select(F.inline("entries"))
+    def summary(name: str) -> Column:
+        value = f"double(`{name}`)"
+        return F.expr(f"""struct(
+            '{name}' AS feature, count(*) AS homes, count({value}) AS present,
+            min({value}) AS lowest, max({value}) AS highest, avg({value}) AS mean, var_pop({value}) AS variance)""")
+
+    summaries = rows.agg(F.array(*map(summary, features)).alias("summaries")).select(F.inline("summaries"))
+    varies = F.col("lowest") < F.col("highest")
+    mean = F.when(varies, F.col("mean")).otherwise(or_zero("lowest"))
+    deviation = F.sqrt(F.col("variance") * F.try_divide("present", "homes"))
+    return summaries.select(
+        "feature",
+        "homes",
+        (F.col("homes") - F.col("present")).alias("missing"),
+        mean.alias("fill_value"),
+        mean.alias("center"),
+        F.when(varies & (deviation > 0), deviation).otherwise(1.0).alias("scale"),
+    )
 
 
 class FeatureScale(NamedTuple):
@@ -50,13 +54,16 @@ class FeatureScale(NamedTuple):
     center: float
     scale: float
 
+    def _filled_sql(self) -> str:
+        return f"coalesce(double(`{self.feature}`), {sql_double(self.fill_value)})"
+
     def filled(self) -> Column:
         """The feature with nulls filled."""
-        return F.coalesce(F.col(self.feature).cast("double"), F.lit(self.fill_value))
+        return F.expr(self._filled_sql())
 
     def scaled(self) -> Column:
         """The feature filled and standardised."""
-        return (self.filled() - self.center) / self.scale
+        return F.expr(f"({self._filled_sql()} - {sql_double(self.center)}) / {sql_double(self.scale)}")
 
 
 @dataclass(frozen=True)

@@ -71,7 +71,8 @@ _LATEST = """
 USER_ACTIVITY = f"""
 WITH s AS ({_LATEST.format("city_searches", "search_id")}), v AS ({_LATEST.format("valuation_requests", "request_id")})
 SELECT user_id, coalesce(s.total, 0) AS searches, coalesce(v.total, 0) AS valuations, city AS last_city,
-    state_code AS last_state, address AS last_address, {utc("greatest(s.date_searched, v.date_searched)")} AS last_active
+    state_code AS last_state, address AS last_address,
+    {utc("greatest(s.date_searched, v.date_searched)")} AS last_active
 FROM app_users LEFT JOIN s USING (user_id) LEFT JOIN v USING (user_id)"""
 
 PLACE = "nullif(upper(trim(state_code, ' ')), '') AS state_code, nullif(upper(trim(city, ' ')), '') AS city"

@@ -23,6 +23,7 @@ from hearthmark.operators.responses import (
     staged_responses,
 )
 from hearthmark.plans.responses import append_missed_pages
+from hearthmark.schemas import TABLES
 from hearthmark.sources.city_store import CsvCityStore
 from hearthmark.sources.tables import read_table
 from hearthmark.sources.versions import VersionedFolder, job_output
@@ -42,7 +43,7 @@ class CollectionRun:
 
 def _land_cities(store: CsvCityStore, cities: DataFrame, outcomes: DataFrame, judged: DataFrame) -> None:
     """Replace ``cities`` in the store with the listings on their collected pages, a column for every field."""
-    chosen = judged.join(pages.collected_pages(outcomes).select("response_id"), "response_id", "left_semi")
+    chosen = lookup(judged, pages.collected_pages(outcomes).select("response_id"), ["response_id"], "left_semi")
     listings = stage(listing_cells(chosen, pages.LOGGED_PAGE))
     names = commonest_names(listings.select(F.explode(F.map_keys("cells"))))
     store.replace(cells_to_columns(listings, names), cities)
@@ -71,7 +72,10 @@ def run_collection(
     judged = staged_responses(of_api(responses, api))
     outcomes = materialize(pages.page_outcomes(judged))
     due = worklist.due_lines(lines, pages.city_progress(outcomes), api, run_time)
-    granted = worklist.with_grants(due, worklist.remaining_calls(judged), override_budget)
+    if override_budget:
+        granted = due.withColumn("granted", F.lit(True))
+    else:
+        granted = worklist.with_grants(due, worklist.remaining_calls(judged))
     judged_lines = materialize(worklist.with_outcome(granted))
 
     collected = judged_lines.where(F.col("outcome") == worklist.COLLECTED)
@@ -137,9 +141,18 @@ def collect_sale_listings(
     )
 
 
-def stale_cities(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def _load_worklist(spark: SparkSession, data_dir: str, collection_dir: str | None) -> DataFrame:
+    """The worklist as the last run into ``collection_dir`` left it, else the stored one."""
+    if collection_dir:
+        return (VersionedFolder(spark, collection_dir) / "worklist").current().read("city_log", TABLES["city_log"])
+    return read_table(spark, data_dir, "city_log")
+
+
+def stale_cities(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, collection_dir: str | None = None
+) -> DataFrame:
     """List the worklist lines whose data is over a year old, for both feeds, with their request and object names."""
-    return worklist.stale_lines(read_table(spark, data_dir, "city_log"), run_time)
+    return worklist.stale_lines(_load_worklist(spark, data_dir, collection_dir), run_time)
 
 
 def budgeted_worklist(
@@ -148,11 +161,12 @@ def budgeted_worklist(
     api: str = SOLD.api,
     run_time: datetime = DEFAULT_RUN_TIME,
     override_budget: bool = False,
+    collection_dir: str | None = None,
 ) -> DataFrame:
     """Decide how far down the stale worklist the remaining calls reach; ``override_budget`` grants every line."""
     responses = of_api(read_table(spark, data_dir, "api_responses"), api)
     totals = pages.city_totals(pages.page_outcomes(response_summaries(responses.where(F.col("page_offset") == 0))))
-    due = worklist.due_lines(read_table(spark, data_dir, "city_log"), totals, api, run_time)
+    due = worklist.due_lines(_load_worklist(spark, data_dir, collection_dir), totals, api, run_time)
     granted = worklist.with_grants(due.select("line_no", "total"), worklist.remaining_calls(responses), override_budget)
     return granted.select("line_no", "calls", "budget_before", "granted")
 

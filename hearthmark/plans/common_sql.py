@@ -34,12 +34,14 @@ def utc(moment: str) -> str:
 
 CLEAN_LISTINGS = f"""
 clean_listings AS (SELECT * REPLACE ({each(finite("{0}") + " AS {0}", (*MEASURES, "price"))}) FROM listings),
-first_copies AS (SELECT min(row_id) AS row_id, count(*) AS copies, * EXCLUDE (row_id) FROM clean_listings GROUP BY ALL)"""
+first_copies AS (
+    SELECT min(row_id) AS row_id, count(*) AS copies, * EXCLUDE (row_id) FROM clean_listings GROUP BY ALL)"""
 
 HOMES = f"""{CLEAN_LISTINGS},
 homes AS (
     SELECT *, ln(price) AS label FROM first_copies
-    WHERE prop_type = 'single_family' AND price > 0 AND lon IS NOT NULL AND lat IS NOT NULL AND state_code IS NOT NULL)"""
+    WHERE prop_type = 'single_family' AND price > 0
+        AND lon IS NOT NULL AND lat IS NOT NULL AND state_code IS NOT NULL)"""
 
 SPLIT_HOMES = f"""{HOMES},
 split_homes AS (
@@ -71,7 +73,7 @@ HOUSES_ON_SALE = f"""
 flat_offers AS (
     SELECT DISTINCT offer_id, property_id, collected_at, list_price, year_built, baths_full, baths_half, beds,
         lot_size.size AS lot_size, building_size.size AS building_size, address.lon AS lon, address.lat AS lat,
-        address.state_code AS state_code
+        address.state_code AS state_code, address.city AS city
     FROM offers WHERE prop_type = 'single_family'),
 houses AS (SELECT * REPLACE ({each(finite("{0}") + " AS {0}", (*MEASURES, "list_price"))}) FROM flat_offers)"""
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.functions.dates import DEFAULT_RUN_TIME
+from hearthmark.models.diagnostics import permutation_importance
 from hearthmark.models.linear import LinearRegressor, Moments
 from hearthmark.models.preparation import prepare_sets
 from hearthmark.models.saved import load_models, per_model, with_all_predictions, with_champion_prediction
@@ -16,7 +17,7 @@ from hearthmark.operators.ordered import top_rows
 from hearthmark.operators.quantiles import sketched_quantiles
 from hearthmark.operators.registry import champion
 from hearthmark.operators.trials import TIE_DECIMALS
-from hearthmark.plans.inputs import load_current_model, load_model_sets, load_split_homes
+from hearthmark.plans.inputs import load_current_model, load_model_sets, load_priced_homes, load_split_homes
 from hearthmark.schemas import FEATURES, MODEL_INPUTS
 from hearthmark.sources.model_registry import ModelRegistry
 from hearthmark.sources.tables import read_table
@@ -24,13 +25,6 @@ from hearthmark.sources.versions import job_output
 from hearthmark.sources.workspace import materialize
 
 
-def _homes_priced_by_champion(spark: SparkSession, data_dir: str, registry_dir: str | None) -> DataFrame:
-    """All usable homes with the current model's prediction; none if there is no current model."""
-    model = load_current_model(spark, data_dir, registry_dir)
-    homes = usable_homes(read_table(spark, data_dir, "listings"))
-    return with_champion_prediction(homes if model else homes.limit(0), model)
-
-
 def publish_score_card(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -57,18 +51,24 @@ def leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_card_by_state(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Score the current model on all usable sales, state by state."""
-    predicted = _homes_priced_by_champion(spark, data_dir, registry_dir).select("state_code", "label", "prediction")
-    return regression_scores(materialize(predicted), ["state_code"])
+    priced = load_priced_homes(spark, data_dir, load_current_model(spark, data_dir, registry_dir))
+    return regression_scores(materialize(priced.select("state_code", "label", "prediction")), ["state_code"])
 
 
 def largest_errors(spark: SparkSession, data_dir: str, count: int = 10, registry_dir: str | None = None) -> DataFrame:
     """List the sales in each state that the current model misprices most."""
-    priced = _homes_priced_by_champion(spark, data_dir, registry_dir)
+    priced = load_priced_homes(spark, data_dir, load_current_model(spark, data_dir, registry_dir))
     homes = priced.select("state_code", "row_id", "price", error().alias("residual"))
     worst = top_rows(homes, ["state_code"], [F.round(F.abs("residual"), TIE_DECIMALS).desc(), "row_id"], count)
     return worst.select("state_code", "place", "row_id", "price", "residual")
 
 
+def feature_importance(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """Show which inputs the current model relies on, by how much its error rises when each is shuffled."""
+    homes = usable_homes(read_table(spark, data_dir, "listings"))
+    return permutation_importance(homes, load_current_model(spark, data_dir, registry_dir))
+
+
 def rescore_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every saved model on the same current sales, to see whether an archived one beats the champion."""
     versions = read_table(spark, data_dir, "model_versions")

@@ -15,7 +15,8 @@ STATE_SCORES = f"WITH RECURSIVE {CHAMPION_ERRORS} SELECT state_code, {_SCORES} F
 
 LARGEST_ERRORS = f"""
 WITH RECURSIVE {CHAMPION_ERRORS}
-SELECT state_code, (row_number() OVER (PARTITION BY state_code ORDER BY round(abs(miss), 9) DESC, row_id))::INT AS place,
+SELECT state_code,
+    (row_number() OVER (PARTITION BY state_code ORDER BY round(abs(miss), 9) DESC, row_id))::INT AS place,
     row_id, price, miss AS residual
 FROM errors QUALIFY place <= 10"""
 

@@ -1,10 +1,13 @@
 """The first steps that many jobs share, from the stored tables to homes and model-ready sets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmark.models.preparation import PreparedSets, prepare_sets
-from hearthmark.models.saved import SavedModel, load_champion
+from hearthmark.models.saved import SavedModel, load_champion, with_champion_prediction
 from hearthmark.operators.homes import usable_homes
+from hearthmark.operators.offers import offered_houses
 from hearthmark.operators.splits import split_by_stratum
 from hearthmark.schemas import MODEL_INPUTS
 from hearthmark.sources.model_registry import ModelRegistry
@@ -26,6 +29,17 @@ def load_current_model(spark: SparkSession, data_dir: str, registry_dir: str | N
     return load_champion(read_table(spark, data_dir, "model_versions"))
 
 
+def load_houses_on_sale(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Each single-family offer once, with its id and just the ``columns`` needed."""
+    return offered_houses(read_table(spark, data_dir, "offers")).select("offer_id", *columns).distinct()
+
+
+def load_priced_homes(spark: SparkSession, data_dir: str, model: SavedModel | None) -> DataFrame:
+    """All usable homes with the prediction of ``model``; none if there is no model."""
+    homes = usable_homes(read_table(spark, data_dir, "listings"))
+    return with_champion_prediction(homes if model else homes.limit(0), model)
+
+
 def load_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable homes, computed once for the several scans that most jobs make of them."""
     return stage(usable_homes(read_table(spark, data_dir, "listings")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthmark.functions.text import city_key
 from hearthmark.operators import pages
-from hearthmark.operators.flatten import cells_to_columns, flatten_structs
+from hearthmark.operators.flatten import cells_to_columns, flatten_structs, with_cells
 from hearthmark.operators.homes import null_non_finite
 from hearthmark.operators.joins import lookup
 from hearthmark.operators.offers import distinct_offers
@@ -21,16 +21,16 @@ from hearthmark.sources.tables import read_table
 from hearthmark.sources.versions import job_output
 from hearthmark.sources.workspace import materialize, stage
 
-# The cells that the summary of the compiled table shows, by the name they have there.
+# The cells that the summary of the compiled table shows, and the name that each has there.
 SHOWN_CELLS = {
     "property_id": "property_id",
     "prop_type": "prop_type",
     "price": "price",
     "year_built": "year_built",
     "beds": "beds",
-    "lot_size": "lot_size.size",
-    "city": "address.city",
-    "state_code": "address.state_code",
+    "lot_size.size": "lot_size",
+    "address.city": "city",
+    "address.state_code": "state_code",
     "remarks": "remarks",
 }
 
@@ -48,8 +48,8 @@ def compile_raw_table(
     job_output(spark, out_dir, "raw-table").publish(
         compiled=cells_to_columns(records, landed.united_names()), quarantine=landed.unreadable()
     )
-    shown = (F.col("cells")[name].alias(alias) for alias, name in SHOWN_CELLS.items())
-    return records.select(*RECORD_ID, *shown, F.size("cells").alias("filled_cells"))
+    shown = with_cells(records, SHOWN_CELLS)
+    return shown.select(*RECORD_ID, *SHOWN_CELLS.values(), F.size("cells").alias("filled_cells"))
 
 
 def read_objects_verbatim(spark: SparkSession, data_dir: str, objects_dir: str | None = None) -> DataFrame:
@@ -134,7 +134,8 @@ def replace_recollected_cities(
     fresh_key = city_key(F.col("state_code"), F.col("city")).alias("city_key")
     fresh_pages = materialize(pages.collected_pages(pages.page_outcomes(judged)).select("response_id", fresh_key))
     fresh = fresh_pages.select("city_key", F.lit(True).alias("is_fresh")).distinct()
-    store.replace(listing_cells(judged.join(fresh_pages, "response_id"), ["city_key"]).drop("slot"), fresh)
+    fresh_responses = lookup(judged, fresh_pages, ["response_id"], "inner")
+    store.replace(listing_cells(fresh_responses, ["city_key"]).drop("slot"), fresh)
 
     readable = landed.entries.where(F.col("problem").isNull())
     before = readable.groupBy(stored_key).agg(F.count_if(F.col("record_no") > 0).alias("rows_before"))

@@ -21,7 +21,7 @@ from hearthmark.operators.responses import (
     typed_listings,
 )
 from hearthmark.sources.tables import read_table
-from hearthmark.sources.versions import VersionedFolder, job_output, read_versions
+from hearthmark.sources.versions import VersionedFolder, job_output
 from hearthmark.sources.workspace import materialize, stage
 
 
@@ -34,7 +34,8 @@ def validate_responses(
     """
     responses = distinct_responses(read_table(spark, data_dir, "api_responses"))
     judged = stage(judge_responses(responses, feeds).drop("listings"))
-    job_output(spark, out_dir, "responses").publish(valid=judged.where(is_valid()), quarantine=judged.where(~is_valid()))
+    output = job_output(spark, out_dir, "responses")
+    output.publish(valid=judged.where(is_valid()), quarantine=judged.where(~is_valid()))
     return judged.select("response_id", "api", "verdict", "total", "listing_count")
 
 
@@ -45,7 +46,7 @@ def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover every column that flattening the listings would make, and how often it is present and filled."""
-    return field_census(staged_responses(read_table(spark, data_dir, "api_responses")))
+    return field_census(judge_responses(distinct_responses(read_table(spark, data_dir, "api_responses"))))
 
 
 def plan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +57,9 @@ def plan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_missed_pages(log: VersionedFolder, outcomes: DataFrame) -> DataFrame:
     """Append the planned pages without a valid response that ``log`` lacks, and return the appended rows."""
-    earlier = log.versions()
     missed = pages.missed_pages(outcomes)
-    if earlier:
-        logged = read_versions(earlier, "pages").select(*pages.LOGGED_PAGE).distinct()
+    if log.latest():
+        logged = log.read_all("pages").select(*pages.LOGGED_PAGE).distinct()
         missed = missed.join(logged, list(pages.LOGGED_PAGE), "left_anti")
     return log.publish(pages=missed).read("pages", missed.schema)
 
@@ -73,7 +73,7 @@ def log_missed_pages(spark: SparkSession, data_dir: str, out_dir: str | None = N
     if log.latest() is None:
         given = read_table(spark, data_dir, "missed_log")
         log.publish(pages=given.withColumn("page_offset", F.col("page_offset").cast("bigint")))
-    before = read_versions(log.versions(), "pages")
+    before = log.read_all("pages")
 
     summaries = response_summaries(of_api(read_table(spark, data_dir, "api_responses"), SOLD.api))
     appended = append_missed_pages(log, materialize(pages.page_outcomes(summaries)))
@@ -81,14 +81,21 @@ def log_missed_pages(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return entries.groupBy(*pages.LOGGED_PAGE).agg(F.count("*").alias("entries"), F.max("is_new").alias("is_new"))
 
 
-def recover_missed_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reconcile the missed-page log with the responses. Writes the ``recovered`` listings and ``still_missing``."""
-    missing = pages.still_logged_as_missing(read_table(spark, data_dir, "missed_log"))
+def recover_missed_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
+    """Reconcile the missed-page log with the responses. Writes the ``recovered`` listings and ``still_missing``.
+
+    The log is the stored table, or the one that a collection run or :func:`log_missed_pages` keeps in ``log_dir``.
+    """
+    log = VersionedFolder(spark, log_dir).read_all("pages") if log_dir else read_table(spark, data_dir, "missed_log")
+    missing = pages.still_logged_as_missing(log)
     responses = of_api(read_table(spark, data_dir, "api_responses"), SOLD.api)
     judged = staged_responses(lookup(responses, missing, pages.LOGGED_PAGE, "left_semi"))
     reconciled = materialize(pages.reconcile_missed_pages(missing, pages.page_outcomes(judged)))
+    recovering = lookup(judged, reconciled.select("response_id").dropna(), ["response_id"], "left_semi")
     job_output(spark, out_dir, "recovered-pages").publish(
-        recovered=typed_listings(judged.join(reconciled.select("response_id").dropna(), "response_id", "left_semi")),
+        recovered=typed_listings(recovering),
         still_missing=reconciled.where(~pages.is_received()).select(*pages.LOGGED_PAGE, "attempts"),
     )
     return reconciled

@@ -6,23 +6,25 @@ The current model is the champion of the stored model table, unless ``registry_d
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmark.functions.dates import utc_day
+from hearthmark.functions.dates import utc_month
 from hearthmark.functions.geo import chord_to_km, is_on_map, unit_vector
 from hearthmark.functions.numbers import array_mean
 from hearthmark.functions.text import address_key
+from hearthmark.models.diagnostics import with_price_range
 from hearthmark.models.linear import LinearRegressor
-from hearthmark.models.saved import with_champion_prediction
+from hearthmark.models.price_model import PriceModel
+from hearthmark.models.saved import with_champion_prediction, with_estimate
 from hearthmark.operators.homes import is_house, null_non_finite, usable_homes, with_label
 from hearthmark.operators.joins import lookup
 from hearthmark.operators.neighbours import nearest_neighbours
-from hearthmark.operators.offers import offered_houses
+from hearthmark.operators.offers import ask_ratio
 from hearthmark.operators.ordered import first_rows
 from hearthmark.operators.responses import SALE, SOLD, invalid_responses, of_api, staged_responses, typed_listings
 from hearthmark.operators.scaling import Scaler
-from hearthmark.plans.inputs import load_current_model
+from hearthmark.plans.inputs import load_current_model, load_houses_on_sale, load_priced_homes
 from hearthmark.schemas import MEASURES, MODEL_INPUTS
 from hearthmark.sources.tables import read_table, small_table
-from hearthmark.sources.versions import job_output
+from hearthmark.sources.versions import VersionedFolder, job_output
 from hearthmark.sources.workspace import stage
 
 COMPARABLES = 5
@@ -32,17 +34,12 @@ DRIFT_SCHEMA = """
     month_start DATE, feature STRING, offer_count BIGINT, missing BIGINT, mean_scaled DOUBLE, deviation_scaled DOUBLE"""
 
 
-def _houses_on_sale(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Each single-family offer once, with just the ``columns`` needed."""
-    return offered_houses(read_table(spark, data_dir, "offers")).select("offer_id", *columns).distinct()
-
-
 def prepare_offers(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Apply the current model's saved state numbering, imputer and scaler to the houses on sale, without refitting."""
     model = load_current_model(spark, data_dir, registry_dir)
     if model is None:
         return small_table(spark, [], PREPARED_SCHEMA)
-    inputs = model.with_inputs(_houses_on_sale(spark, data_dir, "state_code", *MEASURES))
+    inputs = model.with_inputs(load_houses_on_sale(spark, data_dir, ["state_code", *MEASURES]))
     inputs = inputs.withColumn("filled_inputs", sum(F.col(name).isNull().cast("int") for name in MODEL_INPUTS))
     model_id = F.lit(model.model_id).cast("bigint").alias("model_id")
     return model.scaler.transform(inputs).select("offer_id", model_id, *MODEL_INPUTS, "filled_inputs")
@@ -53,7 +50,7 @@ def offer_feature_drift(spark: SparkSession, data_dir: str, registry_dir: str |
     model = load_current_model(spark, data_dir, registry_dir)
     if model is None:
         return small_table(spark, [], DRIFT_SCHEMA)
-    inputs = model.with_inputs(_houses_on_sale(spark, data_dir, "collected_at", "state_code", *MEASURES))
+    inputs = model.with_inputs(load_houses_on_sale(spark, data_dir, ["collected_at", "state_code", *MEASURES]))
     entries = (
         F.struct(
             F.lit(scale.feature).alias("feature"),
@@ -64,28 +61,49 @@ def offer_feature_drift(spark: SparkSession, data_dir: str, registry_dir: str |
         )
         for scale in model.scaler.scales
     )
-    month = F.trunc(utc_day(F.col("collected_at")), "month").alias("month_start")
+    month = utc_month(F.col("collected_at")).alias("month_start")
     return inputs.groupBy(month).agg(F.array(*entries).alias("entries")).select("month_start", F.inline("entries"))
 
 
 def predict_offers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, registry_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    registry_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Price every single-family house on sale with the current model, and publish the ``predictions``."""
-    model = load_current_model(spark, data_dir, registry_dir)
-    houses = _houses_on_sale(spark, data_dir, "list_price", "state_code", *MEASURES)
-    ask_ratio = F.when(F.col("list_price") > 0, F.try_divide("list_price", "estimate")).alias("ask_ratio")
-    priced = with_champion_prediction(houses if model else houses.limit(0), model)
-    priced = priced.select("offer_id", "model_id", "prediction", "estimate", ask_ratio)
+    """Price every single-family house on sale with the current model, and publish the ``predictions``.
+
+    ``model_dir`` names a model of any family that a job has saved, to be used instead. Such a model has no id.
+    """
+    houses = load_houses_on_sale(spark, data_dir, ["list_price", "state_code", *MEASURES])
+    if model_dir:
+        saved = PriceModel.load(VersionedFolder(spark, model_dir).current())
+        priced = with_estimate(saved.predict(houses.withColumn("row_id", F.col("offer_id"))), model_id=None)
+    else:
+        model = load_current_model(spark, data_dir, registry_dir)
+        priced = with_champion_prediction(houses if model else houses.limit(0), model)
+    priced = priced.select("offer_id", "model_id", "prediction", "estimate", ask_ratio().alias("ask_ratio"))
     version = job_output(spark, out_dir, "offer-predictions").publish(predictions=priced)
     return version.read("predictions", priced.schema)
 
 
+def offer_price_ranges(
+    spark: SparkSession, data_dir: str, coverage: float = 0.8, registry_dir: str | None = None
+) -> DataFrame:
+    """Give each house on sale a likely range of prices, from the current model's errors on the sales in its state."""
+    model = load_current_model(spark, data_dir, registry_dir)
+    houses = load_houses_on_sale(spark, data_dir, ["state_code", *MEASURES])
+    priced = with_champion_prediction(houses if model else houses.limit(0), model)
+    ranged = with_price_range(priced, load_priced_homes(spark, data_dir, model), coverage)
+    return ranged.select("offer_id", "estimate", "low", "high")
+
+
 def offer_comparables(spark: SparkSession, data_dir: str, k: int = COMPARABLES) -> DataFrame:
     """Price each house on sale from the five sold homes nearest to it on the map, however far away they are."""
     lon, lat = F.col("lon"), F.col("lat")
     position = unit_vector(lon, lat).alias("vector")
-    offers = _houses_on_sale(spark, data_dir, "lon", "lat").where(is_on_map(lon, lat))
+    offers = load_houses_on_sale(spark, data_dir, ["lon", "lat"]).where(is_on_map(lon, lat))
     homes = usable_homes(read_table(spark, data_dir, "listings").where(is_on_map(lon, lat)))
     nearest = nearest_neighbours(
         offers.select(F.col("offer_id").alias("id"), position),

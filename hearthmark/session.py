@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this library. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,13 +12,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark frees a checkpoint once no DataFrame refers to it, which keeps long training jobs from filling the folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The streams recognise copies however late they come, so their state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A JSON object that names a field twice keeps the last value instead of counting as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Training runs thousands of short jobs. These three cut the fixed cost of planning and of starting each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -25,3 +25,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session; ``master`` is left to ``spark-submit`` unless given."""
     builder = SparkSession.builder.appName("hearthmark").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a block, those runtime ``settings`` for which the session has no value of its own."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in missing:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

@@ -1,5 +1,6 @@
 """The written registry. Its two tables are published together, so there is never more than one current model."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from hearthmark.sources.tables import small_table
 from hearthmark.sources.versions import VersionedFolder
 from hearthmark.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 SCORES_TYPE = "array<struct<split: string, metric: string, fold: int, score: double>>"
 IDS_SCHEMA = "highest_id BIGINT"
 
@@ -48,15 +51,18 @@ class ModelRegistry:
         if challenger is None:
             return False
         if holder is not None and challenger.test_mse >= holder.test_mse:
-            return challenger[:2] == holder[:2]
+            logger.info("%s stays current: test MSE %.6g against %.6g", *holder, challenger.test_mse)
+            return (challenger.version_name, challenger.test_mse) == (holder.version_name, holder.test_mse)
 
         model_id = (published.read("ids", IDS_SCHEMA).first().highest_id or 0) + 1
-        scores = card.agg(F.lit(model_id).cast("bigint").alias("model_id"), F.collect_list(F.struct("*")).alias("scores"))
-        named = candidate.withColumns({"model_id": F.lit(model_id).cast("bigint"), "version_name": version_name()})
+        new_id = F.lit(model_id).cast("bigint")
+        scores = card.agg(new_id.alias("model_id"), F.collect_list(F.struct("*")).alias("scores"))
+        named = candidate.withColumns({"model_id": new_id, "version_name": version_name()})
         defeated = self.current().withColumn("archived_at", F.timestamp_micros(F.lit(challenger.time)))
         self.folder.publish(
             current=named.join(scores, "model_id").withColumn("archived_at", F.lit(None).cast("timestamp")),
             archived=self.archived().unionByName(defeated),
             ids=small_table(self.folder.spark, [(model_id,)], IDS_SCHEMA),
         )
+        logger.info("Promoted %s with test MSE %.6g", challenger.version_name, challenger.test_mse)
         return True

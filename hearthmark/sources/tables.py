@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthmark.schemas import TABLES
+from hearthmark.sources.workspace import partition_count
 
 # A micro-batch takes about one full input split for each core, however large the backlog is.
 STREAM_BYTES_PER_CORE = 128 << 20
@@ -34,7 +35,7 @@ def task_count(spark: SparkSession) -> int:
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of ``rows`` if the ``scan`` they come from is too small to do so; else leave them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or (rows if scan is None else scan).rdd.getNumPartitions() >= cores:
+    if rows.isStreaming or partition_count(rows if scan is None else scan) >= cores:
         return rows
     return rows.repartition(cores)
 

@@ -6,6 +6,7 @@ folders only, so a stop at any moment leaves the earlier output whole. Nothing i
 suits object stores. Each folder is meant to have one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -14,8 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hearthmark.concurrency import concurrently
 from hearthmark.sources.workspace import locate, output_folder
 
+logger = logging.getLogger(__name__)
+
 MARKERS = "_published"
 
 
@@ -32,9 +36,8 @@ class Version:
         return f"{self.path}/{table}"
 
     def write(self, **tables: DataFrame) -> None:
-        """Write each table as Parquet."""
-        for name, rows in tables.items():
-            rows.write.parquet(self.path_of(name))
+        """Write the tables as Parquet, side by side."""
+        concurrently(self.spark, lambda name: tables[name].write.parquet(self.path_of(name)), tables)
 
     def read(self, table: str, schema: str | StructType | None = None) -> DataFrame:
         """Read a Parquet table back."""
@@ -64,12 +67,18 @@ class VersionedFolder:
         """The newest published version, if there is one."""
         return next(reversed(self.versions()), None)
 
+    def _required_versions(self) -> list[Version]:
+        if not (versions := self.versions()):
+            raise FileNotFoundError(f"Nothing has been published in {self.path}.")
+        return versions
+
     def current(self) -> Version:
         """The newest published version, which must exist."""
-        version = self.latest()
-        if version is None:
-            raise FileNotFoundError(f"Nothing has been published in {self.path}.")
-        return version
+        return self._required_versions()[-1]
+
+    def read_all(self, table: str) -> DataFrame:
+        """The rows that ``table`` has in all versions together: the way to read an append-only log."""
+        return read_versions(self._required_versions(), table)
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[Version]:
@@ -82,6 +91,7 @@ class VersionedFolder:
         yield Version(self.spark, number, f"{self.path}/{name}")
         files, marker = locate(self.spark, f"{self.path}/{MARKERS}/{name}")
         files.create(marker, False).close()
+        logger.info("Published %s/%s", self.path, name)
 
     def publish(self, **tables: DataFrame) -> Version:
         """Write Parquet tables as the next version."""
@@ -96,5 +106,5 @@ def job_output(spark: SparkSession, out_dir: str | None, job: str) -> VersionedF
 
 
 def read_versions(versions: Sequence[Version], table: str) -> DataFrame:
-    """The rows that ``table`` has in all of one or more ``versions``: the way to read an append-only log."""
+    """The rows that ``table`` has in one or more ``versions``."""
     return versions[0].spark.read.parquet(*(version.path_of(table) for version in versions))

@@ -40,10 +40,17 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def partition_count(rows: DataFrame) -> int:
+    """The number of tasks that read ``rows``, which should be a scan or a materialized table."""
+    return rows.rdd.getNumPartitions()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the loss of an executor cannot touch them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    # If adaptive execution has merged a small result into one partition, saying so spares later steps their shuffles.
+    return stored.coalesce(1) if partition_count(stored) == 1 else stored
 
 
 def stage(rows: DataFrame) -> DataFrame:

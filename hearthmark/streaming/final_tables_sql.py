@@ -56,7 +56,8 @@ WITH judged AS (
         WHEN user_id NOT IN (SELECT user_id FROM app_users) THEN 'unknown_user'
         ELSE 'inserted' END AS outcome
     FROM city_searches)
-SELECT search_id, outcome, coalesce(typed_at, if(outcome = 'inserted', {RUN_TIME}, NULL)) AS date_searched FROM judged"""
+SELECT search_id, outcome, coalesce(typed_at, if(outcome = 'inserted', {RUN_TIME}, NULL)) AS date_searched
+FROM judged"""
 
 DAILY_SEARCH_COUNTS = f"""
 WITH searches AS (SELECT {utc("date_searched")}::DATE AS searched_on, {PLACE}, user_id FROM city_searches)

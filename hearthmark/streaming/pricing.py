@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthmark.models.saved import with_champion_prediction
 from hearthmark.operators.homes import HOME_COLUMNS, content_digest, is_usable_sale, null_non_finite, with_label
 from hearthmark.operators.metrics import error, mean_absolute_error, mean_squared_error
-from hearthmark.operators.offers import offered_houses
+from hearthmark.operators.offers import latest_offers, offered_houses
 from hearthmark.operators.scaling import STATISTICS_SCHEMA, feature_statistics
 from hearthmark.plans.inputs import load_current_model
 from hearthmark.schemas import MEASURES
@@ -61,9 +61,8 @@ def stream_offer_valuations(
     Only the latest offer of a property is priced, and an older one that comes late does not replace it.
     """
     output = job_output(spark, out_dir, "valuation-stream")
-    houses = offered_houses(stream_table(spark, data_dir, "offers")).where(F.col("property_id").isNotNull())
-    offer = F.struct("collected_at", "offer_id", "list_price", "state_code", *MEASURES)
-    latest = houses.groupBy("property_id").agg(F.max(offer).alias("offer")).select("property_id", "offer.*")
+    houses = offered_houses(stream_table(spark, data_dir, "offers"))
+    latest = latest_offers(houses, ["list_price", "state_code", *MEASURES])
     priced = with_champion_prediction(latest, load_current_model(spark, data_dir, registry_dir))
     valuations = priced.select("property_id", "offer_id", "collected_at", "list_price", "estimate")
     table = KeyedTable(output, "valuations", ["property_id"], valuations.schema)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthmark.operators.ordered import first_rows
+from hearthmark.session import unless_set
 from hearthmark.sources.tables import small_table
 from hearthmark.sources.versions import VersionedFolder, read_versions
 from hearthmark.sources.workspace import materialize
@@ -15,6 +16,14 @@ from hearthmark.sources.workspace import materialize
 # Every so many batches a keyed table is written whole, so that a reader never has to merge more layers than this.
 BATCHES_PER_SNAPSHOT = 32
 
+# Copies are recognised however late they come, so the state must be able to outgrow the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # From a micro-batch and its number to the tables that it publishes.
 BatchTables = Callable[[DataFrame, int], Mapping[str, DataFrame]]
 
@@ -33,7 +42,9 @@ def drain(stream: DataFrame, output: VersionedFolder, tables: BatchTables, mode:
                 version.write(**tables(rows, number))
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output.path}/checkpoint")
-    writer.foreachBatch(publish).trigger(availableNow=True).start().awaitTermination()
+    with unless_set(stream.sparkSession, STATE_ON_DISK):
+        query = writer.foreachBatch(publish).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def read_appended(output: VersionedFolder, table: str, schema: str | StructType) -> DataFrame:

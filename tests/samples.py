@@ -24,12 +24,14 @@ def offer(offer_id: int, state: str | None = "AA", city: str | None = "Elm", **c
     """A single-family house on sale."""
     address = {"line": "1 Oak St", "city": city, "state_code": state, "lon": -90.0, "lat": 40.0}
     house = {"prop_type": "single_family", "beds": 3.0, "building_size": {"size": 1500.0, "units": "sqft"}}
-    return {"offer_id": offer_id, "property_id": offer_id, "address": address, "collected_at": START, **house, **changes}
+    record = {"offer_id": offer_id, "property_id": offer_id, "collected_at": START}
+    return {**record, "address": address, **house, **changes}
 
 
 def sold_body(total: int | None, *listings) -> str:
     """A valid page of the sold feed."""
-    return json.dumps({"returned_rows": max(len(listings), 1), "meta": {"matching_rows": total}, "properties": listings})
+    counts = {"returned_rows": max(len(listings), 1), "meta": {"matching_rows": total}}
+    return json.dumps({**counts, "properties": listings})
 
 
 def sale_body(total: int | None, *listings, status: int = 200) -> str:
@@ -40,7 +42,8 @@ def sale_body(total: int | None, *listings, status: int = 200) -> str:
 def response(response_id: int, body: str | None, city: str = "ELM", offset: int = 0, **changes) -> dict:
     """A logged answer, of the sold feed unless ``api`` is given."""
     page = {"api": "sold", "state_code": "AA", "city": city, "page_offset": offset}
-    return {"response_id": response_id, **page, "fetched_at": START + timedelta(hours=response_id), "body": body, **changes}
+    fetched_at = START + timedelta(hours=response_id)
+    return {"response_id": response_id, **page, "fetched_at": fetched_at, "body": body, **changes}
 
 
 def worklist_line(line_no: int, city: str | None, stamp: str | None = "2019-01-01", state: str | None = "AA") -> dict:

@@ -40,7 +40,8 @@ def test_salting_deals_hot_and_null_keys_over_tasks(spark, skewed, many_partitio
     assert tasks["hot"] > 3 and tasks[None] > 3
 
 
-def test_running_aggregates_carry_across_ranges(skewed, many_partitions):
+@pytest.mark.parametrize("merge_ranges", ["false", "true"], ids=["many ranges", "one range"])
+def test_running_aggregates_carry_across_ranges(spark, skewed, merge_ranges):
     rows, frame = skewed
     seen, expected = defaultdict(list), []
     for key, number, value in rows:
@@ -48,8 +49,9 @@ def test_running_aggregates_carry_across_ranges(skewed, many_partitions):
         expected.append((key, number, value, sum(earlier), min(earlier, default=None), max(earlier, default=None)))
         seen[key] += [] if value is None else [value]
     value = F.col("value")
-    running = with_running(frame, ["key"], ["id"], total=sum_before(value), low=min_before(value), high=max_before(value))
-    assert_same_rows(running, expected)
+    columns = {"total": sum_before(value), "low": min_before(value), "high": max_before(value)}
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merge_ranges}):
+        assert_same_rows(with_running(frame, ["key"], ["id"], **columns), expected)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

@@ -65,10 +65,8 @@ def test_verbatim_records(spark, any_dir):
 
 
 def test_compiled_records(spark, any_dir):
-    expected = [
-        (*place, *map(cells.get, landing.SHOWN_CELLS.values()), len(cells))
-        for place, cells in compiled_records(any_dir).items()
-    ]
+    shown = "property_id prop_type price year_built beds lot_size.size address.city address.state_code remarks".split()
+    expected = [(*place, *map(cells.get, shown), len(cells)) for place, cells in compiled_records(any_dir).items()]
     assert_same_rows(landing.compile_raw_table(spark, any_dir), expected)
 
 
@@ -121,7 +119,8 @@ def test_relanded_objects_hold_the_old_content(spark, any_dir, out_dir):
             expected.append((path, "bad_text" if isinstance(error, UnicodeError) else "bad_gzip", *[None] * 4))
             continue
         new_path = path.removesuffix(".tgz") + ".csv.gz"
-        expected.append((path, "relanded", new_path, len(content), content.count(b"\n"), hashlib.md5(content).hexdigest()))
+        digest = hashlib.md5(content).hexdigest()
+        expected.append((path, "relanded", new_path, len(content), content.count(b"\n"), digest))
     assert_same_rows(landing.reland_legacy_objects(spark, any_dir, out_dir), expected)
 
     root = Path(out_dir, "objects")

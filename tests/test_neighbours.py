@@ -34,7 +34,8 @@ def assert_exact(spark, queries: np.ndarray, points: np.ndarray, k: int) -> None
 @pytest.mark.parametrize("shape", ["clusters", "grid of ties", "one hot point", "all equal", "fewer than k"])
 def test_the_join_is_exact(spark, shape):
     draw = np.random.default_rng(3)
-    vectors = draw.normal(size=(2400, 3)) * 10.0 ** draw.integers(-6, 3, (2400, 1)) + draw.integers(0, 2, (2400, 1)) * 1e4
+    vectors = draw.normal(size=(2400, 3)) * 10.0 ** draw.integers(-6, 3, (2400, 1))
+    vectors += draw.integers(0, 2, (2400, 1)) * 1e4
     if shape == "grid of ties":
         vectors = draw.integers(0, 9, (2400, 3)).astype(float)
     elif shape == "one hot point":
@@ -74,7 +75,8 @@ def test_cells_are_even_and_a_query_needs_few_of_them():
 def test_homes_at_distance_zero_outweigh_the_others(spark, tables):
     rows = [listing(n, beds=float(n % 20), price=1000.0 * (n + 1)) for n in range(60)]
     tables.add("listings", rows)
-    assert_agrees(regression.neighbour_regression(spark, tables.path), tables.path, regression_sql.NEIGHBOUR_PREDICTIONS)
+    predicted = regression.neighbour_regression(spark, tables.path)
+    assert_agrees(predicted, tables.path, regression_sql.NEIGHBOUR_PREDICTIONS)
 
 
 def test_comparables_reach_over_the_date_line_and_skip_impossible_places(spark, tables):

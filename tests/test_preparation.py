@@ -134,7 +134,8 @@ def test_the_saved_preparation_treats_later_homes_alike(spark, small_data_dir, o
 def test_sets_from_landed_objects(spark, data_dir, out_dir):
     fields = {**MEASURE_PATHS, "price": "price"}
     records = [
-        {"place": place, "state": cells.get("address.state_code"), **{n: number(cells.get(p)) for n, p in fields.items()}}
+        {"place": place, "state": cells.get("address.state_code")}
+        | {name: number(cells.get(path)) for name, path in fields.items()}
         for place, cells in compiled_records(data_dir).items()
         if cells.get("prop_type") == "single_family"
     ]

@@ -78,7 +78,11 @@ def test_the_network_gradient_matches_finite_differences():
 
 @pytest.mark.parametrize(
     "job",
-    [regression.random_forest_regression, regression.perceptron_regression, regression.kernel_support_vector_regression],
+    [
+        regression.random_forest_regression,
+        regression.perceptron_regression,
+        regression.kernel_support_vector_regression,
+    ],
 )
 def test_jobs_beat_the_mean_by_far(spark, data_dir, scaled, job):
     predicted = job(spark, data_dir)

@@ -43,7 +43,7 @@ def test_records_seen_in_an_earlier_object_are_not_appended(spark, tables, out_d
     later = "prop_type,beds,property_id\nland?,,1\nland,2,1\n"
     tables.add("landed_objects", [landed("sold/c.tgz", later), landed("sold/d.tgz", b"x"), landed("sale/e.tgz", later)])
     assert rows_of(collection.stream_landed_objects(spark, tables.path, out_dir)) == [(None, "land", 2, 1)]
-    quarantine = sinks.read_appended(VersionedFolder(spark, out_dir), "quarantine", "object_path STRING, problem STRING")
+    quarantine = VersionedFolder(spark, out_dir).read_all("quarantine")
     assert rows_of(quarantine) == [("sold/b.tgz", "bad_gzip"), ("sold/d.tgz", "bad_gzip")]
 
 
@@ -68,7 +68,8 @@ def test_a_keyed_table_is_read_from_its_last_snapshot_on(spark, out_dir, monkeyp
     monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 2)
     table = sinks.KeyedTable(VersionedFolder(spark, out_dir), "rows", ["id"], "id BIGINT, batch INT")
     for number in range(4):
-        table.output.publish(**table.layer(spark.range(number, number + 2).selectExpr("id", f"{number} AS batch"), number))
+        changes = spark.range(number, number + 2).selectExpr("id", f"{number} AS batch")
+        table.output.publish(**table.layer(changes, number))
     assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
     assert not any("/00000001-" in file for file in table.read().inputFiles())
 
