@@ -5,6 +5,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Cells are cut from a sample with this many rows for each.
+SAMPLE_PER_CELL = 48
+
 # Walking down the tree keeps at most about this many (query, node) pairs at a time.
 MAX_FRONTIER = 1 << 18
 

@@ -1,6 +1,7 @@
 """A many-to-one join that stays balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +14,33 @@ BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 4096
 
 
+@dataclass(frozen=True)
+class LookupTable:
+    """A table with at most one row per key, computed and measured once for any number of joins."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    size: int
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> "LookupTable":
+        """Compute ``table`` and count its bytes. Spark's own estimate is a guess after any filter or aggregation."""
+        table = materialize(table)
+        return cls(table, keys, table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0)
+
+    def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Broadcast the table if it is small; otherwise shuffle both sides, with hot keys salted."""
+        if self.size <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.table), list(self.keys), how)
+        return salted_join(rows, self.table, self.keys, how)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` with a ``table`` that has at most one row per key. Null keys match nothing.
 
-    The table is measured first. A small one is broadcast; otherwise both sides are shuffled, with hot keys salted.
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
     """
-    table = materialize(table)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    return LookupTable.of(table, keys).join_to(rows, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -8,7 +8,7 @@ A cell that is still too large for a task is dealt into slices. A cell with many
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,24 +16,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmark.operators.cells import CellTree
+from hearthmark.operators.block_search import FOUND, POINTS_PER_CELL, Finds, Points, run_offsets, search_block
+from hearthmark.operators.cells import SAMPLE_PER_CELL, CellTree
+from hearthmark.operators.joins import LookupTable
 from hearthmark.operators.ordered import top_rows
 from hearthmark.operators.sampling import sample_about
 from hearthmark.sources.tables import small_table, task_count
 from hearthmark.sources.workspace import materialize
 
-POINTS_PER_CELL = 4096
-FEWEST_CELLS = 8
+# The upper bound limits the sample and the tree that every task gets. Cells then grow, and tasks cut them further.
+FEWEST_CELLS, MOST_CELLS = 8, 1 << 15
 
-# These bound the sample that the cells are cut from, and with it the tree and every per-cell table that is broadcast.
-MOST_CELLS = 1 << 15
-SAMPLE_PER_CELL = 48
-
-POINTS_PER_SLICE = 1 << 16
+# What one task holds: a slice of a cell, and a lane of its visitors with their finds.
+POINTS_PER_SLICE = 1 << 20
 VISITS_PER_LANE = 4096
-DISTANCES_PER_STEP = 1 << 20
+FINDS_PER_LANE = 1 << 21
 
-FOUND = np.dtype([("distance", "f8"), ("id", "i8"), ("label", "f8")])
 RESULT_SCHEMA = "id BIGINT, neighbour_ids ARRAY<BIGINT>, distances ARRAY<DOUBLE>, labels ARRAY<DOUBLE>"
 
 
@@ -42,52 +40,11 @@ def _vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), len(flat) // max(len(column), 1))
 
 
-def _offsets(owner: np.ndarray, owners: int) -> np.ndarray:
-    """Where each owner's run starts in the sorted ``owner``, and where the last one ends."""
-    return np.searchsorted(owner, np.arange(owners + 1)).astype(np.int32)
-
-
-def _keep_nearest(owner: np.ndarray, found: np.ndarray, owners: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each owner's ``k`` nearest finds in order, ties by lower id, and the offsets of the owners' runs."""
-    order = np.lexsort((found["id"], found["distance"], owner))
-    owner = owner[order]
-    kept = np.arange(len(owner)) - _offsets(owner, owners)[owner] < k
-    return found[order[kept]], _offsets(owner[kept], owners)
-
-
-def _search(x: np.ndarray, radius: np.ndarray, points: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's ``k`` nearest of ``points`` within its radius.
-
-    A matrix product picks the contenders, allowing for its own rounding. Their distances are then taken from the
-    differences, so that they come out the same in every cell and equal vectors lie at exactly zero.
-    """
-    vectors, ids, labels = _vectors(points["vector"]), points["id"].to_numpy(), points["label"].to_numpy()
-    centre = vectors.mean(axis=0)
-    lengths = np.square(vectors - centre).sum(axis=1)
-    lifted = np.column_stack([-2 * (vectors - centre), lengths]).T
-    parts, counts, step = [], [], max(1, DISTANCES_PER_STEP // len(vectors))
-    for start in range(0, len(x), step):
-        queries = x[start : start + step]
-        own = np.square(queries - centre).sum(axis=1)
-        rough = np.column_stack([queries - centre, np.ones(len(queries))]) @ lifted
-        rounding = 1e-12 * (own + lengths.max())
-        within = rough <= (np.square(radius[start : start + step]) - own + rounding)[:, None]
-        if (crowded := np.flatnonzero(within.sum(axis=1, dtype=np.int32) > k)).size:
-            rough = rough[crowded]
-            within[crowded] = rough <= (np.partition(rough, k - 1)[:, k - 1] + rounding[crowded])[:, None]
-        row, point = np.divmod(np.flatnonzero(within), len(vectors))
-        distances = np.sqrt(np.square(queries[row] - vectors[point]).sum(axis=1))
-        contenders = np.rec.fromarrays([distances, ids[point], labels[point]], dtype=FOUND)
-        found, offsets = _keep_nearest(row, contenders, len(queries), k)
-        parts.append(found)
-        counts.append(np.diff(offsets))
-    return np.concatenate(parts), np.concatenate([[0], *counts]).cumsum()
-
-
-def _packed(found: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def _packed(finds: Finds) -> pa.Array:
     """Each query's finds as one binary value, which Spark shuffles without looking inside."""
-    ends = (offsets * FOUND.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(found.tobytes())])
+    ends = (finds.offsets * FOUND.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(finds.found.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
 
 
 @dataclass(frozen=True)
@@ -102,29 +59,28 @@ class _Searcher:
     HOME_SCHEMA = "id BIGINT, found BINARY, vector ARRAY<DOUBLE>, radius DOUBLE, blocks ARRAY<BIGINT>"
     AWAY_SCHEMA = "id BIGINT, found BINARY"
 
+    def _search(self, x: np.ndarray, radius: np.ndarray, points: pa.Table) -> Finds:
+        block = Points(_vectors(points["vector"]), points["id"].to_numpy(), points["label"].to_numpy())
+        return search_block(x, radius, block, self.k)
+
     def at_home(self, visits: pa.Table, points: pa.Table) -> pa.Table:
         """Search the queries' own block, and list the other blocks that could hold something nearer."""
-        x, radius = _vectors(visits["vector"]), np.full(len(visits), np.inf)
-        found, offsets = np.zeros(0, FOUND), np.zeros(len(x) + 1, np.intp)
-        if len(points):
-            found, offsets = _search(x, radius, points, self.k)
-        full = np.diff(offsets) == self.k
-        radius[full] = found["distance"][offsets[1:][full] - 1] * (1 + 1e-12)
+        x = _vectors(visits["vector"])
+        finds = self._search(x, np.full(len(x), np.inf), points)
+        radius = finds.radius(self.k)
 
         row, cell = map(np.concatenate, zip(*self.tree.cells_within(x, radius / (1 + self.slack))))
         row, block = row.repeat(self.slices), (cell[:, None] * self.slices + np.arange(self.slices)).ravel()
         away = np.flatnonzero(block != visits["block"][0].as_py())
         away = away[np.argsort(row[away])]
-        blocks = pa.ListArray.from_arrays(_offsets(row[away], len(x)), block[away])
-        searched = {"id": visits["id"], "found": _packed(found, offsets)}
+        blocks = pa.ListArray.from_arrays(run_offsets(row[away], len(x)), block[away])
+        searched = {"id": visits["id"], "found": _packed(finds)}
         return pa.table({**searched, "vector": visits["vector"], "radius": radius, "blocks": blocks})
 
     def away(self, visits: pa.Table, points: pa.Table) -> pa.Table:
         """Search another block; queries that find nothing within their radius give no row."""
-        if not len(points):
-            return pa.table({"id": pa.array([], pa.int64()), "found": pa.array([], pa.binary())})
-        found, offsets = _search(_vectors(visits["vector"]), visits["radius"].to_numpy(), points, self.k)
-        return pa.table({"id": visits["id"], "found": _packed(found, offsets)}).filter(np.diff(offsets) > 0)
+        finds = self._search(_vectors(visits["vector"]), visits["radius"].to_numpy(), points)
+        return pa.table({"id": visits["id"], "found": _packed(finds)}).filter(finds.counts() > 0)
 
     def merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Reduce each query's finds from all its blocks to the nearest."""
@@ -132,18 +88,17 @@ class _Searcher:
             for start in range(0, len(whole), step := max(1, (1 << 14) // self.k)):
                 batch = whole.slice(start, step)
                 joined = [b"".join(parts) for parts in batch["finds"].to_pylist()]
-                owner = np.arange(len(joined)).repeat([len(finds) // FOUND.itemsize for finds in joined])
-                found, offsets = _keep_nearest(owner, np.frombuffer(b"".join(joined), FOUND), len(joined), self.k)
+                query = np.arange(len(joined)).repeat([len(finds) // FOUND.itemsize for finds in joined])
+                found, offsets = Finds.nearest(query, np.frombuffer(b"".join(joined), FOUND), len(joined), self.k)
                 lists = (pa.ListArray.from_arrays(offsets, found[name]) for name in ("id", "distance", "label"))
                 yield pa.record_batch([batch["id"], *lists], names=["id", "neighbour_ids", "distances", "labels"])
 
 
-def _cut_cells(points: DataFrame, count: int, k: int) -> tuple[CellTree, int]:
-    """The cells for ``count`` points, cut from a bounded sample, and into how many slices each is dealt."""
-    per_cell = max(min(POINTS_PER_CELL, count / FEWEST_CELLS), 8 * k, count / MOST_CELLS)
+def _cut_cells(points: DataFrame, count: int, per_cell: float) -> CellTree:
+    """Cells of about ``per_cell`` of the ``count`` points, cut from a sample."""
     size = min(count, math.ceil(SAMPLE_PER_CELL * count / per_cell))
     sample = sample_about(points, size, count, "id").select("vector").toArrow()["vector"]
-    return CellTree.fit(_vectors(sample), per_cell * size / count), math.ceil(per_cell / POINTS_PER_SLICE)
+    return CellTree.fit(_vectors(sample), per_cell * size / count)
 
 
 def _with_block(rows: DataFrame, tree: CellTree, slices: int) -> DataFrame:
@@ -160,11 +115,14 @@ def _measure_boxes(points: DataFrame, tree: CellTree, slices: int, width: int) -
     return tree.with_boxes(cells.to_numpy(), _vectors(low), _vectors(high))
 
 
-def _visit(visits: DataFrame, points: DataFrame, search, schema: str) -> DataFrame:
+def _visit(
+    visits: DataFrame, points: DataFrame, per_lane: float, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
     """Bring every block's visitors together with its points, in as many lanes as keep each group small."""
-    lanes = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / VISITS_PER_LANE).alias("lanes")))
-    visitors = visits.join(F.broadcast(lanes), "block").withColumn("lane", F.pmod(F.hash("id"), F.col("lanes")))
-    hosts = points.join(F.broadcast(lanes), "block").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    demand = visits.groupBy("block").agg(F.ceil(F.count("*") / per_lane).alias("lanes"))
+    lanes = LookupTable.of(demand, ["block"])
+    visitors = lanes.join_to(visits, "inner").withColumn("lane", F.pmod(F.hash("id"), F.col("lanes")))
+    hosts = lanes.join_to(points, "inner").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
     tasks, group = task_count(visits.sparkSession), ("block", "lane")
     visitors, hosts = (side.drop("lanes").repartition(tasks, *group).groupBy(*group) for side in (visitors, hosts))
     return visitors.cogroup(hosts).applyInArrow(lambda left, right: search(left, right), schema)
@@ -185,11 +143,15 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, slack: flo
     if not count:
         return small_table(points.sparkSession, [], RESULT_SCHEMA)
 
-    tree, slices = _cut_cells(points, count, k)
+    per_cell = max(min(POINTS_PER_CELL, count / FEWEST_CELLS), 8 * k, count / MOST_CELLS)
+    # Every lane gets a copy of its block's points, so lanes widen as cells grow.
+    per_lane = min(VISITS_PER_LANE * math.ceil(per_cell / POINTS_PER_CELL), FINDS_PER_LANE / k)
+    tree, slices = _cut_cells(points, count, per_cell), math.ceil(per_cell / POINTS_PER_SLICE)
     points, queries = _with_block(points, tree, slices), _with_block(queries.select("id", "vector"), tree, slices)
     searcher = _Searcher(_measure_boxes(points, tree, slices, width), slices, k, slack)
 
-    at_home = materialize(_visit(queries, points, searcher.at_home, searcher.HOME_SCHEMA))
+    at_home = materialize(_visit(queries, points, per_lane, searcher.at_home, searcher.HOME_SCHEMA))
     trips = at_home.select("id", "vector", "radius", F.explode("blocks").alias("block"))
-    finds = at_home.select("id", "found").unionByName(_visit(trips, points, searcher.away, searcher.AWAY_SCHEMA))
+    away = _visit(trips, points, per_lane, searcher.away, searcher.AWAY_SCHEMA)
+    finds = at_home.select("id", "found").unionByName(away)
     return finds.groupBy("id").agg(F.collect_list("found").alias("finds")).mapInArrow(searcher.merge, RESULT_SCHEMA)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from hearthmark.operators import cells, neighbours
+from hearthmark.operators import block_search, cells, neighbours
 from hearthmark.plans import regression, regression_sql, tuning, valuation, valuation_sql
 from hearthmark.schemas import MODEL_INPUTS
 from hearthmark.sources.tables import small_table
@@ -53,6 +53,26 @@ def test_slices_and_lanes_change_nothing(spark, monkeypatch):
     assert_exact(spark, vectors[:300], vectors[300:], 5)
 
 
+@pytest.mark.parametrize("reach", [np.inf, 1.5, 0.0])
+def test_a_large_block_is_searched_exactly_through_cells_of_its_own(monkeypatch, reach):
+    monkeypatch.setattr(block_search, "POINTS_PER_CELL", 100)
+    draw = np.random.default_rng(6)
+    queries, vectors = draw.integers(0, 40, (300, 3)) + 0.5, draw.integers(0, 40, (20_000, 3)).astype(float)
+    points = block_search.Points(vectors, np.arange(len(vectors)), np.zeros(len(vectors)))
+    finds = block_search.search_block(queries, np.full(len(queries), reach), points, 7)
+
+    nearest, distances = all_pairs(queries, vectors, 7)
+    assert finds.counts().tolist() == (distances <= reach).sum(axis=1).tolist()
+    assert finds.found["id"].tolist() == nearest[distances <= reach].tolist()
+
+
+def test_cells_within_cells_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MOST_CELLS", 3)
+    monkeypatch.setattr(block_search, "POINTS_PER_CELL", 50)
+    vectors = np.random.default_rng(7).normal(size=(2800, 4))
+    assert_exact(spark, vectors[:300], vectors[300:], 5)
+
+
 def test_no_points_or_no_queries_give_no_rows(spark):
     some, none = as_table(spark, np.ones((3, 2))), as_table(spark, np.ones((0, 2)))
     assert rows_of(neighbours.nearest_neighbours(some, none, 5)) == []
