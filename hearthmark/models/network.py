@@ -35,26 +35,32 @@ def _layers(weights: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
     return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
 
-def _activations(x: np.ndarray, hidden_layers: Sequence[np.ndarray], multiply=np.matmul) -> list[np.ndarray]:
+def _activations(x: np.ndarray, hidden_layers: Sequence[np.ndarray], multiply=np.dot) -> list[np.ndarray]:
     """The input and the output of each rectified layer."""
     activations = [x]
     for layer in hidden_layers:
-        activations.append(np.maximum(multiply(activations[-1], layer[:-1]) + layer[-1], 0))
+        summed = multiply(activations[-1], layer[:-1])
+        summed += layer[-1]
+        activations.append(np.maximum(summed, np.zeros_like(summed), out=summed))
     return activations
 
 
-def _output(x: np.ndarray, layers: Sequence[np.ndarray], multiply=np.matmul) -> np.ndarray:
+def _output(x: np.ndarray, layers: Sequence[np.ndarray], multiply=np.dot) -> np.ndarray:
     return multiply(_activations(x, layers[:-1], multiply)[-1], layers[-1][:-1])[:, 0] + layers[-1][-1]
 
 
-def loss_gradient(x: np.ndarray, y: np.ndarray, layers: Sequence[np.ndarray], kept: np.ndarray | float) -> np.ndarray:
-    """The gradient of half the mean squared error. ``kept`` scales the last hidden layer's outputs, for dropout."""
+def loss_gradient(x: np.ndarray, y: np.ndarray, layers: Sequence[np.ndarray], kept: np.ndarray | None) -> np.ndarray:
+    """The gradient of half the mean squared error. For dropout, ``kept`` scales the last hidden layer's outputs."""
     inputs = _activations(x, layers[:-1])
-    inputs[-1] = inputs[-1] * kept
-    slope, gradients = (inputs[-1] @ layers[-1][:-1] + layers[-1][-1] - y[:, None]) / len(y), []
-    for layer, entering in zip(reversed(layers), reversed(inputs)):
-        gradients[:0] = (entering.T @ slope).ravel(), np.ones(len(y), slope.dtype) @ slope
-        slope, kept = slope @ layer[:-1].T * (entering > 0) * kept, 1
+    gates = [entering > 0 for entering in inputs]
+    if kept is not None:
+        inputs[-1], gates[-1] = inputs[-1] * kept, gates[-1] * kept
+    slope, gradients = (inputs[-1].dot(layers[-1][:-1]) + layers[-1][-1] - y[:, None]) / len(y), []
+    for depth in reversed(range(len(layers))):
+        gradients = [inputs[depth].T.dot(slope).ravel(), np.ones(len(y), slope.dtype).dot(slope), *gradients]
+        if depth:
+            slope = slope.dot(layers[depth][:-1].T)
+            slope *= gates[depth]
     return np.concatenate(gradients)
 
 
@@ -196,14 +202,23 @@ class DenseNetwork(Regressor):
             states.append(state.astype(np.float64) * trains.sum())
         return [np.array(states), np.array(errors)]
 
-    def _descend(self, state, sizes, x, y, epochs: int, step: int, random: np.random.Generator) -> None:
+    def _descend(
+        self,
+        state: np.ndarray,
+        sizes: Sequence[int],
+        x: np.ndarray,
+        y: np.ndarray,
+        epochs: int,
+        step: int,
+        random: np.random.Generator,
+    ) -> None:
         """Take Adam steps over shuffled batches, changing ``state`` in place."""
         weights, mean, mean_square = state
         layers = _layers(weights, sizes)
         for _ in range(epochs):
             order = random.permutation(len(y))
             for start in range(0, len(y), self.batch_size):
-                batch, kept, step = order[start : start + self.batch_size], 1, step + 1
+                batch, kept, step = order[start : start + self.batch_size], None, step + 1
                 if self.dropout:
                     kept = (random.random((len(batch), sizes[-2])) >= self.dropout) / x.dtype.type(1 - self.dropout)
                 gradient = loss_gradient(x[batch], y[batch], layers, kept)

@@ -125,7 +125,7 @@ class Shards:
         return sums
 
     def ask(self, numbers: Sequence[int], function: Callable[[Shard, int], Any]) -> list[list]:
-        """For each fit, ``function(shard, fit)`` of the shards with these ``numbers``, each call in a task of its own."""
+        """For each fit, ``function(shard, fit)`` of the shards with these ``numbers``, each in a task of its own."""
         context, count = self._blocks.context, self.count
         answers = context.union([self._blocks] * self.fits).mapPartitionsWithIndex(
             lambda task, blocks: [function(Shard(*block[:5]), task // count) for block in blocks]

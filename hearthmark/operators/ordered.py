@@ -61,26 +61,29 @@ def group_sum(value: Column) -> Running:
 
 
 def _with_carried(ranged: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
-    """Add ``_carried``: for each of ``columns``, what the other ranges of a row's group contribute to it."""
-    group = F.struct(F.lit(0).alias("_all"), *keys)
-    totals = ranged.groupBy("_range", *keys).agg(*(r.aggregate(r.value).alias(name) for name, r in columns.items()))
-    ranges = Window.partitionBy("_group")
-    carried = F.struct(*(r.over(ranges.orderBy("_range"), F.col(name)).alias(name) for name, r in columns.items()))
-    spanning = (
-        totals.withColumn("_group", group)
-        .select("_range", "_group", carried.alias("_carried"), F.count("*").over(ranges).alias("_ranges"))
-        .where(F.col("_ranges") > 1)
-    )
-    # Only the first and the last group of a range can reach into another, so this has at most two rows per partition.
-    return ranged.withColumn("_group", group).join(F.broadcast(spanning), ["_range", "_group"], "left")
+    """Add ``_carried``: for each of ``columns``, what the other ranges of a row's group contribute to it.
+
+    Only the first and the last group of a range can reach into another, so what is broadcast here has at most two rows
+    per partition, however many groups there are.
+    """
+    piece = ["_range", "_group"]
+    ranged = ranged.withColumn("_group", F.struct(F.lit(0).alias("_all"), *keys))
+    ends = ranged.groupBy("_range").agg(F.explode(F.array(F.min("_group"), F.max("_group"))).alias("_group"))
+    at_ends = ranged.join(F.broadcast(ends), piece, "left_semi") if keys else ranged
+    totals = at_ends.groupBy(*piece).agg(*(r.aggregate(r.value).alias(name) for name, r in columns.items()))
+
+    ranges = Window.partitionBy("_group").orderBy("_range")
+    carried = F.struct(*(running.over(ranges, F.col(name)).alias(name) for name, running in columns.items()))
+    return ranged.join(F.broadcast(totals.select(*piece, carried.alias("_carried"))), piece, "left")
 
 
 def with_running(rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running) -> DataFrame:
     """Add running aggregates per group of ``keys``. ``order`` must tell apart the rows of a group."""
     ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     carried = dict.fromkeys(columns, F.lit(None))
-    if partition_count(ranged) > 1:
-        ranged = _with_carried(ranged, keys, columns)
+    if (ranges := partition_count(ranged)) > 1:
+        # Left to itself the window would hash the ranges, and give some tasks several of them and others none.
+        ranged = _with_carried(ranged, keys, columns).repartitionById(ranges, "_range")
         carried = {name: F.col("_carried")[name] for name in columns}
     own_range = Window.partitionBy("_range", *keys).orderBy(*order)
     results = (running.result(own_range, carried[name]).alias(name) for name, running in columns.items())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthmark.functions.numbers import parse_number
 from hearthmark.functions.text import clean_cell, fingerprint
-from hearthmark.operators.flatten import commonest_names, flat_cell
+from hearthmark.operators.flatten import cells_to_columns, commonest_names, flat_cell
 from hearthmark.operators.joins import lookup
 from hearthmark.operators.ordered import sum_before, with_running
 from hearthmark.operators.responses import MEASURE_PATHS
@@ -57,6 +57,11 @@ def cleaned_entries(chunks: DataFrame) -> DataFrame:
     return records.select("object_path", "problem", "record_no", F.map_from_entries(filled).alias("cells"))
 
 
+def _first_of_each_content(entries: DataFrame) -> DataFrame:
+    first = F.min_by(F.struct(*entries.drop("content").columns), F.struct(*RECORD_ID)).alias("first")
+    return entries.groupBy("content").agg(first, F.count("*").alias("copies")).select("first.*", "copies")
+
+
 @dataclass(frozen=True)
 class LandedRecords:
     """Views of :func:`cleaned_entries`. Headers and problems travel with the records, so one pass serves them all."""
@@ -79,9 +84,12 @@ class LandedRecords:
 
     def distinct(self) -> "LandedRecords":
         """Of equal records only the first, by object and position, with the number of its ``copies``."""
-        first = F.min_by(F.struct(*self.entries.columns), F.struct(*RECORD_ID))
-        groups = self.with_content().groupBy("content").agg(first.alias("first"), F.count("*").alias("copies"))
-        return LandedRecords(groups.select("first.*", "copies"))
+        return LandedRecords(_first_of_each_content(self.with_content()))
+
+    def distinct_sales(self) -> "LandedRecords":
+        """Like :meth:`distinct`, with :func:`sale_columns` in place of ``cells``. No other cell is shuffled."""
+        flat = cells_to_columns(self.with_content(), SALE_CELLS)
+        return LandedRecords(_first_of_each_content(flat.select(*RECORD_ID, "problem", "content", *sale_columns(flat))))
 
     def records(self) -> DataFrame:
         """``object_path``, ``record_no`` from 1 and ``cells`` of every record of the readable objects."""

@@ -56,13 +56,20 @@ def split_by_stratum(
 
 
 def with_contiguous_folds(rows: DataFrame, keys: Sequence[str] = (), order: Sequence[str] = ("row_id",)) -> DataFrame:
-    """Add ``fold``: each group is cut, in ``order``, into consecutive folds, the first ones one longer where needed."""
-    position, short = F.col("position"), F.expr(f"group_size DIV {FOLDS}")
-    long_folds = F.col("group_size") % FOLDS
-    fold = F.when(position < long_folds * (short + 1), F.call_function("div", position, short + 1)).otherwise(
-        F.call_function("div", position - long_folds, short)
-    )
-    return with_position(rows, keys, order).select(*rows.columns, fold.cast("int").alias("fold"))
+    """Add ``fold``: each group is cut, in ``order``, into consecutive folds, the first ones one longer where needed.
+
+    Only ``keys`` and ``order``, which must not be null, are sorted to find the row at which each fold starts. The rows
+    themselves are compared with those starts where they lie.
+    """
+    if not keys:
+        return with_contiguous_folds(rows.withColumn("_all", F.lit(True)), ["_all"], order).drop("_all")
+
+    short, long_folds = F.expr(f"group_size DIV {FOLDS}"), F.col("group_size") % FOLDS
+    starts_fold = F.col("position").isin([fold * short + F.least(F.lit(fold), long_folds) for fold in range(FOLDS)])
+    first_rows = with_position(rows.select(*keys, *order), keys, order).where(starts_fold)
+    starts = first_rows.groupBy(*keys).agg(F.collect_list(F.struct(*order)).alias("_starts"))
+    fold = F.size(F.filter("_starts", lambda start: start <= F.struct(*order))) - 1
+    return lookup(rows, starts, keys).select(*rows.columns, fold.alias("fold"))
 
 
 def with_shuffled_folds(rows: DataFrame, seed: int = SEED) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from hearthmark.plans.common_sql import each, log_time, utc
 
-_IS_EMAIL = r"regexp_full_match(email, '[^\s@]+@[^\s@]+\.[^\s@]+')"
+_EMAIL_PART = r"[^\s\v\x85\p{Z}@]+"
+_IS_EMAIL = rf"regexp_full_match(email, '{_EMAIL_PART}@{_EMAIL_PART}\.{_EMAIL_PART}')"
 
 _CLASH = """(c.{0} IS DISTINCT FROM c.old_{0} AND (
     EXISTS (SELECT 1 FROM app_users AS u WHERE u.{0} = c.{0} AND u.user_id <> c.user_id)

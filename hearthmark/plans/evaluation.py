@@ -9,7 +9,7 @@ from hearthmark.functions.dates import DEFAULT_RUN_TIME
 from hearthmark.models.diagnostics import permutation_importance
 from hearthmark.models.linear import LinearRegressor, Moments
 from hearthmark.models.preparation import prepare_sets
-from hearthmark.models.saved import load_models, per_model, with_all_predictions, with_champion_prediction
+from hearthmark.models.saved import load_models, per_model, with_all_predictions
 from hearthmark.models.score_card import append_score_card, score_card
 from hearthmark.operators.homes import usable_homes
 from hearthmark.operators.metrics import METRICS, error, regression_scores

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from hearthmark.functions.dates import DEFAULT_RUN_TIME
 from hearthmark.functions.numbers import or_zero
 from hearthmark.models.preparation import Preparation, PreparedSets, fit_preparation, prepare_sets, with_outlier_scores
-from hearthmark.operators.flatten import cells_to_columns
 from hearthmark.operators.homes import KEPT, number_states, rejection_reason, with_features, with_label
 from hearthmark.operators.pages import LOGGED_PAGE
 from hearthmark.operators.quantiles import sketched_quantiles
-from hearthmark.operators.records import RECORD_ID, SALE_CELLS, LandedRecords, sale_columns, with_row_ids
+from hearthmark.operators.records import RECORD_ID, LandedRecords, sale_columns, with_row_ids
 from hearthmark.operators.responses import SOLD
 from hearthmark.operators.splits import TEST, TRAIN, in_split, split_by_stratum, with_contiguous_folds
 from hearthmark.plans.collection import collect
@@ -88,10 +87,11 @@ def isolation_outlier_scores(spark: SparkSession, data_dir: str, out_dir: str |
 def publish_sets(sales: DataFrame, output: VersionedFolder, **further_tables: DataFrame) -> PreparedSets:
     """The whole preparation, from distinct landed records to sets that are split, imputed, free of outliers and scaled.
 
-    ``sales`` has a record's id, its number of ``copies`` and its :func:`sale_columns`. The sets, the preparation and a
-    ``funnel`` that counts every record by its fate are published in one step, so a stop leaves none half written.
+    ``sales`` is a stored table with each record's id, its number of ``copies`` and its :func:`sale_columns`. The sets,
+    the preparation and a ``funnel`` that counts every record by its fate are published in one step, so a stop leaves
+    none half written.
     """
-    judged = stage(sales.withColumn("reason", rejection_reason()))
+    judged = sales.withColumn("reason", rejection_reason())
     is_kept = F.col("reason") == KEPT
     homes = split_by_stratum(with_label(with_row_ids(judged.where(is_kept))), identity=RECORD_ID)
     sets = prepare_sets(homes, drop_outliers=True)
@@ -111,10 +111,9 @@ def create_train_test_sets(
 
     See :func:`publish_sets` for what is written; unreadable objects go to a ``quarantine`` beside it.
     """
-    landed = LandedRecords.of(in_folder(load_objects(spark, data_dir, objects_dir), SOLD.api)).distinct().staged()
-    flat = cells_to_columns(landed.records(), SALE_CELLS)
-    sales = flat.select(*RECORD_ID, "copies", *sale_columns(flat))
-    sets = publish_sets(sales, job_output(spark, out_dir, "train-test-sets"), quarantine=landed.unreadable())
+    objects = in_folder(load_objects(spark, data_dir, objects_dir), SOLD.api)
+    sales = LandedRecords.of(objects).distinct_sales().staged()
+    sets = publish_sets(sales.records(), job_output(spark, out_dir, "train-test-sets"), quarantine=sales.unreadable())
     return sets.rows.select(*RECORD_ID, "state_code", "split", "label", F.array(*FEATURES).alias("features"))
 
 
@@ -135,7 +134,7 @@ def prepare_collected_listings(
     first = F.min(F.struct(page, (F.col("slot") + 1).cast("bigint").alias("record_no")))
     fields = landed.drop(*LOGGED_PAGE, "slot").columns
     listings = landed.groupBy(*fields).agg(first.alias("first"), F.count("*").alias("copies")).where("copies > 0")
-    sales = listings.select("first.*", "copies", *sale_columns(landed))
+    sales = stage(listings.select("first.*", "copies", *sale_columns(landed)))
     return publish_sets(sales, output / "sets").rows.select(
         F.col("object_path").alias("page"),
         (F.col("record_no") - 1).cast("int").alias("slot"),

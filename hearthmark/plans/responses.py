@@ -22,7 +22,7 @@ from hearthmark.operators.responses import (
 )
 from hearthmark.sources.tables import read_table
 from hearthmark.sources.versions import VersionedFolder, job_output
-from hearthmark.sources.workspace import materialize, stage
+from hearthmark.sources.workspace import materialize
 
 
 def validate_responses(
@@ -30,13 +30,15 @@ def validate_responses(
 ) -> DataFrame:
     """Sort the responses into valid, refused and malformed ones, and pull out their totals.
 
-    Writes ``valid`` and ``quarantine``, both with the bodies. ``feeds`` says for each api where its total lies.
+    Writes them with their bodies, in one pass, to ``responses/fate=valid`` and ``responses/fate=quarantine``. ``feeds``
+    says for each api where its total lies.
     """
     responses = distinct_responses(read_table(spark, data_dir, "api_responses"))
-    judged = stage(judge_responses(responses, feeds).drop("listings"))
-    output = job_output(spark, out_dir, "responses")
-    output.publish(valid=judged.where(is_valid()), quarantine=judged.where(~is_valid()))
-    return judged.select("response_id", "api", "verdict", "total", "listing_count")
+    fate = F.when(is_valid(), "valid").otherwise("quarantine")
+    judged = judge_responses(responses, feeds).drop("listings").withColumn("fate", fate)
+    with job_output(spark, out_dir, "responses").new_version() as version:
+        judged.write.partitionBy("fate").parquet(version.path_of("responses"))
+    return version.read("responses", judged.schema).select("response_id", "api", "verdict", "total", "listing_count")
 
 
 def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:

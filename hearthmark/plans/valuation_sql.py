@@ -39,7 +39,8 @@ WITH {HOUSES_ON_SALE}, {HOMES},
 pairs AS (
     SELECT offer_id, row_id, label, 2 * 6371 * asin(least(1, sqrt(pow(sin(radians(h.lat - o.lat) / 2), 2)
         + cos(radians(h.lat)) * cos(radians(o.lat)) * pow(sin(radians(h.lon - o.lon) / 2), 2)))) AS km
-    FROM houses AS o, homes AS h WHERE abs(o.lon) <= 180 AND abs(o.lat) <= 90 AND abs(h.lon) <= 180 AND abs(h.lat) <= 90),
+    FROM houses AS o, homes AS h
+    WHERE abs(o.lon) <= 180 AND abs(o.lat) <= 90 AND abs(h.lon) <= 180 AND abs(h.lat) <= 90),
 nearest AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY offer_id ORDER BY km, row_id) <= 5)
 SELECT offer_id, list(row_id ORDER BY row_id) AS row_ids, exp(avg(label)) AS estimate, max(km) AS farthest_km
 FROM nearest GROUP BY offer_id"""

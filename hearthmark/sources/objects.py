@@ -14,7 +14,7 @@ import uuid
 import zlib
 from collections import deque
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,26 +22,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hearthmark.sources.tables import spread
+from hearthmark.sources.tables import spread, task_count
 from hearthmark.sources.workspace import qualified_uri
 
 BAD_GZIP, BAD_TEXT, BAD_CSV, RELANDED = "bad_gzip", "bad_text", "bad_csv", "relanded"
 LEGACY_SUFFIX, TRUE_SUFFIX = ".tgz", ".csv.gz"
 
 RECORDS_PER_CHUNK = 1024
+CHUNKS_PER_BATCH = 32
 READ_BYTES = 1 << 20
 LARGE_OBJECT_BYTES = 256 << 10
 MAX_FILE_NAME_BYTES = 240
 
-CHUNK = pa.schema(
-    {
-        "object_path": pa.string(),
-        "problem": pa.string(),
-        "header": pa.list_(pa.string()),
-        "first_record_no": pa.int64(),
-        "records": pa.list_(pa.list_(pa.string())),
-    }
-)
+CHUNK_HEAD = {
+    "object_path": pa.string(),
+    "problem": pa.string(),
+    "header": pa.list_(pa.string()),
+    "first_record_no": pa.int64(),
+}
+CHUNK_TEXT = pa.schema({**CHUNK_HEAD, "text": pa.string()})
+CHUNK = pa.schema({**CHUNK_HEAD, "records": pa.list_(pa.list_(pa.string()))})
 MANIFEST = pa.schema(
     {
         "object_path": pa.string(),
@@ -54,6 +54,9 @@ MANIFEST = pa.schema(
 )
 DAMAGE = (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError, csv.Error)
 
+# The csv module gives no cells for an empty line, which in CSV is a record of one empty cell.
+BLANK_RECORD = [""]
+
 
 def read_object_files(spark: SparkSession, root: str) -> DataFrame:
     """The files ``<root>/<folder>/<name>`` of a bucket or directory, in the shape of the landed-objects table."""
@@ -82,30 +85,35 @@ def _inflate(gz_bytes: bytes) -> gzip.GzipFile:
     return gzip.GzipFile(fileobj=io.BytesIO(gz_bytes))
 
 
-def _record_chunks(gz_bytes: bytes) -> Iterator[list[list[str]]]:
-    """An object's records, the header first, in lists. Raises on reaching damage."""
-    reader = csv.reader(io.TextIOWrapper(_inflate(gz_bytes), encoding="utf-8", newline=""), strict=True)
-    width = None
-    while chunk := [record or [""] for record in islice(reader, RECORDS_PER_CHUNK)]:
-        width = width or len(chunk[0])
-        if any(len(record) != width for record in chunk):
+def _lines(gz_bytes: bytes) -> Iterator[str]:
+    return io.TextIOWrapper(_inflate(gz_bytes), encoding="utf-8", newline="")
+
+
+def _check(gz_bytes: bytes) -> tuple[list[str], list[int]]:
+    """An object's header, and the line on which each chunk of its records ends. Raises if any part is damaged."""
+    reader = csv.reader(_lines(gz_bytes), strict=True)
+    header, ends = None, []
+    while chunk := list(islice(reader, RECORDS_PER_CHUNK)):
+        header = header or chunk[0] or BLANK_RECORD
+        if any(len(record or BLANK_RECORD) != len(header) for record in chunk):
             raise csv.Error("a record is not as wide as the header")
-        yield chunk
-    if width is None:
+        ends.append(reader.line_num)
+    if header is None:
         raise csv.Error("the object has no header")
+    return header, ends
 
 
-def _chunk_rows(path: str, gz_bytes: bytes) -> Iterator[dict]:
+def _chunk_texts(path: str, gz_bytes: bytes) -> Iterator[dict]:
     """An object's chunks, or one row with its problem. Nothing is given out before the whole object proved sound."""
     try:
-        reading = _record_chunks(gz_bytes)
-        first = next(reading)
-        has_more = bool(deque(reading, maxlen=1))
+        header, ends = _check(gz_bytes)
     except DAMAGE as error:
-        yield {"object_path": path, "problem": _problem(error)}
+        yield {"object_path": path, "problem": _problem(error), "text": ""}
         return
-    for index, chunk in enumerate(_record_chunks(gz_bytes) if has_more else [first]):
-        yield {"object_path": path, "header": first[0], "first_record_no": index * RECORDS_PER_CHUNK, "records": chunk}
+    lines = _lines(gz_bytes)
+    for index, (start, end) in enumerate(pairwise([0, *ends])):
+        text = "".join(islice(lines, end - start))
+        yield {"object_path": path, "header": header, "first_record_no": index * RECORDS_PER_CHUNK, "text": text}
 
 
 def _each_object(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -114,33 +122,43 @@ def _each_object(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes
             yield path.as_py(), gz_bytes.as_py()
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(objects: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(sys.maxsize)
     rows, held = [], 0
-    for path, gz_bytes in _each_object(batches):
-        for row in _chunk_rows(path, gz_bytes):
+    for path, gz_bytes in _each_object(objects):
+        for row in _chunk_texts(path, gz_bytes):
             rows.append(row)
-            held += 1 + len(row.get("records", ()))
-            if held >= 4 * RECORDS_PER_CHUNK:
-                yield pa.RecordBatch.from_pylist(rows, CHUNK)
+            held += len(path) + len(row["text"])
+            if held >= READ_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, CHUNK_TEXT)
                 rows, held = [], 0
     if rows:
-        yield pa.RecordBatch.from_pylist(rows, CHUNK)
+        yield pa.RecordBatch.from_pylist(rows, CHUNK_TEXT)
+
+
+def _parse(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(sys.maxsize)
+    for batch in chunks:
+        for start in range(0, len(batch), CHUNKS_PER_BATCH):
+            part = batch.slice(start, CHUNKS_PER_BATCH).to_pydict()
+            readers = (csv.reader(io.StringIO(text, newline="")) for text in part.pop("text"))
+            records = [[record or BLANK_RECORD for record in reader] for reader in readers]
+            yield pa.RecordBatch.from_pydict({**part, "records": records}, CHUNK)
 
 
 def read_chunks(objects: DataFrame) -> DataFrame:
     """Cut each readable object into chunks of records, each with the object's own header (see ``CHUNK``).
 
     The header is also record 0. An unreadable object gives a single row that names its ``problem``. A gzip stream can
-    only be inflated from its start, so the chunks of large objects are dealt over the cluster for all later work.
+    only be inflated from its start, so one task checks a large object and cuts its text; the chunks are then dealt over
+    the cluster to be split into cells.
     """
-
-    def decoded(some: DataFrame) -> DataFrame:
-        return some.select("object_path", "gz_bytes").mapInArrow(_decode, from_arrow_schema(CHUNK))
-
-    is_large = F.length("gz_bytes") > LARGE_OBJECT_BYTES
-    large = decoded(objects.where(is_large)).repartition("object_path", "first_record_no")
-    return decoded(spread(objects.where(~is_large))).unionByName(large)
+    objects = objects.select("object_path", "gz_bytes")
+    is_large, schema = F.length("gz_bytes") > LARGE_OBJECT_BYTES, from_arrow_schema(CHUNK)
+    small = spread(objects.where(~is_large)).mapInArrow(lambda batches: _parse(_cut(batches)), schema)
+    texts = objects.where(is_large).mapInArrow(_cut, from_arrow_schema(CHUNK_TEXT))
+    dealt = texts.repartition(task_count(objects.sparkSession), "object_path", "first_record_no")
+    return small.unionByName(dealt.mapInArrow(_parse, schema))
 
 
 def _measure_content(gz_bytes: bytes) -> dict:

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+from hearthmark.operators import joins
 from hearthmark.plans.common_sql import SCALED_HOMES
 from hearthmark.session import build_session
 from tests.support import Tables, configured, run_sql
@@ -64,3 +65,11 @@ def many_partitions(spark) -> Iterator[None]:
     """Keep small shuffles in all their partitions, as large ones would be."""
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def nothing_is_small(spark, many_partitions, monkeypatch) -> Iterator[None]:
+    """Take the paths of large data: no table is broadcast, and hot keys are salted."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

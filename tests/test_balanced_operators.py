@@ -86,3 +86,9 @@ def test_medians_are_exact(spark, many_partitions):
     expected = [(name, len(values), statistics.median(v / 2 for v in values) * 2) for name, values in groups.items()]
     medians = aggregate_with_median(frame, ["name"], F.col("value"), F.count("value").alias("values"))
     assert_same_rows(medians, [*expected, ("empty", 0, None)], tolerance=0)
+
+
+def test_every_range_gets_a_task_of_its_own(skewed, many_partitions):
+    placed = with_position(skewed[1], ["key"], ["id"]).withColumn("task", F.spark_partition_id()).collect()
+    sizes = Counter(row.task for row in placed).values()
+    assert len(sizes) == 8 and max(sizes) < 1.5 * len(placed) / 8

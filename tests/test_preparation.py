@@ -213,3 +213,8 @@ def test_distinct_properties_are_estimated_closely(spark, tables):
         ("state", None, 1): 1,
         ("state", "BB", 1): 0,
     }
+
+
+def test_no_listings_still_give_the_overall_count(spark, tables):
+    result = listings.approximate_distinct_properties(spark, tables.add("listings", []).path)
+    assert rows_of(result) == [("all", None, 0, 0)]

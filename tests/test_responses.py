@@ -30,9 +30,9 @@ def test_verdicts(spark, tables, out_dir):
     result = responses.validate_responses(spark, tables.add("api_responses", rows * 2).path, out_dir)
 
     assert_same_rows(result, [(number, api, *verdict) for number, (api, _, *verdict) in enumerate(cases)])
-    quarantine = published(spark, out_dir).read("quarantine").select("body")
+    quarantine = published(spark, out_dir).read("responses/fate=quarantine").select("body")
     assert_same_rows(quarantine, [(body,) for _, body, verdict, *_ in cases if verdict != "valid"])
-    assert published(spark, out_dir).read("valid").count() == 4
+    assert published(spark, out_dir).read("responses/fate=valid").count() == 4
 
 
 def test_the_path_of_the_total_is_a_setting(spark, tables):
