@@ -13,10 +13,10 @@ Within a block a shard follows its own estimate of the earlier trees' values. Ea
 again, so that difference never builds up, and every reported error is that of the real model.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from itertools import cycle, islice, pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -206,9 +206,15 @@ class _Block:
         return state, list(sums)
 
 
-def _block_size(settings: BoostedTrees, shards: Shards) -> int:
+def _plan_blocks(settings: BoostedTrees, shards: Shards) -> Iterator[_Block]:
+    """Cut the rounds into blocks, and pass the turn to propose on from block to block."""
     leaves = min(2**settings.depth, shards.train_rows.max() / shards.count + 1)
-    return max(1, int(min(BLOCK_STRIDE / settings.learning_rate, MAX_BLOCK_TREES, MAX_BLOCK_LEAVES / leaves)))
+    size = max(1, int(min(BLOCK_STRIDE / settings.learning_rate, MAX_BLOCK_TREES, MAX_BLOCK_LEAVES / leaves)))
+    together = max(1, min(shards.count, size, int(MAX_PROPOSAL_RATE / settings.learning_rate)))
+    turns = cycle(range(shards.count))
+    for first in range(0, settings.rounds, size):
+        numbers = range(first, min(first + size, settings.rounds))
+        yield _Block(settings, numbers, shards.label_mean, shards.train_rows, list(islice(turns, together)))
 
 
 def _fit_block(block: _Block, shards: Shards) -> list[Forest]:
@@ -235,13 +241,10 @@ def patient_stop(errors: Sequence[float], patience: int) -> tuple[int, int]:
 
 
 def _boost(settings: BoostedTrees, shards: Shards, stop_early: bool, keep_models: bool = True) -> BoostingRun:
-    size, blocks, errors = _block_size(settings, shards), [], np.zeros((2, 0, shards.fits))
-    together = max(1, min(shards.count, size, int(MAX_PROPOSAL_RATE / settings.learning_rate)))
+    """Fit block after block. ``errors`` is indexed by kind (squared, absolute), tree and fit."""
+    blocks, errors = [], np.zeros((2, 0, shards.fits))
     best = tried = settings.rounds
-    for first in range(0, settings.rounds, size):
-        proposers = [(first // size * together + turn) % shards.count for turn in range(together)]
-        numbers = range(first, min(first + size, settings.rounds))
-        block = _Block(settings, numbers, shards.label_mean, shards.train_rows, proposers)
+    for block in _plan_blocks(settings, shards):
         fitted = _fit_block(block, shards)
         if keep_models:
             blocks.append(fitted)

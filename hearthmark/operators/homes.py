@@ -10,7 +10,6 @@ from hearthmark.functions.text import fingerprint
 from hearthmark.operators.joins import lookup
 from hearthmark.operators.ordered import sum_before, with_running
 from hearthmark.schemas import HOUSE_TYPE, MEASURES
-from hearthmark.sources.workspace import materialize
 
 HOME_COLUMNS = ("state_code", *MEASURES, "price")
 KEPT = "kept"
@@ -94,7 +93,7 @@ def number_states(homes: DataFrame) -> DataFrame:
     """``state_code`` and ``state_encoding``: the states numbered from 0 in order of their first home."""
     states = homes.groupBy("state_code").agg(F.min("row_id").alias("first_row"))
     numbered = with_running(states, [], ["first_row"], position=sum_before(F.lit(1)))
-    return materialize(numbered.select("state_code", F.col("position").cast("int").alias("state_encoding")))
+    return numbered.select("state_code", F.col("position").cast("int").alias("state_encoding"))
 
 
 def with_features(homes: DataFrame, states: DataFrame) -> DataFrame:

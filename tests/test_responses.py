@@ -3,8 +3,9 @@
 from dataclasses import replace
 
 from hearthmark.operators.pages import PAGE_SIZE, PAGES_PER_STRETCH
-from hearthmark.operators.responses import SALE, SOLD
+from hearthmark.operators.responses import SALE, SOLD, judge_responses, listing_cells
 from hearthmark.plans import responses, responses_sql
+from hearthmark.sources.tables import read_table
 from tests.samples import response, sale_body, sold_body
 from tests.support import assert_agrees, assert_same_rows, published, rows_of
 
@@ -69,6 +70,13 @@ def test_census_follows_objects_to_any_depth(spark, tables):
     assert_same_rows(responses.response_field_census(spark, tables.path), [("sold", *path) for path in paths])
 
 
+def test_cells_leave_out_nulls_and_keep_one_of_two_equal_paths(spark, tables):
+    listings = [{"a.b": 1, "a": {"b": 2, "c": None}, "list": [{"x": "{"}]}, {}, "{{"]
+    tables.add("api_responses", [response(1, sold_body(3, *listings))])
+    cells = listing_cells(judge_responses(read_table(spark, tables.path, "api_responses")), [])
+    assert dict(cells.collect()) == {0: {"a.b": "1", "list": '[{"x":"{"}]'}, 1: {}, 2: {}}
+
+
 def test_the_last_valid_first_page_plans_the_others(spark, tables):
     totals = {"NONE": None, "LESS": -5, "FULL": 200, "OVER": 201, "TWO": 400}
     rows = [response(number, sold_body(total), city) for number, (city, total) in enumerate(totals.items())]

@@ -78,3 +78,9 @@ def test_without_a_champion_offers_are_kept_unpriced_and_nothing_is_scored(spark
     tables.add("model_versions", [saved_model(1, None)]).add("offers", [offer(1)]).add("listings", [listing(1)])
     assert [row.estimate for row in pricing.stream_offer_valuations(spark, tables.path).collect()] == [None]
     assert rows_of(pricing.stream_model_error(spark, tables.path)) == []
+
+
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tables, out_dir):
+    pricing.stream_preparation_state(spark, tables.add("listings", [listing(1)]).path, out_dir)
+    assert "RocksDBStateStoreProvider" in Path(out_dir, "checkpoint/offsets/0").read_text()
+    assert {spark.conf.get(name, None) for name in sinks.STATE_ON_DISK} == {None}

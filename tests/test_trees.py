@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
+from hearthmark.concurrency import concurrently
 from hearthmark.models import boosting, shards
 from hearthmark.models.boosting import BoostedTrees, patient_stop
 from hearthmark.models.forest import Forest
@@ -69,6 +70,16 @@ def test_forests_survive_the_node_table_in_any_order():
     assert restored.first(2).total(x).tolist() == sum(tree.total(x) for tree in trees[:2]).tolist()
 
 
+def test_both_ways_of_walking_a_tree_reach_the_same_leaves(monkeypatch):
+    x = curved_rows(500)[ABC].to_numpy(np.float32)
+    x[::2, 0] = np.nextafter(x[1::2, 0], np.inf)
+    tree = grow_tree(*bin_features(x), np.arange(3), x[:, 0] * x[:, 1], np.ones(500), TreeRules(5, 1, 0, 1, 0))
+    by_columns = next(tree.leaves(x))
+    monkeypatch.setattr("hearthmark.models.forest.SMALL_TREE_NODES", 0)
+    assert by_columns.tolist() == next(tree.leaves(x)).tolist()
+    assert len(set(by_columns)) == (len(tree.value) + 1) // 2 > 10
+
+
 def test_patience_counts_from_the_first_lowest_error():
     assert patient_stop([3, 2, 2, 2, 1], patience=2) == (2, 4)
     assert patient_stop([3, 2, 4, 1, 5], patience=2) == (4, 5)
@@ -93,6 +104,15 @@ def test_a_refit_repeats_the_early_stopped_model_on_any_partitioning(spark):
     assert misses < 1.35 * 0.3**2
 
 
+def test_trials_that_share_shards_do_not_disturb_each_other(spark):
+    boosters = [BoostedTrees(depth, learning_rate=1, rounds=10) for depth in (2, 4)]
+    with shards.Shards(spark.createDataFrame(curved_rows(600)), ABC) as folds:
+        in_turn = [booster.cross_validate(folds) for booster in boosters]
+        together = concurrently(spark, lambda booster: booster.cross_validate(folds, keep_models=False), boosters)
+    assert [run.squared_errors.tolist() for run in together] == [run.squared_errors.tolist() for run in in_turn]
+    assert [len(run.models) for run in (*in_turn, *together)] == [5, 5, 0, 0]
+
+
 def test_boosting_survives_lost_blocks_and_failed_tasks(spark, monkeypatch):
     train, booster = spark.createDataFrame(curved_rows(600)), BoostedTrees(depth=3, learning_rate=1, rounds=20)
     undisturbed = booster.fit(train, ABC)
