@@ -27,14 +27,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those runtime ``settings`` for which the session has no value of its own, and return their names."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a block, those runtime ``settings`` for which the session has no value of its own."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    """Like :func:`set_defaults`, but only for a block."""
+    applied = set_defaults(spark, settings)
     try:
-        for name in missing:
-            spark.conf.set(name, settings[name])
         yield
     finally:
-        for name in missing:
+        for name in applied:
             spark.conf.unset(name)
