@@ -27,9 +27,7 @@ from hearthmark.llm.tally import Tally, block_count, with_corpus_tally
 from hearthmark.llm.words import Words, over_windows
 from hearthmark.llm.workers import slices
 
-RESULT = StructType.fromDDL(
-    "text STRING, removed ARRAY<STRUCT<start: LONG, end: LONG>>, n_repeated_units LONG, n_passage_words LONG"
-)
+RESULT = "text STRING, removed ARRAY<STRUCT<start: LONG, end: LONG>>, n_repeated_units LONG, n_passage_words LONG"
 ORDER = ("unranked", "rank", "text_hash")
 
 
@@ -127,7 +125,7 @@ def _without_repeats(docs: DataFrame, rules: RepeatRules, rank: Column | str) ->
         F.xxhash64(or_empty()).alias("text_hash"),
         F.struct("*").withField("text", F.col("text").cast("string")).alias("row"),
     )
-    size = F.octet_length("row.text")
+    size, result_type = F.octet_length("row.text"), StructType.fromDDL(RESULT)
     blocks = KeyRanges.of(rows, list(map(F.col, ORDER)), size, lambda total: block_count(docs.sparkSession, total))
 
     def texts_of(block: pa.Table) -> list[pa.Array]:
@@ -142,9 +140,9 @@ def _without_repeats(docs: DataFrame, rules: RepeatRules, rank: Column | str) ->
         digests = [units.digests for _, units in parts]
         seen = np.split(tally(np.concatenate(digests)).seen_before, np.cumsum(list(map(len, digests))))
         results = [result for part, own in zip(parts, seen) for result in _results(*part, own, rules)]
-        return pa.table({"row": block["row"], "result": pa.array(results, to_arrow_type(RESULT))})
+        return pa.table({"row": block["row"], "result": pa.array(results, to_arrow_type(result_type))})
 
-    schema = StructType().add(rows.schema["row"]).add("result", RESULT)
+    schema = StructType().add(rows.schema["row"]).add("result", result_type)
     return with_corpus_tally(rows.withColumn("block", blocks.number), blocks.count, digests_of, finish, schema)
 
 
