@@ -9,17 +9,18 @@ import os
 import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hearthmark.llm.tables import or_empty
-from hearthmark.llm.vocabularies import ID_BYTES, LONGEST_REMEMBERED, REMEMBERED_WORDS, token_count
+from hearthmark.llm.vocabularies import ID_BYTES, ID_TYPE, LONGEST_REMEMBERED, REMEMBERED_WORDS, token_count
 from hearthmark.llm.workers import cut_bytes, flat_bytes, once_per_worker, per_batch
 from hearthmark.operators.ordered import sum_before, with_running
 from hearthmark.sources.tables import small_table
@@ -27,8 +28,23 @@ from hearthmark.sources.workspace import stage
 
 SEQUENCE_TOKENS = 4096
 
-# A tokenizer that gives this text the ids of its words, one by one, drops white space and never looks across it.
-WHITE_SPACE_PROBE = "  It's 12 words,\tor\n\nso:  3 4\r\n(new york) é 語\x0b.\x0c! "
+# A tokenizer that gives this text the ids of its words, one by one, drops white space and never looks beyond a word.
+WORD_PROBE = "  It's 12 words,\tor\n\nso:  3 4\r\n(new york) e.g., é 語\x0b.\x0c! end... "
+
+# A call of the tokenizer costs more than a word does, so new words go in together, with a rare character between them.
+WORDS_PER_CALL = 128
+SEPARATOR = "\x7f"
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before white space, and between a letter and a stop or comma. Also gives each text's first part."""
+    data, offsets = flat_bytes(texts)
+    is_cut = np.append((data == ord(" ")) | (data == ord("\n")), True)
+    is_mark = (data == ord(".")) | (data == ord(","))
+    is_cut[1:-1] |= is_mark[1:] & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_bytes(data, cuts), cuts.searchsorted(offsets)
 
 
 class _Encoder:
@@ -40,20 +56,30 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        self.by_word = self._packed([WHITE_SPACE_PROBE]) == [b"".join(self._packed(WHITE_SPACE_PROBE.split()))]
-
-    def _packed(self, texts: list[str], at_once: int = 256) -> list[bytes]:
-        batches = (texts[start : start + at_once] for start in range(0, len(texts), at_once))
-        encoded = (one.ids for batch in batches for one in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False))
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
+        self.known: dict[bytes, bytes] = {}
+        self.separator = self._ids(SEPARATOR)
+        word_ids = np.concatenate([self._ids(word.decode()) for word in _split_words(pa.array([WORD_PROBE]))[0].to_pylist()])
+        drops_spaces = len(self._ids(f" {SEPARATOR}  ")) == len(self.separator) == 1
+        self.by_word = drops_spaces and np.array_equal(self._ids(WORD_PROBE), word_ids)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def _packed_words(self, words: list[bytes]) -> Iterator[bytes]:
+        for some in (words[first : first + WORDS_PER_CALL] for first in range(0, len(words), WORDS_PER_CALL)):
+            ids = self._ids(f" {SEPARATOR} ".encode().join(some).decode())
+            cuts, packed = (np.flatnonzero(ids == self.separator) * ID_BYTES).tolist(), ids.tobytes()
+            if len(cuts) == len(some) - 1:
+                yield from [packed[start + ID_BYTES : end] for start, end in pairwise([-ID_BYTES, *cuts, None])]
+            else:
+                yield from [self._ids(word.decode()).tobytes() for word in some]
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
         found = list(map(self.known.get, words))
         missing = [at for at, ids in enumerate(found) if ids is None]
         if len(self.known) + len(missing) > REMEMBERED_WORDS:
             self.known = {word: ids for word, ids in zip(words, found) if ids is not None}
-        for at, ids in zip(missing, self._packed([words[at] for at in missing])):
+        for at, ids in zip(missing, self._packed_words([words[at] for at in missing])):
             found[at] = ids
             if len(words[at]) <= LONGEST_REMEMBERED:
                 self.known[words[at]] = ids
@@ -61,12 +87,12 @@ class _Encoder:
 
     def __call__(self, texts: pa.Array) -> pa.Array | list[bytes]:
         if not self.by_word:
-            return self._packed(texts.to_pylist())
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
+            return [self._ids(text).tobytes() for text in texts.to_pylist()]
+        words, firsts = _split_words(texts)
+        coded = words.dictionary_encode()
         word_ids = pa.array(self._word_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
         data, offsets = flat_bytes(word_ids.take(coded.indices))
-        return cut_bytes(data, offsets[words.offsets.to_numpy()])
+        return cut_bytes(data, offsets[firsts])
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
