@@ -1,15 +1,20 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each round every node takes the name of the neighbour that comes first in a hashed order, and the edges are renamed
-to match. The graph loses a fixed share of its nodes per round whatever its shape, so even one long chain takes only
-logarithmically many rounds. A round is an aggregation with map-side combining and two many-to-one joins, whose hot
-keys adaptive execution splits: no task ever holds a component, or all the neighbours of a node.
+In each round every node takes the name of the node that comes first in a hashed order, among those that some batch of
+edges connects it with, and the edges are renamed to match. The graph loses a fixed share of its nodes per round whatever
+its shape, so even one long chain takes only logarithmically many rounds. A round is an aggregation with map-side
+combining and two many-to-one joins, whose hot keys adaptive execution splits: no task has to hold a component, or all
+the neighbours of a node.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmark.sources.workspace import materialize
+from hearthmark.sources.workspace import materialize, stage
 
 # Keeping the order for a few rounds lets stars and cliques collapse at once, instead of halving.
 ROUNDS_PER_ORDER = 3
@@ -17,14 +22,27 @@ ROUNDS_PER_ORDER = 3
 
 def _simple(edges: DataFrame) -> DataFrame:
     ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    return materialize(edges.where(F.col("left") != F.col("right")).select(*ends).distinct())
+    # Unlike a table, a checkpoint would keep Spark's size estimate, which every round raises to a higher power.
+    return stage(edges.where(F.col("left") != F.col("right")).select(*ends).distinct())
+
+
+def _first_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each ``node`` of a batch, the ``choice`` of least ``place`` that the batch's own edges lead to."""
+    for batch in batches:
+        nodes, places = np.array(batch.columns).reshape(2, -1)
+        places, firsts, ends = np.unique(places, return_index=True, return_inverse=True)
+        nodes, ends, parents = nodes[firsts], ends.reshape(2, -1), np.arange(len(places))
+        while ((roots := parents[ends])[0] != roots[1]).any():
+            np.minimum.at(parents, roots.max(axis=0), roots.min(axis=0))
+            while ((grandparents := parents[parents]) != parents).any():
+                parents = grandparents
+        yield pa.record_batch({"node": nodes, "choice": nodes[parents], "place": places[parents]})
 
 
 def _new_names(edges: DataFrame, order: int) -> DataFrame:
-    ends = F.array("left", "right")
-    choices = edges.withColumn("node", F.explode(ends)).select("node", F.explode(ends).alias("choice"))
-    first = F.min_by("choice", F.xxhash64(F.lit(order), "choice"))
-    return materialize(choices.groupBy("node").agg(first.alias("component")))
+    placed = edges.select("*", *(F.xxhash64(F.lit(order), end).alias(f"{end}_place") for end in edges.columns))
+    choices = placed.mapInArrow(_first_within_batches, "node LONG, choice LONG, place LONG")
+    return materialize(choices.groupBy("node").agg(F.min_by("choice", "place").alias("component")))
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
@@ -45,4 +63,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = rounds.pop()
     while rounds:
         components = _renamed(rounds.pop(), "component", components)
-    return materialize(components)
+    return stage(components)

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from hearthmark.operators import joins
+from hearthmark.operators import components, joins
 from hearthmark.operators.ordered import max_before, min_before, sum_before, top_rows, with_position, with_running
 from hearthmark.operators.quantiles import aggregate_with_median
 from hearthmark.sources.tables import small_table
@@ -92,3 +92,14 @@ def test_every_range_gets_a_task_of_its_own(skewed, many_partitions):
     placed = with_position(skewed[1], ["key"], ["id"]).withColumn("task", F.spark_partition_id()).collect()
     sizes = Counter(row.task for row in placed).values()
     assert len(sizes) == 8 and max(sizes) < 1.5 * len(placed) / 8
+
+
+def test_components_of_chains_and_stars_take_few_rounds_even_edge_by_edge(spark, nothing_is_small, monkeypatch):
+    edges = [*((n, n + 1) for n in range(1000)), *((-1, -n) for n in range(2, 1000)), (5000, 5001), (7000, 7000), (1, None)]
+    rounds, new_names = [], components._new_names
+    monkeypatch.setattr(components, "_new_names", lambda *given: rounds.append(1) or new_names(*given))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        found = components.connected_components(small_table(spark, edges * 2, "left LONG, right LONG"))
+    groups = found.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
+    assert_same_rows(groups, [(0, 1000, 1001), (-999, -1, 999), (5000, 5001, 2)])
+    assert len(rounds) < 25
