@@ -26,6 +26,7 @@ logger = logging.getLogger(__name__)
 # The squared distances within one ring differ by at most this factor.
 RING_RATIO = 1.05
 INNERMOST_RING = 1e-6
+CELLS_PER_SPREAD = 8
 
 
 def chi_square_share(value: float, degrees: int) -> float:
@@ -75,17 +76,32 @@ class RobustCovariance:
         return rows.selectExpr("*", *solved, f"{distance} AS distance2").drop(*(f"z{i}" for i in self._axes))
 
     def _starts(self, vectors: DataFrame) -> DataFrame:
-        """Around the median with the least spreads, and around the mean with the plain standard deviations."""
+        """Around the median with the least spreads, and around the mean with the plain standard deviations.
+
+        Both are read from counts on a fine grid, which unlike a sketch do not depend on the order of the rows.
+        """
+        steps = [spread / CELLS_PER_SPREAD for spread in self.least_spreads]
+        cells = F.array(*(F.expr(f"rint(x{i} / {step}D) * {step}D") for i, step in enumerate(steps)))
+        counts = vectors.select("group", F.posexplode(cells).alias("axis", "x")).groupBy("group", "axis", "x").count()
+        shares = counts.selectExpr(
+            "*",
+            "count / sum(count) OVER (PARTITION BY group, axis) AS share",
+            "2 * sum(count) OVER (PARTITION BY group, axis ORDER BY x) >= sum(count) OVER (PARTITION BY group, axis) AS high",
+        )
+        axes = shares.groupBy("group", "axis").agg(
+            F.expr("min(x) FILTER (WHERE high) AS median"),
+            F.expr("sum(share * x) AS mean"),
+            F.expr("sum(share * x * x) - pow(sum(share * x), 2) AS variance"),
+        )
 
-        def start(name: str, centre: str, variance: str) -> str:
-            means = [f"{centre.format(i)} AS mean{i}" for i in self._axes]
+        def start(centre: str, variance: str) -> str:
+            means = [f"axes[{i}].{centre} AS mean{i}" for i in self._axes]
             spreads = [f"sqrt({variance.format(i)} + {self.least_spreads[i] ** 2}D)" for i in self._axes]
             roots = [f"{spreads[i] if i == j else '0D'} AS root{i}_{j}" for i, j in self._cells]
-            return f"struct('{name}' AS start, double('inf') AS log_det, {', '.join(means + roots)})"
+            return f"struct('{centre}' AS start, double('inf') AS log_det, {', '.join(means + roots)})"
 
-        both = start("median", "percentile_approx(x{}, 0.5, 1000)", "0D"), start("mean", "avg(x{})", "var_pop(x{})")
-        starts = vectors.groupBy("group").agg(F.expr(f"array({', '.join(both)})").alias("starts"))
-        return starts.select("group", F.inline("starts"))
+        groups = axes.groupBy("group").agg(F.expr("sort_array(collect_list(struct(axis, median, mean, variance))) AS axes"))
+        return groups.selectExpr("group", f"inline(array({start('median', '0D')}, {start('mean', 'axes[{}].variance')}))")
 
     def _inner_moments(self, scored: DataFrame) -> DataFrame:
         """The means of the coordinates and of their products over the nearest ``support`` of each group."""
