@@ -78,15 +78,19 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW_WORDS, _let(windows, count)).otherwise(0)
 
 
+def _group(rules: QualityRules) -> Column:
+    return F.to_json(F.struct(F.lit(0).alias("_all"), *rules.groups)).alias("group")
+
+
 def _identity(rules: QualityRules) -> Column:
     """Tells apart the rows that may get different verdicts. Unlike its fields, a struct is never null."""
-    group = F.to_json(F.struct(F.lit(0).alias("_all"), *rules.groups)).alias("group")
-    return F.struct("doc_id", F.xxhash64(or_empty()).alias("text_hash"), group).alias("identity")
+    return F.struct("doc_id", F.xxhash64(or_empty(), _group(rules)).alias("hash")).alias("identity")
 
 
 def _text_counts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     split = docs.select(
         _identity(rules),
+        _group(rules),
         or_empty().alias("text"),
         F.array_remove(F.split(or_empty(), f"[{SPACE}]"), "").alias("words"),
         F.filter(F.split(or_empty(), "\n"), lambda line: line.rlike(f"[^{SPACE}]")).alias("lines"),
@@ -101,14 +105,13 @@ def _text_counts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count("text", F.lit(rf"[^\p{{L}}{SPACE}\p{{M}}]")),
     }
-    return split.select("identity", *(count.cast("long").alias(name) for name, count in counts.items()))
+    return split.select("identity", "group", *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     axes = [f"x{axis}" for axis in range(len(FEATURES))]
     vectors = materialize(_text_counts(docs, rules)).selectExpr(
         "*",
-        "identity.group",
         f"n_words < {rules.least_words} OR 100 * n_repeat_words > {rules.most_repeated_percent} * n_words AS base_failed",
         *(f"{feature} AS {axis}" for feature, axis in zip(FEATURES, axes)),
     )
@@ -118,13 +121,17 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
     estimate = F.struct(*estimates.drop("group").columns)
     own = estimates.where(F.col("size") >= rules.least_group_size).select("group", estimate.alias("own"))
-    overall = estimates.where(F.col("group") == WHOLE_CORPUS).select(estimate).scalar()
+    # With no document to fit there is no row, and the aggregate gives a null estimate.
+    overall = estimates.where(F.col("group") == WHOLE_CORPUS).agg(F.to_json(F.first(estimate))).first()[0]
+    overall = F.from_json(F.lit(overall).cast("string"), own.schema["own"].dataType)
     basis = F.when(F.col("own").isNull(), WHOLE_CORPUS).otherwise("group")
     judged = lookup(vectors, own, ["group"]).withColumns({"basis": basis, "estimate": F.coalesce("own", overall)})
     scored = rules.estimator.with_distance(judged.select("*", "estimate.*"))
     kept = ~F.col("base_failed") & (F.col("distance2") <= chi_square_quantile(rules.confidence, len(axes)))
     distance = F.sqrt("distance2").alias("distance")
-    return scored.select("identity", *COUNTS, "base_failed", kept.alias("kept"), distance, "basis", "converged")
+    verdicts = scored.select("identity", *COUNTS, "base_failed", kept.alias("kept"), distance, "basis", "converged")
+    # A filter on the verdict would otherwise be pushed down with the whole distance formula unfolded in it.
+    return materialize(verdicts)
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

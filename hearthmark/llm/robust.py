@@ -154,4 +154,4 @@ class RobustCovariance:
                 break
         else:
             logger.warning("Some robust estimates were still moving after %d steps.", self.max_steps)
-        return first_rows(estimates.table, ["group"], ["log_det", "start"]).drop("start")
+        return materialize(first_rows(estimates.table, ["group"], ["log_det", "start"]).drop("start"))
