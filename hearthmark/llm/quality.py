@@ -56,7 +56,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The number of words that lie in a window which the text has more than once."""
+    """The number of words that lie in a window which the text has more than once, going by 64-bit hashes."""
 
     def starts_of_repeats(ordered: Column) -> Column:
         def repeats(entry: Column, at: Column) -> Column:
@@ -74,7 +74,7 @@ def _repeated_words(words: Column) -> Column:
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated).otherwise(0)
 
     starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", *(words[at + step] for step in range(WINDOW_WORDS))))
+    windows = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at + 1, WINDOW_WORDS)))
     return F.when(F.size(words) > WINDOW_WORDS, _let(windows, count)).otherwise(0)
 
 
