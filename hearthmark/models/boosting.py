@@ -1,32 +1,41 @@
-"""Gradient-boosted trees for squared error, trained data-parallel in blocks of trees.
+"""Gradient-boosted trees for squared error, with every split chosen from all train rows.
 
-Spark ML's booster has no leaf penalties, row temperature or patience, and runs a job for every level of every tree:
-hundreds of thousands for one search. Here a block of dozens of trees takes three jobs, for all folds together.
+Spark ML's booster has no leaf penalties, row temperature or patience, and cannot share a pass between fits. Here one
+Spark job, a *step*, serves all folds of all trials that run together, in the manner of PLANET (Panda et al., 2009):
 
-1. Propose. A few shards, others each time, boost on their own rows and hand in the shapes of their trees. A shard is
-   a random sample, so this is stochastic gradient boosting (Friedman, 2002).
-2. Fit. Every shard walks its rows through the shapes in order and sums residuals and weights per leaf. The totals
-   over all rows decide which splits stay and what the leaves are worth.
-3. Apply. Every shard adds the finished trees to its rows' predictions, and sums the held-out error after each tree.
+1. Every shard sends its part of each open node to the task for that node: as a histogram, or as rows if those are few.
+2. That task splits the node by the summed histogram. If it got only rows, it grows the node's whole subtree at once.
+3. The splits are collected, and the children that may split further are the open nodes of the next step.
 
-Within a block a shard follows its own estimate of the earlier trees' values. Each block starts from the exact residuals
-again, so that difference never builds up, and every reported error is that of the real model.
+The bins are fixed once, all sums are exact, and random draws depend on row ids alone. So the trees are the same however
+the rows are sharded, and whichever form their evidence takes.
 """
 
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import cycle, islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from hearthmark.functions.batches import over_batches
 from hearthmark.models.base import Model, Regressor
-from hearthmark.models.forest import Forest
-from hearthmark.models.shards import FEATURE_TYPE, Shard, Shards, Sums
-from hearthmark.models.tree_growth import TreeRules, bin_features, grow_tree, settle_trees
+from hearthmark.models.forest import MAX_MODEL_ENTRIES, Forest
+from hearthmark.models.shards import FEATURE_TYPE, Shard, Shards
+from hearthmark.models.tree_growth import (
+    GRID,
+    Evidence,
+    TreeRules,
+    bin_thresholds,
+    cell_counts,
+    evidence_of,
+    grow_subtree,
+    merge_cell_counts,
+    merge_evidence,
+    to_bins,
+)
 from hearthmark.schemas import SEED
 from hearthmark.sources.tables import small_table
 from hearthmark.sources.versions import Version
@@ -34,13 +43,8 @@ from hearthmark.sources.versions import Version
 MAX_ROUNDS = 999
 PATIENCE = 10
 
-# A block ends when its trees' learning rates add up to BLOCK_STRIDE, or sooner if it would outgrow one of two limits.
-BLOCK_STRIDE = 4.0
-MAX_BLOCK_TREES = 256
-MAX_BLOCK_LEAVES = 1 << 18
-
-# Shards take turns within a block, each stepping as far as all together; that step stays below this rate.
-MAX_PROPOSAL_RATE = 0.4
+# The cached residuals are brought up to date this often. In between, a step walks the newer trees again.
+STEPS_PER_UPDATE = 6
 
 
 @dataclass(frozen=True)
@@ -54,8 +58,8 @@ class BoostedModel(Model):
     SCHEMA = "features ARRAY<STRING>, intercept DOUBLE"
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        forest = self.forest
-        leaves = over_batches(lambda x: forest.total(x.astype(FEATURE_TYPE)), self.features)
+        shared = rows.sparkSession.sparkContext.broadcast(tuple(self.forest))
+        leaves = over_batches(lambda x: Forest(*shared.value).total(x.astype(FEATURE_TYPE)), self.features)
         return rows.withColumn("prediction", self.intercept + leaves)
 
     def save(self, version: Version) -> None:
@@ -111,122 +115,160 @@ class BoostedTrees(Regressor):
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> BoostedModel:
         with Shards.for_one_fit(train, features) as shards:
-            return _boost(self, shards, stop_early=False).models[0]
+            return boost([self], shards, stop_early=False)[0].models[0]
 
     def fit_folds(self, folded: DataFrame, features: Sequence[str]) -> list[BoostedModel]:
         with Shards(folded, features) as shards:
-            return _boost(self, shards, stop_early=False).models
+            return boost([self], shards, stop_early=False)[0].models
 
     def stop_early_on(self, train: DataFrame, validation: DataFrame, features: Sequence[str]) -> BoostingRun:
         """Boost until ``patience`` trees in a row have not lowered the error on ``validation``."""
         with Shards.for_one_fit(train, features, validation) as shards:
-            return _boost(self, shards, stop_early=True)
-
-    def cross_validate(self, folds: Shards, keep_models: bool = True) -> BoostingRun:
-        """Boost all folds in step until ``patience`` trees in a row have not lowered their mean held-out RMSE.
+            return boost([self], shards)[0]
 
-        A search needs only the errors. Without ``keep_models``, no more than one block of trees is held at a time.
-        """
-        with folds.branch() as shards:
-            return _boost(self, shards, stop_early=True, keep_models=keep_models)
 
+class _Orders(NamedTuple):
+    """What the shards need to know of one fit for one step. Its ``topics`` are its errors, then its open nodes."""
 
-@dataclass(frozen=True)
-class _Block:
-    """The work that a shard does for the trees with these ``numbers``."""
-
+    trial: int
+    fold: int
+    intercept: float
+    newer_trees: Forest
+    salts: np.ndarray
+    row_share: float
+    temperature: float
+    columns: np.ndarray
+    tree: Forest
+    open_nodes: np.ndarray
+    topics: Sequence[int] = ()
+
+    def residuals(self, shard: Shard) -> np.ndarray:
+        residuals = shard.state.get((self.trial, self.fold), shard.y - self.intercept)
+        for leaves in self.newer_trees.leaves(shard.x):
+            residuals = residuals - self.newer_trees.value.take(leaves)
+        return residuals
+
+    def _weights(self, shard: Shard) -> np.ndarray:
+        def uniform(first: np.uint64, second: np.uint64) -> np.ndarray:
+            mixed = shard.ticket * first
+            return (((mixed ^ mixed >> 32) * second >> 12) + 0.5) / 2**52
+
+        weights = (shard.fold != self.fold).astype(np.float64)
+        if self.row_share < 1:
+            weights *= uniform(*self.salts[:2]) < self.row_share
+        if self.temperature:
+            weights *= (-np.log(uniform(*self.salts[2:]))) ** self.temperature
+        return weights
+
+    def tell(self, shard: Shard) -> Iterator[tuple[int, Evidence]]:
+        residuals, weights = self.residuals(shard), self._weights(shard)
+        misses = residuals[shard.fold == self.fold]
+        yield self.topics[0], np.array([np.square(misses).sum(), np.abs(misses).sum()])
+
+        sums, node = np.rint(np.array([residuals * weights, weights]) / GRID) * GRID, next(self.tree.leaves(shard.x))
+        rows = np.flatnonzero(sums[1] > 0)
+        rows, bins = rows[np.argsort(node[rows])], shard.x.T[self.columns]
+        starts, ends = node[rows].searchsorted([self.open_nodes, self.open_nodes + 1]).tolist()
+        for topic, start, end in zip(self.topics[1:], starts, ends):
+            if start < end:
+                yield topic, evidence_of(bins.take(rows[start:end], axis=1), sums.take(rows[start:end], axis=1))
+
+
+@dataclass
+class _Fit:
+    """One model in the making. ``errors`` has the held-out sums before any tree, after the first, and so on."""
+
+    trial: int
+    fold: int
     settings: BoostedTrees
-    numbers: range
-    intercepts: np.ndarray
-    train_rows: np.ndarray
-    proposers: Sequence[int]
-
-    def _errors(self, shard: Shard, fit: int) -> np.ndarray:
-        return shard.y - self.intercepts[fit] if shard.state is None else shard.state[fit].copy()
-
-    def _training(self, shard: Shard, fit: int) -> tuple[np.ndarray, np.ndarray, float]:
-        """Features and residuals of the shard's train rows, and for how many rows of the whole each one stands."""
-        trains = shard.fold != fit
-        stands_for = self.train_rows[fit] / max(trains.sum(), 1)
-        return np.asfortranarray(shard.x[trains]), self._errors(shard, fit)[trains], stands_for
-
-    def _weights(self, shard: Shard, rows: int) -> np.ndarray:
-        """The weights by tree and row. One series of draws serves the block: each tree reads it one place later."""
-        settings, draws = self.settings, np.ones(rows + MAX_BLOCK_TREES)
-        random = np.random.default_rng([settings.seed, self.numbers.start, shard.number + 1])
-        if settings.row_share < 1:
-            draws *= random.random(len(draws)) < settings.row_share
-        if settings.temperature:
-            draws *= random.standard_exponential(len(draws)) ** settings.temperature
-        return sliding_window_view(draws, rows)
-
-    def _columns(self, number: int, width: int) -> np.ndarray:
-        shuffled = np.random.default_rng([self.settings.seed, number]).permutation(width)
-        return np.sort(shuffled[: max(1, round(self.settings.column_share * width))])
-
-    def propose(self, shard: Shard, fit: int) -> list[tuple]:
-        """The shapes of the trees that fall to this shard's turns."""
-        (x, residuals, stands_for), rules = self._training(shard, fit), self.settings.rules
-        bins, thresholds = bin_features(x)
-        block_weights = self._weights(shard, len(x))
-        rate, shapes = self.settings.learning_rate * len(self.proposers), []
-        for number in self.numbers[self.proposers.index(shard.number) :: len(self.proposers)]:
-            weights = block_weights[number - self.numbers.start] * stands_for
-            tree = grow_tree(bins, thresholds, self._columns(number, x.shape[1]), residuals, weights, rules)
-            leaves = next(tree.leaves(x))
-            values = rules.leaf_value(np.bincount(leaves, residuals * weights), np.bincount(leaves, weights))
-            residuals -= (rate * values)[leaves]
-            shapes.append(tuple(tree))
-        return shapes
-
-    def leaf_sums(self, shapes: Sequence[Forest], shard: Shard) -> Sums:
-        """Per fit, the sums of weighted residuals and of weights in every leaf."""
-        rules, rate, results = self.settings.rules, self.settings.learning_rate, []
-        for fit, forest in enumerate(shapes):
-            x, residuals, stands_for = self._training(shard, fit)
-            trees = zip(pairwise(forest.bounds()), forest.leaves(x), self._weights(shard, len(x)))
-            sums = np.zeros((2, len(forest.value)))
-            for (start, end), nodes, weights in trees:
-                leaves = nodes - start
-                sums[:, start:end] = [np.bincount(leaves, part, end - start) for part in (residuals * weights, weights)]
-                residuals -= (rate * rules.leaf_value(*sums[:, start:end] * stands_for))[leaves]
-            results.append(sums)
-        return results
-
-    def apply(self, forests: Sequence[Forest], shard: Shard) -> tuple[list[np.ndarray], Sums]:
-        """The rows' new errors, and per tree and fit the sums of the held-out rows' squared and absolute errors."""
-        state, sums = [], np.zeros((2, len(self.numbers), len(forests)))
-        for fit, forest in enumerate(forests):
-            errors, held_out = self._errors(shard, fit), np.flatnonzero(shard.fold == fit)
-            for tree, leaves in enumerate(forest.leaves(shard.x)):
-                errors -= forest.value.take(leaves)
-                misses = errors.take(held_out)
-                sums[:, tree, fit] = np.square(misses).sum(), np.abs(misses).sum()
-            state.append(errors)
-        return state, list(sums)
-
-
-def _plan_blocks(settings: BoostedTrees, shards: Shards) -> Iterator[_Block]:
-    """Cut the rounds into blocks, and pass the turn to propose on from block to block."""
-    leaves = min(2**settings.depth, shards.train_rows.max() / shards.count + 1)
-    size = max(1, int(min(BLOCK_STRIDE / settings.learning_rate, MAX_BLOCK_TREES, MAX_BLOCK_LEAVES / leaves)))
-    together = max(1, min(shards.count, size, int(MAX_PROPOSAL_RATE / settings.learning_rate)))
-    turns = cycle(range(shards.count))
-    for first in range(0, settings.rounds, size):
-        numbers = range(first, min(first + size, settings.rounds))
-        yield _Block(settings, numbers, shards.label_mean, shards.train_rows, list(islice(turns, together)))
-
-
-def _fit_block(block: _Block, shards: Shards) -> list[Forest]:
-    """The block's finished trees, for each fit."""
-    turns = [divmod(index, len(block.proposers)) for index in range(len(block.numbers))]
-    shapes = [
-        Forest.joined([Forest(*proposals[proposer][turn]) for turn, proposer in turns])
-        for proposals in shards.ask(block.proposers, block.propose)
-    ]
-    totals = shards.total(partial(block.leaf_sums, shapes))
-    forests = (settle_trees(shape, sums, block.settings.rules) for shape, sums in zip(shapes, totals))
-    return [forest._replace(value=block.settings.learning_rate * forest.value) for forest in forests]
+    shards: Shards
+    trees: list[Forest] | None
+    errors: np.ndarray = field(default_factory=lambda: np.zeros((0, 2)))
+    newer_trees: list[Forest] = field(default_factory=list)
+    grown: int = 0
+    nodes: int = 0
+
+    def __post_init__(self) -> None:
+        self._begin_tree()
+
+    def _begin_tree(self) -> None:
+        random, width = np.random.default_rng([self.settings.seed, self.grown]), len(self.shards.features)
+        self.columns = np.sort(random.permutation(width)[: max(1, round(self.settings.column_share * width))])
+        self.salts = random.integers(2**64, size=4, dtype=np.uint64) | 1
+        self.tree, self.level = Forest.leaf(), 0
+        self.open_nodes = np.arange(int(self.grown < self.settings.rounds))
+
+    def orders(self) -> _Orders:
+        model = self.trial, self.fold, self.shards.label_mean[self.fold], Forest.joined(self.newer_trees)
+        draws = self.salts, self.settings.row_share, self.settings.temperature, self.columns
+        return _Orders(*model, *draws, self.tree, self.open_nodes)
+
+    def advance(self, errors: np.ndarray, answers: Sequence[tuple[tuple, bool]]) -> None:
+        """Take in a step's held-out sums, and for each open node its subtree and whether that is final."""
+        if self.level == 0:
+            self.errors = np.vstack([self.errors, errors])
+        if not answers:
+            return
+        subtrees, is_final = zip(*answers)
+        self.tree = self.tree.grafted(self.open_nodes, Forest.joined(list(map(Forest._make, subtrees))), self.level)
+        children = self.tree.children[self.open_nodes[~np.array(is_final)]]
+        self.open_nodes, self.level = children[children[:, 0] != children[:, 1]].ravel(), self.level + 1
+        if self.level >= self.settings.depth or not len(self.open_nodes):
+            self._end_tree(self.tree._replace(value=self.settings.learning_rate * self.tree.value))
+
+    def _end_tree(self, tree: Forest) -> None:
+        self.newer_trees.append(tree)
+        self.grown, self.nodes = self.grown + 1, self.nodes + len(tree.value)
+        if self.trees is not None:
+            if self.nodes > MAX_MODEL_ENTRIES:
+                raise ValueError(f"The model has outgrown {MAX_MODEL_ENTRIES:,} nodes; lower its depth or its rounds.")
+            self.trees.append(tree)
+        self._begin_tree()
+
+    def model(self, rounds: int, thresholds: np.ndarray) -> BoostedModel:
+        forest = Forest.joined(self.trees[:rounds])
+        forest = forest._replace(threshold=thresholds[forest.feature, forest.threshold.astype(np.intp)])
+        return BoostedModel(self.shards.features, float(self.shards.label_mean[self.fold]), forest)
+
+
+def _bin_features(shards: Shards) -> np.ndarray:
+    """Replace the features with their bins, from counts over all rows that any fit trains on. Returns the thresholds."""
+    width, is_folded = len(shards.features), shards.fits > 1
+    found = shards.exchange(
+        width,
+        lambda shard: enumerate(map(cell_counts, shard.x[(shard.fold != 0) | is_folded].T)),
+        merge_cell_counts,
+        lambda _, counted: bin_thresholds(*counted),
+    )
+    thresholds = np.array([found[feature] for feature in range(width)])
+    shards.update(lambda shard: shard._replace(x=to_bins(shard.x, thresholds), state={}))
+    return thresholds
+
+
+def _step(shards: Shards, fits: Sequence[_Fit]) -> None:
+    """Let all ``fits`` grow by one job. Nodes get the lowest topics, which spreads them evenly over the tasks."""
+    growers, orders, nodes = [], [], sum(len(fit.open_nodes) for fit in fits)
+    for topic, fit in enumerate(fits, nodes):
+        orders.append(fit.orders()._replace(topics=[topic, *range(len(growers), len(growers) + len(fit.open_nodes))]))
+        rules = fit.settings.rules._replace(depth=fit.settings.depth - fit.level)
+        growers += [partial(grow_subtree, columns=fit.columns, rules=rules)] * len(fit.open_nodes)
+
+    def tell(shard: Shard) -> Iterator[tuple[int, Evidence]]:
+        return (told for own in orders for told in own.tell(shard))
+
+    def conclude(topic: int, evidence: Evidence) -> tuple[tuple, bool] | np.ndarray:
+        return (tuple(growers[topic](evidence)), isinstance(evidence, list)) if topic < nodes else evidence
+
+    answers, without_rows = shards.exchange(nodes + len(fits), tell, merge_evidence, conclude), (Forest.leaf(), True)
+    for fit, own in zip(fits, orders):
+        fit.advance(answers[own.topics[0]], [answers.get(topic, without_rows) for topic in own.topics[1:]])
+
+
+def _update_residuals(shards: Shards, fits: Sequence[_Fit]) -> None:
+    orders = [fit.orders() for fit in fits]
+    shards.update(lambda shard: shard._replace(state={own[:2]: own.residuals(shard) for own in orders}))
+    for fit in fits:
+        fit.newer_trees = []
 
 
 def patient_stop(errors: Sequence[float], patience: int) -> tuple[int, int]:
@@ -240,20 +282,59 @@ def patient_stop(errors: Sequence[float], patience: int) -> tuple[int, int]:
     return best + 1, len(errors)
 
 
-def _boost(settings: BoostedTrees, shards: Shards, stop_early: bool, keep_models: bool = True) -> BoostingRun:
-    """Fit block after block. ``errors`` is indexed by kind (squared, absolute), tree and fit."""
-    blocks, errors = [], np.zeros((2, 0, shards.fits))
-    best = tried = settings.rounds
-    for block in _plan_blocks(settings, shards):
-        fitted = _fit_block(block, shards)
-        if keep_models:
-            blocks.append(fitted)
-        sums = np.array(shards.update(partial(block.apply, fitted)))
-        errors = np.concatenate([errors, sums / np.maximum(shards.held_out_rows, 1)], axis=1)
-        if stop_early:
-            best, tried = patient_stop(np.sqrt(errors[0]).mean(axis=1), settings.patience)
-            if tried - best >= settings.patience:
-                break
-    forests = (Forest.joined(parts).first(best) for parts in zip(*blocks))
-    models = [BoostedModel(shards.features, float(mean), forest) for mean, forest in zip(shards.label_mean, forests)]
-    return BoostingRun(models, best, *errors[:, :tried])
+class SharedBoosting:
+    """Trials that boost every fit of ``shards`` in the same passes. More may be added while others are under way.
+
+    With ``stop_early`` a trial ends when ``patience`` trees in a row have not lowered its folds' mean held-out RMSE. A
+    search needs only the errors, and without ``keep_models`` holds no more than the last few trees.
+    """
+
+    def __init__(self, shards: Shards, stop_early: bool = True, keep_models: bool = True):
+        self._shards, self._stop_early, self._keep_models = shards, stop_early, keep_models
+        self._thresholds, self._steps = _bin_features(shards), 0
+        self._trials: list[list[_Fit]] = []
+        self._going: list[list[_Fit]] = []
+
+    def add(self, trials: Sequence[BoostedTrees]) -> None:
+        """Let these settings take part from the next step on."""
+        for settings in trials:
+            names = [(len(self._trials), fold) for fold in range(self._shards.fits)]
+            self._trials.append([_Fit(*name, settings, self._shards, [] if self._keep_models else None) for name in names])
+            self._going.append(self._trials[-1])
+
+    def run(self, rounds: float = math.inf) -> list[BoostingRun]:
+        """Go on until every trial has ended or has tried ``rounds`` trees, and return where all of them stand."""
+        while any(len(fit.errors) <= rounds for folds in self._going for fit in folds):
+            fits = [fit for folds in self._going for fit in folds if len(fit.errors) <= fit.settings.rounds]
+            self._steps += 1
+            if self._steps % STEPS_PER_UPDATE == 0:
+                _update_residuals(self._shards, fits)
+            _step(self._shards, fits)
+            self._going = [folds for folds in self._going if not self._has_ended(folds)]
+        return [self._with_models(folds, self._standing(folds)) for folds in self._trials]
+
+    def _standing(self, folds: Sequence[_Fit]) -> BoostingRun:
+        measured = min(len(fit.errors) for fit in folds)
+        sums = np.array([fit.errors[:measured] for fit in folds]).T[:, 1:]
+        squared, absolute = sums / np.maximum(self._shards.held_out_rows, 1)
+        best = tried = len(squared)
+        if self._stop_early and tried:
+            best, tried = patient_stop(np.sqrt(squared).mean(axis=1).tolist(), folds[0].settings.patience)
+        return BoostingRun([], best, squared[:tried], absolute[:tried])
+
+    def _has_ended(self, folds: Sequence[_Fit]) -> bool:
+        run, settings = self._standing(folds), folds[0].settings
+        return len(run.squared_errors) >= min(settings.rounds, run.rounds + settings.patience)
+
+    def _with_models(self, folds: Sequence[_Fit], run: BoostingRun) -> BoostingRun:
+        return replace(run, models=[fit.model(run.rounds, self._thresholds) for fit in folds if self._keep_models])
+
+
+def boost(
+    trials: Sequence[BoostedTrees], rows: Shards, stop_early: bool = True, keep_models: bool = True
+) -> list[BoostingRun]:
+    """Run ``trials`` as a :class:`SharedBoosting` to their ends, and leave ``rows`` as they were."""
+    with rows.branch() as shards:
+        boosting = SharedBoosting(shards, stop_early, keep_models)
+        boosting.add(trials)
+        return boosting.run()

@@ -18,6 +18,9 @@ NODES = pa.schema(
     }
 )
 
+# Models travel to the tasks that apply them, with up to this many tree nodes and state codes at a time (300 MB).
+MAX_MODEL_ENTRIES = 8_000_000
+
 # Up to this many nodes, testing every split on whole columns is quicker than following each row down its own path.
 SMALL_TREE_NODES = 128
 
@@ -41,6 +44,12 @@ class Forest(NamedTuple):
         none = np.zeros(0, np.intp)
         return cls(none, none, none, np.zeros(0), none.reshape(0, 2), np.zeros(0))
 
+    @classmethod
+    def leaf(cls) -> "Forest":
+        """One tree that is a single leaf of value zero."""
+        zero = np.zeros(1, np.intp)
+        return cls(zero, zero, zero, np.zeros(1), np.zeros((1, 2), np.intp), np.zeros(1))
+
     @classmethod
     def joined(cls, forests: Sequence["Forest"]) -> "Forest":
         """The trees of all ``forests``, in order."""
@@ -77,12 +86,17 @@ class Forest(NamedTuple):
             level = np.unique(self.children[level])
         return levels
 
-    def cut_back(self, stays_split: np.ndarray) -> tuple["Forest", np.ndarray]:
-        """Make a leaf of every node that does not stay split. Also returns the old numbers of the remaining nodes."""
-        cut = self._replace(children=np.where(stays_split[:, None], self.children, np.arange(len(self.value))[:, None]))
-        kept = np.sort(np.concatenate([cut.roots, *(cut.children[level].ravel() for level in cut.splits_by_level())]))
-        roots, children = np.searchsorted(kept, cut.roots), np.searchsorted(kept, cut.children[kept])
-        return Forest(roots, None, cut.feature[kept], cut.threshold[kept], children, cut.value[kept])._measured(), kept
+    def grafted(self, leaves: np.ndarray, subtrees: "Forest", depth: int) -> "Forest":
+        """This one tree with one of ``subtrees`` in place of each of its ``leaves``, which lie at ``depth``."""
+        place = np.full(len(subtrees.value), -1)
+        place[subtrees.roots] = leaves
+        is_added = place < 0
+        place[is_added] = len(self.value) + np.arange(is_added.sum())
+        per_node = []
+        for own, new in zip(self[2:], subtrees._replace(children=place[subtrees.children])[2:]):
+            per_node.append(np.concatenate([own, new[is_added]]))
+            per_node[-1][leaves] = new[subtrees.roots]
+        return Forest(self.roots, np.maximum(self.depths, depth + subtrees.depths.max(initial=0)), *per_node)
 
     def to_nodes(self) -> pa.Table:
         """The trees as a table of ``NODES``."""

@@ -1,12 +1,12 @@
 """Training rows cached across the cluster as numpy blocks, for the models that pass over them many times.
 
 This is the library's only use of RDDs. Hundreds of passes, each with per-row state left by the one before, are what
-they are for, and Spark ML trains its own models the same way. Only sums of the size of a model ever leave the tasks.
+they are for, and Spark ML trains its own models the same way. Only results of the size of a model are ever collected.
 """
 
 import copy
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -31,12 +31,16 @@ Sums = list[np.ndarray]
 
 
 class Shard(NamedTuple):
-    """A random part of the rows. Fit number ``k`` trains on those whose ``fold`` is not ``k``."""
+    """A random part of the rows. Fit number ``k`` trains on those whose ``fold`` is not ``k``.
+
+    A row's ``ticket`` is a hash of its id, from which random draws can be made that do not depend on the sharding.
+    """
 
     number: int
     x: np.ndarray
     y: np.ndarray
     fold: np.ndarray
+    ticket: np.ndarray
     state: Any = None
 
 
@@ -51,7 +55,7 @@ def dealt_by_id(rows: DataFrame, parts: int) -> DataFrame:
 
 
 def _pack(rows: DataFrame, features: Sequence[str], parts: int) -> RDD:
-    width = len(features) + 2
+    width = len(features) + 3
 
     def to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,9 +63,12 @@ def _pack(rows: DataFrame, features: Sequence[str], parts: int) -> RDD:
 
     def to_shard(number: int, blocks: Iterator) -> Iterator[tuple]:
         table = np.frombuffer(b"".join(row.block for row in blocks)).reshape(-1, width)
-        yield number, table[:, 2:].astype(FEATURE_TYPE), table[:, 1].copy(), table[:, 0].astype(np.int8)
+        y, fold, ticket = table[:, :3].T
+        yield number, table[:, 3:].astype(FEATURE_TYPE), y.copy(), fold.astype(np.int8), ticket.astype(np.uint64)
 
-    blocks = dealt_by_id(rows, parts).select("fold", "label", *features).mapInArrow(to_bytes, "block BINARY").rdd
+    # The ticket keeps the 53 bits that a double can carry.
+    columns = ["label", "fold", F.shiftrightunsigned(F.xxhash64("row_id"), 11).alias("ticket"), *features]
+    blocks = dealt_by_id(rows, parts).select(*columns).mapInArrow(to_bytes, "block BINARY").rdd
     if blocks.getNumPartitions() != parts:
         # Spark leaves out the shuffle of an empty table.
         blocks = blocks.repartition(parts)
@@ -85,7 +92,7 @@ class Shards:
         self.label_deviation = np.sqrt(np.maximum(mean_square - self.label_mean**2, 0))
         self.count = shard_count(int(self.train_rows.max()))
         self._blocks = _pack(folded, features, self.count).persist(StorageLevel.MEMORY_AND_DISK)
-        self._borrowed, self._updates = None, 0
+        self._owned, self._updates = [self._blocks], 0
 
     @classmethod
     def for_one_fit(cls, train: DataFrame, features: Sequence[str], validation: DataFrame | None = None) -> "Shards":
@@ -100,43 +107,50 @@ class Shards:
         return self
 
     def __exit__(self, *_) -> None:
-        self._release(self._blocks)
+        self._release(keep=0)
 
     def branch(self) -> "Shards":
-        """The same cached rows with a state of their own, so that trials can run side by side without packing anew."""
+        """The same cached rows with updates of their own, so that one packing serves many fits in turn."""
         branch = copy.copy(self)
-        branch._borrowed = self._blocks
+        branch._owned = []
         return branch
 
     def total(self, function: Callable[[Shard], Sums]) -> Sums:
-        """Add up ``function`` of every shard."""
-        return self._add_up(self._blocks.map(lambda block: function(Shard(*block[:5]))))
-
-    def update(self, function: Callable[[Shard], tuple[Any, Sums]]) -> Sums:
-        """Like :meth:`total`, but ``function`` also returns the shard's next state."""
-        previous = self._blocks
-        self._blocks = previous.map(lambda block: (*block[:4], *function(Shard(*block[:5]))))
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        """Add up ``function`` of every shard. For sums that are too large to collect, see :meth:`exchange`."""
+        levels = max(1, math.ceil(math.log(self.count, SUMS_PER_TASK)))
+        sums = self._blocks.map(lambda block: function(Shard(*block)))
+        return sums.treeReduce(lambda left, right: [a + b for a, b in zip(left, right, strict=True)], levels)
+
+    def exchange(
+        self,
+        topics: int,
+        tell: Callable[[Shard], Iterable[tuple[int, Any]]],
+        merge: Callable[[Any, Any], Any],
+        conclude: Callable[[int, Any], Any],
+    ) -> dict[int, Any]:
+        """Every shard ``tell``s what it has on some of the ``topics``, which are numbers from 0, as plain data.
+
+        All of that is merged per topic on the executors, and only what they ``conclude`` from it is collected.
+        """
+        tasks, senders = max(self._blocks.context.defaultParallelism, self.count), self.count
+        told = self._blocks.flatMap(lambda block: (((topic, block[0]), part) for topic, part in tell(Shard(*block))))
+        while senders > SUMS_PER_TASK:
+            senders = math.ceil(senders / SUMS_PER_TASK)
+            grouped = told.map(lambda entry: ((entry[0][0], entry[0][1] // SUMS_PER_TASK), entry[1]))
+            told = grouped.reduceByKey(merge, min(tasks, topics * senders))
+        merged = told.map(lambda entry: (entry[0][0], entry[1])).reduceByKey(merge, min(tasks, topics))
+        conclusions = merged.map(lambda entry: (entry[0], conclude(*entry))).collectAsMap()
+        self._release(keep=1)
+        return conclusions
+
+    def update(self, function: Callable[[Shard], Shard]) -> None:
+        """Replace every shard with ``function`` of it. This happens in the course of the next exchange."""
+        self._blocks = self._blocks.map(lambda block: tuple(function(Shard(*block))))
+        self._owned.append(self._blocks.persist(StorageLevel.MEMORY_AND_DISK))
         self._updates += 1
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
-        sums = self._add_up(self._blocks.map(lambda block: block[-1]))
-        self._release(previous)
-        return sums
-
-    def ask(self, numbers: Sequence[int], function: Callable[[Shard, int], Any]) -> list[list]:
-        """For each fit, ``function(shard, fit)`` of the shards with these ``numbers``, each in a task of its own."""
-        context, count = self._blocks.context, self.count
-        answers = context.union([self._blocks] * self.fits).mapPartitionsWithIndex(
-            lambda task, blocks: [function(Shard(*block[:5]), task // count) for block in blocks]
-        )
-        found = context.runJob(answers, list, [fit * count + number for fit in range(self.fits) for number in numbers])
-        return [found[start : start + len(numbers)] for start in range(0, len(found), len(numbers))]
-
-    def _release(self, blocks: RDD) -> None:
-        if blocks is not self._borrowed:
-            blocks.unpersist()
-
-    def _add_up(self, sums: RDD) -> Sums:
-        levels = max(1, math.ceil(math.log(self.count, SUMS_PER_TASK)))
-        return sums.treeReduce(lambda left, right: [a + b for a, b in zip(left, right, strict=True)], levels)
+
+    def _release(self, keep: int) -> None:
+        while len(self._owned) > keep:
+            self._owned.pop(0).unpersist()

@@ -7,12 +7,11 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from hearthmark.concurrency import concurrently
-from hearthmark.models import boosting, shards
-from hearthmark.models.boosting import BoostedTrees, patient_stop
+from hearthmark.models import boosting, shards, tree_growth
+from hearthmark.models.boosting import BoostedTrees, boost, patient_stop
 from hearthmark.models.forest import Forest
 from hearthmark.models.isolation import IsolationForest, expected_path
-from hearthmark.models.tree_growth import TreeRules, bin_features, grow_tree, settle_trees
+from hearthmark.models.tree_growth import BINS, TreeRules, bin_thresholds, cell_counts, grow_subtree, to_bins
 from hearthmark.plans import preparation, regression, tuning
 from hearthmark.schemas import FEATURES
 from tests.samples import curved_rows
@@ -38,32 +37,74 @@ def exhaustive_tree(x: np.ndarray, residuals: np.ndarray, rules: TreeRules, dept
     return values
 
 
-def leaf_sums(forest: Forest, x: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    return np.array([np.bincount(next(forest.leaves(x)), part, len(forest.value)) for part in (residuals, None)])
+def binned(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    thresholds = np.array([bin_thresholds(*cell_counts(column)) for column in x.T])
+    return to_bins(x, thresholds), thresholds
 
 
-@pytest.mark.parametrize("rules", [TreeRules(3, 1, 0, 1, 0), TreeRules(4, 12, 0.5, 4, 2), TreeRules(12, 1, 0, 0.1, 0)])
-def test_a_tree_is_the_one_that_trying_every_cut_gives(rules):
-    rows = curved_rows(200)
-    x, residuals = rows[ABC].to_numpy(), rows.label.to_numpy() - 12.8
-    shape = grow_tree(*bin_features(x), np.arange(3), residuals, np.ones(len(x)), rules)
-    tree = settle_trees(shape, leaf_sums(shape, x, residuals), rules)
-    np.testing.assert_allclose(tree.total(x), exhaustive_tree(x, residuals, rules, rules.depth), atol=1e-7)
+def grown_tree(x: np.ndarray, residuals: np.ndarray, rules: TreeRules) -> Forest:
+    bins, thresholds = binned(x)
+    tree = grow_subtree([(bins.T, np.array([residuals, np.ones(len(x))]))], np.arange(x.shape[1]), rules)
+    return tree._replace(threshold=thresholds[tree.feature, tree.threshold.astype(int)])
+
 
+def test_bins_hold_even_shares_or_single_values():
+    x = np.column_stack([curved_rows(50_000).a, np.arange(50_000) % 7 - 3]).astype(np.float32)
+    even, single = (np.bincount(column) for column in binned(x)[0].T)
+    assert len(even) == BINS and even.max() < 1.1 * len(x) / BINS and len(single) == 7 and np.ptp(single) == 1
 
-def test_splits_that_all_rows_do_not_bear_out_are_cut_back():
-    sample, rules = curved_rows(200), TreeRules(4, 5, 1.0, 1, 0)
-    shape = grow_tree(*bin_features(sample[ABC].to_numpy()), np.arange(3), sample.b.to_numpy(), np.ones(200), rules)
-    x = curved_rows(2000, 2)[ABC].to_numpy()
-    tree = settle_trees(shape, leaf_sums(shape, x, np.full(2000, 0.5)), rules)
-    assert len(shape.value) > 7 and tree.value.tolist() == [pytest.approx(1000 / 2001)]
+
+@pytest.mark.parametrize("rules", [TreeRules(3, 1, 0, 1, 0), TreeRules(4, 12, 0.5, 4, 2), TreeRules(12, 1, 0, 0.1, 0)])
+def test_a_tree_is_the_one_that_trying_every_cut_gives(rules):
+    rows = curved_rows(200).round(2)
+    x, residuals = rows[ABC].to_numpy(), curved_rows(200).label.to_numpy() - 12.8
+    expected = exhaustive_tree(x, residuals, rules, rules.depth)
+    np.testing.assert_allclose(grown_tree(x, residuals, rules).total(x), expected, atol=1e-7)
+
+
+@pytest.mark.parametrize(("count", "rows_per_histogram"), [(1, 4096), (2, 0), (8, 30)])
+def test_the_trees_are_those_of_all_rows_on_any_number_of_shards(spark, monkeypatch, count, rows_per_histogram):
+    monkeypatch.setattr(shards, "shard_count", lambda _: count)
+    monkeypatch.setattr(shards, "SUMS_PER_TASK", 3)
+    monkeypatch.setattr(tree_growth, "ROWS_PER_HISTOGRAM", rows_per_histogram)
+    monkeypatch.setattr(tree_growth, "MOST_GATHERED_ROWS", 150)
+    rows, booster = curved_rows(800).round(dict.fromkeys(ABC, 1)), BoostedTrees(depth=4, learning_rate=0.5, rounds=5)
+    expected = np.full(len(rows), rows.label.mean())
+    for _ in range(booster.rounds):
+        expected += 0.5 * exhaustive_tree(rows[ABC].to_numpy(), rows.label.to_numpy() - expected, booster.rules, 4)
+    predicted = booster.fit(spark.createDataFrame(rows), ABC).predict(spark.createDataFrame(rows))
+    np.testing.assert_allclose(predicted.orderBy("row_id").toPandas().prediction, expected, atol=1e-6)
+
+
+def test_random_draws_do_not_depend_on_the_shards(spark, monkeypatch):
+    train = spark.createDataFrame(curved_rows(900))
+    booster = BoostedTrees(depth=3, row_share=0.6, column_share=0.7, temperature=0.8, rounds=4)
+    from_rows = booster.fit(train, ABC).forest
+    monkeypatch.setattr(shards, "shard_count", lambda _: 5)
+    monkeypatch.setattr(tree_growth, "ROWS_PER_HISTOGRAM", 0)
+    from_histograms = booster.fit(train, ABC).forest
+    assert from_histograms.threshold.tolist() == from_rows.threshold.tolist()
+    np.testing.assert_allclose(from_histograms.value, from_rows.value, atol=1e-8)
+
+
+def test_a_segment_that_most_shards_never_see_is_found(spark):
+    rows = curved_rows(60_000).assign(c=0.0, label=12.0)
+    rows.loc[:2, ["c", "label"]] = 1.0, 15.0
+    train = spark.createDataFrame(rows)
+    model = BoostedTrees(depth=1, learning_rate=1, squared_penalty=0, min_leaf_weight=3, rounds=1).fit(train, ABC)
+    assert model.predict(train).where("abs(label - prediction) > 1e-6").isEmpty()
+
+
+def test_a_model_too_large_to_hold_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_MODEL_ENTRIES", 20)
+    with pytest.raises(ValueError, match="outgrown"):
+        BoostedTrees(depth=3).fit(spark.createDataFrame(curved_rows(300)), ABC)
 
 
 def test_forests_survive_the_node_table_in_any_order():
     rows = curved_rows(300)
     x, rules = rows[ABC].to_numpy(), [TreeRules(depth, 1, 0, 1, 0) for depth in (0, 5, 2)]
-    shapes = [grow_tree(*bin_features(x), np.arange(3), x[:, 0], np.ones(300), rule) for rule in rules]
-    trees = [settle_trees(shape, leaf_sums(shape, x, x[:, 0]), rule) for shape, rule in zip(shapes, rules)]
+    trees = [grown_tree(x, x[:, 0], rule) for rule in rules]
     nodes = Forest.joined(trees).to_nodes()
     restored = Forest.from_nodes(nodes.take(np.random.default_rng(0).permutation(len(nodes))))
     assert restored.total(x).tolist() == sum(tree.total(x) for tree in trees).tolist()
@@ -73,7 +114,7 @@ def test_forests_survive_the_node_table_in_any_order():
 def test_both_ways_of_walking_a_tree_reach_the_same_leaves(monkeypatch):
     x = curved_rows(500)[ABC].to_numpy(np.float32)
     x[::2, 0] = np.nextafter(x[1::2, 0], np.inf)
-    tree = grow_tree(*bin_features(x), np.arange(3), x[:, 0] * x[:, 1], np.ones(500), TreeRules(5, 1, 0, 1, 0))
+    tree = grown_tree(x, x[:, 0] * x[:, 1], TreeRules(5, 1, 0, 1, 0))
     by_columns = next(tree.leaves(x))
     monkeypatch.setattr("hearthmark.models.forest.SMALL_TREE_NODES", 0)
     assert by_columns.tolist() == next(tree.leaves(x)).tolist()
@@ -107,8 +148,8 @@ def test_a_refit_repeats_the_early_stopped_model_on_any_partitioning(spark):
 def test_trials_that_share_shards_do_not_disturb_each_other(spark):
     boosters = [BoostedTrees(depth, learning_rate=1, rounds=10) for depth in (2, 4)]
     with shards.Shards(spark.createDataFrame(curved_rows(600)), ABC) as folds:
-        in_turn = [booster.cross_validate(folds) for booster in boosters]
-        together = concurrently(spark, lambda booster: booster.cross_validate(folds, keep_models=False), boosters)
+        in_turn = [boost([booster], folds)[0] for booster in boosters]
+        together = boost(boosters, folds, keep_models=False)
     assert [run.squared_errors.tolist() for run in together] == [run.squared_errors.tolist() for run in in_turn]
     assert [len(run.models) for run in (*in_turn, *together)] == [5, 5, 0, 0]
 
@@ -116,20 +157,20 @@ def test_trials_that_share_shards_do_not_disturb_each_other(spark):
 def test_boosting_survives_lost_blocks_and_failed_tasks(spark, monkeypatch):
     train, booster = spark.createDataFrame(curved_rows(600)), BoostedTrees(depth=3, learning_rate=1, rounds=20)
     undisturbed = booster.fit(train, ABC)
-    update = shards.Shards.update
+    exchange = shards.Shards.exchange
 
-    def unlucky_update(self, function):
+    def unlucky_exchange(self, topics, tell, *rest):
         def fail_once(shard):
-            if TaskContext.get().attemptNumber() == 0 and shard.number == 0 and TaskContext.get().stageId() % 2:
+            if TaskContext.get().attemptNumber() == 0 and shard.number == 0 and TaskContext.get().stageId() % 3 == 0:
                 raise OSError("made-up failure")
-            return function(shard)
+            return tell(shard)
 
-        sums = update(self, fail_once)
+        answers = exchange(self, topics, fail_once, *rest)
         self._blocks.unpersist(blocking=True)
-        return sums
+        return answers
 
     monkeypatch.setattr(shards, "UPDATES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(boosting.Shards, "update", unlucky_update)
+    monkeypatch.setattr(shards.Shards, "exchange", unlucky_exchange)
     assert booster.fit(train, ABC).forest.to_nodes() == undisturbed.forest.to_nodes()
 
 
