@@ -1,7 +1,8 @@
 """Dense neural regressors, trained data-parallel by local steps and averaging (McMahan and others, 2017).
 
 Spark ML has a neural classifier but no regressor. Here every shard takes Adam steps on its own rows from the shared
-weights, and one Spark job ends with the average of the shards' weights and optimiser moments.
+weights, and one Spark job ends with the average of the shards' weights and optimiser moments. The averaged network of
+every single epoch is measured on all rows, by the job that follows.
 """
 
 import math
@@ -109,9 +110,10 @@ class NetworkRun:
 
 @dataclass
 class _Progress:
-    """One fit's weights and Adam moments (the rows of ``state``), and the best weights so far."""
+    """One fit's weights and Adam moments (the rows of ``state``), its epochs yet to be measured, and its best."""
 
     state: np.ndarray
+    unmeasured: np.ndarray
     best_weights: np.ndarray
     history: list[Measurement]
     best_error: float = math.inf
@@ -160,21 +162,19 @@ class DenseNetwork(Regressor):
         steps_per_epoch = math.ceil(rows.max() / shards.count / self.batch_size)
         stride = min(math.ceil(STEPS_PER_AVERAGE / steps_per_epoch), self.patience)
         weights = self._initial_weights(sizes)
-        fits = [_Progress(np.outer([1, 0, 0], weights), weights, []) for _ in range(shards.fits)]
+        fits = [_Progress(np.outer([1, 0, 0], weights), weights[None], weights, []) for _ in range(shards.fits)]
 
         for done in [*range(0, self.max_epochs, stride), self.max_epochs]:
             going = [(fit, progress) for fit, progress in enumerate(fits) if not self._is_finished(progress)]
             if not going:
                 break
-            work = [(fit, progress.state, means[fit], deviations[fit] or 1.0) for fit, progress in going]
+            work = [(fit, own.state, own.unmeasured, means[fit], deviations[fit] or 1.0) for fit, own in going]
             epochs = range(done, min(done + stride, self.max_epochs))
             results = shards.total(partial(self._train_shard, sizes, work, epochs, done * steps_per_epoch))
-            for (fit, progress), state, squared_errors in zip(going, *results):
+            for (fit, progress), state, trail, squared_errors in zip(going, *results):
                 errors = squared_errors / (rows[fit], max(shards.held_out_rows[fit], 1))
-                progress.history.append(Measurement(done, *(errors * deviations[fit] ** 2).tolist()))
-                if (watched := errors[1 if watch_held_out else 0]) < progress.best_error - self.min_improvement:
-                    progress.best_weights, progress.best_error, progress.best_epochs = progress.state[0], watched, done
-                progress.state = state / rows[fit]
+                self._record(progress, errors, deviations[fit] ** 2, watch_held_out)
+                progress.state, progress.unmeasured = state / rows[fit], trail / rows[fit]
 
         def finish(progress: _Progress, mean: float, deviation: float) -> NetworkRun:
             best = progress.best_weights.copy()
@@ -184,23 +184,34 @@ class DenseNetwork(Regressor):
 
         return list(map(finish, fits, means, deviations))
 
+    def _record(self, progress: _Progress, errors: np.ndarray, variance: float, watch_held_out: bool) -> None:
+        """Note the errors of the unmeasured epochs one by one, up to the one at which patience runs out."""
+        for weights, pair in zip(progress.unmeasured, errors):
+            if self._is_finished(progress):
+                break
+            epochs = len(progress.history)
+            progress.history.append(Measurement(epochs, *(pair * variance).tolist()))
+            if (watched := pair[1 if watch_held_out else 0]) < progress.best_error - self.min_improvement:
+                progress.best_weights, progress.best_error, progress.best_epochs = weights, watched, epochs
+
     def _is_finished(self, progress: _Progress) -> bool:
         return bool(progress.history) and progress.history[-1].epochs - progress.best_epochs >= self.patience
 
     def _train_shard(
         self, sizes: Sequence[int], work: Sequence[tuple], epochs: range, steps: int, shard: Shard
     ) -> Sums:
-        """Per fit: the state after ``epochs`` times the rows trained on, and the squared errors of the state before."""
-        states, errors = [], []
-        for fit, state, mean, deviation in work:
+        """Per fit: the state after ``epochs`` and the weights after each, times the rows; the errors of those before."""
+        states, trails, errors = [], [], []
+        for fit, state, unmeasured, mean, deviation in work:
             y, trains = (shard.y - mean) / deviation, shard.fold != fit
             state = state.astype(shard.x.dtype)
-            squared = np.square(_output(shard.x, _layers(state[0], sizes)) - y)
-            errors.append([squared @ trains, squared @ ~trains])
+            outputs = (_output(shard.x, _layers(weights, sizes)) for weights in unmeasured.astype(state.dtype))
+            errors.append([np.bincount(~trains, np.square(output - y), 2) for output in outputs])
             random = np.random.default_rng([self.seed, epochs.start, shard.number + 1])
-            self._descend(state, sizes, shard.x[trains], y[trains].astype(state.dtype), len(epochs), steps, random)
-            states.append(state.astype(np.float64) * trains.sum())
-        return [np.array(states), np.array(errors)]
+            x, y = shard.x[trains], y[trains].astype(state.dtype)
+            trails.append(self._descend(state, sizes, x, y, len(epochs), steps, random) * len(y))
+            states.append(state.astype(np.float64) * len(y))
+        return [np.array(states), np.array(trails), np.array(errors)]
 
     def _descend(
         self,
@@ -211,11 +222,11 @@ class DenseNetwork(Regressor):
         epochs: int,
         step: int,
         random: np.random.Generator,
-    ) -> None:
-        """Take Adam steps over shuffled batches, changing ``state`` in place."""
+    ) -> np.ndarray:
+        """Take Adam steps over shuffled batches, changing ``state`` in place. Returns the weights after each epoch."""
         weights, mean, mean_square = state
-        layers = _layers(weights, sizes)
-        for _ in range(epochs):
+        layers, trail = _layers(weights, sizes), np.empty((epochs, len(weights)))
+        for epoch in range(epochs):
             order = random.permutation(len(y))
             for start in range(0, len(y), self.batch_size):
                 batch, kept, step = order[start : start + self.batch_size], None, step + 1
@@ -226,3 +237,5 @@ class DenseNetwork(Regressor):
                 mean_square += (1 - SQUARE_DECAY) * (np.square(gradient) - mean_square)
                 rate = self.learning_rate * math.sqrt(1 - SQUARE_DECAY**step) / (1 - GRADIENT_DECAY**step)
                 weights -= rate * mean / (np.sqrt(mean_square) + ADAM_EPSILON)
+            trail[epoch] = weights
+        return trail
