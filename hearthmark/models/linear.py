@@ -4,6 +4,7 @@ The sums add up over folds, and they also give the held-out error of any linear
 over penalties therefore costs a single scan of the data.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from hearthmark.schemas import FOLDS
 from hearthmark.sources.tables import small_table
 from hearthmark.sources.versions import Version
 
+logger = logging.getLogger(__name__)
+
 # A direction in which standardised features vary less than this is rounding noise, and gets no weight.
 LEAST_VARIANCE = 1e-11
 DESCENT_TOLERANCE = 1e-12
@@ -126,6 +129,8 @@ def _coordinate_descent(gram: np.ndarray, target: np.ndarray, absolute_penalty:
             weights[j] = (pull - min(max(pull, -absolute_penalty), absolute_penalty)) / gram[j, j]
         if np.abs(weights - before).max(initial=0.0) < DESCENT_TOLERANCE:
             break
+    else:
+        logger.warning("The elastic net has not converged within %d sweeps.", MAX_DESCENT_SWEEPS)
     return weights
 
 

@@ -1,16 +1,19 @@
 """Support-vector regression: errors up to ``epsilon`` are free, and larger ones count linearly.
 
 The cost is minimised directly, by reweighted least squares. Each pass replaces every row's loss with the parabola that
-touches it at the current fit and lies above it everywhere, so the cost can only fall. A pass returns one small matrix
-per shard. Kernels are served by explicit features, which avoids the matrix of all pairs of rows.
+touches it at the current fit and lies above it everywhere, so the cost can only fall. The shards' normal equations are
+added up and solved on the executors, one task per fit, and only coefficients are collected. Kernels are served by
+explicit features, which avoids the matrix of all pairs of rows.
 """
 
+import logging
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,63 +21,73 @@ from pyspark.sql import DataFrame
 from hearthmark.functions.batches import over_batches
 from hearthmark.models.base import Model, Regressor
 from hearthmark.models.linear import LinearModel
-from hearthmark.models.shards import Shard, Shards, Sums
+from hearthmark.models.shards import Shard, Shards
 from hearthmark.schemas import SEED
 from hearthmark.sources.tables import small_table
 from hearthmark.sources.versions import Version
 
+logger = logging.getLogger(__name__)
+
 KERNELS = ("linear", "poly", "rbf")
 POLYNOMIAL_DEGREE = 3
-FOURIER_FREQUENCIES = 160
 
 ROWS_PER_STEP = 8192
-MAX_PASSES = 300
 
 # A row counts as lying at least this far from the edge of the free zone, which keeps its weight finite.
 LEAST_MARGIN = 1e-8
 
 
-def kernel_features(x: np.ndarray, kernel: str) -> np.ndarray:
-    """Features whose dot product is the kernel, with gamma = 1 / features as suits standardised data.
+class FeatureMap(NamedTuple):
+    """Features whose dot product is a kernel, with gamma = 1 / inputs as suits standardised data.
 
-    Those of 'poly' are exact. Those of 'rbf' are random Fourier features (Rahimi and Recht, 2007).
+    Those of 'poly', (gamma * x.y + offset)^3, are exact. Those of 'rbf' are Fourier features (Rahimi and Recht, 2007)
+    with a column of ``frequencies`` for each pair of them.
     """
-    x, width = x.astype(np.float64), x.shape[1]
-    if kernel == "poly":
-        terms = list(combinations_with_replacement(range(width), POLYNOMIAL_DEGREE))
-        orders = [math.factorial(len(term)) / math.prod(map(math.factorial, Counter(term).values())) for term in terms]
-        return math.prod(x[:, factor] for factor in np.array(terms).T) * np.sqrt(orders) / width ** (len(terms[0]) / 2)
-    if kernel == "rbf":
-        frequencies = np.random.default_rng(SEED).normal(0, math.sqrt(2 / width), (width, FOURIER_FREQUENCIES))
-        angles = np.einsum("rf,fk->rk", x, frequencies)
-        return np.hstack([np.cos(angles), np.sin(angles)]) / math.sqrt(FOURIER_FREQUENCIES)
-    return x
+
+    kernel: str
+    offset: float
+    input_limit: float
+    frequencies: np.ndarray
+
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        x, width = x.astype(np.float64), x.shape[1]
+        if self.kernel == "poly":
+            x = x.clip(-self.input_limit, self.input_limit) / math.sqrt(width)
+            x = np.column_stack([x, np.full(len(x), math.sqrt(self.offset))])
+            terms = list(combinations_with_replacement(range(width + 1), POLYNOMIAL_DEGREE))
+            orders = [math.factorial(len(term)) / math.prod(map(math.factorial, Counter(term).values())) for term in terms]
+            return math.prod(x[:, factor] for factor in np.array(terms).T) * np.sqrt(orders)
+        if self.kernel == "rbf":
+            angles = np.einsum("rf,fk->rk", x, self.frequencies)
+            return np.hstack([np.cos(angles), np.sin(angles)]) / math.sqrt(angles.shape[1])
+        return x
 
 
 @dataclass(frozen=True)
 class KernelModel(Model):
-    """A linear model of :func:`kernel_features`."""
+    """A linear model of the features that ``feature_map`` makes."""
 
     features: tuple[str, ...]
     weights: tuple[float, ...]
     intercept: float
-    kernel: str
+    feature_map: FeatureMap
 
-    SCHEMA = f"{LinearModel.SCHEMA}, kernel STRING"
+    SCHEMA = f"{LinearModel.SCHEMA}, kernel STRING, offset DOUBLE, input_limit DOUBLE, frequencies ARRAY<ARRAY<DOUBLE>>"
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        weights, kernel = np.array(self.weights), self.kernel
-        score = over_batches(lambda x: (kernel_features(x, kernel) * weights).sum(axis=1), self.features)
+        weights, feature_map = np.array(self.weights), self.feature_map
+        score = over_batches(lambda x: (feature_map(x) * weights).sum(axis=1), self.features)
         return rows.withColumn("prediction", self.intercept + score)
 
     def save(self, version: Version) -> None:
-        row = (self.features, self.weights, self.intercept, self.kernel)
+        row = (self.features, self.weights, self.intercept, *self.feature_map[:-1], self.feature_map[-1].tolist())
         version.write(model=small_table(version.spark, [row], self.SCHEMA))
 
     @classmethod
     def load(cls, version: Version) -> "KernelModel":
         row = version.read("model", cls.SCHEMA).first()
-        return cls(tuple(row.features), tuple(row.weights), row.intercept, row.kernel)
+        feature_map = FeatureMap(row.kernel, row.offset, row.input_limit, np.array(row.frequencies))
+        return cls(tuple(row.features), tuple(row.weights), row.intercept, feature_map)
 
 
 @dataclass
@@ -88,22 +101,43 @@ class Solution:
     held_out_error: float = math.nan
 
 
+def _next_coefficients(current: Sequence[Solution], index: int, sums: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Solve the summed normal equations of one of the ``current`` fits, and pass on its loss and held-out error."""
+    size = len(current[index].coefficients)
+    gram, upper = np.zeros((size, size)), np.triu_indices(size)
+    gram[upper] = gram.T[upper] = sums[size + 2 :]
+    penalty = np.diag([*[1.0] * (size - 1), 1e-12]) / current[index].c
+    return np.linalg.solve(penalty + gram, sums[2 : size + 2]), *sums[:2]
+
+
 @dataclass(frozen=True)
 class SupportVectorRegressor(Regressor):
     """Minimises half the squared weights plus ``c`` times the summed errors beyond ``epsilon``.
 
-    Fitting ends when a pass lowers the cost by less than the share ``tolerance``.
+    The radial kernel is matched to within about 1 / sqrt(2 * ``frequencies``). The polynomial one has an ``offset``, and
+    holds its inputs within ``input_limit`` deviations, as a cube would blow a typing error up into an absurd price.
+    Fitting ends when a pass lowers the cost by less than the share ``tolerance``, or with a warning at ``max_passes``.
     """
 
     c: float = 1.0
     kernel: str = "linear"
     epsilon: float = 0.1
     tolerance: float = 2e-5
+    max_passes: int = 300
+    frequencies: int = 160
+    offset: float = 1.0
+    input_limit: float = 3.0
 
     def __post_init__(self) -> None:
         if self.kernel not in KERNELS:
             raise ValueError(f"Unknown kernel {self.kernel!r}; choose from {KERNELS}.")
 
+    def feature_map(self, width: int) -> FeatureMap:
+        """The features of this kernel for ``width`` inputs."""
+        shape = (width, self.frequencies if self.kernel == "rbf" else 0)
+        frequencies = np.random.default_rng(SEED).normal(0, math.sqrt(2 / width), shape)
+        return FeatureMap(self.kernel, self.offset, self.input_limit, frequencies)
+
     def fit(self, train: DataFrame, features: Sequence[str]) -> Model:
         with Shards.for_one_fit(train, features) as shards:
             return self._models(shards)[0]
@@ -117,47 +151,54 @@ class SupportVectorRegressor(Regressor):
 
         Each starts from the ``known`` solution of its fit with the nearest ``c``, if there is one.
         """
-        width = kernel_features(np.zeros((1, len(shards.features))), self.kernel).shape[1]
-        penalty = np.diag([*[1.0] * width, 1e-12])
+        feature_map = self.feature_map(len(shards.features))
+        width = feature_map(np.zeros((1, len(shards.features)))).shape[1]
 
         def start(c: float, fit: int) -> Solution:
             nearest = min((s for s in known if s.fit == fit), key=lambda s: abs(math.log(s.c / c)), default=None)
             return Solution(c, fit, nearest.coefficients if nearest else np.zeros(width + 1))
 
         solutions = unsettled = [start(c, fit) for c in cs for fit in range(shards.fits)]
-        for _ in range(MAX_PASSES):
-            sums = shards.total(partial(self._shard_sums, [(s.fit, s.coefficients) for s in unsettled]))
-            improving = []
-            for solution, gram, target, (loss, held_out) in zip(unsettled, *sums):
+        for _ in range(self.max_passes):
+            tell, improving = partial(self._shard_sums, feature_map, unsettled), []
+            answers = shards.exchange(len(unsettled), tell, np.add, partial(_next_coefficients, unsettled))
+            for index, solution in enumerate(unsettled):
+                coefficients, loss, held_out = answers[index]
                 cost = np.square(solution.coefficients[:-1]).sum() / 2 + solution.c * loss
                 if cost < solution.cost * (1 - self.tolerance):
-                    solution.coefficients = np.linalg.solve(penalty / solution.c + gram, target)
+                    solution.coefficients = coefficients
                     improving.append(solution)
                 solution.cost, solution.held_out_error = cost, held_out / max(shards.held_out_rows[solution.fit], 1)
             if not (unsettled := improving):
                 break
+        else:
+            logger.warning("%d support-vector fits have not converged within %d passes.", len(unsettled), self.max_passes)
         return solutions
 
-    def _shard_sums(self, current: Sequence[tuple[int, np.ndarray]], shard: Shard) -> Sums:
-        """For each fit and its coefficients: the weighted normal equations, the loss and the held-out squared error."""
-        size = len(current[0][1])
-        grams, targets, errors = (np.zeros((len(current), *shape)) for shape in ((size, size), (size,), (2,)))
+    def _shard_sums(self, feature_map: FeatureMap, current: Sequence[Solution], shard: Shard) -> Iterator[tuple]:
+        """For each fit: its loss, its held-out squared error, and its weighted normal equations as an upper triangle."""
+        size = len(current[0].coefficients)
+        upper = np.triu(np.ones((size, size), bool))
+        sums = np.zeros((len(current), 2 + size + upper.sum()))
         for start in range(0, len(shard.y), ROWS_PER_STEP):
             x, y, fold = (column[start : start + ROWS_PER_STEP] for column in (shard.x, shard.y, shard.fold))
-            terms = np.column_stack([kernel_features(x, self.kernel), np.ones(len(y))])
-            for index, (fit, coefficients) in enumerate(current):
-                miss, trains = y - terms @ coefficients, fold != fit
+            terms = np.ascontiguousarray(np.column_stack([feature_map(x), np.ones(len(y))]))
+            for own, solution in zip(sums, current):
+                miss, trains = y - terms @ solution.coefficients, fold != solution.fit
                 above = trains / np.maximum(np.abs(miss - self.epsilon), LEAST_MARGIN)
                 below = trains / np.maximum(np.abs(miss + self.epsilon), LEAST_MARGIN)
-                weighted = terms * np.sqrt((above + below) / 2)[:, None]
-                grams[index] += weighted.T @ weighted
-                targets[index] += (above * (y - self.epsilon) + below * (y + self.epsilon)) @ terms / 2
-                errors[index] += np.maximum(np.abs(miss) - self.epsilon, 0) @ trains, np.square(miss) @ ~trains
-        return [grams, targets, errors]
+                weighted = terms[trains]
+                weighted *= np.sqrt((above + below) / 2)[trains, None]
+                errors = np.maximum(np.abs(miss) - self.epsilon, 0) @ trains, np.square(miss) @ ~trains
+                target = (above * (y - self.epsilon) + below * (y + self.epsilon)) @ terms / 2
+                own += np.concatenate([errors, target, (weighted.T @ weighted)[upper]])
+        return enumerate(sums)
 
     def _models(self, shards: Shards) -> list[Model]:
+        feature_map = self.feature_map(len(shards.features))
+
         def model(coefficients: list[float]) -> Model:
             linear = (shards.features, tuple(coefficients[:-1]), coefficients[-1])
-            return LinearModel(*linear) if self.kernel == "linear" else KernelModel(*linear, self.kernel)
+            return LinearModel(*linear) if self.kernel == "linear" else KernelModel(*linear, feature_map)
 
         return [model(solution.coefficients.tolist()) for solution in self.solve(shards, [self.c])]

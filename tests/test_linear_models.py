@@ -4,15 +4,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from hearthmark.models import linear
 from hearthmark.models.linear import LinearRegressor
 from hearthmark.models.score_card import read_score_cards
-from hearthmark.models.support_vector import SupportVectorRegressor, kernel_features
+from hearthmark.models.support_vector import SupportVectorRegressor
 from hearthmark.plans import evaluation, regression, tuning, valuation
 from hearthmark.plans.common_sql import FLAT_LISTINGS, JUDGED_RESPONSES
 from hearthmark.schemas import FEATURES, MEASURES, MODEL_INPUTS
 from hearthmark.sources.versions import VersionedFolder
 from tests.samples import curved_rows, listing, response, sale_body
-from tests.support import assert_same_rows, at, published, rows_of, run_sql
+from tests.support import assert_same_rows, at, error_ratio, published, rows_of, run_sql
 
 INPUTS = list(MODEL_INPUTS)
 
@@ -40,8 +41,8 @@ def support_vector_cost(x: np.ndarray, y: np.ndarray, coefficients: np.ndarray)
     return coefficients[:-1] @ coefficients[:-1] / 2 + np.maximum(misses - 0.1, 0).sum()
 
 
-def least_support_vector_cost(x: np.ndarray, y: np.ndarray) -> float:
-    """The cost that the alternating direction method reaches."""
+def best_coefficients(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The support-vector fit that the alternating direction method reaches."""
     terms = np.column_stack([x, np.ones(len(y))])
     solver = np.linalg.solve(np.diag([0.2] * x.shape[1] + [0]) + terms.T @ terms, terms.T)
     misses, debt = np.zeros(len(y)), np.zeros(len(y))
@@ -50,7 +51,11 @@ def least_support_vector_cost(x: np.ndarray, y: np.ndarray) -> float:
         wanted = y - terms @ coefficients + debt
         debt = np.sign(wanted) * np.clip(abs(wanted) - 0.1, 0, 0.2)
         misses = wanted - debt
-    return support_vector_cost(x, y, coefficients)
+    return coefficients
+
+
+def least_support_vector_cost(x: np.ndarray, y: np.ndarray) -> float:
+    return support_vector_cost(x, y, best_coefficients(x, y))
 
 
 def test_least_squares(spark, data_dir, scaled):
@@ -172,8 +177,37 @@ def test_support_vectors_resist_wrong_prices_in_tables_of_any_size(spark, count)
 
 def test_kernel_features_reproduce_their_kernels():
     x = np.random.default_rng(0).normal(size=(60, 10))
-    poly, rbf = (kernel_features(x, kernel) for kernel in ("poly", "rbf"))
-    np.testing.assert_allclose(poly @ poly.T, (x @ x.T / 10) ** 3, atol=1e-12)
+    for offset in (0, 1):
+        poly = SupportVectorRegressor(kernel="poly", offset=offset, input_limit=np.inf).feature_map(10)(x)
+        np.testing.assert_allclose(poly @ poly.T, (x @ x.T / 10 + offset) ** 3, atol=1e-12)
+    rbf = SupportVectorRegressor(kernel="rbf").feature_map(10)(x)
     assert np.abs(rbf @ rbf.T - np.exp(-np.square(x[:, None] - x).sum(axis=2) / 10)).mean() < 0.06
     with pytest.raises(ValueError, match="Unknown kernel"):
         SupportVectorRegressor(kernel="sigmoid")
+
+
+def test_the_radial_fit_nears_the_exact_kernel_fit_as_frequencies_are_added(spark):
+    rows = curved_rows(300)
+    x, train = rows[["a", "b", "c"]].to_numpy(), spark.createDataFrame(rows)
+    variances, directions = np.linalg.eigh(np.exp(-np.square(x[:, None] - x).sum(axis=2) / 3))
+    exact_features = directions * np.sqrt(variances.clip(0))
+    *weights, intercept = best_coefficients(exact_features, rows.label.to_numpy())
+    gaps = []
+    for count in (10, 160):
+        model = SupportVectorRegressor(kernel="rbf", frequencies=count).fit(train, ["a", "b", "c"])
+        found = model.predict(train).orderBy("row_id").toPandas().prediction
+        gaps.append((found - exact_features @ weights - intercept).abs().mean())
+    assert gaps[1] < gaps[0] / 2 and gaps[1] < 0.04 * rows.label.std()
+
+
+def test_the_polynomial_kernel_predicts_sane_prices(spark, data_dir, scaled):
+    predicted = regression.kernel_support_vector_regression(spark, data_dir, kernel="poly")
+    assert error_ratio(predicted) < 0.6 and predicted.toPandas().prediction.between(8, scaled.label.max()).all()
+
+
+def test_solvers_say_when_they_have_not_converged(spark, monkeypatch, caplog):
+    train = spark.createDataFrame(curved_rows(100))
+    monkeypatch.setattr(linear, "MAX_DESCENT_SWEEPS", 1)
+    for regressor in (LinearRegressor(0.01, 0.5), SupportVectorRegressor(max_passes=2)):
+        regressor.fit(train, ["a", "b"])
+    assert caplog.text.count("not converged") == 2
