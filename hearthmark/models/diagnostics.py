@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmark.models.saved import SavedModel, with_champion_prediction
+from hearthmark.models.saved import Champion, with_champion_prediction
 from hearthmark.operators.joins import lookup
 from hearthmark.operators.metrics import error, mean_squared_error
 from hearthmark.operators.ordered import with_previous
@@ -14,11 +14,11 @@ from hearthmark.sources.workspace import materialize
 
 RAW_INPUTS = (*MEASURES, "state_code")
 
-# A state with fewer sales than this says too little about its own errors, and takes those of all states.
+# Fewer sales than this say too little about a state's own errors.
 LEAST_CALIBRATION_SALES = 100
 
 
-def permutation_importance(homes: DataFrame, model: SavedModel | None) -> DataFrame:
+def permutation_importance(homes: DataFrame, model: Champion | None) -> DataFrame:
     """Per raw input, by how much the squared error rises when it is shuffled among the ``homes`` (Breiman, 2001).
 
     The homes are put in a random order once, and each borrows one input at a time from the home before it. The first
@@ -45,20 +45,24 @@ def permutation_importance(homes: DataFrame, model: SavedModel | None) -> DataFr
     )
 
 
-def with_price_range(priced: DataFrame, sales: DataFrame, coverage: float) -> DataFrame:
+def with_price_range(
+    priced: DataFrame, sales: DataFrame, coverage: float, least_sales: int = LEAST_CALIBRATION_SALES
+) -> DataFrame:
     """Add the prices ``low`` and ``high`` between which the share ``coverage`` of such homes sells.
 
     Both tables have a ``state_code`` and a ``prediction``; ``sales`` also has a ``label`` and must be new to the model.
-    The range is the prediction plus the quantiles of the errors on the sales of the same state.
+    The range is the prediction plus the quantiles of the errors on the sales of the same state, or of all states if
+    that has under ``least_sales``. ``basis`` says which, 'state' or 'all_states', and ``basis_sales`` how many.
     """
     if not 0 < coverage < 1:
         raise ValueError("The coverage must lie between 0 and 1.")
     margins = F.percentile_approx(error(), [(1 - coverage) / 2, (1 + coverage) / 2], SKETCH_ACCURACY).alias("margins")
     is_total = (F.grouping("state_code") == 1).alias("is_total")
     errors = materialize(sales.rollup("state_code").agg(is_total, F.count("*").alias("sales"), margins))
-    overall = errors.where("is_total").first()
-    by_state = errors.where(~F.col("is_total") & (F.col("sales") >= LEAST_CALIBRATION_SALES))
+    basis = F.struct(F.when(F.col("is_total"), "all_states").otherwise("state").alias("name"), "sales", "margins")
+    by_state = errors.where(~F.col("is_total") & (F.col("sales") >= least_sales)).select("state_code", basis.alias("basis"))
+    overall = errors.where("is_total").select(basis).scalar()
 
-    margin = F.coalesce("margins", F.lit(overall and overall.margins).cast("array<double>"))
-    ends = {name: F.exp(F.col("prediction") + margin[end]) for end, name in enumerate(("low", "high"))}
-    return lookup(priced, by_state.select("state_code", "margins"), ["state_code"]).withColumns(ends).drop("margins")
+    based = lookup(priced, by_state, ["state_code"]).withColumn("basis", F.coalesce("basis", overall))
+    ends = {name: F.exp(F.col("prediction") + F.col("basis.margins")[end]) for end, name in enumerate(("low", "high"))}
+    return based.withColumns({**ends, "basis_sales": F.col("basis.sales"), "basis": F.col("basis.name")})

@@ -1,27 +1,28 @@
 """Saved models: rows of the model table, each with its own state numbering, imputer, scaler, weights and trees."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthmark.functions.batches import as_matrix
 from hearthmark.models.boosting import BoostedModel
-from hearthmark.models.forest import Forest
-from hearthmark.models.preparation import Preparation
-from hearthmark.operators.homes import total_rooms
-from hearthmark.operators.registry import champion
+from hearthmark.models.forest import MAX_MODEL_ENTRIES, Forest
+from hearthmark.models.linear import LinearModel
+from hearthmark.models.neighbours import NeighbourModel
+from hearthmark.models.price_model import PriceModel
+from hearthmark.operators.homes import total_rooms, with_features
+from hearthmark.operators.registry import AGE, REJECTED, champion, replay_promotions
 from hearthmark.operators.scaling import FeatureScale, Scaler
 from hearthmark.schemas import MEASURES, MODEL_INPUTS, TABLES
 from hearthmark.sources.tables import small_table
-
-# Models travel to the tasks that apply them. Together they may have this many tree nodes and state codes (300 MB).
-MAX_MODEL_ENTRIES = 8_000_000
+from hearthmark.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -63,24 +64,74 @@ class SavedModel:
         scaled = (np.where(np.isfinite(inputs), inputs, self.fill_values) - self.centers) / self.scales
         return self.intercept + (scaled * self.weights).sum(axis=1) + self.forest.total(scaled)
 
-    def prediction(self) -> Column:
-        """The log price of rows that have a ``state_code`` and the measures, finite or null."""
-        return predictions([self])[0]
+    def predict(self, homes: DataFrame) -> DataFrame:
+        """Add the ``prediction``, a log price, to rows that have a ``state_code`` and the measures, finite or null."""
+        if len(self.forest.roots):
+            return homes.withColumn("prediction", predictions([self])[0])
+        linear = LinearModel(MODEL_INPUTS, tuple(self.weights.tolist()), self.intercept)
+        scaled = self.scaler.transform(self.with_inputs(homes.withColumn("_home", F.struct("*"))))
+        return scaled.select(F.col("_home").withField("prediction", linear.expression()).alias("home")).select("home.*")
+
+
+@dataclass(frozen=True)
+class FiledModel:
+    """A model of a family that the model table cannot hold, to be used like a :class:`SavedModel`."""
 
+    model_id: int
+    price_model: PriceModel
 
-def predictions(models: Sequence[SavedModel]) -> Column:
-    """A list with every model's prediction. The rows cross into Python once, however many models there are."""
+    @property
+    def scaler(self) -> Scaler:
+        """The model's imputer and scaler."""
+        return self.price_model.preparation.scaler.only(MODEL_INPUTS)
+
+    def with_inputs(self, homes: DataFrame) -> DataFrame:
+        """Add the two derived inputs, unscaled. A state that the model does not know is missing."""
+        return with_features(homes, self.price_model.preparation.states)
+
+    def predict(self, homes: DataFrame) -> DataFrame:
+        """Add the ``prediction``, a log price, to rows that have a ``state_code`` and the measures, finite or null."""
+        rows = homes.select(F.struct("*").alias("home"), "state_code", *MEASURES)
+        if isinstance(self.price_model.model, NeighbourModel):
+            rows = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
+        home = F.col("home").withField("prediction", F.col("prediction"))
+        return self.price_model.predict(rows).select(home.alias("home")).select("home.*")
+
+
+Champion = SavedModel | FiledModel
+
+
+def predictions(models: Sequence[SavedModel], chosen_id: Column | None = None) -> Column:
+    """A list with every model's prediction, or with just that of the model whose id a row has as ``chosen_id``.
+
+    The rows cross into Python once, however many models there are.
+    """
+    plain = [{**vars(model), "forest": tuple(model.forest)} for model in models]
+    shared, every = SparkSession.active().sparkContext.broadcast(plain), chosen_id is None
 
     def compute(*columns: pa.Array) -> pa.Array:
-        states, numbers = columns[0], as_matrix(columns[1:])
-        values = np.array([model.predict_batch(numbers, states) for model in models])
-        return pa.ListArray.from_arrays(np.arange(len(states) + 1, dtype=np.int32) * len(models), values.T.ravel())
+        ids, states, numbers = *columns[:2], as_matrix(columns[2:])
+        values = np.full((len(states), len(shared.value) if every else 1), np.nan)
+        for index, fields in enumerate(shared.value):
+            model = SavedModel(**{**fields, "forest": Forest(*fields["forest"])})
+            rows = np.flatnonzero(every | np.asarray(pc.equal(ids, model.model_id).fill_null(False)))
+            values[rows, index if every else 0] = model.predict_batch(numbers[rows], states.take(rows))
+        offsets = np.arange(len(states) + 1, dtype=np.int32) * values.shape[1]
+        return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), from_pandas=not every))
+
+    chosen = F.lit(0) if every else chosen_id
+    return F.arrow_udf(compute, "array<double>")(chosen, "state_code", *MEASURES, total_rooms())
+
 
-    return F.arrow_udf(compute, "array<double>")("state_code", *MEASURES, total_rooms())
+def _entries() -> Column:
+    return F.size("nodes") + F.size("state_codes") + len(MODEL_INPUTS)
 
 
 def _unpack(versions: DataFrame) -> list[SavedModel]:
-    return [SavedModel.from_row(row) for row in versions.select(F.struct("*").alias("row")).toArrow()["row"]]
+    """Collect rows of the model table. One that is too large to be sent to tasks is an error before it is collected."""
+    refusal = F.raise_error(F.lit(f"A saved model may have at most {MAX_MODEL_ENTRIES:,} entries."))
+    rows = versions.select(F.when(_entries() <= MAX_MODEL_ENTRIES, F.struct("*")).otherwise(refusal).alias("row"))
+    return [SavedModel.from_row(row) for row in rows.toArrow()["row"]]
 
 
 def load_champion(versions: DataFrame) -> SavedModel | None:
@@ -88,12 +139,15 @@ def load_champion(versions: DataFrame) -> SavedModel | None:
     return next(iter(_unpack(champion(versions))), None)
 
 
-def load_models(versions: DataFrame) -> list[SavedModel]:
-    """All models of a table whose size does not depend on the listings; it is checked all the same."""
-    entries = versions.agg(F.sum(F.size("nodes") + F.size("state_codes") + len(MODEL_INPUTS))).first()[0] or 0
-    if entries > MAX_MODEL_ENTRIES:
-        raise ValueError(f"These models have {entries:,} entries; apply at most {MAX_MODEL_ENTRIES:,} at a time.")
-    return _unpack(versions)
+def model_groups(versions: DataFrame) -> Iterator[list[SavedModel]]:
+    """All models of the table, loaded in one or more groups of which each is small enough to be sent to tasks."""
+    group, size = [], 0
+    for model_id, entries in sorted(versions.select("model_id", _entries()).collect()):
+        if group and size + entries > MAX_MODEL_ENTRIES:
+            yield _unpack(versions.where(F.col("model_id").isin(group)))
+            group, size = [], 0
+        group, size = [*group, model_id], size + entries
+    yield _unpack(versions.where(F.col("model_id").isin(group)))
 
 
 def with_estimate(predicted: DataFrame, model_id: int | None) -> DataFrame:
@@ -101,10 +155,23 @@ def with_estimate(predicted: DataFrame, model_id: int | None) -> DataFrame:
     return predicted.withColumns({"model_id": F.lit(model_id).cast("bigint"), "estimate": F.exp("prediction")})
 
 
-def with_champion_prediction(homes: DataFrame, model: SavedModel | None) -> DataFrame:
+def with_champion_prediction(homes: DataFrame, model: Champion | None) -> DataFrame:
     """Add ``prediction``, ``model_id`` and the ``estimate`` in dollars; all null if there is no model."""
-    prediction = model.prediction() if model else F.lit(None).cast("double")
-    return with_estimate(homes.withColumn("prediction", prediction), model.model_id if model else None)
+    predicted = model.predict(homes) if model else homes.withColumn("prediction", F.lit(None).cast("double"))
+    return with_estimate(predicted, model.model_id if model else None)
+
+
+def with_prediction_as_of(homes: DataFrame, versions: DataFrame, moment: Column) -> DataFrame:
+    """Add the ``model_id`` of the model that was current at each row's ``moment``, and its ``prediction``, or nulls."""
+    reigns = versions.join(replay_promotions(versions).where(F.col("status") != REJECTED), "model_id", "left_semi")
+    succession = reigns.agg(F.sort_array(F.collect_list(F.struct(*AGE)))).scalar()
+    begun = F.filter("_succession", lambda reign: reign.trained_at <= moment)
+    homes = homes.withColumn("_succession", succession).withColumn("model_id", F.array_max(begun).model_id)
+    found = (predictions(models, F.col("model_id"))[0] for models in model_groups(reigns))
+    priced = homes.drop("_succession").withColumn("prediction", next(found))
+    for prediction in found:
+        priced = materialize(priced).withColumn("prediction", F.coalesce("prediction", prediction))
+    return priced
 
 
 def with_all_predictions(homes: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
@@ -120,25 +187,19 @@ def per_model(predicted: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
     return unfolded.dropna(subset=["index"]).select(ids[F.col("index")].alias("model_id"), "label", "prediction")
 
 
-def as_version_row(preparation: Preparation, model: BoostedModel, trained_at: datetime, test_mse: float) -> DataFrame:
-    """A freshly boosted model as a row of the model table, still without an id."""
-    states = preparation.states.orderBy("state_encoding")
-    if states.count() + len(model.forest.value) > MAX_MODEL_ENTRIES:
-        raise ValueError("The model is too large for a row of the model table.")
-    if model.features != MODEL_INPUTS:
-        raise ValueError(f"The model table holds models of {MODEL_INPUTS} only.")
-    scales = [scale for scale in preparation.scaler.scales if scale.feature in MODEL_INPUTS]
-    row = (
-        None,
-        "boosted",
-        trained_at,
-        test_mse,
-        [state.state_code for state in states.collect()],
-        [scale.fill_value for scale in scales],
-        [scale.center for scale in scales],
-        [scale.scale for scale in scales],
-        model.intercept,
-        [0.0] * len(scales),
-        model.forest.to_nodes().to_pylist(),
-    )
-    return small_table(states.sparkSession, [row], TABLES["model_versions"])
+def as_version_row(saved: PriceModel, family: str, trained_at: datetime, test_mse: float | None) -> DataFrame:
+    """A freshly fitted model as a row of the model table, still without an id.
+
+    The table holds linear and boosted models of the usual inputs. For any other, the row has only its first columns.
+    """
+    model, states, row = saved.model, saved.preparation.states, [None, family, trained_at, test_mse]
+    if isinstance(model, LinearModel | BoostedModel) and model.features == MODEL_INPUTS:
+        is_linear = isinstance(model, LinearModel)
+        weights, forest = (model.weights, Forest.empty()) if is_linear else ([0.0] * len(MODEL_INPUTS), model.forest)
+        if states.count() + len(forest.value) + len(weights) <= MAX_MODEL_ENTRIES:
+            scales = saved.preparation.scaler.only(MODEL_INPUTS).scales
+            codes = [state.state_code for state in states.orderBy("state_encoding").collect()]
+            row += [codes, *zip(*((scale.fill_value, scale.center, scale.scale) for scale in scales))]
+            row += [model.intercept, weights, forest.to_nodes().to_pylist()]
+    schema = StructType.fromDDL(TABLES["model_versions"])
+    return small_table(states.sparkSession, [row + [None] * (len(schema) - len(row))], schema)

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthmark.functions.dates import utc_day
 from hearthmark.operators.homes import is_house, null_non_finite
+from hearthmark.operators.ordered import max_before, with_running
 from hearthmark.operators.responses import MEASURE_PATHS
 
 
@@ -35,6 +37,22 @@ def latest_offers(offers: DataFrame, columns: Sequence[str]) -> DataFrame:
     return properties.agg(latest).select("property_id", "offer.*")
 
 
+def with_last_offer(sales: DataFrame, offers: DataFrame) -> DataFrame:
+    """The sales whose property was offered before the UTC day ``sold_on``, with the columns of the last such offer.
+
+    Both go into one timeline, in which a sale precedes the offers of its day and takes the greatest offer before it. So
+    a property with very many sales and offers costs their sum and not their product, and is spread over tasks.
+    """
+    order = ["collected_at", "offer_id"]
+    offer = F.struct(*order, *offers.drop("property_id", *order).columns).alias("offer")
+    sold = sales.select("property_id", F.col("sold_on").alias("day"), F.struct("*").alias("sale"))
+    offered = offers.select("property_id", utc_day(F.col("collected_at")).alias("day"), offer)
+    timeline = sold.unionByName(offered, allowMissingColumns=True).dropna(subset=["property_id", "day"])
+    moment = ["day", "offer.offer_id", "sale.row_id"]
+    traced = with_running(timeline, ["property_id"], moment, last=max_before(F.col("offer")))
+    return traced.dropna(subset=["sale", "last"]).select("sale.*", "last.*")
+
+
 def ask_ratio() -> Column:
     """The asking price as a share of the ``estimate``; null unless the price is positive."""
     return F.when(F.col("list_price") > 0, F.try_divide("list_price", "estimate"))

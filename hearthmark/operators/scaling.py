@@ -86,6 +86,10 @@ class Scaler:
         """The fitted values as a table of ``STATISTICS_SCHEMA``."""
         return small_table(spark, self.scales, STATISTICS_SCHEMA)
 
+    def only(self, features: Sequence[str]) -> "Scaler":
+        """The part that concerns ``features``."""
+        return Scaler(tuple(scale for scale in self.scales if scale.feature in features))
+
     def rescaled_on(self, rows: DataFrame) -> "Scaler":
         """Keep the fill values, and take centres and scales from ``rows`` as those values fill them."""
         refitted = Scaler.fit(self.fill(rows), [scale.feature for scale in self.scales])

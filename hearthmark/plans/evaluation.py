@@ -1,6 +1,7 @@
 """Judging models: score cards, comparisons between saved models, and the registry."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from hearthmark.functions.dates import DEFAULT_RUN_TIME
 from hearthmark.models.diagnostics import permutation_importance
 from hearthmark.models.linear import LinearRegressor, Moments
 from hearthmark.models.preparation import prepare_sets
-from hearthmark.models.saved import load_models, per_model, with_all_predictions
-from hearthmark.models.score_card import append_score_card, score_card
+from hearthmark.models.saved import SavedModel, model_groups, per_model, with_all_predictions
+from hearthmark.models.score_card import append_score_card, fit_with_score_card
 from hearthmark.operators.homes import usable_homes
 from hearthmark.operators.metrics import METRICS, error, regression_scores
 from hearthmark.operators.ordered import top_rows
@@ -29,8 +30,7 @@ def publish_score_card(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Make the full score card of the least-squares model, and append it, once, to the score table."""
-    sets, regressor = load_model_sets(spark, data_dir), LinearRegressor()
-    card = score_card(regressor, regressor.fit(sets.train, MODEL_INPUTS), sets)
+    _, card = fit_with_score_card(LinearRegressor(), load_model_sets(spark, data_dir))
     append_score_card(job_output(spark, out_dir, "scores"), card, "linear", run_time)
     return card
 
@@ -71,21 +71,24 @@ def feature_importance(spark: SparkSession, data_dir: str, registry_dir: str | N
 
 def rescore_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every saved model on the same current sales, to see whether an archived one beats the champion."""
-    versions = read_table(spark, data_dir, "model_versions")
-    models = load_models(versions)
-    predicted = materialize(with_all_predictions(usable_homes(read_table(spark, data_dir, "listings")), models))
-    scores = materialize(regression_scores(per_model(predicted, models), ["model_id"]))
+    versions, homes = read_table(spark, data_dir, "model_versions"), usable_homes(read_table(spark, data_dir, "listings"))
+
+    def score(models: list[SavedModel]) -> DataFrame:
+        predicted = materialize(with_all_predictions(homes, models))
+        return materialize(regression_scores(per_model(predicted, models), ["model_id"]))
+
+    scores = reduce(DataFrame.union, map(score, model_groups(versions)))
     to_beat = scores.join(champion(versions), "model_id", "left_semi").agg(F.max("mse")).first()[0]
     beats = F.coalesce(F.col("mse") < F.lit(to_beat), F.lit(False))
     return scores.select("model_id", beats.alias("beats_champion"), "homes", *METRICS)
 
 
 def approximate_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the tail of every saved model's absolute error, in one pass over the sales."""
-    models = load_models(read_table(spark, data_dir, "model_versions"))
-    predicted = with_all_predictions(usable_homes(read_table(spark, data_dir, "listings")), models)
-    quantiles = sketched_quantiles(per_model(predicted, models), ["model_id"], F.abs(error()), (50, 90, 95))
-    return quantiles.withColumnRenamed("row_count", "homes")
+    """Estimate the median and the tail of every saved model's absolute error, scoring many models per pass."""
+    versions, homes = read_table(spark, data_dir, "model_versions"), usable_homes(read_table(spark, data_dir, "listings"))
+    errors = (per_model(with_all_predictions(homes, models), models) for models in model_groups(versions))
+    quantiles = (materialize(sketched_quantiles(group, ["model_id"], F.abs(error()), (50, 90, 95))) for group in errors)
+    return reduce(DataFrame.union, quantiles).withColumnRenamed("row_count", "homes")
 
 
 def promotion_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmark.models.preparation import PreparedSets, prepare_sets
-from hearthmark.models.saved import SavedModel, load_champion, with_champion_prediction
+from hearthmark.models.saved import Champion, load_champion, with_champion_prediction
 from hearthmark.operators.homes import usable_homes
 from hearthmark.operators.offers import offered_houses
 from hearthmark.operators.splits import split_by_stratum
@@ -22,10 +22,10 @@ def load_objects(spark: SparkSession, data_dir: str, objects_dir: str | None = N
     return read_object_files(spark, objects_dir) if objects_dir else read_table(spark, data_dir, "landed_objects")
 
 
-def load_current_model(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> SavedModel | None:
+def load_current_model(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> Champion | None:
     """The champion of the stored model table, or of the registry that a training job keeps in ``registry_dir``."""
     if registry_dir:
-        return load_champion(ModelRegistry(VersionedFolder(spark, registry_dir)).current())
+        return ModelRegistry(VersionedFolder(spark, registry_dir)).load()
     return load_champion(read_table(spark, data_dir, "model_versions"))
 
 
@@ -34,7 +34,7 @@ def load_houses_on_sale(spark: SparkSession, data_dir: str, columns: Sequence[st
     return offered_houses(read_table(spark, data_dir, "offers")).select("offer_id", *columns).distinct()
 
 
-def load_priced_homes(spark: SparkSession, data_dir: str, model: SavedModel | None) -> DataFrame:
+def load_priced_homes(spark: SparkSession, data_dir: str, model: Champion | None) -> DataFrame:
     """All usable homes with the prediction of ``model``; none if there is no model."""
     homes = usable_homes(read_table(spark, data_dir, "listings"))
     return with_champion_prediction(homes if model else homes.limit(0), model)

@@ -10,14 +10,14 @@ from hearthmark.functions.dates import utc_month
 from hearthmark.functions.geo import chord_to_km, is_on_map, unit_vector
 from hearthmark.functions.numbers import array_mean
 from hearthmark.functions.text import address_key
-from hearthmark.models.diagnostics import with_price_range
+from hearthmark.models.diagnostics import LEAST_CALIBRATION_SALES, with_price_range
 from hearthmark.models.linear import LinearRegressor
 from hearthmark.models.price_model import PriceModel
-from hearthmark.models.saved import with_champion_prediction, with_estimate
+from hearthmark.models.saved import with_champion_prediction, with_estimate, with_prediction_as_of
 from hearthmark.operators.homes import is_house, null_non_finite, usable_homes, with_label
 from hearthmark.operators.joins import lookup
 from hearthmark.operators.neighbours import nearest_neighbours
-from hearthmark.operators.offers import ask_ratio
+from hearthmark.operators.offers import ask_ratio, offered_houses, with_last_offer
 from hearthmark.operators.ordered import first_rows
 from hearthmark.operators.responses import SALE, SOLD, invalid_responses, of_api, staged_responses, typed_listings
 from hearthmark.operators.scaling import Scaler
@@ -89,14 +89,37 @@ def predict_offers(
 
 
 def offer_price_ranges(
-    spark: SparkSession, data_dir: str, coverage: float = 0.8, registry_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    coverage: float = 0.8,
+    least_sales: int = LEAST_CALIBRATION_SALES,
+    registry_dir: str | None = None,
 ) -> DataFrame:
-    """Give each house on sale a likely range of prices, from the current model's errors on the sales in its state."""
+    """Give each house on sale a likely range of prices, from the current model's errors on the sales in its state.
+
+    A state with under ``least_sales`` takes the errors of all states, which ``basis`` then says.
+    """
     model = load_current_model(spark, data_dir, registry_dir)
     houses = load_houses_on_sale(spark, data_dir, ["state_code", *MEASURES])
     priced = with_champion_prediction(houses if model else houses.limit(0), model)
-    ranged = with_price_range(priced, load_priced_homes(spark, data_dir, model), coverage)
-    return ranged.select("offer_id", "estimate", "low", "high")
+    ranged = with_price_range(priced, load_priced_homes(spark, data_dir, model), coverage, least_sales)
+    return ranged.select("offer_id", "estimate", "low", "high", "basis", "basis_sales")
+
+
+def backtest_offer_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each sale's price against its last offer: the price asked, and the estimate of the model current then."""
+    homes = usable_homes(read_table(spark, data_dir, "listings"), also=["property_id", "sold_on"])
+    offers = offered_houses(read_table(spark, data_dir, "offers")).drop("city")
+    matched = with_last_offer(homes.select("row_id", "property_id", "sold_on", "price"), offers)
+    priced = with_prediction_as_of(matched, read_table(spark, data_dir, "model_versions"), F.col("collected_at"))
+    return priced.selectExpr(
+        "row_id",
+        "offer_id",
+        "model_id",
+        "exp(prediction) AS estimate",
+        "estimate / price AS estimate_to_price",
+        "if(list_price > 0, list_price / price, NULL) AS ask_to_price",
+    )
 
 
 def offer_comparables(spark: SparkSession, data_dir: str, k: int = COMPARABLES) -> DataFrame:

@@ -57,3 +57,17 @@ found AS (
 wanted AS (SELECT * FROM clean_listings SEMI JOIN found USING (row_id)),
 {model_predictions("wanted", "row_id", "champion")}
 SELECT request_id, row_id, exp(prediction) AS estimate FROM found LEFT JOIN predictions ON id = row_id"""
+
+OFFER_BACKTEST = f"""
+WITH RECURSIVE {HOMES}, {HOUSES_ON_SALE},
+matched AS (
+    SELECT row_id, price, houses.* FROM homes JOIN houses USING (property_id) WHERE {utc("collected_at")} < sold_on
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY collected_at DESC, offer_id DESC) = 1),
+dated AS (
+    SELECT *, (SELECT model_id FROM model_versions WHERE trained_at <= collected_at AND isfinite(test_mse)
+        ORDER BY test_mse, trained_at, model_id LIMIT 1) AS model_id
+    FROM matched),
+{model_predictions("matched", "row_id", "model_versions")}
+SELECT row_id, offer_id, dated.model_id, exp(prediction) AS estimate, estimate / price AS estimate_to_price,
+    if(list_price > 0, list_price / price, NULL) AS ask_to_price
+FROM dated LEFT JOIN predictions ON id = row_id AND predictions.model_id = dated.model_id"""

@@ -2,11 +2,15 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthmark.models.price_model import PriceModel
+from hearthmark.models.saved import Champion, FiledModel, as_version_row, load_champion
 from hearthmark.operators.registry import ARCHIVED, CURRENT, champion, replay_promotions, version_name
+from hearthmark.schemas import TABLES
 from hearthmark.sources.tables import small_table
 from hearthmark.sources.versions import VersionedFolder
 from hearthmark.sources.workspace import materialize
@@ -14,22 +18,41 @@ from hearthmark.sources.workspace import materialize
 logger = logging.getLogger(__name__)
 
 SCORES_TYPE = "array<struct<split: string, metric: string, fold: int, score: double>>"
+ENTRY_SCHEMA = f"{TABLES['model_versions']}, version_name STRING, scores {SCORES_TYPE}, archived_at TIMESTAMP"
 IDS_SCHEMA = "highest_id BIGINT"
 
 
 @dataclass(frozen=True)
 class ModelRegistry:
-    """``current`` and ``archived``: rows of the model table with a ``version_name``, ``scores`` and ``archived_at``."""
+    """``current`` and ``archived``: rows of the model table with a ``version_name``, ``scores`` and ``archived_at``.
+
+    A promoted model is also saved whole under ``models/<version_name>-<model_id>``, which is all that there is of one
+    whose family the model table cannot hold. A folder in which nothing has been published is an empty registry.
+    """
 
     folder: VersionedFolder
 
+    def _table(self, name: str, schema: str) -> DataFrame:
+        published = self.folder.latest()
+        return published.read(name, schema) if published else small_table(self.folder.spark, [], schema)
+
+    def _files(self, name: str, model_id: int) -> VersionedFolder:
+        return self.folder / f"models/{name}-{model_id}"
+
     def current(self) -> DataFrame:
         """The current model; no row before the first promotion."""
-        return self.folder.current().read(CURRENT)
+        return self._table(CURRENT, ENTRY_SCHEMA)
 
     def archived(self) -> DataFrame:
         """The models that were current once."""
-        return self.folder.current().read(ARCHIVED)
+        return self._table(ARCHIVED, ENTRY_SCHEMA)
+
+    def load(self, archived_id: int | None = None) -> Champion | None:
+        """The current model of whatever family, or the archived one with that id; None if there is no such model."""
+        entries = self.current() if archived_id is None else self.archived().where(F.col("model_id") == archived_id)
+        if filed := entries.where(F.col("intercept").isNull()).select("version_name", "model_id").first():
+            return FiledModel(filed.model_id, PriceModel.load(self._files(*filed).current()))
+        return load_champion(entries)
 
     def rebuild(self, versions: DataFrame) -> DataFrame:
         """Publish the registry that results from replaying the model table, and return the replay."""
@@ -40,29 +63,31 @@ class ModelRegistry:
         self.folder.publish(**tables, ids=versions.agg(F.max("model_id").alias("highest_id")))
         return history
 
-    def challenge(self, candidate: DataFrame, card: DataFrame) -> bool:
-        """Promote a model row that has no id yet, with its score ``card``, if it beats the current model.
+    def challenge(self, model: PriceModel, family: str, trained_at: datetime, card: DataFrame) -> bool:
+        """Promote a fitted model of any family if the test 'mse' on its score ``card`` is below the current model's.
 
-        Says whether the candidate is current afterwards. Offering it again changes nothing and gives the same answer.
+        Says whether it is current afterwards. Offering it again changes nothing and gives the same answer.
         """
-        published, name = self.folder.current(), version_name().alias("version_name")
-        challenger = champion(candidate).select(name, "test_mse", F.unix_micros("trained_at").alias("time")).first()
+        test_mse = card.where("split = 'test' AND metric = 'mse'").first().score
+        candidate = as_version_row(model, family, trained_at, test_mse).withColumn("version_name", version_name())
         holder = self.current().select("version_name", "test_mse").first()
+        challenger = champion(candidate.select("version_name", "test_mse", "trained_at", "model_id")).first()
         if challenger is None:
             return False
-        if holder is not None and challenger.test_mse >= holder.test_mse:
-            logger.info("%s stays current: test MSE %.6g against %.6g", *holder, challenger.test_mse)
-            return (challenger.version_name, challenger.test_mse) == (holder.version_name, holder.test_mse)
+        if holder is not None and test_mse >= holder.test_mse:
+            logger.info("%s stays current: test MSE %.6g against %.6g", *holder, test_mse)
+            return challenger[:2] == tuple(holder)
 
-        model_id = (published.read("ids", IDS_SCHEMA).first().highest_id or 0) + 1
+        model_id = (self._table("ids", IDS_SCHEMA).agg(F.max("highest_id")).first()[0] or 0) + 1
+        with self._files(challenger.version_name, model_id).new_version() as version:
+            model.save(version)
         new_id = F.lit(model_id).cast("bigint")
         scores = card.agg(new_id.alias("model_id"), F.collect_list(F.struct("*")).alias("scores"))
-        named = candidate.withColumns({"model_id": new_id, "version_name": version_name()})
-        defeated = self.current().withColumn("archived_at", F.timestamp_micros(F.lit(challenger.time)))
+        entry = candidate.withColumn("model_id", new_id).join(scores, "model_id")
         self.folder.publish(
-            current=named.join(scores, "model_id").withColumn("archived_at", F.lit(None).cast("timestamp")),
-            archived=self.archived().unionByName(defeated),
+            current=entry.withColumn("archived_at", F.lit(None).cast("timestamp")),
+            archived=self.archived().unionByName(self.current().withColumn("archived_at", F.lit(trained_at))),
             ids=small_table(self.folder.spark, [(model_id,)], IDS_SCHEMA),
         )
-        logger.info("Promoted %s with test MSE %.6g", challenger.version_name, challenger.test_mse)
+        logger.info("Promoted %s with test MSE %.6g", challenger.version_name, test_mse)
         return True

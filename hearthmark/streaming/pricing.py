@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmark.models.saved import with_champion_prediction
+from hearthmark.models.saved import Champion, with_champion_prediction
 from hearthmark.operators.homes import HOME_COLUMNS, content_digest, is_usable_sale, null_non_finite, with_label
 from hearthmark.operators.metrics import error, mean_absolute_error, mean_squared_error
 from hearthmark.operators.offers import latest_offers, offered_houses
@@ -11,10 +11,12 @@ from hearthmark.operators.scaling import STATISTICS_SCHEMA, feature_statistics
 from hearthmark.plans.inputs import load_current_model
 from hearthmark.schemas import MEASURES
 from hearthmark.sources.tables import stream_table
-from hearthmark.sources.versions import job_output
+from hearthmark.sources.versions import VersionedFolder, job_output
 from hearthmark.streaming.copies import drop_copies
 from hearthmark.streaming.sinks import KeyedTable, drain, read_replaced
 
+VALUATIONS_SCHEMA = "property_id BIGINT, offer_id BIGINT, collected_at TIMESTAMP, list_price DOUBLE, estimate DOUBLE"
+
 
 def _arriving_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable sale when it first arrives. All that is remembered of it is a digest."""
@@ -23,6 +25,10 @@ def _arriving_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_label(drop_copies(homes, "content"))
 
 
+def _folder_of(model: Champion | None, output: VersionedFolder) -> VersionedFolder:
+    return output / f"model-{model.model_id if model else 'none'}"
+
+
 def stream_preparation_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the saved ``scaler`` (imputer and scaler of the measures) current, without rereading old listings."""
     output = job_output(spark, out_dir, "scaler-stream")
@@ -47,7 +53,7 @@ def stream_model_error(
         mean_absolute_error().alias("mae"),
         F.max(F.abs(error())).alias("max_error"),
     )
-    output = job_output(spark, out_dir, "error-stream") / f"model-{model.model_id if model else 'none'}"
+    output = _folder_of(model, job_output(spark, out_dir, "error-stream"))
     if model:
         drain(scores, output, lambda batch, _: {"scores": batch}, "complete")
     return read_replaced(output, "scores", scores.schema)
@@ -58,13 +64,18 @@ def stream_offer_valuations(
 ) -> DataFrame:
     """Keep each property's latest offer, priced by the current model, in a table of ``valuations``.
 
-    Only the latest offer of a property is priced, and an older one that comes late does not replace it.
+    Only the latest offer of a property is priced, and an older one that comes late does not replace it. Every model
+    has a folder of its own, so a new champion prices all properties afresh.
     """
-    output = job_output(spark, out_dir, "valuation-stream")
+    model = load_current_model(spark, data_dir, registry_dir)
+    output = _folder_of(model, job_output(spark, out_dir, "valuation-stream"))
     houses = offered_houses(stream_table(spark, data_dir, "offers"))
     latest = latest_offers(houses, ["list_price", "state_code", *MEASURES])
-    priced = with_champion_prediction(latest, load_current_model(spark, data_dir, registry_dir))
-    valuations = priced.select("property_id", "offer_id", "collected_at", "list_price", "estimate")
-    table = KeyedTable(output, "valuations", ["property_id"], valuations.schema)
-    drain(valuations, output, table.layer, "update")
+
+    def valued(offers: DataFrame) -> DataFrame:
+        priced = with_champion_prediction(offers, model)
+        return priced.select("property_id", "offer_id", "collected_at", "list_price", "estimate")
+
+    table = KeyedTable(output, "valuations", ["property_id"], VALUATIONS_SCHEMA)
+    drain(latest, output, lambda changed, number: table.layer(valued(changed), number), "update")
     return table.read()

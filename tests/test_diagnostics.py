@@ -33,6 +33,9 @@ def test_each_state_has_its_own_margins_and_small_ones_borrow(spark):
     margins = with_price_range(homes, sales, 0.8).select("state_code", F.ln("low") - 5, F.ln("high") - 5)
     expected = [("AA", -0.08, 0.08), ("BB", -0.8, 0.8), ("CC", -0.6, 0.6), (None, -0.6, 0.6)]
     assert_same_rows(margins, expected, tolerance=0.015)
+    for least_sales, basis in ((4, ("all_states", 1003)), (3, ("state", 3))):
+        small_state = with_price_range(homes, sales, 0.8, least_sales).where("state_code = 'CC'")
+        assert rows_of(small_state.select("basis", "basis_sales")) == [basis]
     with pytest.raises(ValueError, match="coverage"):
         with_price_range(homes, sales, 80)
 

@@ -1,5 +1,6 @@
 """The streams, resumed after every delivery, end in the same tables however late or often rows come."""
 
+import math
 import random
 from pathlib import Path
 
@@ -84,3 +85,11 @@ def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tables,
     pricing.stream_preparation_state(spark, tables.add("listings", [listing(1)]).path, out_dir)
     assert "RocksDBStateStoreProvider" in Path(out_dir, "checkpoint/offsets/0").read_text()
     assert {spark.conf.get(name, None) for name in sinks.STATE_ON_DISK} == {None}
+
+
+def test_after_a_promotion_all_valuations_are_the_new_champions(spark, tables, out_dir):
+    tables.add("model_versions", [saved_model(1, 0.5)]).add("offers", [offer(1)])
+    before = pricing.stream_offer_valuations(spark, tables.path, out_dir).first().estimate
+    tables.add("model_versions", [saved_model(2, 0.4, intercept=13.0)]).add("offers", [offer(2)])
+    after = [row.estimate for row in pricing.stream_offer_valuations(spark, tables.path, out_dir).collect()]
+    assert after == pytest.approx([before * math.e] * 2)
