@@ -1,15 +1,12 @@
-"""The web app's accounts: the rules for their forms, and applying a backlog of sign-ups and changes."""
+"""The web app's accounts: the rules for their forms, and merging each user's last change."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.functions.numbers import or_zero
 from hearthmark.functions.text import is_email
 from hearthmark.operators.joins import lookup
-from hearthmark.operators.ordered import first_rows, sum_before, with_running
+from hearthmark.operators.ordered import first_rows
 from hearthmark.sources.workspace import materialize
 
 # The lengths that the app allows, in characters.
@@ -18,12 +15,13 @@ MIN_USERNAME_LENGTH = 2
 
 UNIQUE_COLUMNS = ("username", "email")
 FORM_ORDER = ("submitted_at", "form_id")
-CREATED, APPLIED, INSERTED, REFUSED, INVALID = "created", "applied", "inserted", "refused", "invalid"
+REGISTER, UPDATE, RESET = "register", "update", "reset"
+APPLIED, INSERTED, REFUSED, INVALID = "applied", "inserted", "refused", "invalid"
 
 
-def forms_of_kind(forms: DataFrame, kind: str) -> DataFrame:
-    """Each submitted form of one kind, once."""
-    return forms.where(F.col("kind") == kind).distinct()
+def forms_of_kind(forms: DataFrame, *kinds: str) -> DataFrame:
+    """Each submitted form of these kinds, once."""
+    return forms.where(F.col("kind").isin(*kinds)).distinct()
 
 
 def is_valid_form() -> Column:
@@ -34,81 +32,6 @@ def is_valid_form() -> Column:
     return F.coalesce(good_name & good_email, F.lit(False))
 
 
-def _without_rivals_of(forms: DataFrame, holders: DataFrame) -> DataFrame:
-    """The forms that want neither a user name nor an address of ``holders``."""
-    for column in UNIQUE_COLUMNS:
-        forms = lookup(forms, holders.select(column).distinct(), [column], "left_anti")
-    return materialize(forms)
-
-
-def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Go through one stretch of the queue in order, and pass on the forms that are certain to be created.
-
-    What an earlier stretch does with a value is not known here. A value is known to be free for the form that heads its
-    line, and stays so while the forms that want it are certainly refused.
-    """
-    free, taken = set(), set()
-    for batch in batches:
-        certain = []
-        for form in batch.drop_columns(list(FORM_ORDER)).to_pylist():
-            wanted = {(column, form[column]) for column in UNIQUE_COLUMNS}
-            free.update((column, form[column]) for column in UNIQUE_COLUMNS if form[f"{column}_line"] is not None)
-            certain.append(wanted <= free)
-            if taken.isdisjoint(wanted):
-                free -= wanted
-            if certain[-1]:
-                taken |= wanted
-        yield batch.filter(pa.array(certain, pa.bool_()))
-
-
-def _certain_creations(pending: DataFrame) -> DataFrame:
-    """Pending forms that can be seen to succeed in one pass; at least all that head the lines for both their values."""
-    lined = pending
-    for column in UNIQUE_COLUMNS:
-        head = F.min_by("form_id", F.struct(*FORM_ORDER)).alias("form_id")
-        heads = pending.groupBy(column).agg(head, F.count("*").alias(f"{column}_line")).drop(column)
-        lined = lined.join(heads, "form_id", "left")
-    lined = materialize(lined)
-    unrivalled = F.col("username_line").eqNullSafe(1) & F.col("email_line").eqNullSafe(1)
-    stretches = lined.where(~unrivalled).repartitionByRange(*FORM_ORDER).sortWithinPartitions(*FORM_ORDER)
-    winners = lined.where(unrivalled).unionByName(stretches.mapInArrow(_sweep, lined.schema))
-    return materialize(winners.select(*pending.columns))
-
-
-def judge_registrations(forms: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the ``outcome`` that each sign-up would get if they were handled one by one in order of submission.
-
-    A refused form reserves nothing, so one form's fate can hang on a long chain of others. Each pass settles what is
-    certain and removes the forms that this defeats. The earliest stretch of the queue is always settled whole, and
-    every chain loses at least two links, so the passes end; a backlog usually takes very few.
-    """
-    valid = forms.where(is_valid_form()).select(*FORM_ORDER, *UNIQUE_COLUMNS)
-    pending, created = _without_rivals_of(valid, users), valid.limit(0)
-    while not pending.isEmpty():
-        winners = _certain_creations(pending)
-        pending, created = _without_rivals_of(pending, winners), created.unionByName(winners)
-
-    turn = F.struct(*FORM_ORDER)
-    old_names = users.select("username", F.lit(True).alias("held_before")).distinct()
-    holders = created.select("username", turn.alias("held_from")).unionByName(old_names, allowMissingColumns=True)
-    outcome = (
-        F.when(~is_valid_form(), INVALID)
-        .when(F.col("held_from") == turn, CREATED)
-        .when(F.col("held_before") | (F.col("held_from") < turn), "username_taken")
-        .otherwise("email_taken")
-    )
-    return lookup(forms, holders, ["username"]).select(*forms.columns, outcome.alias("outcome"))
-
-
-def with_created_accounts(users: DataFrame, judged: DataFrame) -> DataFrame:
-    """The user table with an account for each created form, under ids above all existing ones and with no password."""
-    highest_id = users.agg(F.max("user_id")).first()[0] or 0
-    created = judged.where(F.col("outcome") == CREATED).select(*FORM_ORDER, *UNIQUE_COLUMNS)
-    numbered = with_running(created, [], FORM_ORDER, earlier=sum_before(F.lit(1)))
-    accounts = numbered.select((highest_id + 1 + F.col("earlier")).alias("user_id"), *UNIQUE_COLUMNS)
-    return users.unionByName(accounts, allowMissingColumns=True)
-
-
 def with_form_problem(forms: DataFrame, users: DataFrame) -> DataFrame:
     """Add the ``problem`` that keeps a change form from being considered: 'invalid', 'ownerless' or null."""
     owners = users.select("user_id", F.lit(True).alias("has_owner"))

@@ -3,37 +3,65 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmark.operators import accounts, activity, audits
+from hearthmark.operators import accounts, activity, audits, form_queue
+from hearthmark.schemas import TABLES
 from hearthmark.sources.tables import read_table
-from hearthmark.sources.versions import job_output
+from hearthmark.sources.versions import VersionedFolder, job_output
 from hearthmark.sources.workspace import materialize
 
 
-def _forms(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return accounts.forms_of_kind(read_table(spark, data_dir, "account_forms"), kind)
+def _forms(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+    return accounts.forms_of_kind(read_table(spark, data_dir, "account_forms"), *kinds)
+
+
+def _users(spark: SparkSession, data_dir: str, users_dir: str | None) -> DataFrame:
+    """The user table as a job last published it in ``users_dir``, else the stored one."""
+    published = users_dir and VersionedFolder(spark, users_dir).latest()
+    return published.read("app_users", TABLES["app_users"]) if published else read_table(spark, data_dir, "app_users")
+
+
+def _apply_new_forms(data_dir: str, output: VersionedFolder, *kinds: str) -> DataFrame:
+    """Apply the forms that no earlier run into ``output`` has, and return all runs' ``forms`` with their outcomes."""
+    users, forms = _users(output.spark, data_dir, output.path), _forms(output.spark, data_dir, *kinds)
+    earlier = output.read_all("forms") if output.latest() else None
+    judged = form_queue.judge_in_order(forms.join(earlier, "form_id", "left_anti") if earlier else forms, users)
+    quarantine = (judged.unionByName(earlier) if earlier else judged).where("account_id IS NULL").drop("account_id")
+    output.publish(app_users=form_queue.with_accepted_forms(users, judged), forms=judged, quarantine=quarantine)
+    return output.read_all("forms").where(F.col("kind").isin(*kinds))
 
 
 def register_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the backlog of sign-ups in order, keeping user names and e-mail addresses unique.
 
-    Publishes ``app_users`` with the new accounts and a ``quarantine`` of the refused forms. The table is always made
-    from the stored accounts, so a rerun creates no account twice. Returns the outcome of every form.
+    Publishes ``app_users`` with the new accounts and a ``quarantine`` of the refused forms. A later run goes on from
+    that table with the forms that have come since, so no account is created twice and no id moves.
     """
-    users = read_table(spark, data_dir, "app_users")
-    judged = materialize(accounts.judge_registrations(materialize(_forms(spark, data_dir, "register")), users))
-    job_output(spark, out_dir, "registrations").publish(
-        app_users=accounts.with_created_accounts(users, judged),
-        quarantine=judged.where(F.col("outcome") != accounts.CREATED),
-    )
-    return judged.select("form_id", "outcome")
+    output = job_output(spark, out_dir, "accounts")
+    return _apply_new_forms(data_dir, output, accounts.REGISTER).select("form_id", "outcome")
+
+
+def apply_account_forms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply sign-ups and changes in order to one user table, so that new accounts can change and freed names be taken.
+
+    Publishes and resumes like ``register_accounts``, whose ``out_dir`` it can share. Returns every form's outcome, with
+    the account that it made or changed as that stands in the written table.
+    """
+    output = job_output(spark, out_dir, "accounts")
+    forms = _apply_new_forms(data_dir, output, accounts.REGISTER, accounts.UPDATE)
+    written = _users(spark, data_dir, output.path).selectExpr("user_id", "username AS final_username", "email AS final_email")
+    finals = forms.selectExpr("form_id", "outcome", "account_id AS user_id").join(written, "user_id", "left")
+    return finals.select("form_id", "outcome", *written.columns)
 
 
-def update_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the submitted changes into the user table, refusing names and addresses that others hold or claim.
+def update_accounts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, users_dir: str | None = None
+) -> DataFrame:
+    """Merge each user's last submitted change into the user table, refusing values that others hold or claim.
 
-    Publishes the new ``app_users`` together with a ``quarantine`` of the invalid, ownerless and refused forms.
+    Starts from the table that a job published in ``users_dir``, else from the stored one. Publishes the new
+    ``app_users`` together with a ``quarantine`` of the invalid, ownerless and refused forms.
     """
-    users, forms = read_table(spark, data_dir, "app_users"), materialize(_forms(spark, data_dir, "update"))
+    users, forms = _users(spark, data_dir, users_dir), materialize(_forms(spark, data_dir, accounts.UPDATE))
     judged = materialize(accounts.judge_updates(forms, users))
     updated = accounts.apply_updates(users, judged)
     refused = judged.where(F.col("outcome") == accounts.REFUSED).withColumnRenamed("outcome", "problem")
@@ -46,7 +74,7 @@ def update_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def lookup_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the account behind each password-reset form by its e-mail address."""
-    return accounts.find_by_email(_forms(spark, data_dir, "reset"), read_table(spark, data_dir, "app_users"))
+    return accounts.find_by_email(_forms(spark, data_dir, accounts.RESET), read_table(spark, data_dir, "app_users"))
 
 
 def audit_unique_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

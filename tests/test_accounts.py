@@ -1,11 +1,14 @@
 """Sign-ups, account changes, audits and activity. All accounts and password hashes are made up for the tests."""
 
+import logging
 import random
 import re
+from collections import Counter
 from datetime import timedelta
 
 import pytest
 
+from hearthmark.operators import form_queue
 from hearthmark.plans import accounts, accounts_sql
 from tests.samples import START, form
 from tests.support import assert_agrees, assert_same_rows, published, rows_of, stored
@@ -15,15 +18,42 @@ def user(user_id: int, username: str | None, email: str | None) -> dict:
     return {"user_id": user_id, "username": username, "email": email, "password_hash": f"made-up-{user_id}"}
 
 
+def is_valid(name: str | None, email: str | None) -> bool:
+    good_email = email and len(email) <= 120 and re.fullmatch(r"[^\s@]+@[^\s@]+\.[^\s@]+", email)
+    return bool(name and 2 <= len(name) <= 20 and name.strip(" ") and good_email)
+
+
+def queue_of(data_dir: str, *kinds: str) -> list[dict]:
+    forms = {row["form_id"]: row for row in stored(data_dir, "account_forms") if row["kind"] in kinds}
+    return sorted(forms.values(), key=lambda row: (row["submitted_at"], row["form_id"]))
+
+
+def both_kinds_one_by_one(data_dir: str) -> list[tuple]:
+    """The outcomes, accounts and final values from handling sign-ups and changes in order."""
+    table = {row["user_id"]: (row["username"], row["email"]) for row in stored(data_dir, "app_users")}
+    results = []
+    for row in queue_of(data_dir, "register", "update"):
+        wanted, is_new = (row["username"], row["email"]), row["kind"] == "register"
+        user_id = max(table, default=0) + 1 if is_new else row["user_id"]
+        own = table.get(user_id, (None, None))
+        taken = [wanted[at] != own[at] and any(held[at] == wanted[at] for held in table.values()) for at in (0, 1)]
+        problems = [not is_new and user_id not in table, not is_valid(*wanted), *taken]
+        if any(problems):
+            reasons = ["unknown_user", "invalid", "username_taken", "email_taken"]
+            results.append((row["form_id"], reasons[problems.index(True)], None))
+        else:
+            table[user_id] = wanted
+            results.append((row["form_id"], "created" if is_new else "updated", user_id))
+    return [(*result, *table.get(result[2], (None, None))) for result in results]
+
+
 def one_by_one(data_dir: str) -> list[tuple]:
     """The outcomes of handling the sign-ups in order, as the web app would."""
     names, emails = ({row[column] for row in stored(data_dir, "app_users")} for column in ("username", "email"))
-    forms = {row["form_id"]: row for row in stored(data_dir, "account_forms") if row["kind"] == "register"}
     outcomes = []
-    for row in sorted(forms.values(), key=lambda row: (row["submitted_at"], row["form_id"])):
-        name, email = row["username"] or "", row["email"] or ""
-        good_email = len(email) <= 120 and re.fullmatch(r"[^\s@]+@[^\s@]+\.[^\s@]+", email)
-        if not (2 <= len(name) <= 20 and name.strip(" ") and good_email):
+    for row in queue_of(data_dir, "register"):
+        name, email = row["username"], row["email"]
+        if not is_valid(name, email):
             outcome = "invalid"
         elif name in names or email in emails:
             outcome = "username_taken" if name in names else "email_taken"
@@ -67,6 +97,49 @@ def test_conflicts_that_run_through_many_tasks(spark, tables, many_partitions, s
     assert_same_rows(accounts.register_accounts(spark, tables.path), one_by_one(tables.path))
 
 
+def test_a_chain_of_100_000_forms_and_a_much_wanted_name_take_one_pass(spark, tables, caplog):
+    chain = [form(n, f"name{n // 2}", f"{(n + 1) // 2}@mail.test") for n in range(100_000)]
+    tables.add("account_forms", [*chain, *(form(-n, "wanted", f"w{n}@mail.test") for n in range(1, 50_000))])
+    with caplog.at_level(logging.INFO, "hearthmark"):
+        outcomes = accounts.register_accounts(spark, tables.add("app_users", []).path).toArrow().to_pydict()
+    assert dict(zip(*outcomes.values())) == dict(one_by_one(tables.path)) and "settled in 1 passes" in caplog.text
+
+
+def test_both_kinds_of_form_on_the_generated_tables(spark, data_dir):
+    assert_same_rows(accounts.apply_account_forms(spark, data_dir), both_kinds_one_by_one(data_dir))
+
+
+def test_names_change_hands_among_old_and_new_accounts_over_two_runs(spark, tables, out_dir, monkeypatch):
+    monkeypatch.setattr(form_queue, "FIRST_IN_LINE", 25)
+    draw = random.Random(3)
+    forms = [
+        form(
+            number,
+            draw.choice(["wanted", "wanted", "wanted", "x"]) if number % 3 == 0 else f"name{draw.randrange(150)}",
+            f"{draw.randrange(400)}@mail.test",
+            draw.choice(["register", "update"]),
+            user_id=draw.choice([None, 70, 999, *range(1, 26)]),
+        )
+        for number in range(300)
+    ]
+    tables.add("app_users", [user(n, ["wanted", None, f"name{n // 6}"][min(n - 1, 2)], f"{n}@mail.test") for n in range(1, 21)])
+    for delivery in (forms[:200], forms[150:]):
+        result = accounts.apply_account_forms(spark, tables.add("account_forms", delivery).path, out_dir)
+        assert_same_rows(result, both_kinds_one_by_one(tables.path))
+    assert min(Counter(row.outcome for row in result.collect()).values()) > 5
+    hashes = dict(published(spark, out_dir).read("app_users").select("user_id", "password_hash").collect())
+    assert hashes == {n: f"made-up-{n}" if n <= 20 else None for n in range(1, len(hashes) + 1)}
+
+
+def test_a_late_form_moves_no_id_and_a_new_account_can_be_updated(spark, tables, out_dir):
+    tables.add("app_users", [user(1, "old", "old@mail.test")]).add("account_forms", [form(5, "ann", "ann@mail.test")])
+    accounts.register_accounts(spark, tables.path, out_dir)
+    tables.add("account_forms", [form(1, "bob", "bob@mail.test"), form(9, "anna", "ann@mail.test", "update", user_id=2)])
+    accounts.register_accounts(spark, tables.path, out_dir)
+    updated = accounts.update_accounts(spark, tables.path, users_dir=out_dir)
+    assert rows_of(updated.select("user_id", "username")) == [(1, "old"), (2, "anna"), (3, "bob")]
+
+
 def test_updates(spark, tables, out_dir):
     names = ["ann", "bob", "cat", "dan", "eve", "eve", None, "hal"]
     tables.add("app_users", [user(number, name, f"{number}@mail.test") for number, name in enumerate(names, 1)])
