@@ -1,5 +1,7 @@
 """How prices move: in the offers for one property, and between its successive sales."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -26,32 +28,35 @@ def monthly_price_changes(offers: DataFrame) -> DataFrame:
     )
 
 
-def resale_links(homes: DataFrame) -> DataFrame:
+def resale_links(homes: DataFrame, most_sales: int, most_factor: float) -> DataFrame:
     """Per state and two months: how many ``pairs`` of successive sales link them, and their summed log ``change``.
 
-    A property's sales within one month are averaged first, so its window has at most a row per calendar month.
+    A property's sales within one month are averaged first, so its window has at most a row per calendar month. An id
+    with over ``most_sales`` is a placeholder for many houses, and a price that moves by more than ``most_factor`` either
+    way is a typing error. Neither makes a pair.
     """
-    sales = homes.dropna(subset=["property_id", "sold_on"])
+    sales = homes.dropna(subset=["state_code", "property_id", "sold_on"])
     monthly = sales.groupBy("state_code", "property_id", F.trunc("sold_on", "month").alias("resold")).agg(
-        F.avg("label").alias("label")
+        F.avg("label").alias("label"), F.count("*").alias("sales")
     )
+    monthly = monthly.withColumn("sales", F.sum("sales").over(Window.partitionBy("state_code", "property_id")))
     history = Window.partitionBy("state_code", "property_id").orderBy("resold")
     pairs = monthly.withColumns(
         {"bought": F.lag("resold").over(history), "change": F.col("label") - F.lag("label").over(history)}
     )
     return (
-        pairs.where(F.col("bought").isNotNull())
+        pairs.where((F.col("sales") <= most_sales) & (F.abs("change") <= math.log(most_factor)))
         .groupBy("state_code", "bought", "resold")
         .agg(F.count("*").alias("pairs"), F.sum("change").alias("change"))
     )
 
 
-def _linked_to_first(weights: np.ndarray) -> np.ndarray:
-    """The months after the first that some chain of pairs connects with it."""
-    reached = np.arange(len(weights)) == 0
-    while (further := weights[reached].any(axis=0) & ~reached).any():
-        reached |= further
-    return np.flatnonzero(reached)[1:]
+def _largest_linked_set(weights: np.ndarray) -> np.ndarray:
+    """The most months that chains of pairs connect, in order; of equally large sets the earliest."""
+    months = firsts = np.arange(len(weights))
+    while ((earlier := np.where(weights > 0, firsts, firsts[:, None]).min(axis=1)) < firsts).any():
+        firsts = earlier
+    return months[firsts == np.bincount(firsts).argmax()]
 
 
 def _solve_index(links: pd.DataFrame) -> pd.DataFrame:
@@ -63,17 +68,18 @@ def _solve_index(links: pd.DataFrame) -> pd.DataFrame:
     pairs = weights.sum(axis=0)
     net_change = np.bincount(resold, links.change, len(months)) - np.bincount(bought, links.change, len(months))
 
-    linked, levels = _linked_to_first(weights), np.full(len(months), np.nan)
-    levels[0] = 0.0
+    (base, *linked), levels = _largest_linked_set(weights), np.full(len(months), np.nan)
+    levels[base] = 0.0
     levels[linked] = np.linalg.solve((np.diag(pairs) - weights)[np.ix_(linked, linked)], net_change[linked])
     index = {"month_start": months, "pairs": pairs.astype(np.int64), "price_index": BASE_INDEX * np.exp(levels)}
     return pd.DataFrame({"state_code": links.state_code.iloc[0], **index})
 
 
-def price_index(homes: DataFrame) -> DataFrame:
-    """Each state's monthly repeat-sales index (Bailey, Muth and Nourse, 1963), with its first month at 100.
+def price_index(links: DataFrame) -> DataFrame:
+    """Each state's monthly repeat-sales index (Bailey, Muth and Nourse, 1963), from :func:`resale_links`.
 
-    A month that no chain of resales connects with the first has no index. A state is solved from its sums per two
-    months, whose number depends on the calendar and not on how many sales the state has.
+    It covers the largest set of months that chains of resales connect, and the first of these is 100. Other months, such
+    as those of a stray pair from long ago, have no index. A state is solved from its sums per two months, whose number
+    depends on the calendar and not on how many sales the state has.
     """
-    return resale_links(homes).groupBy("state_code").applyInPandas(_solve_index, INDEX_SCHEMA)
+    return links.groupBy("state_code").applyInPandas(_solve_index, INDEX_SCHEMA)

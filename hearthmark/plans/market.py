@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from hearthmark.models.saved import with_champion_prediction
 from hearthmark.operators.activity import PLACE, by_place
-from hearthmark.operators.homes import usable_homes
+from hearthmark.operators.homes import is_house, null_non_finite, with_label
 from hearthmark.operators.joins import lookup
-from hearthmark.operators.market import monthly_price_changes, price_index
+from hearthmark.operators.market import monthly_price_changes, price_index, resale_links
 from hearthmark.operators.offers import ask_ratio, latest_offers, offered_houses
 from hearthmark.operators.ordered import top_rows
 from hearthmark.operators.trials import TIE_DECIMALS
@@ -45,9 +45,11 @@ def asking_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_price_changes(offers)
 
 
-def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_sales_index(spark: SparkSession, data_dir: str, most_sales: int = 15, most_factor: float = 4.0) -> DataFrame:
     """Measure each state's monthly price level from homes sold more than once, whatever mix of homes was sold.
 
-    The price models know nothing of time, so a moving index is the sign that they need training again.
+    The price models know nothing of time, so a moving index is the sign that they need training again. Ids with
+    over ``most_sales`` are taken for placeholders, and changes by more than ``most_factor`` for typing errors.
     """
-    return price_index(usable_homes(read_table(spark, data_dir, "listings"), also=["property_id", "sold_on"]))
+    sales = null_non_finite(read_table(spark, data_dir, "sale_history").where(is_house())).where("price > 0").distinct()
+    return price_index(resale_links(with_label(sales), most_sales, most_factor))

@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 
 from hearthmark.plans import market, market_sql
-from hearthmark.plans.common_sql import HOMES
 from tests.samples import START, listing, offer, saved_model
 from tests.support import assert_agrees, assert_same_rows, run_sql
 
@@ -55,30 +54,38 @@ def test_the_index_follows_the_same_homes_and_not_the_mix(spark, tables):
         (4, 7, 200.0),
         (None, 1, 1.0),
         (None, 2, 9.0),
+        (5, 1, 100.0),
+        (5, 2, 1100.0),
+        *((6, 1 + n % 2, 100.0 + 200 * (n % 2)) for n in range(16)),
     ]
     rows = [
-        listing(number, property_id=home, sold_on=date(2020, month, 9), price=price)
+        listing(0, sale_id=number, property_id=home, sold_on=date(2020, month, 9), price=price)
         for number, (home, month, price) in enumerate(sales)
     ]
-    tables.add("listings", [*rows, listing(20, property_id=1, sold_on=None)])
+    strays = [listing(0, sale_id=-month, property_id=7, sold_on=date(2001, month, 1)) for month in (3, 8)]
+    tables.add("sale_history", [*rows, rows[3], *strays, listing(0, sale_id=99, property_id=1, sold_on=None)])
     expected = [(1, 1, 100.0), (2, 2, 110.0), (4, 1, 120.0), (6, 1, None), (7, 1, None)]
     index = market.repeat_sales_index(spark, tables.path)
-    assert_same_rows(index, [("AA", date(2020, month, 1), *values) for month, *values in expected])
+    unlinked = [("AA", stray["sold_on"], 1, None) for stray in strays]
+    assert_same_rows(index, [*unlinked, *(("AA", date(2020, month, 1), *values) for month, *values in expected)])
 
 
 def test_the_index_is_the_least_squares_fit_to_all_pairs(spark, data_dir):
-    sql = f"""WITH {HOMES}
-        SELECT state_code, property_id, date_trunc('month', sold_on)::DATE AS sold, avg(label) AS level FROM homes
-        WHERE property_id IS NOT NULL AND sold_on IS NOT NULL GROUP BY ALL ORDER BY ALL"""
+    sql = """WITH sales AS (
+            SELECT * FROM (SELECT DISTINCT * FROM sale_history) WHERE prop_type = 'single_family' AND price > 0
+                AND isfinite(price) AND state_code IS NOT NULL AND property_id IS NOT NULL AND sold_on IS NOT NULL
+            QUALIFY count(*) OVER (PARTITION BY state_code, property_id) <= 15)
+        SELECT state_code, property_id, date_trunc('month', sold_on)::DATE AS sold, avg(ln(price)) AS level
+        FROM sales GROUP BY ALL ORDER BY ALL"""
     pairs = defaultdict(list)
     for first, second in pairwise(run_sql(data_dir, sql).to_pandas().itertuples()):
-        if (first.state_code, first.property_id) == (second.state_code, second.property_id):
+        if first[1:3] == second[1:3] and abs(second.level - first.level) <= math.log(4):
             pairs[first.state_code].append((first.sold, second.sold, second.level - first.level))
 
     index = market.repeat_sales_index(spark, data_dir).toPandas().sort_values("month_start")
-    assert set(index.state_code) == set(pairs) and index.price_index.notna().mean() > 0.5
+    assert set(index.state_code) == set(pairs) and index.price_index.notna().mean() > 0.7
     for state, rows in index.groupby("state_code"):
         design = [[(month == end) - (month == start) for month in rows.month_start] for start, end, _ in pairs[state]]
         levels = np.linalg.lstsq(design, [change for *_, change in pairs[state]])[0]
         known = rows.price_index.notna()
-        assert list(rows.price_index[known]) == pytest.approx(100 * np.exp(levels - levels[0])[known])
+        assert list(rows.price_index[known]) == pytest.approx(100 * np.exp(levels[known] - levels[known][0]))
