@@ -1,10 +1,15 @@
 """Typed access to JSON held as VARIANT. A value of the wrong kind gives null and never fails its neighbours."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FIELD_LIST = "array<struct<key: string, value: variant>>"
 
+# With this setting an object that names a field twice keeps the last value, instead of counting as malformed.
+LAST_VALUE_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def parse_sealed(text: Column) -> Column:
     """Parse ``text`` as the first element of a JSON list whose second element is the text's hash.
@@ -66,6 +71,16 @@ def leaf_fields(value: Column) -> Column:
     return F.aggregate(steps, walk(none, F.coalesce(fields_of(value), none)), step, lambda state: state["leaves"])
 
 
+def with_unfit_apart(fields: Column, text_paths: Sequence[str]) -> Column:
+    """Move a value that is no string from one of ``text_paths`` to '<path>.unfit', before it could pass for text."""
+
+    def placed(field: Column) -> Column:
+        is_unfit = field["key"].isin(*text_paths) & (F.schema_of_variant(field["value"]) != "STRING")
+        return F.when(is_unfit, field.withField("key", F.concat(field["key"], F.lit(".unfit")))).otherwise(field)
+
+    return F.transform(fields, placed)
+
+
 def fields_as_cells(fields: Column) -> Column:
     """The non-null ``fields`` as a map from path to text. Of two fields with one path, the first counts."""
     paths = fields["key"]

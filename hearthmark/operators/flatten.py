@@ -7,10 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Names found in the data become columns up to this number. Rarer ones stay together in one JSON column.
-MAX_COLUMNS = 1000
-OTHER_CELLS = "other_cells"
-
 
 def flatten_structs(rows: DataFrame) -> DataFrame:
     """Replace each struct column, at any depth, with columns ``<struct>_<field>``. Lists stay whole."""
@@ -25,10 +21,9 @@ def flatten_structs(rows: DataFrame) -> DataFrame:
     return rows.select(*(leaf for f in rows.schema for leaf in leaves(F.col(f"`{f.name}`"), f.name, f.dataType)))
 
 
-def commonest_names(names: DataFrame) -> list[str]:
-    """The values of a one-column DataFrame that get a column of their own, in alphabetical order."""
-    counts = names.toDF("name").groupBy("name").count()
-    return sorted(row.name for row in counts.orderBy(F.desc("count"), "name").take(MAX_COLUMNS))
+def distinct_names(names: DataFrame) -> list[str]:
+    """All values of a one-column DataFrame of names, in alphabetical order: the schema of a table to be made."""
+    return sorted(name for (name,) in names.distinct().collect())
 
 
 def column_names(names: Sequence[str], reserved: Iterable[str] = ()) -> dict[str, str]:
@@ -36,7 +31,7 @@ def column_names(names: Sequence[str], reserved: Iterable[str] = ()) -> dict[str
 
     Spark takes no notice of case. Where names clash, the usual lower-case spelling stays and the others get a '_'.
     """
-    taken = {name.lower() for name in (*reserved, OTHER_CELLS)}
+    taken = {name.lower() for name in reserved}
     chosen = {}
     for name in sorted(names, key=lambda name: not re.fullmatch(r"[a-z0-9_.]+", name)):
         candidate = re.sub(r"\W", "_", name) or "unnamed"
@@ -65,6 +60,4 @@ def cells_to_columns(rows: DataFrame, names: Sequence[str], numeric: Iterable[st
     """Replace the map ``cells`` with a column for each of ``names``: doubles for the ``numeric`` ones, else text."""
     columns = column_names(names, [*rows.columns, "_picked"])
     table = with_cells(rows, columns).withColumns({columns[n]: F.col(columns[n]).cast("double") for n in numeric})
-    if len(names) >= MAX_COLUMNS:
-        table = table.withColumn(OTHER_CELLS, F.to_json(F.map_filter("cells", lambda name, _: ~name.isin(*names))))
     return table.drop("cells")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthmark.functions.numbers import parse_number
 from hearthmark.functions.text import clean_cell, fingerprint
-from hearthmark.operators.flatten import cells_to_columns, commonest_names, flat_cell
+from hearthmark.operators.flatten import cells_to_columns, distinct_names, flat_cell
 from hearthmark.operators.joins import lookup
 from hearthmark.operators.ordered import sum_before, with_running
 from hearthmark.operators.responses import MEASURE_PATHS
@@ -105,7 +105,7 @@ class LandedRecords:
 
     def united_names(self) -> list[str]:
         """The column names of all objects together."""
-        return commonest_names(self.headers().select(F.explode("names")))
+        return distinct_names(self.headers().select(F.explode("names")))
 
     def column_profiles(self) -> DataFrame:
         """Per object and column: how many cells are filled, how many are no number, and the range if all are."""

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.functions.json_values import (
+    LAST_VALUE_WINS,
     fields_as_cells,
     is_sealed_object,
     leaf_fields,
@@ -14,8 +15,10 @@ from hearthmark.functions.json_values import (
     spelling_at,
     text_at,
     texts_at,
+    with_unfit_apart,
 )
 from hearthmark.functions.numbers import parse_number, parse_whole_number
+from hearthmark.session import set_defaults
 from hearthmark.sources.tables import spread
 from hearthmark.sources.workspace import stage
 
@@ -54,6 +57,7 @@ MEASURE_PATHS = {
     "lon": "address.lon",
     "lat": "address.lat",
 }
+TEXT_PATHS = ("prop_type", "address.state_code", "address.city")
 
 
 def is_valid() -> Column:
@@ -87,6 +91,8 @@ def _is_accepted(feed: Feed) -> Column:
 
 def judge_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Add the ``verdict`` and, for valid responses, their ``total``, ``listing_count`` and ``listings``."""
+    # The result is lazy and reads the setting when it runs, so the setting has to stay.
+    set_defaults(responses.sparkSession, LAST_VALUE_WINS)
     # Coming from a generator, the parsed body is computed once instead of being inlined in every later filter.
     parsed = responses.withColumn("sealed", F.explode(F.array(parse_sealed(F.col("body")))))
     verdict = (
@@ -154,7 +160,8 @@ def listing_fields(judged: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def listing_cells(judged: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per listing: the ``keep`` columns, its ``slot`` and ``cells``, a map from dotted path to text."""
-    return listing_fields(judged, keep).select(*keep, "slot", fields_as_cells(F.col("fields")).alias("cells"))
+    listings = listing_fields(judged, keep).withColumn("fields", with_unfit_apart(F.col("fields"), TEXT_PATHS))
+    return listings.select(*keep, "slot", fields_as_cells(F.col("fields")).alias("cells"))
 
 
 def field_census(judged: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.functions.dates import LOG_TIME_FORMAT, format_utc, parse_log_time
-from hearthmark.functions.text import object_key
+from hearthmark.functions.text import fits_latin1, object_key
 from hearthmark.operators.joins import lookup
 from hearthmark.operators.ordered import sum_before, with_running
 from hearthmark.operators.pages import page_count
@@ -16,8 +16,12 @@ from hearthmark.operators.responses import FEEDS
 STALE_AFTER = timedelta(days=365)
 CALL_RESERVE = 50
 
+# The stamp of a new line. It must be a date, as a line without one is never due.
+NEVER_COLLECTED = "2000-01-01"
+
 REQUEST = ("request_state", "request_city")
 NOT_DUE, POSTPONED, UNANSWERED, DELETED, COLLECTED = "not_due", "postponed", "unanswered", "deleted", "collected"
+REPORT_COLUMNS = ("outcome", "object_key", "listing_count", "missed_pages")
 
 
 def stamp_column(api: str) -> str:
@@ -61,6 +65,24 @@ def due_lines(worklist: DataFrame, cities: DataFrame, api: str, run_time: dateti
     return lookup(due, as_requested(cities), REQUEST)
 
 
+def with_added_cities(worklist: DataFrame, cities: DataFrame, api: str, last_line_no: int) -> DataFrame:
+    """Append a line that is due for ``api`` for each upper-case ``state_code`` and ``city`` that no dated line names.
+
+    The lines follow ``last_line_no`` in alphabetical order. Names that Latin-1 cannot hold are left out.
+    """
+    listed = worklist.where(last_collected(api).isNotNull()).select(*request_names()).toDF("state_code", "city")
+    new = cities.select(*listed.columns).where(fits_latin1(F.concat(*listed.columns))).distinct().subtract(listed)
+    numbered = with_running(new, [], listed.columns, earlier=sum_before(F.lit(1)))
+    added = {"line_no": F.col("earlier").cast("bigint") + last_line_no + 1, stamp_column(api): F.lit(NEVER_COLLECTED)}
+    return worklist.unionByName(numbered.withColumns(added).drop("earlier"), allowMissingColumns=True)
+
+
+def due_responses(worklist: DataFrame, responses: DataFrame, api: str, run_time: datetime) -> DataFrame:
+    """The responses for the cities that are due."""
+    due = worklist.where(is_stale(last_collected(api), run_time)).select(*request_names()).toDF("state_code", "city")
+    return lookup(responses, due.distinct(), due.columns, "left_semi").select(*responses.columns)
+
+
 def remaining_calls(responses: DataFrame) -> int:
     """The allowance that the latest response to report one left over; 0 if none does."""
     reporting = responses.where(F.col("requests_remaining").isNotNull())

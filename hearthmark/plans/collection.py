@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.functions.dates import DEFAULT_RUN_TIME
-from hearthmark.functions.numbers import parse_number, parse_whole_number
+from hearthmark.functions.numbers import or_zero, parse_number, parse_whole_number
 from hearthmark.operators import pages, worklist
-from hearthmark.operators.flatten import cells_to_columns, commonest_names, flat_cell
+from hearthmark.operators.flatten import cells_to_columns, distinct_names, flat_cell
 from hearthmark.operators.joins import lookup
 from hearthmark.operators.responses import (
     FEEDS,
@@ -40,42 +40,43 @@ class CollectionRun:
     report: DataFrame
     store: CsvCityStore
 
+    @property
+    def remaining_lines(self) -> DataFrame:
+        """The worklist after the run."""
+        return self.report.where(F.col("outcome") != worklist.DELETED).drop(*worklist.REPORT_COLUMNS)
+
 
 def _land_cities(store: CsvCityStore, cities: DataFrame, outcomes: DataFrame, judged: DataFrame) -> None:
     """Replace ``cities`` in the store with the listings on their collected pages, a column for every field."""
     chosen = lookup(judged, pages.collected_pages(outcomes).select("response_id"), ["response_id"], "left_semi")
     listings = stage(listing_cells(chosen, pages.LOGGED_PAGE))
-    names = commonest_names(listings.select(F.explode(F.map_keys("cells"))))
+    names = distinct_names(listings.select(F.explode(F.map_keys("cells"))))
     store.replace(cells_to_columns(listings, names), cities)
 
 
 def run_collection(
-    city_log: DataFrame,
+    lines: DataFrame,
     responses: DataFrame,
     output: VersionedFolder,
     api: str,
     run_time: datetime,
     override_budget: bool = False,
 ) -> CollectionRun:
-    """Collect the stale cities of one feed, as far as the call allowance reaches unless it is overridden.
+    """Collect the stale worklist ``lines`` of one feed, as far as the call allowance reaches unless it is overridden.
 
-    ``city_log`` is the worklist of the first run into ``output``; later runs go on from the one that was last written.
     A run lands the listings, then logs the missed pages, and only then publishes the stamped worklist. The first two
     steps can be repeated without harm, so a run that was stopped is simply started again.
     """
     if api not in {feed.api for feed in FEEDS}:
         raise ValueError(f"Unknown api {api!r}.")
-    runs = output / "worklist"
-    previous = runs.latest()
-    lines = previous.read("city_log", city_log.schema) if previous else city_log
-
-    judged = staged_responses(of_api(responses, api))
+    responses = of_api(responses, api)
+    judged = staged_responses(worklist.due_responses(lines, responses, api, run_time))
     outcomes = materialize(pages.page_outcomes(judged))
     due = worklist.due_lines(lines, pages.city_progress(outcomes), api, run_time)
     if override_budget:
         granted = due.withColumn("granted", F.lit(True))
     else:
-        granted = worklist.with_grants(due, worklist.remaining_calls(judged))
+        granted = worklist.with_grants(due, worklist.remaining_calls(responses))
     judged_lines = materialize(worklist.with_outcome(granted))
 
     collected = judged_lines.where(F.col("outcome") == worklist.COLLECTED)
@@ -85,13 +86,18 @@ def run_collection(
     _land_cities(store, cities, outcomes, judged)
     append_missed_pages(output / f"{api}-missed-pages", outcomes)
 
-    report = materialize(worklist.run_report(lines, judged_lines, api, run_time))
-    runs.publish(
-        city_log=report.where(F.col("outcome") != worklist.DELETED).select(*lines.columns),
-        report=report,
-        quarantine=invalid_responses(judged),
-    )
-    return CollectionRun(report, store)
+    run = CollectionRun(materialize(worklist.run_report(lines, judged_lines, api, run_time)), store)
+    (output / "worklist").publish(city_log=run.remaining_lines, report=run.report, quarantine=invalid_responses(judged))
+    return run
+
+
+def _load_worklist(spark: SparkSession, data_dir: str, collection_dir: str | None) -> DataFrame:
+    """The worklist as the last run into ``collection_dir`` left it, and the stored lines that no run there has seen."""
+    city_log, runs = read_table(spark, data_dir, "city_log"), VersionedFolder(spark, f"{collection_dir}/worklist")
+    if not collection_dir or runs.latest() is None:
+        return city_log
+    unseen = city_log.join(runs.read_all("report"), "line_no", "left_anti")
+    return materialize(runs.current().read("city_log", TABLES["city_log"]).unionByName(unseen))
 
 
 def collect(
@@ -102,9 +108,53 @@ def collect(
     run_time: datetime = DEFAULT_RUN_TIME,
     override_budget: bool = False,
 ) -> CollectionRun:
-    """:func:`run_collection` on the stored worklist and responses."""
-    city_log, responses = (read_table(spark, data_dir, name) for name in ("city_log", "api_responses"))
-    return run_collection(city_log, responses, job_output(spark, out_dir, "collection"), api, run_time, override_budget)
+    """:func:`run_collection` on the stored responses, going on from the last run's worklist and any new stored lines."""
+    output, responses = job_output(spark, out_dir, "collection"), read_table(spark, data_dir, "api_responses")
+    return run_collection(_load_worklist(spark, data_dir, output.path), responses, output, api, run_time, override_budget)
+
+
+def run_from_file(
+    file: VersionedFolder,
+    responses: DataFrame,
+    output: VersionedFolder,
+    api: str,
+    run_time: datetime,
+    override_budget: bool = False,
+) -> CollectionRun:
+    """:func:`run_collection` on the Latin-1 worklist ``file`` as people have left it, which is then written anew."""
+    run = run_collection(materialize(read_worklist(file)), responses, output, api, run_time, override_budget)
+    write_worklist(run.remaining_lines, file)
+    return run
+
+
+def line_summary(run: CollectionRun, api: str) -> DataFrame:
+    """Each line of a run with its ``outcome``, its stamp unless it was deleted, and its city's ``stored_listings``."""
+    counts = worklist.as_requested(run.store.read().groupBy(*PLACE).count())
+    lines, stamp = run.report.select("*", *worklist.request_names()), worklist.stamp_column(api)
+    kept_stamp = F.when(F.col("outcome") != worklist.DELETED, F.col(stamp)).alias(stamp)
+    stored = or_zero("count").alias("stored_listings")
+    return lookup(lines, counts, worklist.REQUEST).select("line_no", *PLACE, "outcome", kept_stamp, stored)
+
+
+def collect_from_worklist_file(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    worklist_dir: str | None = None,
+    api: str = SOLD.api,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    override_budget: bool = False,
+) -> DataFrame:
+    """Collect from a Latin-1 CSV worklist that people edit between runs, and write it back stamped.
+
+    The file lies in the newest version of ``worklist_dir``, by default ``worklist-csv`` in ``out_dir``. The first run
+    makes it from the stored worklist.
+    """
+    output, responses = job_output(spark, out_dir, "collection"), read_table(spark, data_dir, "api_responses")
+    file = VersionedFolder(spark, worklist_dir) if worklist_dir else output / "worklist-csv"
+    if file.latest() is None:
+        write_worklist(read_table(spark, data_dir, "city_log"), file)
+    return line_summary(run_from_file(file, responses, output, api, run_time, override_budget), api)
 
 
 def collect_sold_listings(
@@ -141,13 +191,6 @@ def collect_sale_listings(
     )
 
 
-def _load_worklist(spark: SparkSession, data_dir: str, collection_dir: str | None) -> DataFrame:
-    """The worklist as the last run into ``collection_dir`` left it, else the stored one."""
-    if collection_dir:
-        return (VersionedFolder(spark, collection_dir) / "worklist").current().read("city_log", TABLES["city_log"])
-    return read_table(spark, data_dir, "city_log")
-
-
 def stale_cities(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, collection_dir: str | None = None
 ) -> DataFrame:

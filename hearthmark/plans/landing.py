@@ -122,13 +122,18 @@ def replace_recollected_cities(
 ) -> DataFrame:
     """Load the landed sold objects into a store, then replace whole the cities that the responses bring afresh.
 
+    A later run loads only the cities whose objects are new or have changed.
     Returns each city's rows before and after, the latter counted in the written store.
     """
     landed = LandedRecords.of(in_folder(load_objects(spark, data_dir, objects_dir), SOLD.api)).staged()
     stored_key = F.upper(F.regexp_replace("object_path", rf"\A{SOLD.api}/|\Q{LEGACY_SUFFIX}\E\z", "")).alias("city_key")
     store = CityStore(job_output(spark, out_dir, "sold-cities"), ("city_key",))
-    if store.folder.latest() is None:
-        store.replace(landed.records().select(stored_key, "cells"))
+    readable = landed.entries.where(F.col("problem").isNull())
+    content = F.bit_xor(F.xxhash64(*RECORD_ID, F.map_entries("cells"))).alias("content")
+    before = readable.groupBy(stored_key).agg(F.count_if(F.col("record_no") > 0).alias("rows_before"), content)
+    before, loads = materialize(before), store.folder / "loaded"
+    changed = before.subtract(loads.current().read("cities")) if loads.latest() else before
+    store.replace(lookup(landed.records().select(stored_key, "cells"), changed, ["city_key"], "left_semi"), changed)
 
     judged = staged_responses(of_api(read_table(spark, data_dir, "api_responses"), SOLD.api))
     fresh_key = city_key(F.col("state_code"), F.col("city")).alias("city_key")
@@ -136,9 +141,8 @@ def replace_recollected_cities(
     fresh = fresh_pages.select("city_key", F.lit(True).alias("is_fresh")).distinct()
     fresh_responses = lookup(judged, fresh_pages, ["response_id"], "inner")
     store.replace(listing_cells(fresh_responses, ["city_key"]).drop("slot"), fresh)
+    loads.publish(cities=before)
 
-    readable = landed.entries.where(F.col("problem").isNull())
-    before = readable.groupBy(stored_key).agg(F.count_if(F.col("record_no") > 0).alias("rows_before"))
     after = store.read().groupBy("city_key").agg(F.count("*").alias("rows_after"))
     outcome = (
         F.when(F.col("is_fresh").isNull(), "kept").when(F.col("rows_before").isNull(), "added").otherwise("replaced")

@@ -148,11 +148,10 @@ def prepare_collected_listings(
 def export_sets_as_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sets_dir: str | None = None
 ) -> DataFrame:
-    """Write the ``train`` and ``test`` sets as gzip CSV for other tools, and return what reading them back gives."""
+    """Write the sets ``train``, ``test`` and ``combined`` as gzip CSV for other tools, and read the last one back."""
     output = job_output(spark, out_dir, "csv-sets")
     sets = load_written_sets(spark, data_dir, sets_dir, output / "sets")
     with (output / "csv").new_version() as version:
-        write_csv(sets.train, version.path_of(TRAIN), compression="gzip")
-        write_csv(sets.test, version.path_of(TEST), compression="gzip")
-    train, test = (read_csv(spark, version.path_of(split), sets.rows.schema) for split in (TRAIN, TEST))
-    return train.unionByName(test)
+        for name, rows in {TRAIN: sets.train, TEST: sets.test, "combined": sets.rows}.items():
+            write_csv(rows, version.path_of(name), compression="gzip")
+    return read_csv(spark, version.path_of("combined"), sets.rows.schema)

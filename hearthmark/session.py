@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit this library. Any other session works too."""
+"""A Spark session with the settings that suit this library. Other sessions give the same results, more slowly."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -12,9 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark frees a checkpoint once no DataFrame refers to it, which keeps long training jobs from filling the folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A JSON object that names a field twice keeps the last value instead of counting as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Training runs thousands of short jobs. These three cut the fixed cost of planning and of starting each.
+    # Training runs thousands of short jobs. These cut the fixed cost of planning and of starting each.
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -39,7 +39,8 @@ def write_csv(rows: DataFrame, path: str, folders: Mapping[str, Column] | None =
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
     """Read what :func:`write_csv` wrote for rows of ``schema``. A record that does not fit it is an error."""
     stored = StructType([StructField(f.name, StringType() if _is_nested(f.dataType) else f.dataType) for f in schema])
-    rows = spark.read.schema(stored).options(**DIALECT, multiLine=True, mode="FAILFAST", **options).csv(path)
+    reader = spark.read.schema(stored).options(**DIALECT, multiLine=True, mode="FAILFAST", maxColumns=2 * len(schema))
+    rows = reader.options(**options).csv(path)
     return rows.select(
         *(F.from_json(f.name, f.dataType).alias(f.name) if _is_nested(f.dataType) else f.name for f in schema)
     )

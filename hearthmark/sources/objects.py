@@ -1,7 +1,7 @@
 """Landed objects: gzip CSV files, misnamed ``.tgz``, given as a DataFrame of ``object_path`` and ``gz_bytes``.
 
 Spark picks a codec by suffix, reads all CSV files of a scan with one header, and cannot skip a damaged file whole.
-The objects are therefore inflated inside tasks, as streams, so that memory does not grow with an object's content.
+The objects are therefore inflated inside tasks, as streams, so that no large object is ever held whole.
 """
 
 import codecs
@@ -89,24 +89,33 @@ def _lines(gz_bytes: bytes) -> Iterator[str]:
     return io.TextIOWrapper(_inflate(gz_bytes), encoding="utf-8", newline="")
 
 
-def _check(gz_bytes: bytes) -> tuple[list[str], list[int]]:
-    """An object's header, and the line on which each chunk of its records ends. Raises if any part is damaged."""
-    reader = csv.reader(_lines(gz_bytes), strict=True)
-    header, ends = None, []
-    while chunk := list(islice(reader, RECORDS_PER_CHUNK)):
-        header = header or chunk[0] or BLANK_RECORD
-        if any(len(record or BLANK_RECORD) != len(header) for record in chunk):
+def _checked_chunks(gz_bytes: bytes) -> Iterator[tuple[list[str], list[list[str]], int]]:
+    """For each chunk the object's header, the records, and the line on which they end. Raises where it meets damage."""
+    reader, header = csv.reader(_lines(gz_bytes), strict=True), None
+    while chunk := [record or BLANK_RECORD for record in islice(reader, RECORDS_PER_CHUNK)]:
+        header = header or chunk[0]
+        if set(map(len, chunk)) != {len(header)}:
             raise csv.Error("a record is not as wide as the header")
-        ends.append(reader.line_num)
+        yield header, chunk, reader.line_num
     if header is None:
         raise csv.Error("the object has no header")
-    return header, ends
+
+
+def _chunk_records(path: str, gz_bytes: bytes) -> list[dict]:
+    """The chunks of an object that is small enough to be held whole, and so is inflated and parsed only once."""
+    try:
+        return [
+            {"object_path": path, "header": header, "first_record_no": index * RECORDS_PER_CHUNK, "records": records}
+            for index, (header, records, _) in enumerate(_checked_chunks(gz_bytes))
+        ]
+    except DAMAGE as error:
+        return [{"object_path": path, "problem": _problem(error), "records": []}]
 
 
 def _chunk_texts(path: str, gz_bytes: bytes) -> Iterator[dict]:
     """An object's chunks, or one row with its problem. Nothing is given out before the whole object proved sound."""
     try:
-        header, ends = _check(gz_bytes)
+        (header, *_), ends = zip(*((header, end) for header, _, end in _checked_chunks(gz_bytes)))
     except DAMAGE as error:
         yield {"object_path": path, "problem": _problem(error), "text": ""}
         return
@@ -122,6 +131,19 @@ def _each_object(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes
             yield path.as_py(), gz_bytes.as_py()
 
 
+def _read_whole(objects: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(sys.maxsize)
+    rows, held = [], 0
+    for path, gz_bytes in _each_object(objects):
+        rows += _chunk_records(path, gz_bytes)
+        held += len(gz_bytes)
+        if held >= LARGE_OBJECT_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, CHUNK)
+            rows, held = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, CHUNK)
+
+
 def _cut(objects: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(sys.maxsize)
     rows, held = [], 0
@@ -155,7 +177,7 @@ def read_chunks(objects: DataFrame) -> DataFrame:
     """
     objects = objects.select("object_path", "gz_bytes")
     is_large, schema = F.length("gz_bytes") > LARGE_OBJECT_BYTES, from_arrow_schema(CHUNK)
-    small = spread(objects.where(~is_large)).mapInArrow(lambda batches: _parse(_cut(batches)), schema)
+    small = spread(objects.where(~is_large)).mapInArrow(_read_whole, schema)
     texts = objects.where(is_large).mapInArrow(_cut, from_arrow_schema(CHUNK_TEXT))
     dealt = texts.repartition(task_count(objects.sparkSession), "object_path", "first_record_no")
     return small.unionByName(dealt.mapInArrow(_parse, schema))

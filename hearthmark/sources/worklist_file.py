@@ -11,16 +11,19 @@ from hearthmark.sources.versions import VersionedFolder
 
 ENCODING = "ISO-8859-1"
 
+# On a local disk Hadoop keeps a checksum beside each file, and would take any edit for damage.
+WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def write_worklist(worklist: DataFrame, folder: VersionedFolder) -> None:
     """Publish the worklist. Lines that the encoding cannot hold go to a quarantine instead of being altered."""
     fits = fits_latin1(F.concat_ws("", *(name for name, kind in worklist.dtypes if kind == "string")))
     with folder.new_version() as version:
-        write_csv(worklist.where(fits), version.path_of("worklist"), encoding=ENCODING)
+        write_csv(worklist.where(fits).orderBy("line_no"), version.path_of("worklist"), encoding=ENCODING)
         version.write(quarantine=worklist.where(~fits))
 
 
 def read_worklist(folder: VersionedFolder) -> DataFrame:
-    """The worklist that was last published whole."""
+    """The worklist that was last published whole, with whatever edits its files have had since."""
     schema = StructType.fromDDL(TABLES["city_log"])
-    return read_csv(folder.spark, folder.current().path_of("worklist"), schema, encoding=ENCODING)
+    return read_csv(folder.spark, folder.current().path_of("worklist"), schema, encoding=ENCODING, **WITHOUT_CHECKSUMS)

@@ -2,14 +2,12 @@
 
 import gzip
 import hashlib
-import json
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
 
-from hearthmark.operators import flatten
 from hearthmark.plans import landing
 from hearthmark.plans.common_sql import PAGES
 from hearthmark.sources.objects import LARGE_OBJECT_BYTES
@@ -79,12 +77,14 @@ def test_the_compiled_table_has_every_column_and_a_quarantine(spark, awkward_dir
     assert_same_rows(version.read("quarantine"), [(path, problem) for path, (_, problem) in UNREADABLE.items()])
 
 
-def test_names_beyond_the_column_limit_are_kept_as_json(spark, tables, out_dir, monkeypatch):
-    monkeypatch.setattr(flatten, "MAX_COLUMNS", 1)
-    tables.add("landed_objects", [landed("sold/a", "price,rare\n1,x\n"), landed("sold/b", "price\n2\n")])
-    landing.compile_raw_table(spark, tables.path, out_dir)
-    compiled = published(spark, out_dir).read("compiled").collect()
-    assert {row.price: json.loads(row.other_cells) for row in compiled} == {"1": {"rare": "x"}, "2": {}}
+def test_each_of_1500_names_becomes_a_typed_column(spark, tables, out_dir):
+    names = [*(f"extra{n}" for n in range(1500)), "price"]
+    tables.add("landed_objects", [landed("sold/a", f"{','.join(names)},zone\n{','.join(map(str, range(1501)))},x\n")])
+    landing.compile_raw_table(spark, tables.path, f"{out_dir}/raw")
+    landing.infer_column_types(spark, tables.path, f"{out_dir}/typed")
+    raw, typed = (published(spark, f"{out_dir}/{job}").read(name).first() for job, name in (("raw", "compiled"), ("typed", "sold")))
+    assert [raw[name] for name in names] == list(map(str, range(1501)))
+    assert [typed[name] for name in (*names, "zone")] == [*range(1501), "x"]
 
 
 def test_column_types(spark, any_dir, out_dir):
@@ -154,6 +154,14 @@ def test_recollected_cities_replace_stored_ones_also_on_a_rerun(spark, any_dir,
         assert_same_rows(landing.replace_recollected_cities(spark, any_dir, out_dir), expected)
 
 
+def test_objects_that_land_between_runs_reach_the_store(spark, tables, out_dir):
+    tables.add("api_responses", []).add("landed_objects", [landed(f"sold/AA-{c}.tgz", "price\n1\n") for c in ("Elm", "Oak")])
+    landing.replace_recollected_cities(spark, tables.path, out_dir)
+    tables.add("landed_objects", [landed(f"sold/AA-{city}.tgz", "price\n1\n2\n") for city in ("Fir", "elm")])
+    expected = [("AA-ELM", "kept", 3, 3), ("AA-FIR", "kept", 2, 2), ("AA-OAK", "kept", 1, 1)]
+    assert_same_rows(landing.replace_recollected_cities(spark, tables.path, out_dir), expected)
+
+
 def test_the_streamed_table_holds_each_record_once(spark, any_dir):
     groups = defaultdict(list)
     for cells in compiled_records(any_dir).values():

@@ -18,6 +18,7 @@ from hearthmark.operators.splits import split_by_stratum, with_contiguous_folds,
 from hearthmark.plans import listings, listings_sql, preparation, preparation_sql
 from hearthmark.plans.common_sql import SPLIT_HOMES
 from hearthmark.schemas import FEATURES, MEASURES
+from hearthmark.sources.csv_files import read_csv
 from hearthmark.sources.tables import read_table, small_table
 from tests.plain_objects import compiled_records, number, readable_objects
 from tests.samples import START, listing, response, sold_body, worklist_line
@@ -181,7 +182,10 @@ def test_sets_from_the_collectors_own_store(spark, tables, out_dir):
 
 def test_the_sets_survive_csv_exactly(spark, small_data_dir, out_dir):
     written = preparation.scale_features(spark, small_data_dir, out_dir)
-    assert rows_of(preparation.export_sets_as_csv(spark, small_data_dir, sets_dir=out_dir)) == rows_of(written)
+    assert rows_of(preparation.export_sets_as_csv(spark, small_data_dir, out_dir, out_dir)) == rows_of(written)
+    for split in ("train", "test"):
+        exported = read_csv(spark, published(spark, f"{out_dir}/csv").path_of(split), written.schema)
+        assert rows_of(exported) == rows_of(written.where(f"split = '{split}'"))
 
 
 def test_one_citys_pages(spark, tables):
