@@ -182,7 +182,8 @@ class _Fit:
     fold: int
     settings: BoostedTrees
     shards: Shards
-    trees: list[Forest] | None
+    keeps_trees: bool
+    trees: list[Forest] = field(default_factory=list)
     errors: np.ndarray = field(default_factory=lambda: np.zeros((0, 2)))
     newer_trees: list[Forest] = field(default_factory=list)
     grown: int = 0
@@ -219,7 +220,7 @@ class _Fit:
     def _end_tree(self, tree: Forest) -> None:
         self.newer_trees.append(tree)
         self.grown, self.nodes = self.grown + 1, self.nodes + len(tree.value)
-        if self.trees is not None:
+        if self.keeps_trees:
             if self.nodes > MAX_MODEL_ENTRIES:
                 raise ValueError(f"The model has outgrown {MAX_MODEL_ENTRIES:,} nodes; lower its depth or its rounds.")
             self.trees.append(tree)
@@ -232,7 +233,7 @@ class _Fit:
 
 
 def _bin_features(shards: Shards) -> np.ndarray:
-    """Replace the features with their bins, from counts over all rows that any fit trains on. Returns the thresholds."""
+    """Replace the features with their bins, from counts over all rows that are trained on. Returns the thresholds."""
     width, is_folded = len(shards.features), shards.fits > 1
     found = shards.exchange(
         width,
@@ -298,8 +299,8 @@ class SharedBoosting:
     def add(self, trials: Sequence[BoostedTrees]) -> None:
         """Let these settings take part from the next step on."""
         for settings in trials:
-            names = [(len(self._trials), fold) for fold in range(self._shards.fits)]
-            self._trials.append([_Fit(*name, settings, self._shards, [] if self._keep_models else None) for name in names])
+            trial, folds = len(self._trials), range(self._shards.fits)
+            self._trials.append([_Fit(trial, fold, settings, self._shards, self._keep_models) for fold in folds])
             self._going.append(self._trials[-1])
 
     def run(self, rounds: float = math.inf) -> list[BoostingRun]:

@@ -60,7 +60,8 @@ def with_price_range(
     is_total = (F.grouping("state_code") == 1).alias("is_total")
     errors = materialize(sales.rollup("state_code").agg(is_total, F.count("*").alias("sales"), margins))
     basis = F.struct(F.when(F.col("is_total"), "all_states").otherwise("state").alias("name"), "sales", "margins")
-    by_state = errors.where(~F.col("is_total") & (F.col("sales") >= least_sales)).select("state_code", basis.alias("basis"))
+    by_state = errors.where(~F.col("is_total") & (F.col("sales") >= least_sales))
+    by_state = by_state.select("state_code", basis.alias("basis"))
     overall = errors.where("is_total").select(basis).scalar()
 
     based = lookup(priced, by_state, ["state_code"]).withColumn("basis", F.coalesce("basis", overall))

@@ -200,7 +200,7 @@ class DenseNetwork(Regressor):
     def _train_shard(
         self, sizes: Sequence[int], work: Sequence[tuple], epochs: range, steps: int, shard: Shard
     ) -> Sums:
-        """Per fit: the state after ``epochs`` and the weights after each, times the rows; the errors of those before."""
+        """Per fit: the new state and each epoch's weights, times the rows; and the errors of the unmeasured epochs."""
         states, trails, errors = [], [], []
         for fit, state, unmeasured, mean, deviation in work:
             y, trains = (shard.y - mean) / deviation, shard.fold != fit

@@ -55,7 +55,8 @@ class FeatureMap(NamedTuple):
             x = x.clip(-self.input_limit, self.input_limit) / math.sqrt(width)
             x = np.column_stack([x, np.full(len(x), math.sqrt(self.offset))])
             terms = list(combinations_with_replacement(range(width + 1), POLYNOMIAL_DEGREE))
-            orders = [math.factorial(len(term)) / math.prod(map(math.factorial, Counter(term).values())) for term in terms]
+            repeats = [math.prod(map(math.factorial, Counter(term).values())) for term in terms]
+            orders = math.factorial(POLYNOMIAL_DEGREE) / np.array(repeats)
             return math.prod(x[:, factor] for factor in np.array(terms).T) * np.sqrt(orders)
         if self.kernel == "rbf":
             angles = np.einsum("rf,fk->rk", x, self.frequencies)
@@ -114,8 +115,8 @@ def _next_coefficients(current: Sequence[Solution], index: int, sums: np.ndarray
 class SupportVectorRegressor(Regressor):
     """Minimises half the squared weights plus ``c`` times the summed errors beyond ``epsilon``.
 
-    The radial kernel is matched to within about 1 / sqrt(2 * ``frequencies``). The polynomial one has an ``offset``, and
-    holds its inputs within ``input_limit`` deviations, as a cube would blow a typing error up into an absurd price.
+    The radial kernel is matched to within about 1 / sqrt(2 * ``frequencies``). The polynomial one has an ``offset``,
+    and holds its inputs within ``input_limit`` deviations, as a cube would blow a typing error up into an absurd price.
     Fitting ends when a pass lowers the cost by less than the share ``tolerance``, or with a warning at ``max_passes``.
     """
 
@@ -172,11 +173,11 @@ class SupportVectorRegressor(Regressor):
             if not (unsettled := improving):
                 break
         else:
-            logger.warning("%d support-vector fits have not converged within %d passes.", len(unsettled), self.max_passes)
+            logger.warning("%d support-vector fits have not converged in %d passes.", len(unsettled), self.max_passes)
         return solutions
 
     def _shard_sums(self, feature_map: FeatureMap, current: Sequence[Solution], shard: Shard) -> Iterator[tuple]:
-        """For each fit: its loss, its held-out squared error, and its weighted normal equations as an upper triangle."""
+        """For each fit: its loss, its held-out squared error, and the upper half of its normal equations."""
         size = len(current[0].coefficients)
         upper = np.triu(np.ones((size, size), bool))
         sums = np.zeros((len(current), 2 + size + upper.sum()))

@@ -1,10 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
 In each round every node takes the name of the node that comes first in a hashed order, among those that some batch of
-edges connects it with, and the edges are renamed to match. The graph loses a fixed share of its nodes per round whatever
-its shape, so even one long chain takes only logarithmically many rounds. A round is an aggregation with map-side
-combining and two many-to-one joins, whose hot keys adaptive execution splits: no task has to hold a component, or all
-the neighbours of a node.
+edges connects it with, and the edges are renamed to match. The graph loses a fixed share of its nodes per round
+whatever its shape, so even one long chain takes only logarithmically many rounds. A round is an aggregation with
+map-side combining and two many-to-one joins, whose hot keys adaptive execution splits: no task has to hold a component,
+or all the neighbours of a node.
 """
 
 from collections.abc import Iterator

@@ -6,7 +6,7 @@ tie everything together, and are guessed and checked instead:
 
 - The id of a new account depends on all earlier sign-ups. A pass uses the ids that the pass before it arrived at.
 - A value may be wanted by a third of all forms. Only the first in line for it are swept. The others *wait*, and are
-  refused by a join if the sweep shows it taken at their turn. The first of those for which it is free enter the next pass.
+  refused by a join if the sweep shows it taken at their turn. The first for which it is free enter the next pass.
 
 A pass that confirms its guesses is exact, by induction over the queue, and each other pass corrects the earliest error.
 """
@@ -143,7 +143,8 @@ def judge_in_order(forms: DataFrame, users: DataFrame) -> DataFrame:
     queue = stage(with_running(forms, [], FORM_ORDER, turn=sum_before(F.lit(1))))
     stored, highest_id = _stored_events(queue, users), users.agg(F.max("user_id")).first()[0] or 0
     old_ids = stored.dropna(subset="user_id").select("turn", "user_id")
-    guessed = stage(_admitting(_with_accounts(queue.withColumn("waits", F.lit(True)), old_ids), queue.where(is_valid_form())))
+    guessed = _with_accounts(queue.withColumn("waits", F.lit(True)), old_ids)
+    guessed = stage(_admitting(guessed, queue.where(is_valid_form())))
     for number in count(1):
         open_forms = guessed.where(is_valid_form()).dropna(subset="account")
         swept = _sweep(open_forms.where("NOT waits").select(*EVENT).union(stored.select(*EVENT)))
@@ -152,7 +153,8 @@ def judge_in_order(forms: DataFrame, users: DataFrame) -> DataFrame:
         created = swept.where(F.col("outcome") == CREATED).select("turn")
         new_ids = with_running(created, [], ["turn"], earlier=sum_before(F.lit(1)))
         ids = stage(old_ids.union(new_ids.select("turn", F.col("earlier") + highest_id + 1)))
-        checked, hopeful = _with_accounts(guessed.withColumnRenamed("account", "guess"), ids), waiting.where("outcome IS NULL")
+        checked = _with_accounts(guessed.withColumnRenamed("account", "guess"), ids)
+        hopeful = waiting.where("outcome IS NULL")
         if checked.where("account IS DISTINCT FROM guess").isEmpty() and hopeful.isEmpty():
             logger.info("The queue of forms was settled in %d passes.", number)
             break

@@ -32,8 +32,8 @@ def resale_links(homes: DataFrame, most_sales: int, most_factor: float) -> DataF
     """Per state and two months: how many ``pairs`` of successive sales link them, and their summed log ``change``.
 
     A property's sales within one month are averaged first, so its window has at most a row per calendar month. An id
-    with over ``most_sales`` is a placeholder for many houses, and a price that moves by more than ``most_factor`` either
-    way is a typing error. Neither makes a pair.
+    with over ``most_sales`` is a placeholder for many houses, and a price that moves by more than ``most_factor``
+    either way is a typing error. Neither makes a pair.
     """
     sales = homes.dropna(subset=["state_code", "property_id", "sold_on"])
     monthly = sales.groupBy("state_code", "property_id", F.trunc("sold_on", "month").alias("resold")).agg(
@@ -78,8 +78,8 @@ def _solve_index(links: pd.DataFrame) -> pd.DataFrame:
 def price_index(links: DataFrame) -> DataFrame:
     """Each state's monthly repeat-sales index (Bailey, Muth and Nourse, 1963), from :func:`resale_links`.
 
-    It covers the largest set of months that chains of resales connect, and the first of these is 100. Other months, such
-    as those of a stray pair from long ago, have no index. A state is solved from its sums per two months, whose number
-    depends on the calendar and not on how many sales the state has.
+    It covers the largest set of months that chains of resales connect, and the first of these is 100. Other months,
+    such as those of a stray pair from long ago, have no index. A state is solved from its sums per two months, whose
+    number depends on the calendar and not on how many sales the state has.
     """
     return links.groupBy("state_code").applyInPandas(_solve_index, INDEX_SCHEMA)

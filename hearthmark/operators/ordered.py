@@ -16,6 +16,8 @@ from hearthmark.sources.workspace import materialize, partition_count
 
 Order = Sequence[Column | str]
 
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 class Running(NamedTuple):
     """An aggregate of ``value`` over a group's earlier rows (or all its rows), and how two partial results merge."""
@@ -103,8 +105,12 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place`` from 1.
 
-    Spark applies such a limit in every map task before it shuffles, so a hot group never reaches one task whole.
+    Spark applies a small limit in every map task before it shuffles, and for a larger one the rows are cut into ranges.
+    Either way a hot group never reaches one task whole.
     """
+    if count > int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        earlier = with_running(rows, keys, order, place=sum_before(F.lit(1))).where(F.col("place") < count)
+        return earlier.withColumn("place", (F.col("place") + 1).cast("int"))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 

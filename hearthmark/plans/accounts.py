@@ -48,7 +48,8 @@ def apply_account_forms(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     output = job_output(spark, out_dir, "accounts")
     forms = _apply_new_forms(data_dir, output, accounts.REGISTER, accounts.UPDATE)
-    written = _users(spark, data_dir, output.path).selectExpr("user_id", "username AS final_username", "email AS final_email")
+    users = _users(spark, data_dir, output.path)
+    written = users.selectExpr("user_id", "username AS final_username", "email AS final_email")
     finals = forms.selectExpr("form_id", "outcome", "account_id AS user_id").join(written, "user_id", "left")
     return finals.select("form_id", "outcome", *written.columns)
 

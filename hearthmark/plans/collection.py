@@ -108,9 +108,10 @@ def collect(
     run_time: datetime = DEFAULT_RUN_TIME,
     override_budget: bool = False,
 ) -> CollectionRun:
-    """:func:`run_collection` on the stored responses, going on from the last run's worklist and any new stored lines."""
+    """:func:`run_collection` on the stored responses, from the last run's worklist and any new stored lines."""
     output, responses = job_output(spark, out_dir, "collection"), read_table(spark, data_dir, "api_responses")
-    return run_collection(_load_worklist(spark, data_dir, output.path), responses, output, api, run_time, override_budget)
+    lines = _load_worklist(spark, data_dir, output.path)
+    return run_collection(lines, responses, output, api, run_time, override_budget)
 
 
 def run_from_file(

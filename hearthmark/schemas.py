@@ -10,7 +10,8 @@ TABLES = {
         lot_size STRUCT<size: DOUBLE, units: STRING>, building_size STRUCT<size: DOUBLE, units: STRING>, beds DOUBLE,
         address STRUCT<line: STRING, city: STRING, state_code: STRING, lon: DOUBLE, lat: DOUBLE>,
         list_price DOUBLE, tags ARRAY<STRING>, collected_at TIMESTAMP""",
-    "sale_history": "sale_id BIGINT, property_id BIGINT, prop_type STRING, state_code STRING, sold_on DATE, price DOUBLE",
+    "sale_history": """
+        sale_id BIGINT, property_id BIGINT, prop_type STRING, state_code STRING, sold_on DATE, price DOUBLE""",
     "api_responses": """
         response_id BIGINT, api STRING, state_code STRING, city STRING, page_offset INT, fetched_at TIMESTAMP,
         requests_remaining INT, body STRING""",

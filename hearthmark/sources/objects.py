@@ -230,7 +230,7 @@ def reland_objects(objects: DataFrame, target_dir: str) -> DataFrame:
 
     The copies are made by the tasks that compute the manifest. Making one twice does no harm, so tasks may be retried.
     """
-    uri = qualified_uri(objects.sparkSession, target_dir).replace("s3a://", "s3://", 1)
+    uri = qualified_uri(objects.sparkSession, target_dir)
 
     def reland(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(uri)

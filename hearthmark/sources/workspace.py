@@ -35,9 +35,9 @@ def locate(spark: SparkSession, path: str):
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as a full URI, which means the same on every machine."""
+    """``path`` as a full URI, which means the same on every machine and which Arrow's file systems take."""
     files, location = locate(spark, path)
-    return files.makeQualified(location).toUri().toASCIIString()
+    return files.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
 def partition_count(rows: DataFrame) -> int:

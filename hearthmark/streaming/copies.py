@@ -1,22 +1,21 @@
 """Recognising rows that a stream has delivered before."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def drop_copies(stream: DataFrame, key: str) -> DataFrame:
     """Only the first row to arrive with each non-null ``key``, however late the others come.
 
     Unlike its batch form, a streaming ``dropDuplicates`` shuffles all rows before it drops any, so a key that is
-    delivered very often would flood one task. The copies within each Arrow batch are therefore dropped first.
+    delivered very often would flood one task. The copies within each Arrow batch are therefore dropped first,
+    for which only the keys leave the JVM.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].dictionary_encode().indices, return_index=True)
-            yield batch if len(firsts) == len(batch) else batch.take(firsts)
+    def is_first(keys: pa.Array) -> pa.Array:
+        _, firsts = np.unique(keys.dictionary_encode().indices, return_index=True)
+        return pa.array(np.bincount(firsts, minlength=len(keys)) > 0)
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    return stream.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(key)).dropDuplicates([key])

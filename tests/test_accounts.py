@@ -122,7 +122,9 @@ def test_names_change_hands_among_old_and_new_accounts_over_two_runs(spark, tabl
         )
         for number in range(300)
     ]
-    tables.add("app_users", [user(n, ["wanted", None, f"name{n // 6}"][min(n - 1, 2)], f"{n}@mail.test") for n in range(1, 21)])
+    tables.add(
+        "app_users", [user(n, ["wanted", None, f"name{n // 6}"][min(n - 1, 2)], f"{n}@mail.test") for n in range(1, 21)]
+    )
     for delivery in (forms[:200], forms[150:]):
         result = accounts.apply_account_forms(spark, tables.add("account_forms", delivery).path, out_dir)
         assert_same_rows(result, both_kinds_one_by_one(tables.path))
@@ -134,7 +136,9 @@ def test_names_change_hands_among_old_and_new_accounts_over_two_runs(spark, tabl
 def test_a_late_form_moves_no_id_and_a_new_account_can_be_updated(spark, tables, out_dir):
     tables.add("app_users", [user(1, "old", "old@mail.test")]).add("account_forms", [form(5, "ann", "ann@mail.test")])
     accounts.register_accounts(spark, tables.path, out_dir)
-    tables.add("account_forms", [form(1, "bob", "bob@mail.test"), form(9, "anna", "ann@mail.test", "update", user_id=2)])
+    tables.add(
+        "account_forms", [form(1, "bob", "bob@mail.test"), form(9, "anna", "ann@mail.test", "update", user_id=2)]
+    )
     accounts.register_accounts(spark, tables.path, out_dir)
     updated = accounts.update_accounts(spark, tables.path, users_dir=out_dir)
     assert rows_of(updated.select("user_id", "username")) == [(1, "old"), (2, "anna"), (3, "bob")]

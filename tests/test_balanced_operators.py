@@ -70,6 +70,12 @@ def test_top_rows_are_limited_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in plan_of(top_rows(skewed[1], ["key"], ["id"], 3))
 
 
+def test_a_limit_too_large_for_the_map_side_gives_the_same_rows_from_ranges(spark, skewed, many_partitions):
+    expected = top_rows(skewed[1], ["key"], [F.desc("id")], 50).collect()
+    with configured(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "10"}):
+        assert_same_rows(top_rows(skewed[1], ["key"], [F.desc("id")], 50), expected)
+
+
 def test_medians_are_exact(spark, many_partitions):
     draw = random.Random(3)
     groups = {
@@ -95,7 +101,9 @@ def test_every_range_gets_a_task_of_its_own(skewed, many_partitions):
 
 
 def test_components_of_chains_and_stars_take_few_rounds_even_edge_by_edge(spark, nothing_is_small, monkeypatch):
-    edges = [*((n, n + 1) for n in range(1000)), *((-1, -n) for n in range(2, 1000)), (5000, 5001), (7000, 7000), (1, None)]
+    edges = [
+        *((n, n + 1) for n in range(1000)), *((-1, -n) for n in range(2, 1000)), (5000, 5001), (7000, 7000), (1, None)
+    ]
     rounds, new_names = [], components._new_names
     monkeypatch.setattr(components, "_new_names", lambda *given: rounds.append(1) or new_names(*given))
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):

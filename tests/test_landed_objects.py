@@ -82,7 +82,11 @@ def test_each_of_1500_names_becomes_a_typed_column(spark, tables, out_dir):
     tables.add("landed_objects", [landed("sold/a", f"{','.join(names)},zone\n{','.join(map(str, range(1501)))},x\n")])
     landing.compile_raw_table(spark, tables.path, f"{out_dir}/raw")
     landing.infer_column_types(spark, tables.path, f"{out_dir}/typed")
-    raw, typed = (published(spark, f"{out_dir}/{job}").read(name).first() for job, name in (("raw", "compiled"), ("typed", "sold")))
+    raw, typed = (
+        published(spark, f"{out_dir}/{job}").read(name).first() for job, name in (
+            ("raw", "compiled"), ("typed", "sold")
+        )
+    )
     assert [raw[name] for name in names] == list(map(str, range(1501)))
     assert [typed[name] for name in (*names, "zone")] == [*range(1501), "x"]
 
@@ -155,7 +159,9 @@ def test_recollected_cities_replace_stored_ones_also_on_a_rerun(spark, any_dir,
 
 
 def test_objects_that_land_between_runs_reach_the_store(spark, tables, out_dir):
-    tables.add("api_responses", []).add("landed_objects", [landed(f"sold/AA-{c}.tgz", "price\n1\n") for c in ("Elm", "Oak")])
+    tables.add("api_responses", []).add(
+        "landed_objects", [landed(f"sold/AA-{c}.tgz", "price\n1\n") for c in ("Elm", "Oak")]
+    )
     landing.replace_recollected_cities(spark, tables.path, out_dir)
     tables.add("landed_objects", [landed(f"sold/AA-{city}.tgz", "price\n1\n2\n") for city in ("Fir", "elm")])
     expected = [("AA-ELM", "kept", 3, 3), ("AA-FIR", "kept", 2, 2), ("AA-OAK", "kept", 1, 1)]
