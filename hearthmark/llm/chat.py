@@ -5,6 +5,7 @@ mask, so every reply is trained on exactly once, with exactly the context in whi
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ class ChatTemplate:
         controls = self.control_strings
         if len(self.escape) != 1 or any(len(control) < 2 or self.escape in control for control in controls):
             raise ValueError("The escape must be one character, and control strings two or more others.")
-        if any(b.startswith(a[at:]) or a.startswith(b, at) for a in controls for b in controls for at in range(1, len(a))):
+        tails = [control[at:] for control in controls for at in range(1, len(control))]
+        if any(control.startswith(tail) or tail.startswith(control) for tail, control in product(tails, controls)):
             raise ValueError("No control string may begin inside another, or a text could complete one with a marker.")
 
     @property
@@ -97,7 +99,8 @@ def expand_replies(
         whole = F.concat(template.header(turn.role), template.escaped(turn.text), F.lit(template.turn_end))
         return F.struct(turn.role.alias("role"), whole.alias("text"))
 
-    conversations = turns.groupBy("conv_id").agg(F.transform(F.sort_array(F.collect_list(turn)), rendered).alias("turns"))
+    in_order = F.sort_array(F.collect_list(turn))
+    conversations = turns.groupBy("conv_id").agg(F.transform(in_order, rendered).alias("turns"))
     is_reply, is_whole = F.col("role") == trained_role, F.col("index") == F.size("turns") - 1
     targets = conversations.select("*", F.posexplode("turns.role").alias("index", "role"))
     markup = F.length(template.header(F.lit(trained_role))) + len(template.turn_end)

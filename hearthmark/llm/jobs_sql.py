@@ -23,13 +23,15 @@ FROM documents"""
 QUALITY_COUNTS = rf"""
 WITH parts AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS} AS words,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')]
+            AS lines
     FROM documents),
 windows AS (
     SELECT doc_id, start, count(*) OVER (PARTITION BY doc_id, words[start : start + 4]) AS times
     FROM parts, unnest(range(1, len(words) - 3)) AS starts(start)),
 repeated AS (
-    SELECT doc_id, count(DISTINCT start + step) AS n FROM windows, range(5) AS steps(step) WHERE times > 1 GROUP BY doc_id)
+    SELECT doc_id, count(DISTINCT start + step) AS n
+    FROM windows, range(5) AS steps(step) WHERE times > 1 GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, ''), '')) AS word_chars,
     len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
     coalesce(n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed

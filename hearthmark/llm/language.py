@@ -98,7 +98,7 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class MixtureSettings:
-    """A language may change every ``stretch_bytes``. Each costs ``penalty`` times the logarithm of the text's length."""
+    """A language may change every ``stretch_bytes``. Each costs ``penalty`` times the log of the text's length."""
 
     stretch_bytes: int = 64
     penalty: float = 1.0
@@ -153,7 +153,9 @@ def _verdicts(texts: pa.Array, model: LanguageModel, settings: MixtureSettings)
         yield model.languages[present[0]], min(1.0, belief[present[0]]), mixture
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, settings: MixtureSettings = MixtureSettings()) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, settings: MixtureSettings = MixtureSettings()
+) -> DataFrame:
     """Add, or replace, the struct ``language``, which is inferred from the whole ``text`` and from nothing else.
 
     Its ``mixture`` lists ``(lang, share)``, the largest share first and ties alphabetically. ``lang_pred`` is the first

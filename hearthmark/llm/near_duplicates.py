@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from hearthmark.llm.set_join import similar_sets
 from hearthmark.llm.tables import or_empty
@@ -73,7 +74,8 @@ class Resemblance:
 
 def _identity() -> Column:
     """Tells documents apart even where ids repeat. Unlike its fields, a struct is never null."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(or_empty()).alias("hash")).alias("identity")
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64(or_empty()).alias("hash")).alias("identity")
 
 
 def _named_sets(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -99,7 +101,7 @@ def _named_sets(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _members(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Each document as a ``node`` with its set. One of each set that may resemble another has ``tokens`` and ``home``."""
+    """Each document as a ``node``. One of each set that may resemble another has its ``tokens`` and ``home``."""
     blocks = block_count(docs.sparkSession, docs.agg(F.sum(F.octet_length(or_empty()))).first()[0] or 0)
     # Texts with the same set must meet. The other members are only passed on, and may go anywhere.
     place = F.xxhash64("set_id", F.when(F.col("text").isNull(), F.col("identity")))
@@ -125,8 +127,8 @@ def _members(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
         members = block.select(["identity", "set_id", "size"]).append_column("home", pa.array(homes, pa.int64()))
         return members.append_column("tokens", pa.array(tokens, pa.list_(pa.int64())))
 
-    schema = rows.selectExpr("identity", "set_id", "size", "bigint(NULL) AS home", "CAST(NULL AS ARRAY<LONG>) AS tokens")
-    members = with_corpus_tally(rows, blocks, lambda block: distinct_sets(block)[1], finish, schema.schema)
+    schema = rows.select("identity", "set_id", "size").schema.add("home", "long").add("tokens", ArrayType(LongType()))
+    members = with_corpus_tally(rows, blocks, lambda block: distinct_sets(block)[1], finish, schema)
     return stage(members.withColumn("node", F.monotonically_increasing_id()))
 
 

@@ -58,7 +58,8 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
         self.separator = self._ids(SEPARATOR)
-        word_ids = np.concatenate([self._ids(word.decode()) for word in _split_words(pa.array([WORD_PROBE]))[0].to_pylist()])
+        words, _ = _split_words(pa.array([WORD_PROBE]))
+        word_ids = np.concatenate([self._ids(word.decode()) for word in words.to_pylist()])
         drops_spaces = len(self._ids(f" {SEPARATOR}  ")) == len(self.separator) == 1
         self.by_word = drops_spaces and np.array_equal(self._ids(WORD_PROBE), word_ids)
 

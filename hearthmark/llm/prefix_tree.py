@@ -1,8 +1,8 @@
 """A trie of ordered sets that many sets probe at once for Jaccard similarity.
 
 Sets that begin alike share a path, so a probe's overlap with that beginning is counted once for all of them. A probe
-leaves a subtree as soon as its overlap so far, plus the most that can still follow, falls short of what the smallest set
-there would need. Runs of tokens without a branch form one edge, and are matched 64 at a time as bits.
+leaves a subtree as soon as its overlap so far, plus the most that can still follow, falls short of what the smallest
+set there would need. Runs of tokens without a branch form one edge, and are matched 64 at a time as bits.
 """
 
 from collections.abc import Iterator, Sequence

@@ -110,9 +110,10 @@ def _text_counts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     axes = [f"x{axis}" for axis in range(len(FEATURES))]
+    is_repetitive = f"100 * n_repeat_words > {rules.most_repeated_percent} * n_words"
     vectors = materialize(_text_counts(docs, rules)).selectExpr(
         "*",
-        f"n_words < {rules.least_words} OR 100 * n_repeat_words > {rules.most_repeated_percent} * n_words AS base_failed",
+        f"n_words < {rules.least_words} OR {is_repetitive} AS base_failed",
         *(f"{feature} AS {axis}" for feature, axis in zip(FEATURES, axes)),
     )
     # Copies count once, so that a flood of one text cannot become the norm of its group.

@@ -65,7 +65,8 @@ class _Units(NamedTuple):
         cuts = np.union1d(words.firsts, breaks if rules.unit == "line" else breaks[1:][np.diff(breaks) == 0])
         is_long = np.diff(cuts) >= rules.least_unit_words
         starts, ends = cuts[:-1][is_long], cuts[1:][is_long]
-        halves = b"".join(xxhash.xxh3_128_digest(hashes[start:end]) for start, end in zip(starts.tolist(), ends.tolist()))
+        spans = zip(starts.tolist(), ends.tolist())
+        halves = b"".join(xxhash.xxh3_128_digest(hashes[start:end]) for start, end in spans)
         if not (width := rules.passage_words):
             return cls(starts, ends, starts[:0], np.frombuffer(halves, "<u8"))
         words_left = np.repeat(words.firsts[1:], np.diff(words.firsts)) - np.arange(len(hashes))
@@ -149,10 +150,10 @@ def _without_repeats(docs: DataFrame, rules: RepeatRules, rank: Column | str) ->
 def find_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules(), rank: Column | str = "doc_id") -> DataFrame:
     """For each row ``doc_id``, the ``text`` that remains, and the ranges of the original text that were ``removed``.
 
-    ``n_repeated_units`` and ``n_passage_words`` say why. The earliest occurrence is the one in the document of the least
-    ``rank``, an integer or a time, and within a document the first; a text that repeats itself shrinks to one period.
-    Null ranks come last, and ties are broken by a hash of the text. Of repeated rows one keeps its text. A null or
-    empty text stays as it is, no text is too long, other columns are ignored, and no rows give no rows.
+    ``n_repeated_units`` and ``n_passage_words`` say why. The earliest occurrence is the one in the document of the
+    least ``rank``, an integer or a time, and within a document the first; a text that repeats itself shrinks to one
+    period. Null ranks come last, and ties are broken by a hash of the text. Of repeated rows one keeps its text. A null
+    or empty text stays as it is, no text is too long, other columns are ignored, and no rows give no rows.
     """
     ranked = docs.select("doc_id", "text", (F.col(rank) if isinstance(rank, str) else rank).alias("rank"))
     found = _without_repeats(ranked, rules, "rank")

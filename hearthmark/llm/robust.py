@@ -85,11 +85,11 @@ class RobustCovariance:
         counts = vectors.select("group", F.posexplode(cells).alias("axis", "x")).groupBy("group", "axis", "x").count()
         shares = counts.selectExpr(
             "*",
-            "count / sum(count) OVER (PARTITION BY group, axis) AS share",
-            "2 * sum(count) OVER (PARTITION BY group, axis ORDER BY x) >= sum(count) OVER (PARTITION BY group, axis) AS high",
-        )
+            "sum(count) OVER (PARTITION BY group, axis) AS size",
+            "sum(count) OVER (PARTITION BY group, axis ORDER BY x) AS reached",
+        ).withColumn("share", F.col("count") / F.col("size"))
         axes = shares.groupBy("group", "axis").agg(
-            F.expr("min(x) FILTER (WHERE high) AS median"),
+            F.expr("min(x) FILTER (WHERE 2 * reached >= size) AS median"),
             F.expr("sum(share * x) AS mean"),
             F.expr("sum(share * x * x) - pow(sum(share * x), 2) AS variance"),
         )
@@ -100,8 +100,9 @@ class RobustCovariance:
             roots = [f"{spreads[i] if i == j else '0D'} AS root{i}_{j}" for i, j in self._cells]
             return f"struct('{centre}' AS start, double('inf') AS log_det, {', '.join(means + roots)})"
 
-        groups = axes.groupBy("group").agg(F.expr("sort_array(collect_list(struct(axis, median, mean, variance))) AS axes"))
-        return groups.selectExpr("group", f"inline(array({start('median', '0D')}, {start('mean', 'axes[{}].variance')}))")
+        groups = axes.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("axes"))
+        starts = start("median", "0D"), start("mean", "axes[{}].variance")
+        return groups.selectExpr("group", f"inline(array({', '.join(starts)}))")
 
     def _inner_moments(self, scored: DataFrame) -> DataFrame:
         """The means of the coordinates and of their products over the nearest ``support`` of each group."""

@@ -119,7 +119,8 @@ def _spans_of(text: str, test: EfficiencyTest, encoding: tiktoken.Encoding) -> l
     return sorted(spans, key=lambda span: span.start)
 
 
-def _from_spans(docs: DataFrame, test: EfficiencyTest, result: Callable[[str, list[Span]], object], kind: str) -> Column:
+def _from_spans(docs: DataFrame, test: EfficiencyTest, result: Callable, kind: str) -> Column:
+    """A column of type ``kind``: the ``result`` of each text and its spans."""
     encoding = once_per_worker(docs.sparkSession, _encoding, read_ranks(test.ranks_path))
     hint = "|".join(shape.hint() for shape in (*SHAPES.values(), test.candidate))
 

@@ -46,7 +46,8 @@ def _visits(sets: DataFrame, threshold: Fraction, tree_tokens: int) -> DataFrame
     stored = sets.select(*outline, "home", _prefix(2 * threshold / (1 + threshold))).where(F.size("prefix") > 0)
     crowded = materialize(stored.groupBy("home").agg(_parts(tree_tokens)).where("parts > 1"))
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    stored = materialize(stored.join(crowded, "home", "left").withColumn("tree", F.xxhash64("home", part)).drop("parts"))
+    tree = F.xxhash64("home", part).alias("tree")
+    stored = materialize(stored.join(crowded, "home", "left").select(*stored.columns, tree))
 
     rank = F.struct("size", "node")
     header = _entries(stored).groupBy("token", "tree").agg(F.min(rank).alias("least"), F.max("rest").alias("longest"))

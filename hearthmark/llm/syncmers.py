@@ -43,7 +43,7 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class ClosedSyncmers:
-    """Anchors of ``k`` code points, chosen by inner substrings of ``s``. About 2 in ``k - s + 1`` positions have one."""
+    """Anchors of ``k`` code points, chosen by inner substrings of ``s``. About 2 in ``k - s + 1`` k-mers are one."""
 
     k: int = 32
     s: int = 4

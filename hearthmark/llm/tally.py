@@ -1,9 +1,9 @@
 """Telling blocks of documents how often, and where first, the whole corpus has each of their digests.
 
-There is a digest for nearly every word, so a row for each would make a shuffle many times as large as the corpus. Instead
-a block counts its own digests, and sends them to their buckets as packed arrays. A bucket adds up all blocks' counts and
-answers with one byte per digest, in the order in which it was asked. The texts are shuffled once, into the blocks. A
-digest that a third of all documents have costs one entry per block, so no bucket can grow hot.
+There is a digest for nearly every word, so a row for each would make a shuffle many times as large as the corpus.
+Instead a block counts its own digests, and sends them to their buckets as packed arrays. A bucket adds up all blocks'
+counts and answers with one byte per digest, in the order in which it was asked. The texts are shuffled once, into the
+blocks. A digest that a third of all documents have costs one entry per block, so no bucket can grow hot.
 """
 
 import math
@@ -77,9 +77,10 @@ def _answers(questions: pa.Table) -> pa.Table:
     starts, lengths = _runs(digests[order])
     blocks = np.repeat(questions["block"].to_numpy(), np.diff(offsets))[order]
     magnitudes = np.log2(np.add.reduceat(counts[order], starts, dtype=np.int64)).astype(np.uint8)
+    is_later = blocks > np.repeat(np.minimum.reduceat(blocks, starts), lengths)
     answers = np.empty(len(order), np.uint8)
-    answers[order] = np.repeat(magnitudes, lengths) << 1 | (blocks > np.repeat(np.minimum.reduceat(blocks, starts), lengths))
-    return pa.table({"block": questions["block"], "bucket": questions["bucket"], "answers": cut_bytes(answers, offsets)})
+    answers[order] = np.repeat(magnitudes, lengths) << 1 | is_later
+    return questions.select(["block", "bucket"]).append_column("answers", cut_bytes(answers, offsets))
 
 
 def _tally(digests: np.ndarray, answers: pa.Table) -> Tally:

@@ -4,8 +4,8 @@ Records are range-sorted by address into shards of even size, and one task strea
 by compressed size. The same pages and settings give the same files byte for byte, however the input is partitioned.
 
 A file is written under a temporary name and renamed when complete, to a name that includes its own digest. So a task
-that runs twice produces the same file twice, and nothing else is ever replaced. The manifest is committed last, and only
-the files that it lists belong to the archive. Executors reach the folder through Arrow's file systems.
+that runs twice produces the same file twice, and nothing else is ever replaced. The manifest is committed last, and
+only the files that it lists belong to the archive. Executors reach the folder through Arrow's file systems.
 """
 
 import gzip
@@ -31,7 +31,8 @@ from hearthmark.llm.workers import BATCH_BYTES, limit_batches
 from hearthmark.sources.versions import VersionedFolder
 from hearthmark.sources.workspace import materialize, qualified_uri
 
-MANIFEST = "file STRING, shard INT, part INT, n_records LONG, n_bytes LONG, sha256 STRING, first_url STRING, last_url STRING"
+MANIFEST = """
+    file STRING, shard INT, part INT, n_records LONG, n_bytes LONG, sha256 STRING, first_url STRING, last_url STRING"""
 RECORDS = """
     page_id LONG, payload_bytes LONG, payload_digest STRING, record_type STRING, refers_to LONG, url STRING,
     payload BINARY, file STRING"""
@@ -93,7 +94,8 @@ def _write_shard(shard: int, rows: Iterable[dict], uri: str, settings: ArchiveSe
     members, part = _members(rows, settings), 0
     page, member = next(members)
     while page:
-        temporary, opening = f"{folder}/_{uuid.uuid4().hex}.open", settings.member(info_record(page.record_id, settings.date))
+        temporary = f"{folder}/_{uuid.uuid4().hex}.open"
+        opening = settings.member(info_record(page.record_id, settings.date))
         entry = {"shard": shard, "part": part, "n_records": 0, "first_url": page.url}
         digest = hashlib.sha256(opening)
         with files.open_output_stream(temporary, compression=None, buffer_size=1 << 20) as out:

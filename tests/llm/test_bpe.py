@@ -44,7 +44,9 @@ def test_the_tree_merges_the_leftmost_pair_of_least_rank(piece, tokens):
 def test_odd_texts_encode_like_the_library_and_decode_to_themselves(spark, codec, packed):
     scripts = "".join(f"a{chr(point)}1 " for point in range(0x800))
     texts = [*ODD_TEXTS, scripts, "<|endoftext|>  we'll  \n\n  x", prose(1, 30_000), "twice", "twice"]
-    docs = with_clashing_columns(documents(spark, [(None, text) for text in texts])).withColumn("ids", codec.encode("text"))
+    docs = with_clashing_columns(documents(spark, [(None, text) for text in texts])).withColumn(
+        "ids", codec.encode("text")
+    )
     expected = [(text, packed(text), (text or "").encode()) for text in texts]
     assert rows_of(docs.select("text", "ids", codec.decode("ids"))) == rows_of(expected)
     assert docs.limit(0).select(codec.decode("ids")).collect() == []
@@ -67,4 +69,6 @@ def test_the_job_digests_every_document(spark, small_data_dir, packed):
         digests = (hashlib.sha256(data).hexdigest() for data in (packed(doc["text"]), doc["text"].encode()))
         return doc["doc_id"], len(packed(doc["text"])) // 4, *digests
 
-    assert rows_of(jobs.encode_documents(spark, small_data_dir)) == rows_of(map(row, stored(small_data_dir, "documents")))
+    assert rows_of(jobs.encode_documents(spark, small_data_dir)) == rows_of(
+        map(row, stored(small_data_dir, "documents"))
+    )

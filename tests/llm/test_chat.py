@@ -49,7 +49,9 @@ def test_nulls_ties_and_repeated_rows(spark):
     masks = examples.selectExpr("conv_id", "n_turns", "loss_end - loss_start")
     assert rows_of(masks) == [(None, 4, 0), (None, 5, 0), (None, 6, 0)]
     whole = examples.where("is_whole").select(TEMPLATE.turns_of(F.col("text"))).first()[0]
-    assert list(map(tuple, whole)) == [("", ""), ("user", "a"), ("user", "b"), *[("assistant", "")] * 2, ("user", "last")]
+    assert list(map(tuple, whole)) == [
+        ("", ""), ("user", "a"), ("user", "b"), *[("assistant", "")] * 2, ("user", "last")
+    ]
 
 
 def test_one_shuffle_no_python_and_no_rows(spark):

@@ -50,7 +50,8 @@ def test_proportions_are_recovered_and_no_language_is_added_for_nothing(spark, m
     for found, own in zip(verdicts(spark, model, [" ".join(own.values()) for own in parts]), parts):
         shares = {lang: len(part.encode()) / len("".join(own.values()).encode()) for lang, part in own.items()}
         assert dict(found.mixture) == pytest.approx({lang: x for lang, x in shares.items() if x > 0.01}, abs=0.02)
-        assert found.lang_pred == max(shares, key=shares.get) and found.score == pytest.approx(max(shares.values()), abs=0.03)
+        assert found.lang_pred == max(shares, key=shares.get)
+        assert found.score == pytest.approx(max(shares.values()), abs=0.03)
 
 
 def test_a_verdict_does_not_depend_on_the_neighbouring_rows(spark, model):

@@ -43,7 +43,9 @@ def test_the_tree_finds_exactly_the_similar_sets(stored, probes, threshold):
         return shared >= threshold * (a.size + b.size - shared)
 
     stored, probes = built(stored), built(probes)
-    found = sorted((member, probe) for member, matches in PrefixTree(stored).search(probes, threshold) for probe in matches)
+    found = sorted(
+        (member, probe) for member, matches in PrefixTree(stored).search(probes, threshold) for probe in matches
+    )
     assert found == [(i, j) for i, a in enumerate(stored) for j, b in enumerate(probes) if is_similar(a, b)]
 
 
@@ -68,7 +70,9 @@ def test_clusters_chains_and_boilerplate(spark, nothing_is_small, resemblance):
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
-    texts = [" ".join(f"{name}{n}" for n in range(size)) for name, size in [("a", 20), ("a", 17), ("b", 100), ("b", 84)]]
+    texts = [
+        " ".join(f"{name}{n}" for n in range(size)) for name, size in [("a", 20), ("a", 17), ("b", 100), ("b", 84)]
+    ]
     linked = link_documents(documents(spark, enumerate(texts)), Resemblance(1, 0.85))
     assert rows_of(linked) == [(0, 20, 0, 1), (1, 17, 0, 1), (2, 100, 2, 0), (3, 84, 3, 0)]
 

@@ -35,7 +35,9 @@ def test_estimates_ignore_a_third_of_outliers_and_rest_on_their_own_nearest_half
     draw = np.random.default_rng(0)
     truths = {"a": ([0, 0], [[1, 0.8], [0.8, 1]]), "b": ([5, -3], [[4, -1], [-1, 0.5]])}
     points = {
-        group: np.vstack([draw.multivariate_normal(mean, spread, 2000), draw.normal(np.add(mean, (9, -9)), 0.5, (1000, 2))])
+        group: np.vstack(
+            [draw.multivariate_normal(mean, spread, 2000), draw.normal(np.add(mean, (9, -9)), 0.5, (1000, 2))]
+        )
         for group, (mean, spread) in truths.items()
     }
     table = pd.concat(pd.DataFrame(x, columns=["x0", "x1"]).assign(group=group) for group, x in points.items())
@@ -57,7 +59,8 @@ def test_an_unsettled_estimate_is_reported(spark, caplog):
 
 def test_counts_of_odd_texts(spark):
     passage = prose(1, 7)
-    texts = [*ODD_TEXTS, "a " * 6, "a " * 5, f"{passage} x {passage}\n \n \n#<\n#<\n#<\r", f"{prose(2, 30_000)} {passage}" * 2]
+    lines, long = f"{passage} x {passage}\n \n \n#<\n#<\n#<\r", f"{prose(2, 30_000)} {passage}"
+    texts = [*ODD_TEXTS, "a " * 6, "a " * 5, lines, long * 2]
     judged = judge_quality(documents(spark, enumerate(texts)), QualityRules(groups=()))
     expected = [(doc_id, *plain_counts(text), False) for doc_id, text in enumerate(texts)]
     assert rows_of(judged.select("doc_id", *COUNTS, "base_failed", "kept")) == rows_of(expected)

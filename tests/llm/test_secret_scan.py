@@ -30,7 +30,9 @@ def efficiency():
 
 
 def plain_spans(text: str) -> list[tuple]:
-    matches = [(kind, *m.span(g)) for kind, rule, g, n in PLAIN_RULES for m in re.finditer(rule, text) if len(m[g]) >= n]
+    matches = [
+        (kind, *m.span(g)) for kind, rule, g, n in PLAIN_RULES for m in re.finditer(rule, text) if len(m[g]) >= n
+    ]
     return sorted(matches, key=lambda span: span[1])
 
 
@@ -39,7 +41,9 @@ def spans_by_text(spark, efficiency, texts) -> dict:
     return {row.text: list(map(tuple, row.secrets)) for row in found.collect()}
 
 
-@given(st.lists(st.sampled_from(["toKen", "ſecret", "api_key", "=", ": ", "'", "AKIA", "0123456", "abcdef", "XYZ", "é "])))
+@given(
+    st.lists(st.sampled_from(["toKen", "ſecret", "api_key", "=", ": ", "'", "AKIA", "0123456", "abcdef", "XYZ", "é "]))
+)
 def test_shapes_match_first_and_drop_short_matches_afterwards(parts):
     text = "".join(parts)
     for kind, shape in SHAPES.items():

@@ -27,7 +27,9 @@ def test_anchors_are_the_kmers_whose_least_smer_is_at_an_edge(spark, k, s):
     text = f"{prose(1, 80)} 語🙂 {'z' * 50} {prose(1, 30)}"
     points = np.array(list(map(ord, text)), np.uint64)
     inner = [over_windows(points[at : at + s], s)[0] for at in range(len(text) - s + 1)]
-    closed = [at for at in range(len(text) - k + 1) if min(inner[at : at + k - s + 1]) in (inner[at], inner[at + k - s])]
+    closed = [
+        at for at in range(len(text) - k + 1) if min(inner[at : at + k - s + 1]) in (inner[at], inner[at + k - s])
+    ]
     anchors = anchors_by_text(spark, [text], ClosedSyncmers(k, s))[text]
     assert anchors["position"].tolist() == closed and np.diff(closed).max() <= k - s
     named = {(text[at : at + k], anchor) for anchor, at in anchors.tolist()}

@@ -41,7 +41,9 @@ def members(data: bytes):
 
 def test_odd_pages_read_back(spark, nothing_is_small, out_dir):
     tricky, long = "é\r\n\r\nWARC/1.1\r\n\x00🙂", prose(1, 200_000)
-    rows = [(1, "a", tricky), (3, "b é\r\nX: y", tricky), (None, "c", tricky), (4, None, None), (5, "", ""), (6, "d", long)]
+    rows = [
+        (1, "a", tricky), (3, "b é\r\nX: y", tricky), (None, "c", tricky), (4, None, None), (5, "", ""), (6, "d", long)
+    ]
     write_warc(with_clashing_columns(pages(spark, [*rows, rows[0], rows[1], (6, "d", "other")])), out_dir, SMALL_FILES)
 
     def record(page_id, url, text, refers_to=None):
@@ -60,14 +62,17 @@ def test_files_are_sorted_rolled_listed_and_the_same_on_any_partitioning(spark,
     write_warc(pages(spark, reversed(SITE), 7), str(tmp_path / "two"), SMALL_FILES)
     files = archives(tmp_path / "one")
     assert files == archives(tmp_path / "two") and len(files) > 6 and max(map(len, files.values())) <= 4000
-    assert {row.file: row.sha256 for row in manifest} == {name: hashlib.sha256(x).hexdigest() for name, x in files.items()}
+    assert {row.file: row.sha256 for row in manifest} == {
+        name: hashlib.sha256(x).hexdigest() for name, x in files.items()
+    }
     assert {row.shard for row in manifest} == {0, 1, 2} and not list((tmp_path / "one").glob("*.open"))
 
     targets = []
     for member in (member for data in files.values() for member in members(data)):
         head, _, rest = member.partition(b"\r\n\r\n")
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        assert int(fields["Content-Length"]) == len(rest) - 4 and fields["WARC-Block-Digest"] == f"sha1:{sha1(rest[:-4])}"
+        assert int(fields["Content-Length"]) == len(rest) - 4
+        assert fields["WARC-Block-Digest"] == f"sha1:{sha1(rest[:-4])}"
         targets += [fields["WARC-Target-URI"]] if fields["WARC-Type"] != "warcinfo" else []
     assert targets == sorted(url for _, url, _ in SITE)
 
