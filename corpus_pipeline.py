@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage is a function of ``(spark, docs, sf_dir)``. All but the last return documents. Each result is written as
-Parquet to the shared folder and read again by the next stage, so a lost executor never costs more than one stage's work.
+Parquet to the shared folder and read again by the next stage, so a lost executor never costs more than one stage's
+work.
 """
 
 from pyspark.sql import DataFrame, SparkSession
