@@ -132,7 +132,7 @@ class Shards:
 
         All of that is merged per topic on the executors, and only what they ``conclude`` from it is collected.
         """
-        tasks, senders = max(self._blocks.context.defaultParallelism, self.count), self.count
+        tasks, senders = 2 * self.count, self.count
         told = self._blocks.flatMap(lambda block: (((topic, block[0]), part) for topic, part in tell(Shard(*block))))
         while senders > SUMS_PER_TASK:
             senders = math.ceil(senders / SUMS_PER_TASK)

@@ -13,7 +13,6 @@ SETTINGS = {
     # Spark frees a checkpoint once no DataFrame refers to it, which keeps long training jobs from filling the folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training runs thousands of short jobs. These cut the fixed cost of planning and of starting each.
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
