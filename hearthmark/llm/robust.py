@@ -28,6 +28,9 @@ RING_RATIO = 1.05
 INNERMOST_RING = 1e-6
 CELLS_PER_SPREAD = 8
 
+# The rings of a group take some hundred times the room of its estimates, so this gives a task tens of megabytes.
+ESTIMATE_BYTES_PER_TASK = 128 << 10
+
 
 def chi_square_share(value: float, degrees: int) -> float:
     """The distribution function of chi-square, from the series of the incomplete gamma function."""
@@ -147,10 +150,11 @@ class RobustCovariance:
         """One row per ``group``: its ``size``, ``mean<i>``, ``root<i>_<j>``, ``log_det`` and ``converged``."""
         vectors = materialize(vectors)
         estimates = LookupTable.of(self._starts(vectors), ["group"])
+        # Every step leaves two rows per group, so the size that was measured at the start holds throughout.
+        tasks = estimates.size // ESTIMATE_BYTES_PER_TASK + 1
         for _ in range(self.max_steps):
             moments = self._inner_moments(self.with_distance(estimates.join_to(vectors, "inner")))
-            # Every step leaves two rows per group, so the size that was measured at the start still holds.
-            estimates = replace(estimates, table=materialize(self._estimates(moments)))
+            estimates = replace(estimates, table=materialize(self._estimates(moments).coalesce(tasks)))
             if estimates.table.agg(F.count_if(~F.col("converged"))).first()[0] == 0:
                 break
         else:
