@@ -13,8 +13,8 @@ import sys
 import uuid
 import zlib
 from collections import deque
-from collections.abc import Iterator
-from itertools import islice, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import count, islice, pairwise
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,7 +29,6 @@ BAD_GZIP, BAD_TEXT, BAD_CSV, RELANDED = "bad_gzip", "bad_text", "bad_csv", "rela
 LEGACY_SUFFIX, TRUE_SUFFIX = ".tgz", ".csv.gz"
 
 RECORDS_PER_CHUNK = 1024
-CHUNKS_PER_BATCH = 32
 READ_BYTES = 1 << 20
 LARGE_OBJECT_BYTES = 256 << 10
 MAX_FILE_NAME_BYTES = 240
@@ -40,7 +39,7 @@ CHUNK_HEAD = {
     "header": pa.list_(pa.string()),
     "first_record_no": pa.int64(),
 }
-CHUNK_TEXT = pa.schema({**CHUNK_HEAD, "text": pa.string()})
+PIECE = pa.schema({**CHUNK_HEAD, "gz_bytes": pa.binary()})
 CHUNK = pa.schema({**CHUNK_HEAD, "records": pa.list_(pa.list_(pa.string()))})
 MANIFEST = pa.schema(
     {
@@ -101,86 +100,77 @@ def _checked_chunks(gz_bytes: bytes) -> Iterator[tuple[list[str], list[list[str]
         raise csv.Error("the object has no header")
 
 
-def _chunk_records(path: str, gz_bytes: bytes) -> list[dict]:
-    """The chunks of an object that is small enough to be held whole, and so is inflated and parsed only once."""
-    try:
-        return [
-            {"object_path": path, "header": header, "first_record_no": index * RECORDS_PER_CHUNK, "records": records}
-            for index, (header, records, _) in enumerate(_checked_chunks(gz_bytes))
-        ]
-    except DAMAGE as error:
-        return [{"object_path": path, "problem": _problem(error), "records": []}]
-
-
-def _chunk_texts(path: str, gz_bytes: bytes) -> Iterator[dict]:
-    """An object's chunks, or one row with its problem. Nothing is given out before the whole object proved sound."""
+def _pieces(path: str, gz_bytes: bytes) -> Iterator[dict]:
+    """A small object as it is. A large one as a gzip for each chunk, but only after all of it has proved sound."""
+    if len(gz_bytes) <= LARGE_OBJECT_BYTES:
+        yield {"object_path": path, "first_record_no": 0, "gz_bytes": gz_bytes}
+        return
     try:
         (header, *_), ends = zip(*((header, end) for header, _, end in _checked_chunks(gz_bytes)))
     except DAMAGE as error:
-        yield {"object_path": path, "problem": _problem(error), "text": ""}
+        yield {"object_path": path, "problem": _problem(error), "gz_bytes": b""}
         return
     lines = _lines(gz_bytes)
     for index, (start, end) in enumerate(pairwise([0, *ends])):
-        text = "".join(islice(lines, end - start))
-        yield {"object_path": path, "header": header, "first_record_no": index * RECORDS_PER_CHUNK, "text": text}
+        packed = gzip.compress("".join(islice(lines, end - start)).encode(), compresslevel=1, mtime=0)
+        yield {"object_path": path, "header": header, "first_record_no": index * RECORDS_PER_CHUNK, "gz_bytes": packed}
+
+
+def _chunks(piece: dict) -> list[dict]:
+    """The chunks of a piece, or one row with its problem. Only a whole object has no header beside its bytes."""
+    if piece["problem"]:
+        return [{**piece, "records": []}]
+    try:
+        checked = list(_checked_chunks(piece["gz_bytes"]))
+    except DAMAGE as error:
+        return [{"object_path": piece["object_path"], "problem": _problem(error), "records": []}]
+    return [
+        {**piece, "header": piece["header"] or header, "first_record_no": first, "records": records}
+        for first, (header, records, _) in zip(count(piece["first_record_no"], RECORDS_PER_CHUNK), checked)
+    ]
 
 
-def _each_object(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+def _each_object(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
         for path, gz_bytes in zip(batch["object_path"], batch["gz_bytes"], strict=True):
-            yield path.as_py(), gz_bytes.as_py()
+            yield path.as_py(), gz_bytes.as_py() or b""
 
 
-def _read_whole(objects: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(sys.maxsize)
-    rows, held = [], 0
-    for path, gz_bytes in _each_object(objects):
-        rows += _chunk_records(path, gz_bytes)
-        held += len(gz_bytes)
+def _in_runs(pieces: Iterable[dict]) -> Iterator[list[dict]]:
+    """Consecutive pieces that are together small enough to be held inflated."""
+    run, held = [], 0
+    for piece in pieces:
+        run.append(piece)
+        held += len(piece["object_path"]) + len(piece["gz_bytes"])
         if held >= LARGE_OBJECT_BYTES:
-            yield pa.RecordBatch.from_pylist(rows, CHUNK)
-            rows, held = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows, CHUNK)
+            yield run
+            run, held = [], 0
+    if run:
+        yield run
 
 
 def _cut(objects: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(sys.maxsize)
-    rows, held = [], 0
-    for path, gz_bytes in _each_object(objects):
-        for row in _chunk_texts(path, gz_bytes):
-            rows.append(row)
-            held += len(path) + len(row["text"])
-            if held >= READ_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, CHUNK_TEXT)
-                rows, held = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows, CHUNK_TEXT)
-
-
-def _parse(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for run in _in_runs(piece for found in _each_object(objects) for piece in _pieces(*found)):
+        yield pa.RecordBatch.from_pylist(run, PIECE)
+
+
+def _parse(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(sys.maxsize)
-    for batch in chunks:
-        for start in range(0, len(batch), CHUNKS_PER_BATCH):
-            part = batch.slice(start, CHUNKS_PER_BATCH).to_pydict()
-            readers = (csv.reader(io.StringIO(text, newline="")) for text in part.pop("text"))
-            records = [[record or BLANK_RECORD for record in reader] for reader in readers]
-            yield pa.RecordBatch.from_pydict({**part, "records": records}, CHUNK)
+    for run in _in_runs(piece for batch in pieces for piece in batch.to_pylist()):
+        yield pa.RecordBatch.from_pylist([chunk for piece in run for chunk in _chunks(piece)], CHUNK)
 
 
 def read_chunks(objects: DataFrame) -> DataFrame:
     """Cut each readable object into chunks of records, each with the object's own header (see ``CHUNK``).
 
-    The header is also record 0. An unreadable object gives a single row that names its ``problem``. A gzip stream can
-    only be inflated from its start, so one task checks a large object and cuts its text; the chunks are then dealt over
-    the cluster to be split into cells.
+    The header is also record 0. An unreadable object gives a single row that names its ``problem``. The objects are
+    scanned once and dealt over the cluster still compressed, so a small one is inflated and parsed just once. A gzip
+    stream can only be inflated from its start, so the task that scans a large object checks it and cuts it into pieces.
     """
-    objects = objects.select("object_path", "gz_bytes")
-    is_large, schema = F.length("gz_bytes") > LARGE_OBJECT_BYTES, from_arrow_schema(CHUNK)
-    small = spread(objects.where(~is_large)).mapInArrow(_read_whole, schema)
-    texts = objects.where(is_large).mapInArrow(_cut, from_arrow_schema(CHUNK_TEXT))
-    dealt = texts.repartition(task_count(objects.sparkSession), "object_path", "first_record_no")
-    return small.unionByName(dealt.mapInArrow(_parse, schema))
+    pieces = objects.select("object_path", "gz_bytes").mapInArrow(_cut, from_arrow_schema(PIECE))
+    dealt = pieces.repartition(task_count(objects.sparkSession), "object_path", "first_record_no")
+    return dealt.mapInArrow(_parse, from_arrow_schema(CHUNK))
 
 
 def _measure_content(gz_bytes: bytes) -> dict:

@@ -7,14 +7,16 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearthmark.plans import landing
 from hearthmark.plans.common_sql import PAGES
-from hearthmark.sources.objects import LARGE_OBJECT_BYTES
+from hearthmark.sources.objects import LARGE_OBJECT_BYTES, RECORDS_PER_CHUNK, read_chunks
+from hearthmark.sources.tables import read_table
 from hearthmark.streaming.collection import stream_landed_objects
 from tests.plain_objects import cleaned, compiled_records, number, readable_objects
 from tests.samples import landed, response, sold_body
-from tests.support import assert_same_rows, published, rows_of, run_sql, stored
+from tests.support import assert_same_rows, plan_of, published, rows_of, run_sql, stored
 
 # Content that is made up, and damaged on purpose, for the tests.
 LARGE = "property_id,remarks\n" + "".join(f"{n},{random.Random(n).randbytes(100).hex()}\n" for n in range(3000))
@@ -62,6 +64,17 @@ def test_verbatim_records(spark, any_dir):
     assert_same_rows(landing.read_objects_verbatim(spark, any_dir), expected)
 
 
+def test_objects_are_scanned_once_and_a_large_one_is_parsed_by_many_tasks(spark, tables):
+    # One made-up column, so that a piece may begin with a blank line or with a cell that spans lines.
+    cells = [("", "a\r\nb", random.Random(n).randbytes(100).hex())[n % 3] for n in range(12 * RECORDS_PER_CHUNK)]
+    large = landed("sold/AA-Large.tgz", "remarks\n" + "".join(f'"{cell}"\n' if cell else "\n" for cell in cells))
+    chunks = read_chunks(read_table(spark, tables.add("landed_objects", [large]).path, "landed_objects"))
+    assert len(large["gz_bytes"]) > LARGE_OBJECT_BYTES and plan_of(chunks).count("FileScan") == 1
+    placed = sorted(chunks.select("first_record_no", F.spark_partition_id(), "header", "records").collect())
+    assert len({task for _, task, _, _ in placed}) > 3 and all(row.header == ["remarks"] for row in placed)
+    assert [cell for row in placed for (cell,) in row.records] == ["remarks", *cells]
+
+
 def test_compiled_records(spark, any_dir):
     shown = "property_id prop_type price year_built beds lot_size.size address.city address.state_code remarks".split()
     expected = [(*place, *map(cells.get, shown), len(cells)) for place, cells in compiled_records(any_dir).items()]
