@@ -99,8 +99,8 @@ def prepare_sets(homes: DataFrame, features: Sequence[str] = FEATURES, drop_outl
     rows, preparation = fit_preparation(homes, features)
     if drop_outliers:
         filled = preparation.scaler.fill(rows)
-        scored = with_outlier_scores(filled.where(in_split(TRAIN)), features)
-        marked = scored.withColumn("split", F.when(F.col("is_outlier"), OUTLIER).otherwise(TRAIN))
-        rows = stage(marked.select(*filled.columns)).unionByName(filled.where(in_split(TEST)))
+        is_outlier = IsolationForest.fit(filled.where(in_split(TRAIN)), features).score() > OUTLIER_SCORE
+        split = F.when(in_split(TRAIN) & is_outlier, OUTLIER).otherwise(F.col("split"))
+        rows = stage(filled.withColumn("split", split))
         preparation = Preparation(preparation.states, preparation.scaler.rescaled_on(rows.where(in_split(TRAIN))))
     return PreparedSets(preparation.scaler.transform(rows), preparation)

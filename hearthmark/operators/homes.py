@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthmark.functions.numbers import finite, is_finite, or_zero, ratio_or
 from hearthmark.functions.text import fingerprint
 from hearthmark.operators.joins import lookup
-from hearthmark.operators.ordered import sum_before, with_running
+from hearthmark.operators.ordered import sum_before, summary_with_running
 from hearthmark.schemas import HOUSE_TYPE, MEASURES
 
 HOME_COLUMNS = ("state_code", *MEASURES, "price")
@@ -92,7 +92,7 @@ def total_rooms() -> Column:
 def number_states(homes: DataFrame) -> DataFrame:
     """``state_code`` and ``state_encoding``: the states numbered from 0 in order of their first home."""
     states = homes.groupBy("state_code").agg(F.min("row_id").alias("first_row"))
-    numbered = with_running(states, [], ["first_row"], position=sum_before(F.lit(1)))
+    numbered = summary_with_running(states, [], ["first_row"], position=sum_before(F.lit(1)))
     return numbered.select("state_code", F.col("position").cast("int").alias("state_encoding"))
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearthmark.sources.workspace import materialize
@@ -24,23 +24,25 @@ class LookupTable:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "LookupTable":
-        """Compute ``table`` and count its bytes. Spark's own estimate is a guess after any filter or aggregation."""
-        table = materialize(table)
-        return cls(table, keys, table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0)
+        """Compute ``table``, counting its bytes on the way. Spark's own estimate is a guess after any filter."""
+        written, size = Observation(), F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("size")
+        table = materialize(table.observe(written, size))
+        return cls(table, keys, written.get["size"] or 0)
 
-    def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Broadcast the table if it is small; otherwise shuffle both sides, with hot keys salted."""
+    def join_to(self, rows: DataFrame, how: str = "left", skewed: bool = True) -> DataFrame:
+        """Broadcast the table if it is small; otherwise shuffle both sides, with hot keys salted if ``skewed``."""
         if self.size <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
-        return salted_join(rows, self.table, self.keys, how)
+        return salted_join(rows, self.table, self.keys, how) if skewed else rows.join(self.table, list(self.keys), how)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", skewed: bool = True) -> DataFrame:
     """Join ``rows`` with a ``table`` that has at most one row per key. Null keys match nothing.
 
-    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Keys that identify the ``rows`` are not ``skewed``, and
+    saying so spares a large join the scan that counts them.
     """
-    return LookupTable.of(table, keys).join_to(rows, how)
+    return LookupTable.of(table, keys).join_to(rows, how, skewed)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -79,17 +79,35 @@ def _with_carried(ranged: DataFrame, keys: Sequence[str], columns: Mapping[str,
     return ranged.join(F.broadcast(totals.select(*piece, carried.alias("_carried"))), piece, "left")
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running) -> DataFrame:
-    """Add running aggregates per group of ``keys``. ``order`` must tell apart the rows of a group."""
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    carried = dict.fromkeys(columns, F.lit(None))
+def _stored_ranges(rows: DataFrame) -> DataFrame:
+    return materialize(rows.withColumn("_range", F.spark_partition_id()))
+
+
+def _over_ranges(ranged: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, Running]) -> DataFrame:
+    kept, carried = ranged.drop("_range").columns, dict.fromkeys(columns, F.lit(None))
     if (ranges := partition_count(ranged)) > 1:
         # Left to itself the window would hash the ranges, and give some tasks several of them and others none.
         ranged = _with_carried(ranged, keys, columns).repartitionById(ranges, "_range")
         carried = {name: F.col("_carried")[name] for name in columns}
     own_range = Window.partitionBy("_range", *keys).orderBy(*order)
     results = (running.result(own_range, carried[name]).alias(name) for name, running in columns.items())
-    return ranged.select(*rows.columns, *results)
+    return ranged.select(*kept, *results)
+
+
+def with_running(rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running) -> DataFrame:
+    """Add running aggregates per group of ``keys``. ``order`` must tell apart the rows of a group."""
+    return _over_ranges(_stored_ranges(rows.repartitionByRange(*keys, *order)), keys, order, columns)
+
+
+def summary_with_running(summary: DataFrame, keys: Sequence[str], order: Order, **columns: Running) -> DataFrame:
+    """Like :func:`with_running` for the result of an aggregation, which is computed once instead of twice.
+
+    A result that fills just one partition is a range already.
+    """
+    stored = _stored_ranges(summary)
+    if partition_count(stored) > 1:
+        return with_running(stored.drop("_range"), keys, order, **columns)
+    return _over_ranges(stored, keys, order, columns)
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -9,7 +9,7 @@ from hearthmark.functions.numbers import parse_number
 from hearthmark.functions.text import clean_cell, fingerprint
 from hearthmark.operators.flatten import cells_to_columns, distinct_names, flat_cell
 from hearthmark.operators.joins import lookup
-from hearthmark.operators.ordered import sum_before, with_running
+from hearthmark.operators.ordered import sum_before, summary_with_running
 from hearthmark.operators.responses import MEASURE_PATHS
 from hearthmark.sources.objects import read_chunks
 from hearthmark.sources.workspace import stage
@@ -143,9 +143,12 @@ def sale_columns(flat: DataFrame) -> list[Column]:
     return [*texts, *numbers]
 
 
-def with_row_ids(records: DataFrame) -> DataFrame:
-    """Add a unique ``row_id`` that rises with object path and record number. Only the objects are sorted for it."""
-    objects = records.groupBy("object_path").agg(F.max("record_no").alias("last"))
-    offsets = with_running(objects, [], ["object_path"], offset=sum_before(F.col("last"))).drop("last")
+def with_row_ids(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add a unique ``row_id`` that rises with object path and record number. Only the objects are sorted for it.
+
+    They are read from the ``stored`` table that the records come from, which needs none of the later steps.
+    """
+    objects = stored.groupBy("object_path").agg(F.max("record_no").alias("last"))
+    offsets = summary_with_running(objects, [], ["object_path"], offset=sum_before(F.col("last"))).drop("last")
     row_id = (F.col("offset") + F.col("record_no")).alias("row_id")
     return lookup(records, offsets, ["object_path"]).select(row_id, *records.columns)

@@ -48,7 +48,8 @@ class CollectionRun:
 
 def _land_cities(store: CsvCityStore, cities: DataFrame, outcomes: DataFrame, judged: DataFrame) -> None:
     """Replace ``cities`` in the store with the listings on their collected pages, a column for every field."""
-    chosen = lookup(judged, pages.collected_pages(outcomes).select("response_id"), ["response_id"], "left_semi")
+    collected = pages.collected_pages(outcomes).select("response_id")
+    chosen = lookup(judged, collected, ["response_id"], "left_semi", skewed=False)
     listings = stage(listing_cells(chosen, pages.LOGGED_PAGE))
     names = distinct_names(listings.select(F.explode(F.map_keys("cells"))))
     store.replace(cells_to_columns(listings, names), cities)

@@ -46,8 +46,8 @@ def load_homes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_split_homes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable homes, each with its ``split``."""
-    return split_by_stratum(load_homes(spark, data_dir))
+    """The usable homes, each with its ``split``, stored so that later scans need not draw it again."""
+    return stage(split_by_stratum(load_homes(spark, data_dir)))
 
 
 def load_model_sets(spark: SparkSession, data_dir: str) -> PreparedSets:

@@ -98,7 +98,7 @@ def reland_legacy_objects(
         version.write(manifest=reland_objects(objects, f"{output.path}/objects"))
         manifest = version.read("manifest")
         bad = manifest.where(F.col("status") != RELANDED).select("object_path", "status")
-        version.write(quarantine=lookup(objects, bad, ["object_path"], "inner"))
+        version.write(quarantine=lookup(objects, bad, ["object_path"], "inner", skewed=False))
     return manifest
 
 
@@ -139,7 +139,7 @@ def replace_recollected_cities(
     fresh_key = city_key(F.col("state_code"), F.col("city")).alias("city_key")
     fresh_pages = materialize(pages.collected_pages(pages.page_outcomes(judged)).select("response_id", fresh_key))
     fresh = fresh_pages.select("city_key", F.lit(True).alias("is_fresh")).distinct()
-    fresh_responses = lookup(judged, fresh_pages, ["response_id"], "inner")
+    fresh_responses = lookup(judged, fresh_pages, ["response_id"], "inner", skewed=False)
     store.replace(listing_cells(fresh_responses, ["city_key"]).drop("slot"), fresh)
     loads.publish(cities=before)
 

@@ -93,7 +93,8 @@ def publish_sets(sales: DataFrame, output: VersionedFolder, **further_tables: Da
     """
     judged = sales.withColumn("reason", rejection_reason())
     is_kept = F.col("reason") == KEPT
-    homes = split_by_stratum(with_label(with_row_ids(judged.where(is_kept))), identity=RECORD_ID)
+    kept = judged.where(is_kept)
+    homes = stage(with_label(with_row_ids(split_by_stratum(kept, identity=RECORD_ID), kept)))
     sets = prepare_sets(homes, drop_outliers=True)
 
     duplicates = judged.agg(F.lit("duplicate"), or_zero(F.sum(F.col("copies") - 1)))

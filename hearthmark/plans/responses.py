@@ -95,7 +95,7 @@ def recover_missed_pages(
     responses = of_api(read_table(spark, data_dir, "api_responses"), SOLD.api)
     judged = staged_responses(lookup(responses, missing, pages.LOGGED_PAGE, "left_semi"))
     reconciled = materialize(pages.reconcile_missed_pages(missing, pages.page_outcomes(judged)))
-    recovering = lookup(judged, reconciled.select("response_id").dropna(), ["response_id"], "left_semi")
+    recovering = lookup(judged, reconciled.select("response_id").dropna(), ["response_id"], "left_semi", skewed=False)
     job_output(spark, out_dir, "recovered-pages").publish(
         recovered=typed_listings(recovering),
         still_missing=reconciled.where(~pages.is_received()).select(*pages.LOGGED_PAGE, "attempts"),

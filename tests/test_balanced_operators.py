@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthmark.operators import components, joins
-from hearthmark.operators.ordered import max_before, min_before, sum_before, top_rows, with_position, with_running
+from hearthmark.operators.ordered import (
+    max_before,
+    min_before,
+    sum_before,
+    summary_with_running,
+    top_rows,
+    with_position,
+    with_running,
+)
 from hearthmark.operators.quantiles import aggregate_with_median
 from hearthmark.sources.tables import small_table
 from tests.support import assert_same_rows, configured, plan_of
@@ -32,6 +40,30 @@ def test_lookup_equals_a_plain_join(spark, skewed, monkeypatch, how, broadcast_b
     assert_same_rows(joins.lookup(skewed[1], table, ["key"], how), skewed[1].join(table, "key", how))
 
 
+def test_a_lookup_table_is_measured_in_the_job_that_stores_it(spark):
+    spark.sparkContext.setJobGroup("measuring", "measuring")
+    try:
+        table = joins.LookupTable.of(spark.range(100, 200, numPartitions=4), ["id"])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert table.size == 100 * len('{"id":100}')
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("measuring")) == 1
+
+
+def test_an_empty_lookup_table_has_no_size_and_matches_nothing(skewed):
+    rows, frame = skewed
+    for nothing in (frame.limit(0), frame.where("id < 0")):
+        table = joins.LookupTable.of(nothing.select("key").distinct(), ["key"])
+        assert table.size == 0 and table.join_to(frame, "left_anti").count() == len(rows)
+
+
+def test_a_large_lookup_by_unique_keys_is_not_salted(skewed, nothing_is_small):
+    rows, frame = skewed
+    found = joins.lookup(frame, frame.where("id < 50").select("id"), ["id"], "left_semi", skewed=False)
+    assert "_salt" not in plan_of(found) and "Broadcast" not in plan_of(found)
+    assert_same_rows(found.select(*frame.columns), rows[:50])
+
+
 def test_salting_deals_hot_and_null_keys_over_tasks(spark, skewed, many_partitions):
     table = small_table(spark, [("hot", 1)], "key STRING, found INT")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -40,8 +72,9 @@ def test_salting_deals_hot_and_null_keys_over_tasks(spark, skewed, many_partitio
     assert tasks["hot"] > 3 and tasks[None] > 3
 
 
+@pytest.mark.parametrize("add_running", [with_running, summary_with_running])
 @pytest.mark.parametrize("merge_ranges", ["false", "true"], ids=["many ranges", "one range"])
-def test_running_aggregates_carry_across_ranges(spark, skewed, merge_ranges):
+def test_running_aggregates_carry_across_ranges(spark, skewed, merge_ranges, add_running):
     rows, frame = skewed
     seen, expected = defaultdict(list), []
     for key, number, value in rows:
@@ -51,7 +84,7 @@ def test_running_aggregates_carry_across_ranges(spark, skewed, merge_ranges):
     value = F.col("value")
     columns = {"total": sum_before(value), "low": min_before(value), "high": max_before(value)}
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merge_ranges}):
-        assert_same_rows(with_running(frame, ["key"], ["id"], **columns), expected)
+        assert_same_rows(add_running(frame.distinct(), ["key"], ["id"], **columns), expected)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
