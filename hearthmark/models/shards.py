@@ -21,6 +21,7 @@ from hearthmark.sources.workspace import shared_folder
 
 MAX_SHARD_ROWS = 200_000
 SUMS_PER_TASK = 32
+TOPICS_PER_TASK = 10
 UPDATES_PER_CHECKPOINT = 10
 
 # Single precision halves the cache, and is ample for standardised features.
@@ -132,7 +133,8 @@ class Shards:
 
         All of that is merged per topic on the executors, and only what they ``conclude`` from it is collected.
         """
-        tasks, senders = 2 * self.count, self.count
+        busy_cores = min(self._blocks.context.defaultParallelism, topics // TOPICS_PER_TASK)
+        tasks, senders = max(2 * self.count, busy_cores), self.count
         told = self._blocks.flatMap(lambda block: (((topic, block[0]), part) for topic, part in tell(Shard(*block))))
         while senders > SUMS_PER_TASK:
             senders = math.ceil(senders / SUMS_PER_TASK)
