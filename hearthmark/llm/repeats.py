@@ -35,9 +35,10 @@ ORDER = ("unranked", "rank", "text_hash")
 class RepeatRules:
     """What is removed when it has occurred before.
 
-    A ``unit`` is a line, or a paragraph between blank lines. One of under ``least_unit_words`` recurs by chance, and
-    stays. A passage is more than ``passage_words`` words, across any breaks, of which every window of that many has
-    occurred before; None leaves passages alone.
+    A ``unit`` is a line, or a paragraph between blank lines. Short ones also recur by chance, so one that is k words
+    short of ``least_unit_words`` stays as long as the whole corpus has it fewer than 2ᵏ times; 1 spares none. A passage
+    is more than ``passage_words`` words, across any breaks, of which every window of that many has occurred before;
+    None leaves passages alone.
     """
 
     unit: Literal["line", "paragraph"] = "line"
@@ -63,8 +64,7 @@ class _Units(NamedTuple):
         hashes = words.hashes()
         breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
         cuts = np.union1d(words.firsts, breaks if rules.unit == "line" else breaks[1:][np.diff(breaks) == 0])
-        is_long = np.diff(cuts) >= rules.least_unit_words
-        starts, ends = cuts[:-1][is_long], cuts[1:][is_long]
+        starts, ends = cuts[:-1], cuts[1:]
         spans = zip(starts.tolist(), ends.tolist())
         halves = b"".join(xxhash.xxh3_128_digest(hashes[start:end]) for start, end in spans)
         if not (width := rules.passage_words):
@@ -98,10 +98,12 @@ def _cut(raw: bytes, starts: np.ndarray, ends: np.ndarray, doomed: np.ndarray) -
     return "".join(parts[::2]), list(zip(offsets[::2], offsets[1::2]))
 
 
-def _results(texts: pa.Array, units: _Units, seen: np.ndarray, rules: RepeatRules) -> Iterator[tuple]:
+def _results(texts: pa.Array, units: _Units, tally: Tally, rules: RepeatRules) -> Iterator[tuple]:
     # Each removal rests on two digests, a unit's halves or neighbouring windows, so one mistaken digest cuts nothing.
-    halves, windows = np.split(seen, [2 * len(units.starts)])
-    repeated, hits = halves[::2] & halves[1::2], units.windows[windows]
+    halves, windows = np.split(tally.seen_before, [2 * len(units.starts)])
+    magnitude = tally.magnitude[: len(halves)].reshape(-1, 2).min(axis=1)
+    beyond_chance = magnitude >= rules.least_unit_words - (units.ends - units.starts)
+    repeated, hits = halves[::2] & halves[1::2] & beyond_chance, units.windows[windows]
     passages = hits[:-1][np.diff(hits) == 1]
     words = Words.of(texts)
     in_passage = _covered(passages, passages + (rules.passage_words or 0) + 1, len(words.starts))
@@ -139,8 +141,9 @@ def _without_repeats(docs: DataFrame, rules: RepeatRules, rank: Column | str) ->
         block = block.sort_by([(name, "ascending") for name in ORDER])
         parts = [(texts, _Units.of(texts, rules)) for texts in texts_of(block)]
         digests = [units.digests for _, units in parts]
-        seen = np.split(tally(np.concatenate(digests)).seen_before, np.cumsum(list(map(len, digests))))
-        results = [result for part, own in zip(parts, seen) for result in _results(*part, own, rules)]
+        ends = np.cumsum(list(map(len, digests)))
+        tallies = map(Tally, *(np.split(field, ends) for field in tally(np.concatenate(digests))))
+        results = [result for part, own in zip(parts, tallies) for result in _results(*part, own, rules)]
         return pa.table({"row": block["row"], "result": pa.array(results, to_arrow_type(result_type))})
 
     schema = StructType().add(rows.schema["row"]).add("result", result_type)

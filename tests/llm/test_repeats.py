@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,13 +15,18 @@ from tests.support import plan_of, rows_of, stored
 LINE, OTHER = prose(1, 8), prose(2, 8)
 
 
+def units_of(text: str | None, rules: RepeatRules) -> list[tuple[str, ...]]:
+    units = re.split(r"\n" if rules.unit == "line" else r"\n[\x20\x09-\x0d]*\n", (text or "").lower())
+    return [tuple(words_of(unit)) for unit in units]
+
+
 def surviving_words(texts: list[str | None], rules: RepeatRules) -> list[list[str]]:
     units, windows, results, width = set(), set(), [], rules.passage_words
+    counts = Counter(unit for text in texts for unit in units_of(text, rules))
     for text in texts:
         lowered, doomed, at = words_of((text or "").lower()), set(), 0
-        for unit in re.split(r"\n" if rules.unit == "line" else r"\n[\x20\x09-\x0d]*\n", (text or "").lower()):
-            unit = tuple(words_of(unit))
-            if len(unit) >= rules.least_unit_words and unit in units:
+        for unit in units_of(text, rules):
+            if unit in units and counts[unit] >= 2 ** (rules.least_unit_words - len(unit)):
                 doomed.update(range(at, at + len(unit)))
             units.add(unit)
             at += len(unit)
@@ -71,6 +77,15 @@ def test_cuts_leave_tidy_gaps_and_catch_passages_inside_lines(spark):
     assert "ReusedExchange" in plan_of(result)
 
 
+def test_frequent_short_lines_go_and_chance_repeats_stay(spark, many_partitions):
+    bodies = [prose(seed, 8) + ("\nThank you." if seed < 3 else "") for seed in range(16)]
+    docs = documents(spark, enumerate(f"Home\n{body}\nAll rights reserved." for body in bodies))
+    first = f"Home\n{bodies[0]}\nAll rights reserved."
+    assert [row.text for row in sorted(find_repeats(docs).collect())] == [first, *bodies[1:]]
+    strict = drop_repeats(docs, RepeatRules(least_unit_words=1))
+    assert [row.text for row in sorted(strict.collect())] == [first, *(prose(seed, 8) for seed in range(1, 16))]
+
+
 def test_rank_decides_and_odd_rows_have_their_place(spark):
     rows = [(None, LINE), (2, f"{LINE}\ntwo"), (1, f"{LINE}\none"), (3, OTHER), (3, OTHER), (4, None), (5, "")]
     docs = with_clashing_columns(documents(spark, rows).withColumn("n_chars", F.lit(0)))
