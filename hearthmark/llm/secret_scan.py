@@ -2,7 +2,7 @@
 
 A vocabulary learned from real text spends one token on three or more characters of words, paths and names, but on
 fewer than two of a random string. Digests and generated identifiers look just as random without being secret, so they
-are set aside before that test.
+are set aside before that test. Names and paths are judged by their letters, as numbers and separators never compress.
 
 Every row is scanned whole and on its own, without a shuffle: a null or empty text has no spans, and null ids, repeated
 rows and empty tables pass through as they are.
@@ -67,14 +67,18 @@ HARMLESS = re.compile(
       (?i: [0-9a-f]{32} | [0-9a-f]{40} | [0-9a-f]{56} | [0-9a-f]{64} | [0-9a-f]{96} | [0-9a-f]{128} )  # digests
     | (?i: md5 | sha[0-9]+ ) - .+                                                  # integrity values of web pages
     | [0-7][0-9A-HJKMNP-TV-Z]{25}                                                  # ULIDs
-    | [-_/]*+ (?:                                                                  # names and paths, made of
-        (?: (?i: [0-9a-f]{8} (?: -[0-9a-f]{4} ){3} -[0-9a-f]{12} )                 # UUIDs,
-          | (?: [A-Z]?[a-z]++ | [A-Z]++ ) [0-9]*+ | [0-9]++                        # words and numbers
-        ) (?: [-_/+]++ | $ )
-      )*+
     """,
     re.VERBOSE,
 )
+
+# Names and paths are made of UUIDs, numbers, and runs of letters in one case.
+UUID = re.compile("(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})")
+NAME = re.compile(f"[-_/]*+(?:(?:{UUID.pattern}|(?:[A-Z]?[a-z]++|[A-Z]++)[0-9]*+|[0-9]++)(?:[-_/+]++|$))*+")
+
+# Shorter runs are abbreviations, which compress no better than a key. Runs of a word's length tell little one by one.
+LETTER_RUN = re.compile("[A-Za-z]{4,}")
+LONGEST_WORD = 12
+
 DIGEST_LABEL = re.compile(r"""(?i:md5|sha-?[0-9]+|blake[23][bs]?|checksum|digest|etag)["']? ?[:=] ?["']?\Z""")
 LONGEST_LABEL = 16
 
@@ -100,8 +104,16 @@ class EfficiencyTest:
         found = text[start:end]
         if HARMLESS.fullmatch(found) or DIGEST_LABEL.search(text, max(0, start - LONGEST_LABEL), start):
             return False
-        stretches = (found[at : at + COUNTED_AT_ONCE] for at in range(0, len(found), COUNTED_AT_ONCE))
-        return len(found) < self.least_ratio * sum(len(encoding.encode_ordinary(part)) for part in stretches)
+        if not NAME.fullmatch(found):
+            return self._compress_badly([found], encoding)
+        runs = LETTER_RUN.findall(UUID.sub("", found))
+        if any(len(run) > LONGEST_WORD and self._compress_badly([run], encoding) for run in runs):
+            return True
+        return sum(map(len, runs)) >= self.least_length and self._compress_badly(runs, encoding)
+
+    def _compress_badly(self, parts: list[str], encoding: tiktoken.Encoding) -> bool:
+        stretches = (part[at : at + COUNTED_AT_ONCE] for part in parts for at in range(0, len(part), COUNTED_AT_ONCE))
+        return sum(map(len, parts)) < self.least_ratio * sum(len(encoding.encode_ordinary(part)) for part in stretches)
 
 
 def _encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:

@@ -77,6 +77,15 @@ def test_random_keys_are_found_but_digests_and_identifiers_are_not(spark, effici
     assert [text for text in harmless if found[text]] == []
 
 
+def test_keys_in_one_case_are_not_taken_for_names(spark, efficiency):
+    # Made up for the test.
+    key, grouped = "qzjxkvwpfhbdgtrmncylwuxo", "qzjxkv-wpfhbd-gtrmnc-ylwuxo"
+    keys = [key, f"sk-{key.upper()}", f"{key}42", f"/services/notifications/incoming/{key}", grouped]
+    names = ["internationalization_and_localization", "/var/log/2021/03/01/part-00017", "TELECOMMUNICATIONS_ACT_1996"]
+    expected = {text: [("random", 0, len(text))] for text in keys} | dict.fromkeys(names, [])
+    assert spans_by_text(spark, efficiency, [*keys, *names]) == expected
+
+
 def test_redaction_masks_overlaps_once_and_keeps_all_else(spark, efficiency):
     leaky, masked = f"é password={'ab12' * 5}.x and {KEY}!", "é password=[REDACTED] and [REDACTED]!"
     rows = [(None, leaky), (1, leaky), (1, leaky), *enumerate(ODD_TEXTS[:-1])]
