@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmark.llm.tables import or_empty
+from hearthmark.operators.ordered import group_sum, sum_before, with_running
+from hearthmark.sources.tables import task_count
+
+REPLIES_PER_BLOCK = 32
 
 
 def _literal(text: str) -> str:
@@ -74,6 +78,41 @@ class ChatTemplate:
         return self.unescaped(F.substring("text", start + 1, end - start))
 
 
+def _blocks(turns: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
+    """Cut conversations after every few replies, and deal the blocks over the tasks.
+
+    A block has its own rendered ``turns``, and as ``context`` the text of the ``turns_before`` it, of ``all_turns``.
+    """
+    said = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    replies = (F.col("role") == trained_role).cast("int")
+    numbered = with_running(
+        said,
+        ["conv_id"],
+        [F.col("turn").asc_nulls_last(), "role", "text"],
+        position=sum_before(F.lit(1)),
+        all_turns=group_sum(F.lit(1)),
+        replies_before=sum_before(replies),
+        all_replies=group_sum(replies),
+    )
+    rendered = F.concat(template.header(F.col("role")), template.escaped(F.col("text")), F.lit(template.turn_end))
+    blocks = numbered.groupBy("conv_id", F.expr(f"replies_before DIV {REPLIES_PER_BLOCK}").alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct("position", "role", rendered.alias("text")))).alias("turns"),
+        F.min("position").alias("turns_before"),
+        F.max("all_turns").alias("all_turns"),
+        F.expr(f"max(all_replies) DIV {REPLIES_PER_BLOCK}").alias("last_block"),
+    )
+    is_own = F.col("receiver") == F.col("block")
+    sent = blocks.withColumn("receiver", F.explode(F.sequence("block", "last_block"))).select(
+        "conv_id",
+        "receiver",
+        F.when(is_own, F.struct("turns", "turns_before", "all_turns")).alias("own"),
+        F.when(~is_own, F.struct("block", F.concat_ws("", "turns.text").alias("text"))).alias("earlier"),
+    )
+    dealt = sent.repartition(task_count(turns.sparkSession), "conv_id", "receiver").groupBy("conv_id", "receiver")
+    context = F.concat_ws("", F.sort_array(F.collect_list("earlier"))["text"]).alias("context")
+    return dealt.agg(F.first("own", ignorenulls=True).alias("own"), context).select("conv_id", "context", "own.*")
+
+
 def expand_replies(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), trained_role: str = "assistant", keep_tails: bool = False
 ) -> DataFrame:
@@ -85,29 +124,17 @@ def expand_replies(
 
     Turns are ordered by ``turn``, null last, and ties by role and text; a repeated row is a further turn. A null role
     or text is empty, rows with a null ``conv_id`` form one conversation, other columns are ignored, and no rows give
-    no examples. Nothing is truncated. The turns are shuffled once and multiplied only afterwards; a conversation must
-    fit in one value, as its last example does.
+    no examples. Nothing is truncated. The examples of a long conversation are built by many tasks, a block of replies
+    at a time; each example must fit in one value, also the last.
     """
-    turn = F.struct(
-        F.col("turn").isNull().alias("unnumbered"),
-        F.col("turn"),
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-    )
-
-    def rendered(turn: Column) -> Column:
-        whole = F.concat(template.header(turn.role), template.escaped(turn.text), F.lit(template.turn_end))
-        return F.struct(turn.role.alias("role"), whole.alias("text"))
-
-    in_order = F.sort_array(F.collect_list(turn))
-    conversations = turns.groupBy("conv_id").agg(F.transform(in_order, rendered).alias("turns"))
-    is_reply, is_whole = F.col("role") == trained_role, F.col("index") == F.size("turns") - 1
-    targets = conversations.select("*", F.posexplode("turns.role").alias("index", "role"))
+    n_turns = F.col("turns_before") + F.col("index") + 1
+    is_reply, is_whole = F.col("role") == trained_role, n_turns == F.col("all_turns")
+    targets = _blocks(turns, template, trained_role).select("*", F.posexplode("turns.role").alias("index", "role"))
     markup = F.length(template.header(F.lit(trained_role))) + len(template.turn_end)
     examples = targets.where(is_reply | (is_whole & F.lit(keep_tails))).select(
         "conv_id",
-        (F.col("index") + 1).cast("long").alias("n_turns"),
-        F.concat_ws("", F.slice("turns", 1, F.col("index") + 1)["text"]).alias("text"),
+        n_turns.cast("long").alias("n_turns"),
+        F.concat_ws("", "context", F.slice("turns", 1, F.col("index") + 1)["text"]).alias("text"),
         F.when(is_reply, F.length(F.get("turns", "index")["text"]) - markup).otherwise(0).alias("reply_chars"),
         is_whole.alias("is_whole"),
     )

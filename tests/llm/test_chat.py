@@ -1,6 +1,7 @@
 """Chat formatting. All conversations here are made up for the tests."""
 
 import itertools
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,18 @@ def test_nulls_ties_and_repeated_rows(spark):
     ]
 
 
+@pytest.mark.parametrize("conv_id, length", [(None, 2048), (7, 2049)])
+def test_a_long_conversation_is_spread_over_tasks(spark, many_partitions, conv_id, length):
+    said = [(at, "assistant" if at % 2 else "user", str(at)) for at in range(length)]
+    texts = list(itertools.accumulate(f"<a{role}<b{text}<c" for _, role, text in said))
+    examples = expand_replies(turns(spark, [(conv_id, *turn) for turn in said]), SHORT, keep_tails=True)
+    rows = examples.withColumn("task", F.spark_partition_id()).collect()
+    found = sorted((row.n_turns, row.text, row.text[row.loss_start : row.loss_end], row.is_whole) for row in rows)
+    replies = [(at + 1, texts[at], str(at), at == length - 1) for at in range(1, length, 2)]
+    assert found == replies + [(length, texts[-1], "", True)] * (length % 2)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
+
+
 def test_one_shuffle_no_python_and_no_rows(spark):
     rows = spark.range(9).selectExpr("id % 2 AS conv_id", "id AS turn", "'assistant' AS role", "'hi' AS text")
     plan = plan_of(expand_replies(rows))
