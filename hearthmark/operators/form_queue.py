@@ -9,6 +9,9 @@ tie everything together, and are guessed and checked instead:
   refused by a join if the sweep shows it taken at their turn. The first for which it is free enter the next pass.
 
 A pass that confirms its guesses is exact, by induction over the queue, and each other pass corrects the earliest error.
+
+One account may send a third of all forms too. Its changes to values that no other account holds or wants cannot be
+refused for those values, so of each unbroken run of them only the first is swept, and the rest follow it by a join.
 """
 
 import logging
@@ -23,7 +26,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthmark.operators.accounts import FORM_ORDER, INVALID, REGISTER, UNIQUE_COLUMNS, UPDATE, is_valid_form
 from hearthmark.operators.components import connected_components
-from hearthmark.operators.ordered import sum_before, top_rows, with_running
+from hearthmark.operators.joins import lookup
+from hearthmark.operators.ordered import min_before, sum_before, top_rows, with_running
 from hearthmark.sources.workspace import materialize, stage
 
 logger = logging.getLogger(__name__)
@@ -91,6 +95,36 @@ def _sweep(events: DataFrame) -> DataFrame:
     return materialize(swept.union(alone))
 
 
+def _with_runs(events: DataFrame) -> DataFrame:
+    """Add the account's ``next_turn``, and to an uncontested change its ``run``: the turn that ends that, or -1."""
+    marked, is_free = events, F.col("kind") == UPDATE
+    for column in UNIQUE_COLUMNS:
+        claimed = events.groupBy(column).agg((F.min("account") < F.max("account")).alias(f"{column}_shared"))
+        marked = lookup(marked, claimed.where(f"{column}_shared"), [column])
+        is_free &= F.col(f"{column}_shared").isNull()
+    turn, free = F.col("turn"), F.col("free")
+    ahead = {"next_turn": min_before(turn), "run": min_before(F.when(~free, turn))}
+    marked = with_running(marked.select(*EVENT, is_free.alias("free")), ["account"], [turn.desc()], **ahead)
+    return stage(marked.withColumn("run", F.when(free, F.coalesce("run", F.lit(-1)))).drop("free"))
+
+
+def _settle(events: DataFrame) -> DataFrame:
+    """What :func:`_sweep` would make of ``events``, with the first of a run of uncontested changes standing for all."""
+    if events.where(F.col("kind") == UPDATE).isEmpty():
+        return _sweep(events)
+    marked = _with_runs(events)
+    free = marked.dropna(subset="run")
+    firsts = free.groupBy("account", "run").agg(F.min(F.struct(*EVENT)).alias("first")).select("first.*", "run")
+    entering = stage(marked.where("run IS NULL").select(*EVENT, "run").union(firsts))
+    swept = _sweep(entering.drop("run")).join(entering.select("turn", "run"), "turn")
+
+    runs = swept.dropna(subset="run").select("account", "run", "outcome", "until")
+    goes_on = (F.col("outcome") == UPDATED) & (F.col("next_turn") != F.col("run"))
+    until = F.when(goes_on, F.col("next_turn")).otherwise(F.col("until"))
+    followed = lookup(free, runs, ["account", "run"]).withColumn("until", until)
+    return materialize(swept.where("run IS NULL").select(*SWEPT.names).union(followed.select(*SWEPT.names)))
+
+
 def _stored_events(queue: DataFrame, users: DataFrame) -> DataFrame:
     """The stored accounts that sent a form, and for each wanted value one holder among all the others."""
     senders = queue.where(F.col("kind") == UPDATE).select("user_id").distinct()
@@ -147,7 +181,7 @@ def judge_in_order(forms: DataFrame, users: DataFrame) -> DataFrame:
     guessed = stage(_admitting(guessed, queue.where(is_valid_form())))
     for number in count(1):
         open_forms = guessed.where(is_valid_form()).dropna(subset="account")
-        swept = _sweep(open_forms.where("NOT waits").select(*EVENT).union(stored.select(*EVENT)))
+        swept = _settle(open_forms.where("NOT waits").select(*EVENT).union(stored.select(*EVENT)))
         waiting = _with_refusals(open_forms.where("waits"), swept)
 
         created = swept.where(F.col("outcome") == CREATED).select("turn")

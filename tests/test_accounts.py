@@ -133,6 +133,18 @@ def test_names_change_hands_among_old_and_new_accounts_over_two_runs(spark, tabl
     assert hashes == {n: f"made-up-{n}" if n <= 20 else None for n in range(1, len(hashes) + 1)}
 
 
+def test_only_the_contested_changes_of_a_busy_account_are_swept(spark, tables, many_partitions, monkeypatch):
+    sizes, sweep = [], form_queue._sweep
+    monkeypatch.setattr(form_queue, "_sweep", lambda events: sizes.append(events.count()) or sweep(events))
+    wishes = {n: (1, f"name{n}") for n in range(3000)}
+    wishes |= {0: (2, "ann"), 2: (2, "ann"), 900: (1, "ann"), 1500: (1, "bob"), 1501: (2, "bob"), 1503: (2, "bob")}
+    forms = [form(n, name, f"{n}@mail.test", "update", user_id=sender) for n, (sender, name) in wishes.items()]
+    tables.add("account_forms", forms).add("app_users", [user(1, "ann", "a@mail.test"), user(2, "bob", "b@mail.test")])
+    assert_same_rows(accounts.apply_account_forms(spark, tables.path), both_kinds_one_by_one(tables.path))
+    # Two stored accounts, six contested forms, and the first change of each of three runs.
+    assert max(sizes) == 2 + 6 + 3
+
+
 def test_a_late_form_moves_no_id_and_a_new_account_can_be_updated(spark, tables, out_dir):
     tables.add("app_users", [user(1, "old", "old@mail.test")]).add("account_forms", [form(5, "ann", "ann@mail.test")])
     accounts.register_accounts(spark, tables.path, out_dir)
