@@ -25,9 +25,6 @@ from hearthmark.sources.versions import Version
 # Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
 GRADIENT_DECAY, SQUARE_DECAY, ADAM_EPSILON = 0.9, 0.999, 1e-8
 
-# Shards are averaged after every epoch. Small ones run several epochs in between, to take at least this many steps.
-STEPS_PER_AVERAGE = 100
-
 
 def _layers(weights: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
     """Views of a flat vector as one matrix per layer, whose last row is the bias."""
@@ -126,6 +123,7 @@ class DenseNetwork(Regressor):
 
     Training ends after ``max_epochs``, or ``patience`` epochs after the watched error last fell by ``min_improvement``
     of the label's variance. The label is standardised for training, and the output layer scaled back afterwards.
+    More ``epochs_per_average`` than one save Spark jobs, but let the shards' networks drift apart in between.
     """
 
     hidden: tuple[int, ...] = (100,)
@@ -136,6 +134,7 @@ class DenseNetwork(Regressor):
     patience: int = 10
     min_improvement: float = 1e-4
     seed: int = SEED
+    epochs_per_average: int = 1
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> NetworkModel:
         with Shards.for_one_fit(train, features) as shards:
@@ -160,8 +159,7 @@ class DenseNetwork(Regressor):
         sizes, rows = (len(shards.features), *self.hidden, 1), np.maximum(shards.train_rows, 1)
         means, deviations = shards.label_mean, shards.label_deviation
         steps_per_epoch = math.ceil(rows.max() / shards.count / self.batch_size)
-        stride = min(math.ceil(STEPS_PER_AVERAGE / steps_per_epoch), self.patience)
-        weights = self._initial_weights(sizes)
+        weights, stride = self._initial_weights(sizes), self.epochs_per_average
         fits = [_Progress(np.outer([1, 0, 0], weights), weights[None], weights, []) for _ in range(shards.fits)]
 
         for done in [*range(0, self.max_epochs, stride), self.max_epochs]:

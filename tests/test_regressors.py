@@ -56,6 +56,14 @@ def test_one_row_or_none_is_no_error(spark, name):
     assert regressor.fit(rows.limit(0), ABC).predict(rows.limit(0)).count() == 0
 
 
+def test_shards_are_averaged_after_every_epoch_whatever_the_patience(spark):
+    train, validation = spark.createDataFrame(curved_rows(600)), spark.createDataFrame(curved_rows(100, seed=2))
+    hasty, patient = (DenseNetwork(max_epochs=4, patience=n).stop_early_on(train, validation, ABC) for n in (1, 10))
+    assert len(hasty.history) == 5
+    np.testing.assert_allclose(patient.history, hasty.history, rtol=1e-9)
+    np.testing.assert_allclose(patient.model.weights, hasty.model.weights, rtol=1e-9)
+
+
 def test_the_network_gradient_matches_finite_differences():
     draw = np.random.default_rng(0)
     x, y, kept = draw.normal(size=(30, 3)), draw.normal(size=30), draw.integers(0, 2, (30, 5)) * 2.0
