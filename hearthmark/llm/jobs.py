@@ -34,8 +34,12 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def scan_secrets(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Count each document's secrets of known shapes, digest their places, and list all spans as kind:start:end."""
-    found = find_secrets(_documents(spark, data_dir), EfficiencyTest(vocabulary_path(SECRET_RANKS, tokenizer_dir)))
+    """Count each document's secrets of known shapes, digest their places, and list all spans as kind:start:end.
+
+    A span is a whole match, so that of an assignment starts at its name.
+    """
+    test = EfficiencyTest(vocabulary_path(SECRET_RANKS, tokenizer_dir))
+    found = find_secrets(_documents(spark, data_dir), test, with_lead=True)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))

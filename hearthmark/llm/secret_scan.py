@@ -39,12 +39,12 @@ class Shape(NamedTuple):
     alphabet: str
     least: int
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        """The secrets, without their lead, of the leftmost matches that do not overlap."""
+    def spans(self, text: str, with_lead: bool = False) -> Iterator[tuple[int, int]]:
+        """The secrets of the leftmost matches that do not overlap, or ``with_lead`` those matches whole."""
         # After a lead even a short value uses up its characters, so it must be matched before it is dropped.
         least = 1 if self.lead else self.least - len(self.prefix)
         matches = re.finditer(f"{self.lead}({self.prefix}{self.alphabet}{{{least},}})", text, re.ASCII)
-        return (match.span(1) for match in matches if len(match[1]) >= self.least)
+        return (match.span(0 if with_lead else 1) for match in matches if len(match[1]) >= self.least)
 
     def hint(self) -> str:
         """A pattern that every text with such a secret matches."""
@@ -120,18 +120,24 @@ def _encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("secret-scan", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def _spans_of(text: str, test: EfficiencyTest, encoding: tiktoken.Encoding) -> list[Span]:
-    spans = [Span(kind, *span) for kind, shape in SHAPES.items() for span in shape.spans(text)]
+def _known_spans(text: str, with_lead: bool = False) -> list[Span]:
+    return [Span(kind, *span) for kind, shape in SHAPES.items() for span in shape.spans(text, with_lead)]
+
+
+def _spans_of(text: str, test: EfficiencyTest, encoding: tiktoken.Encoding, with_lead: bool) -> list[Span]:
+    spans = _known_spans(text)
     known = bytearray(len(text))
     for _, start, end in spans:
         known[start:end] = b"\x01" * (end - start)
+    if with_lead and any(SHAPES[span.kind].lead for span in spans):
+        spans = _known_spans(text, with_lead)
     for start, end in test.candidate.spans(text):
         if 0 in known[start:end] and test.is_random(text, start, end, encoding):
             spans.append(Span(RANDOM, start, end))
     return sorted(spans, key=lambda span: span.start)
 
 
-def _from_spans(docs: DataFrame, test: EfficiencyTest, result: Callable, kind: str) -> Column:
+def _from_spans(docs: DataFrame, test: EfficiencyTest, result: Callable, kind: str, with_lead: bool = False) -> Column:
     """A column of type ``kind``: the ``result`` of each text and its spans."""
     encoding = once_per_worker(docs.sparkSession, _encoding, read_ranks(test.ranks_path))
     hint = "|".join(shape.hint() for shape in (*SHAPES.values(), test.candidate))
@@ -139,18 +145,21 @@ def _from_spans(docs: DataFrame, test: EfficiencyTest, result: Callable, kind: s
     def scan(texts: pa.Array) -> list:
         # One pass of an automaton clears most texts, far faster than the backtracking searches that give offsets.
         suspects = zip(texts.to_pylist(), pc.match_substring_regex(texts, hint).to_pylist())
-        return [result(text, _spans_of(text, test, encoding()) if suspect else []) for text, suspect in suspects]
+        return [
+            result(text, _spans_of(text, test, encoding(), with_lead) if suspect else []) for text, suspect in suspects
+        ]
 
     return per_batch(scan, kind, docs["text"].cast("string"))
 
 
-def find_secrets(docs: DataFrame, test: EfficiencyTest) -> DataFrame:
+def find_secrets(docs: DataFrame, test: EfficiencyTest, with_lead: bool = False) -> DataFrame:
     """Add, or replace, ``secrets``: each text's spans ``(kind, start, end)``, by start and then in ``SHAPES`` order.
 
     Spans of different known shapes may overlap. The test adds a 'random' span only where they leave part of it open.
+    The span of an assignment is its value, or ``with_lead`` all from the name that announces it to the value's end.
     """
     kind = "array<struct<kind: string, start: long, end: long>>"
-    return docs.withColumn("secrets", _from_spans(docs, test, lambda _, spans: spans, kind))
+    return docs.withColumn("secrets", _from_spans(docs, test, lambda _, spans: spans, kind, with_lead))
 
 
 def redact_secrets(docs: DataFrame, test: EfficiencyTest, mask: str = "[REDACTED]") -> DataFrame:

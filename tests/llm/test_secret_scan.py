@@ -29,9 +29,12 @@ def efficiency():
     return EfficiencyTest(vocabulary_path(jobs.SECRET_RANKS))
 
 
-def plain_spans(text: str) -> list[tuple]:
+def plain_spans(text: str, whole: bool = False) -> list[tuple]:
     matches = [
-        (kind, *m.span(g)) for kind, rule, g, n in PLAIN_RULES for m in re.finditer(rule, text) if len(m[g]) >= n
+        (kind, *m.span(0 if whole else g))
+        for kind, rule, g, n in PLAIN_RULES
+        for m in re.finditer(rule, text)
+        if len(m[g]) >= n
     ]
     return sorted(matches, key=lambda span: span[1])
 
@@ -100,6 +103,18 @@ def test_the_job_agrees_with_the_plain_rules(spark, data_dir):
     result = jobs.scan_secrets(spark, data_dir)
     assert_agrees(result.select("doc_id", "n_assign", "n_access", "n_hex"), data_dir, jobs_sql.SECRET_COUNTS)
     docs = stored(data_dir, "documents")
-    listed = {doc["doc_id"]: ",".join("{}:{}:{}".format(*span) for span in plain_spans(doc["text"])) for doc in docs}
+    matches = {doc["doc_id"]: plain_spans(doc["text"], whole=True) for doc in docs}
+    listed = {doc_id: ",".join("{}:{}:{}".format(*span) for span in spans) for doc_id, spans in matches.items()}
     expected = [(doc_id, hashlib.sha256(spans.encode()).hexdigest(), spans) for doc_id, spans in listed.items()]
     assert any(listed.values()) and rows_of(result.select("doc_id", "base_sha256", "spans")) == rows_of(expected)
+
+
+def test_the_job_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    # Made up for the test.
+    text = f'🙂 API_key": "{"3fa9" * 4}" token=short AKIA{"Z" * 14}'
+    documents(spark, [(1, text), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:2:29,hex:13:29,access:43:61"
+    assert rows_of(jobs.scan_secrets(spark, str(tmp_path)).drop("n_random")) == [
+        (1, 1, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed),
+        (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
