@@ -1,5 +1,7 @@
 """The neighbour join against comparing all pairs."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -7,6 +9,7 @@ from hearthmark.operators import block_search, cells, neighbours
 from hearthmark.plans import regression, regression_sql, tuning, valuation, valuation_sql
 from hearthmark.schemas import MODEL_INPUTS
 from hearthmark.sources.tables import small_table
+from hearthmark.sources.workspace import shared_folder
 from tests.samples import listing, offer
 from tests.support import assert_agrees, assert_same_rows, published, rows_of
 
@@ -73,6 +76,18 @@ def test_cells_within_cells_change_nothing(spark, monkeypatch):
     assert_exact(spark, vectors[:300], vectors[300:], 5)
 
 
+def test_long_lists_of_neighbours_are_never_stored(spark):
+    def stored_files() -> set[Path]:
+        return {file for file in Path(shared_folder(spark).removeprefix("file:")).rglob("*") if file.is_file()}
+
+    vectors, before = np.random.default_rng(8).normal(size=(7000, 2)), stored_files()
+    found = neighbours.nearest_neighbours(as_table(spark, vectors[:2000]), as_table(spark, vectors[2000:]), 100)
+    nearest, _ = all_pairs(vectors[:2000], vectors[2000:], 100)
+    assert dict(found.select("id", "neighbour_ids").collect()) == dict(enumerate(nearest.tolist()))
+    stored = sum(file.stat().st_size for file in stored_files() - before)
+    assert stored < nearest.size * block_search.FOUND.itemsize / 4
+
+
 def test_no_points_or_no_queries_give_no_rows(spark):
     some, none = as_table(spark, np.ones((3, 2))), as_table(spark, np.ones((0, 2)))
     assert rows_of(neighbours.nearest_neighbours(some, none, 5)) == []
