@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hearthmark.functions.text import folder_name
 from hearthmark.operators.joins import lookup
 from hearthmark.sources.csv_files import read_csv, write_csv
+from hearthmark.sources.csv_folders import arrow_reaches, read_csv_folders, write_csv_folders
 from hearthmark.sources.tables import task_count
 from hearthmark.sources.versions import Version, VersionedFolder, read_versions
 from hearthmark.sources.workspace import materialize
@@ -52,16 +53,27 @@ class CityStore:
 
 
 class CsvCityStore(CityStore):
-    """Listings as gzip CSV with headers, in a folder per state and city. The ``keys`` are those two columns."""
+    """Listings as gzip CSV with headers, in a folder per state and city. The ``keys`` are those two columns.
+
+    A version lists its ``files``, so that nobody has to walk the folders. Where only Hadoop reaches the file system,
+    Spark's own writer and reader stand in, which take far longer for each city.
+    """
 
     def _write(self, version: Version, listings: DataFrame) -> None:
         state, city = self.keys
         # Ranges give most cities one file, and a large city as many files and tasks as its size calls for.
         ranged = listings.repartitionByRange(task_count(version.spark), state, city, F.xxhash64(*listings.columns))
         folders = {"by-state": folder_name(F.col(state)), "by-city": folder_name(F.col(city))}
-        write_csv(ranged, version.path_of("listings"), folders, compression="gzip")
+        if arrow_reaches(version.spark, path := version.path_of("listings")):
+            version.write(files=write_csv_folders(ranged, path, folders))
+        else:
+            write_csv(ranged, path, folders, compression="gzip")
         version.write(schema=listings.limit(0))
 
     def _read(self, version: Version) -> DataFrame:
-        listings = read_csv(version.spark, version.path_of("listings"), version.read("schema").schema)
+        path, schema = version.path_of("listings"), version.read("schema").schema
+        if version.has("files"):
+            listings = read_csv_folders(version.read("files", "file STRING"), path, schema)
+        else:
+            listings = read_csv(version.spark, path, schema)
         return listings.fillna("", self.keys)

@@ -24,23 +24,24 @@ DIALECT = {
 RECORDS_PER_FILE = 1_000_000
 
 
-def _is_nested(kind: DataType) -> bool:
+def is_nested(kind: DataType) -> bool:
+    """Whether values of this type are written as JSON."""
     return isinstance(kind, ArrayType | MapType | StructType)
 
 
 def write_csv(rows: DataFrame, path: str, folders: Mapping[str, Column] | None = None, **options) -> None:
     """Write ``rows`` with headers, lists and other nested values as JSON, in the partition ``folders`` given."""
     folders = dict(folders or {})
-    encoded = {field.name: F.to_json(field.name) for field in rows.schema if _is_nested(field.dataType)}
+    encoded = {field.name: F.to_json(field.name) for field in rows.schema if is_nested(field.dataType)}
     writer = rows.withColumns({**encoded, **folders}).write.partitionBy(*folders)
     writer.options(**DIALECT, quoteAll=True, maxRecordsPerFile=RECORDS_PER_FILE, **options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
     """Read what :func:`write_csv` wrote for rows of ``schema``. A record that does not fit it is an error."""
-    stored = StructType([StructField(f.name, StringType() if _is_nested(f.dataType) else f.dataType) for f in schema])
+    stored = StructType([StructField(f.name, StringType() if is_nested(f.dataType) else f.dataType) for f in schema])
     reader = spark.read.schema(stored).options(**DIALECT, multiLine=True, mode="FAILFAST", maxColumns=2 * len(schema))
     rows = reader.options(**options).csv(path)
     return rows.select(
-        *(F.from_json(f.name, f.dataType).alias(f.name) if _is_nested(f.dataType) else f.name for f in schema)
+        *(F.from_json(f.name, f.dataType).alias(f.name) if is_nested(f.dataType) else f.name for f in schema)
     )

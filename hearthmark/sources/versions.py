@@ -35,6 +35,11 @@ class Version:
         """Where ``table`` lies."""
         return f"{self.path}/{table}"
 
+    def has(self, table: str) -> bool:
+        """Whether ``table`` was written."""
+        files, location = locate(self.spark, self.path_of(table))
+        return files.exists(location)
+
     def write(self, **tables: DataFrame) -> None:
         """Write the tables as Parquet, side by side."""
         concurrently(self.spark, lambda name: tables[name].write.parquet(self.path_of(name)), tables)

@@ -9,7 +9,9 @@ from types import SimpleNamespace
 import pytest
 
 from hearthmark.plans import collection, collection_sql, landing, landing_sql
+from hearthmark.sources import city_store, csv_folders
 from hearthmark.sources.city_store import CityStore, CsvCityStore
+from hearthmark.sources.csv_files import read_csv
 from hearthmark.sources.tables import small_table
 from hearthmark.sources.versions import VersionedFolder
 from hearthmark.sources.worklist_file import read_worklist, write_worklist
@@ -65,6 +67,25 @@ def test_a_large_city_is_written_by_several_tasks(spark, out_dir):
     assert len(list(Path(out_dir).glob("*/listings/by-state=AA/by-city=Big/*.csv.gz"))) > 2
 
 
+def test_cities_are_read_back_without_listing_their_folders(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(csv_folders, "RECORDS_PER_FILE", 2)
+    rows = spark.range(100).selectExpr("'AA' AS state", "concat('c', id % 20) AS city", "id", "id / 7 AS share")
+    store = CsvCityStore(VersionedFolder(spark, out_dir), ("state", "city"))
+    store.replace(rows)
+    assert not [file for file in store.read().inputFiles() if file.endswith(".csv.gz")]
+    by_spark = read_csv(spark, store.folder.current().path_of("listings"), rows.schema)
+    assert rows_of(store.read()) == rows_of(by_spark) == rows_of(rows) and len(by_spark.inputFiles()) >= 60
+
+
+def test_versions_with_and_without_a_list_of_files_are_read_together(spark, out_dir, monkeypatch):
+    store, schema = CsvCityStore(VersionedFolder(spark, out_dir), ("state", "city")), "state STRING, city STRING"
+    store.replace(small_table(spark, [("AA", "Ash")], schema))
+    monkeypatch.setattr(city_store, "arrow_reaches", lambda *_: False)
+    store.replace(small_table(spark, [("AA", "Elm")], schema))
+    assert [version.has("files") for version in store.folder.versions()] == [True, False]
+    assert rows_of(store.read()) == [("AA", "Ash"), ("AA", "Elm")]
+
+
 def test_offers_survive_landing_and_a_rerun(spark, tables, out_dir):
     texts = awkward_texts("aÉł🏡﻿", 80)
     rows = [offer(n, city=text, prop_type=text[::-1], tags=[text, None, ""]) for n, text in enumerate(texts)]
