@@ -25,6 +25,9 @@ from hearthmark.sources.versions import Version
 # Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
 GRADIENT_DECAY, SQUARE_DECAY, ADAM_EPSILON = 0.9, 0.999, 1e-8
 
+# The activations of this many rows stay in the processor's cache, however large a shard is.
+CACHED_ROWS = 1024
+
 
 def _layers(weights: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
     """Views of a flat vector as one matrix per layer, whose last row is the bias."""
@@ -47,6 +50,10 @@ def _output(x: np.ndarray, layers: Sequence[np.ndarray], multiply=np.dot) -> np.
     return multiply(_activations(x, layers[:-1], multiply)[-1], layers[-1][:-1])[:, 0] + layers[-1][-1]
 
 
+def _output_in_steps(x: np.ndarray, layers: Sequence[np.ndarray]) -> np.ndarray:
+    return np.concatenate([_output(part, layers) for part in np.split(x, range(CACHED_ROWS, len(x), CACHED_ROWS))])
+
+
 def loss_gradient(x: np.ndarray, y: np.ndarray, layers: Sequence[np.ndarray], kept: np.ndarray | None) -> np.ndarray:
     """The gradient of half the mean squared error. For dropout, ``kept`` scales the last hidden layer's outputs."""
     inputs = _activations(x, layers[:-1])
@@ -203,10 +210,10 @@ class DenseNetwork(Regressor):
         for fit, state, unmeasured, mean, deviation in work:
             y, trains = (shard.y - mean) / deviation, shard.fold != fit
             state = state.astype(shard.x.dtype)
-            outputs = (_output(shard.x, _layers(weights, sizes)) for weights in unmeasured.astype(state.dtype))
+            outputs = (_output_in_steps(shard.x, _layers(own, sizes)) for own in unmeasured.astype(state.dtype))
             errors.append([np.bincount(~trains, np.square(output - y), 2) for output in outputs])
             random = np.random.default_rng([self.seed, epochs.start, shard.number + 1])
-            x, y = shard.x[trains], y[trains].astype(state.dtype)
+            x, y = shard.x.compress(trains, axis=0), y[trains].astype(state.dtype)
             trails.append(self._descend(state, sizes, x, y, len(epochs), steps, random) * len(y))
             states.append(state.astype(np.float64) * len(y))
         return [np.array(states), np.array(trails), np.array(errors)]
@@ -230,7 +237,7 @@ class DenseNetwork(Regressor):
                 batch, kept, step = order[start : start + self.batch_size], None, step + 1
                 if self.dropout:
                     kept = (random.random((len(batch), sizes[-2])) >= self.dropout) / x.dtype.type(1 - self.dropout)
-                gradient = loss_gradient(x[batch], y[batch], layers, kept)
+                gradient = loss_gradient(x.take(batch, axis=0), y.take(batch), layers, kept)
                 mean += (1 - GRADIENT_DECAY) * (gradient - mean)
                 mean_square += (1 - SQUARE_DECAY) * (np.square(gradient) - mean_square)
                 rate = self.learning_rate * math.sqrt(1 - SQUARE_DECAY**step) / (1 - GRADIENT_DECAY**step)

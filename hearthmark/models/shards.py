@@ -5,8 +5,11 @@ they are for, and Spark ML trains its own models the same way. Only results of t
 """
 
 import copy
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import chain
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -20,8 +23,10 @@ from hearthmark.schemas import FOLDS
 from hearthmark.sources.workspace import shared_folder
 
 MAX_SHARD_ROWS = 200_000
+MAX_TASK_ROWS = 1_000_000
 SUMS_PER_TASK = 32
 TOPICS_PER_TASK = 10
+MAX_TOPICS_PER_TASK = 2000
 UPDATES_PER_CHECKPOINT = 10
 
 # Single precision halves the cache, and is ample for standardised features.
@@ -55,31 +60,69 @@ def dealt_by_id(rows: DataFrame, parts: int) -> DataFrame:
     return rows.repartition(parts, "row_id").sortWithinPartitions("row_id")
 
 
-def _pack(rows: DataFrame, features: Sequence[str], parts: int) -> RDD:
-    width = len(features) + 3
+def _pack(rows: DataFrame, features: Sequence[str], count: int, tasks: int) -> RDD:
+    """The shards of :func:`dealt_by_id`, with shard ``n`` in partition ``n % tasks``."""
+    width = len(features) + 4
 
     def to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"block": [as_matrix(batch.columns).tobytes()]})
 
-    def to_shard(number: int, blocks: Iterator) -> Iterator[tuple]:
-        table = np.frombuffer(b"".join(row.block for row in blocks)).reshape(-1, width)
-        y, fold, ticket = table[:, :3].T
-        yield number, table[:, 3:].astype(FEATURE_TYPE), y.copy(), fold.astype(np.int8), ticket.astype(np.uint64)
+    def to_shards(task: int, blocks: Iterator) -> Iterator[tuple]:
+        tables, rest = (np.frombuffer(row.block).reshape(-1, width) for row in blocks), np.zeros((0, width))
+        for number in range(task, count, tasks):
+            parts = [rest]
+            while not (parts[-1][-1:, 0] > number).any() and (part := next(tables, None)) is not None:
+                parts.append(part)
+            table = np.concatenate(parts)
+            table, rest = np.split(table, [table[:, 0].searchsorted(number, side="right")])
+            y, fold, ticket = table[:, 1:4].T
+            yield number, table[:, 4:].astype(FEATURE_TYPE), y.copy(), fold.astype(np.int8), ticket.astype(np.uint64)
 
     # The ticket keeps the 53 bits that a double can carry.
-    columns = ["label", "fold", F.shiftrightunsigned(F.xxhash64("row_id"), 11).alias("ticket"), *features]
-    blocks = dealt_by_id(rows, parts).select(*columns).mapInArrow(to_bytes, "block BINARY").rdd
-    if blocks.getNumPartitions() != parts:
+    columns = ["_shard", "label", "fold", F.shiftrightunsigned(F.xxhash64("row_id"), 11).alias("ticket"), *features]
+    numbered = rows.withColumn("_shard", F.pmod(F.hash("row_id"), F.lit(count)))
+    dealt = numbered.repartitionById(tasks, F.col("_shard") % tasks).sortWithinPartitions("_shard", "row_id")
+    blocks = dealt.select(*columns).mapInArrow(to_bytes, "block BINARY").rdd
+    if blocks.getNumPartitions() != tasks:
         # Spark leaves out the shuffle of an empty table.
-        blocks = blocks.repartition(parts)
-    return blocks.mapPartitionsWithIndex(to_shard)
+        blocks = blocks.repartition(tasks)
+    return blocks.mapPartitionsWithIndex(to_shards)
+
+
+def _unpacked(blocks: Iterable[tuple]) -> Iterator[Shard]:
+    # A worker collects garbage after every task. Sparing it the imported modules saves more time than a pass takes.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    return (Shard(*block) for block in blocks)
+
+
+def _pooled(blocks: Iterable[tuple]) -> Iterator[tuple]:
+    def joined(run: list[Shard]) -> tuple:
+        return run[0].number, *map(np.concatenate, zip(*(shard[1:-1] for shard in run)))
+
+    run = []
+    for shard in _unpacked(blocks):
+        if run and sum(len(own.y) for own in (*run, shard)) > MAX_SHARD_ROWS:
+            yield joined(run)
+            run = []
+        run.append(shard)
+    yield joined(run)
+
+
+def _merged(merge: Callable[[Any, Any], Any], *told: Iterable[tuple[int, Any]]) -> list[tuple[int, Any]]:
+    by_topic = {}
+    for topic, part in chain(*told):
+        by_topic[topic] = merge(by_topic[topic], part) if topic in by_topic else part
+    return list(by_topic.items())
 
 
 class Shards:
     """The shards of some rows, on which ``fits`` models are trained in the same passes. Use it in a ``with`` block.
 
     The cache holds plain tuples. A lost block is computed again from the last checkpoint, with the same result.
+    Starting a task takes longer than a pass over a shard, so the ``count`` shards share as few ``tasks`` as keep every
+    core busy.
     """
 
     def __init__(self, folded: DataFrame, features: Sequence[str], fits: int = FOLDS):
@@ -92,7 +135,9 @@ class Shards:
         self.label_mean, mean_square = totals[:, 1:].T / np.maximum(self.train_rows, 1)
         self.label_deviation = np.sqrt(np.maximum(mean_square - self.label_mean**2, 0))
         self.count = shard_count(int(self.train_rows.max()))
-        self._blocks = _pack(folded, features, self.count).persist(StorageLevel.MEMORY_AND_DISK)
+        cores = folded.sparkSession.sparkContext.defaultParallelism
+        self.tasks = min(self.count, cores * max(1, math.ceil(self.train_rows.max() / MAX_TASK_ROWS / cores)))
+        self._blocks = _pack(folded, features, self.count, self.tasks).persist(StorageLevel.MEMORY_AND_DISK)
         self._owned, self._updates = [self._blocks], 0
 
     @classmethod
@@ -116,11 +161,19 @@ class Shards:
         branch._owned = []
         return branch
 
+    def _reduced(self, function: Callable[[Shard], Any], add: Callable[[Any, Any], Any]) -> Any:
+        parts = self._blocks.mapPartitions(lambda blocks: [reduce(add, map(function, _unpacked(blocks)))])
+        result = parts.treeReduce(add, max(1, math.ceil(math.log(self.tasks, SUMS_PER_TASK))))
+        self._release(keep=1)
+        return result
+
     def total(self, function: Callable[[Shard], Sums]) -> Sums:
         """Add up ``function`` of every shard. For sums that are too large to collect, see :meth:`exchange`."""
-        levels = max(1, math.ceil(math.log(self.count, SUMS_PER_TASK)))
-        sums = self._blocks.map(lambda block: function(Shard(*block)))
-        return sums.treeReduce(lambda left, right: [a + b for a, b in zip(left, right, strict=True)], levels)
+        return self._reduced(function, lambda left, right: [a + b for a, b in zip(left, right, strict=True)])
+
+    def gather(self, tell: Callable[[Shard], Iterable[tuple[int, Any]]], merge: Callable[[Any, Any], Any]) -> dict:
+        """Like :meth:`exchange`, for summaries that are small enough to collect, which saves the shuffle."""
+        return dict(self._reduced(lambda shard: list(tell(shard)), partial(_merged, merge)))
 
     def exchange(
         self,
@@ -133,9 +186,13 @@ class Shards:
 
         All of that is merged per topic on the executors, and only what they ``conclude`` from it is collected.
         """
-        busy_cores = min(self._blocks.context.defaultParallelism, topics // TOPICS_PER_TASK)
-        tasks, senders = max(2 * self.count, busy_cores), self.count
-        told = self._blocks.flatMap(lambda block: (((topic, block[0]), part) for topic, part in tell(Shard(*block))))
+
+        def tell_all(task: int, blocks: Iterable[tuple]) -> Iterator[tuple]:
+            return (((topic, task), part) for shard in _unpacked(blocks) for topic, part in tell(shard))
+
+        busy_cores = min(self._blocks.context.defaultParallelism, max(2 * self.count, topics // TOPICS_PER_TASK))
+        tasks, senders = max(busy_cores, self.tasks, topics // MAX_TOPICS_PER_TASK), self.tasks
+        told = self._blocks.mapPartitionsWithIndex(tell_all)
         while senders > SUMS_PER_TASK:
             senders = math.ceil(senders / SUMS_PER_TASK)
             grouped = told.map(lambda entry: ((entry[0][0], entry[0][1] // SUMS_PER_TASK), entry[1]))
@@ -145,8 +202,12 @@ class Shards:
         self._release(keep=1)
         return conclusions
 
+    def pool(self) -> None:
+        """Join each task's shards into full ones, for a model that does not depend on the sharding. Drops the state."""
+        self._blocks = self._blocks.mapPartitions(_pooled)
+
     def update(self, function: Callable[[Shard], Shard]) -> None:
-        """Replace every shard with ``function`` of it. This happens in the course of the next exchange."""
+        """Replace every shard with ``function`` of it. This happens in the course of the next pass."""
         self._blocks = self._blocks.map(lambda block: tuple(function(Shard(*block))))
         self._owned.append(self._blocks.persist(StorageLevel.MEMORY_AND_DISK))
         self._updates += 1

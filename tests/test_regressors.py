@@ -1,9 +1,13 @@
 """What every family must do: learn, ignore held-out labels, cope with tiny tables, and come back from disk alike."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from hearthmark.models import network, shards
 from hearthmark.models.boosting import BoostedTrees
 from hearthmark.models.linear import LinearRegressor
 from hearthmark.models.neighbours import NeighbourRegressor
@@ -64,6 +68,27 @@ def test_shards_are_averaged_after_every_epoch_whatever_the_patience(spark):
     np.testing.assert_allclose(patient.model.weights, hasty.model.weights, rtol=1e-9)
 
 
+def test_many_shards_share_a_task_for_each_core_and_keep_their_rows(spark, monkeypatch):
+    cores, rows = spark.sparkContext.defaultParallelism, spark.createDataFrame(curved_rows(60))
+    monkeypatch.setattr(shards, "shard_count", lambda _: 4 * cores)
+    with shards.Shards(rows, ABC) as folds:
+        seen = folds.total(lambda shard: [[(shard.number, y) for y in shard.y], [TaskContext.get().partitionId()]])
+    expected = shards.dealt_by_id(rows, 4 * cores).select(F.spark_partition_id(), "label").collect()
+    assert sorted(seen[0], key=lambda pair: pair[0]) == list(map(tuple, expected))
+    assert sorted(seen[1]) == sorted([*range(cores)] * 4)
+
+
+def test_measuring_a_network_takes_less_room_than_a_shards_activations():
+    draw = np.random.default_rng(0)
+    x, layers = draw.normal(size=(50_000, 3)), [draw.normal(size=shape) for shape in ((4, 100), (101, 1))]
+    tracemalloc.start()
+    output, peak = network._output_in_steps(x, layers), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    hidden = np.maximum(x @ layers[0][:-1] + layers[0][-1], 0)
+    np.testing.assert_allclose(output, hidden @ layers[1][:-1, 0] + layers[1][-1], atol=1e-10)
+    assert peak < hidden.nbytes / 10
+
+
 def test_the_network_gradient_matches_finite_differences():
     draw = np.random.default_rng(0)
     x, y, kept = draw.normal(size=(30, 3)), draw.normal(size=30), draw.integers(0, 2, (30, 5)) * 2.0
