@@ -87,6 +87,27 @@ def test_random_draws_do_not_depend_on_the_shards(spark, monkeypatch):
     np.testing.assert_allclose(from_histograms.value, from_rows.value, atol=1e-8)
 
 
+@pytest.mark.parametrize("count", [2, 40])
+def test_large_nodes_are_split_without_a_shuffle_into_the_same_trees(spark, monkeypatch, count):
+    rows = curved_rows(900)
+    train, x = spark.createDataFrame(rows), rows[ABC].to_numpy(np.float32)
+    booster = BoostedTrees(depth=4, row_share=0.7, column_share=0.7, temperature=0.8, min_gain=1, rounds=2)
+    expected, exchange, shuffles = booster.fit(train, ABC).forest.total(x), shards.Shards.exchange, []
+    monkeypatch.setattr(shards, "shard_count", lambda _: count)
+    monkeypatch.setattr(boosting, "LEAST_ROWS_PER_COLLECTED_NODE", 1)
+    monkeypatch.setattr(shards.Shards, "exchange", lambda *given: shuffles.append(1) or exchange(*given))
+    assert booster.fit(train, ABC).forest.total(x).tolist() == expected.tolist() and len(shuffles) == 1
+
+
+def test_folds_have_the_same_errors_when_only_the_upper_levels_are_collected(spark, monkeypatch):
+    booster = BoostedTrees(depth=4, rounds=3)
+    with shards.Shards(spark.createDataFrame(curved_rows(1000)), ABC) as folds:
+        (shuffled,) = boost([booster], folds)
+        monkeypatch.setattr(boosting, "LEAST_ROWS_PER_COLLECTED_NODE", 300)
+        (collected,) = boost([booster], folds)
+    np.testing.assert_allclose(collected.squared_errors, shuffled.squared_errors, rtol=1e-12)
+
+
 def test_a_segment_that_most_shards_never_see_is_found(spark):
     rows = curved_rows(60_000).assign(c=0.0, label=12.0)
     rows.loc[:2, ["c", "label"]] = 1.0, 15.0
