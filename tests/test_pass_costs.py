@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 
-from hearthmark.models import boosting
+from hearthmark.models import boosting, network
 from hearthmark.models.boosting import BoostedTrees
+from hearthmark.models.network import DenseNetwork
 from hearthmark.models.shards import Shards
 from tests.samples import curved_rows
 
@@ -40,3 +41,15 @@ def test_later_passes_do_not_carry_the_plan_of_the_rows(spark):
     with Shards(spark.createDataFrame(curved_rows(50)), ABC) as shards:
         assert shards.total(lambda shard: [np.array(len(shard.y))]) == [50]
         assert b"Shuffled" not in shards._blocks.toDebugString()
+
+
+def test_an_epoch_sends_its_weights_without_the_code(spark, sent_bytes):
+    DenseNetwork(hidden=(2,), max_epochs=2).fit(spark.createDataFrame(curved_rows(200)), ABC)
+    assert max(sent_bytes) < 4000
+
+
+@pytest.mark.parametrize("rows", [0, 1, 40, 64])
+def test_joined_rows_get_exactly_their_own_activations(rows):
+    draw = np.random.default_rng(0)
+    x, layer = draw.normal(size=(rows, 3)), draw.normal(size=(4, 5))
+    np.testing.assert_array_equal(network._activations(x, [layer])[1], np.maximum(x.dot(layer[:-1]) + layer[-1], 0))
