@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 
-from hearthmark.models import boosting, network
+from hearthmark.models import boosting, network, tree_growth
 from hearthmark.models.boosting import BoostedTrees
 from hearthmark.models.network import DenseNetwork
 from hearthmark.models.shards import Shards
@@ -53,3 +53,14 @@ def test_joined_rows_get_exactly_their_own_activations(rows):
     draw = np.random.default_rng(0)
     x, layer = draw.normal(size=(rows, 3)), draw.normal(size=(4, 5))
     np.testing.assert_array_equal(network._activations(x, [layer])[1], np.maximum(x.dot(layer[:-1]) + layer[-1], 0))
+
+
+def test_the_nodes_of_a_level_are_split_together_into_the_same_tree(spark, monkeypatch):
+    train, booster = spark.createDataFrame(curved_rows(600)), BoostedTrees(depth=5, min_gain=0.5, rounds=1)
+    x, searches, best_splits = curved_rows(600)[ABC].to_numpy(np.float32), [], tree_growth._best_splits
+    expected = booster.fit(train, ABC).forest
+    monkeypatch.setattr(boosting, "LEAST_ROWS_PER_COLLECTED_NODE", 1)
+    monkeypatch.setattr(tree_growth, "_best_splits", lambda *given: searches.append(1) or best_splits(*given))
+    found = booster.fit(train, ABC).forest
+    assert found.total(x).tolist() == expected.total(x).tolist() and sorted(found.value) == sorted(expected.value)
+    assert len(searches) == booster.depth
