@@ -11,8 +11,9 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations_with_replacement
+from operator import imul
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,9 @@ POLYNOMIAL_DEGREE = 3
 
 ROWS_PER_STEP = 8192
 
+# The features of this many rows stay in the processor's cache while they are made.
+CACHED_ROWS = 128
+
 # A row counts as lying at least this far from the edge of the free zone, which keeps its weight finite.
 LEAST_MARGIN = 1e-8
 
@@ -50,18 +54,37 @@ class FeatureMap(NamedTuple):
     frequencies: np.ndarray
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
+        features = np.empty((len(x), self.size(x.shape[1])))
+        self.fill(features, x)
+        return features
+
+    def size(self, width: int) -> int:
+        """The number of features of ``width`` inputs."""
+        if self.kernel == "poly":
+            return math.comb(width + POLYNOMIAL_DEGREE, POLYNOMIAL_DEGREE)
+        return 2 * self.frequencies.shape[1] if self.kernel == "rbf" else width
+
+    def fill(self, features: np.ndarray, x: np.ndarray) -> None:
+        """Write the features of ``x`` into ``features``."""
         x, width = x.astype(np.float64), x.shape[1]
+        parts = [slice(start, start + CACHED_ROWS) for start in range(0, len(x), CACHED_ROWS)]
         if self.kernel == "poly":
             x = x.clip(-self.input_limit, self.input_limit) / math.sqrt(width)
-            x = np.column_stack([x, np.full(len(x), math.sqrt(self.offset))])
+            inputs = np.vstack([x.T, np.full(len(x), math.sqrt(self.offset))])
             terms = list(combinations_with_replacement(range(width + 1), POLYNOMIAL_DEGREE))
             repeats = [math.prod(map(math.factorial, Counter(term).values())) for term in terms]
-            orders = math.factorial(POLYNOMIAL_DEGREE) / np.array(repeats)
-            return math.prod(x[:, factor] for factor in np.array(terms).T) * np.sqrt(orders)
-        if self.kernel == "rbf":
-            angles = np.einsum("rf,fk->rk", x, self.frequencies)
-            return np.hstack([np.cos(angles), np.sin(angles)]) / math.sqrt(angles.shape[1])
-        return x
+            factors, scales = np.array(terms).T, np.sqrt(math.factorial(POLYNOMIAL_DEGREE) / np.array(repeats))
+            for part in parts:
+                products = reduce(imul, (inputs[:, part].take(factor, axis=0) for factor in factors))
+                np.multiply(products.T, scales, out=features[part])
+        elif self.kernel == "rbf":
+            count = self.frequencies.shape[1]
+            for part in parts:
+                angles = np.einsum("rf,fk->rk", x[part], self.frequencies)
+                np.divide(np.cos(angles), math.sqrt(count), out=features[part, :count])
+                np.divide(np.sin(angles), math.sqrt(count), out=features[part, count:])
+        else:
+            features[:] = x
 
 
 @dataclass(frozen=True)
@@ -102,12 +125,19 @@ class Solution:
     held_out_error: float = math.nan
 
 
-def _next_coefficients(current: Sequence[Solution], index: int, sums: np.ndarray) -> tuple[np.ndarray, float, float]:
-    """Solve the summed normal equations of one of the ``current`` fits, and pass on its loss and held-out error."""
-    size = len(current[index].coefficients)
+def _scaled_rows(terms: np.ndarray, rows: np.ndarray, scales: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """These ``rows`` of ``terms``, each times its scale, written to the start of ``room``."""
+    for start in range(0, len(rows), CACHED_ROWS):
+        part = rows[start : start + CACHED_ROWS]
+        np.multiply(terms.take(part, axis=0), scales.take(part)[:, None], out=room[start : start + len(part)])
+    return room[: len(rows)]
+
+
+def _next_coefficients(size: int, cs: Sequence[float], index: int, sums: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Solve the summed normal equations of the fit with one of ``cs``, and pass on its loss and held-out error."""
     gram, upper = np.zeros((size, size)), np.triu_indices(size)
     gram[upper] = gram.T[upper] = sums[size + 2 :]
-    penalty = np.diag([*[1.0] * (size - 1), 1e-12]) / current[index].c
+    penalty = np.diag([*[1.0] * (size - 1), 1e-12]) / cs[index]
     return np.linalg.solve(penalty + gram, sums[2 : size + 2]), *sums[:2]
 
 
@@ -153,16 +183,18 @@ class SupportVectorRegressor(Regressor):
         Each starts from the ``known`` solution of its fit with the nearest ``c``, if there is one.
         """
         feature_map = self.feature_map(len(shards.features))
-        width = feature_map(np.zeros((1, len(shards.features)))).shape[1]
+        width = feature_map.size(len(shards.features))
 
         def start(c: float, fit: int) -> Solution:
             nearest = min((s for s in known if s.fit == fit), key=lambda s: abs(math.log(s.c / c)), default=None)
             return Solution(c, fit, nearest.coefficients if nearest else np.zeros(width + 1))
 
         solutions = unsettled = [start(c, fit) for c in cs for fit in range(shards.fits)]
+        shard_sums, conclude = map(shards.shipped, (partial(self._shard_sums, feature_map), _next_coefficients))
         for _ in range(self.max_passes):
-            tell, improving = partial(self._shard_sums, feature_map, unsettled), []
-            answers = shards.exchange(len(unsettled), tell, np.add, partial(_next_coefficients, unsettled))
+            tell, improving = partial(shard_sums, [(s.fit, s.coefficients) for s in unsettled]), []
+            solved = partial(conclude, width + 1, [s.c for s in unsettled])
+            answers = shards.exchange(len(unsettled), tell, np.add, solved)
             for index, solution in enumerate(unsettled):
                 coefficients, loss, held_out = answers[index]
                 cost = np.square(solution.coefficients[:-1]).sum() / 2 + solution.c * loss
@@ -176,20 +208,21 @@ class SupportVectorRegressor(Regressor):
             logger.warning("%d support-vector fits have not converged in %d passes.", len(unsettled), self.max_passes)
         return solutions
 
-    def _shard_sums(self, feature_map: FeatureMap, current: Sequence[Solution], shard: Shard) -> Iterator[tuple]:
-        """For each fit: its loss, its held-out squared error, and the upper half of its normal equations."""
-        size = len(current[0].coefficients)
+    def _shard_sums(self, feature_map: FeatureMap, current: Sequence[tuple], shard: Shard) -> Iterator[tuple]:
+        """For each fit and its coefficients: the loss, the held-out squared error, and half the normal equations."""
+        size = len(current[0][1])
         upper = np.triu(np.ones((size, size), bool))
         sums = np.zeros((len(current), 2 + size + upper.sum()))
+        all_terms, all_weighted = np.ones((2, min(len(shard.y), ROWS_PER_STEP), size))
         for start in range(0, len(shard.y), ROWS_PER_STEP):
             x, y, fold = (column[start : start + ROWS_PER_STEP] for column in (shard.x, shard.y, shard.fold))
-            terms = np.ascontiguousarray(np.column_stack([feature_map(x), np.ones(len(y))]))
-            for own, solution in zip(sums, current):
-                miss, trains = y - terms @ solution.coefficients, fold != solution.fit
+            terms = all_terms[: len(y)]
+            feature_map.fill(terms[:, :-1], x)
+            for own, (fit, coefficients) in zip(sums, current):
+                miss, trains = y - terms @ coefficients, fold != fit
                 above = trains / np.maximum(np.abs(miss - self.epsilon), LEAST_MARGIN)
                 below = trains / np.maximum(np.abs(miss + self.epsilon), LEAST_MARGIN)
-                weighted = terms[trains]
-                weighted *= np.sqrt((above + below) / 2)[trains, None]
+                weighted = _scaled_rows(terms, np.flatnonzero(trains), np.sqrt((above + below) / 2), all_weighted)
                 errors = np.maximum(np.abs(miss) - self.epsilon, 0) @ trains, np.square(miss) @ ~trains
                 target = (above * (y - self.epsilon) + below * (y + self.epsilon)) @ terms / 2
                 own += np.concatenate([errors, target, (weighted.T @ weighted)[upper]])

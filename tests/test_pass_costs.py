@@ -1,5 +1,7 @@
 """Models that pass over their rows thousands of times keep each pass cheap."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark import cloudpickle
@@ -8,6 +10,7 @@ from hearthmark.models import boosting, network, tree_growth
 from hearthmark.models.boosting import BoostedTrees
 from hearthmark.models.network import DenseNetwork
 from hearthmark.models.shards import Shards
+from hearthmark.models.support_vector import SupportVectorRegressor
 from tests.samples import curved_rows
 
 ABC = ["a", "b", "c"]
@@ -64,3 +67,18 @@ def test_the_nodes_of_a_level_are_split_together_into_the_same_tree(spark, monke
     found = booster.fit(train, ABC).forest
     assert found.total(x).tolist() == expected.total(x).tolist() and sorted(found.value) == sorted(expected.value)
     assert len(searches) == booster.depth
+
+
+@pytest.mark.parametrize("kernel", ["poly", "rbf"])
+def test_kernel_features_are_made_without_copies_and_alike_in_any_batch(kernel):
+    x, feature_map = np.random.default_rng(0).normal(size=(4000, 10)), SupportVectorRegressor(1, kernel).feature_map(10)
+    tracemalloc.start()
+    features, peak = feature_map(x), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.3 * features.nbytes
+    np.testing.assert_array_equal(features[-300:], feature_map(x[-300:]))
+
+
+def test_a_support_vector_pass_sends_its_coefficients_without_the_code(spark, sent_bytes):
+    SupportVectorRegressor(max_passes=2).fit(spark.createDataFrame(curved_rows(200)), ABC)
+    assert max(sent_bytes) < 4000
