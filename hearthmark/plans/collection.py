@@ -131,7 +131,7 @@ def run_from_file(
 
 def line_summary(run: CollectionRun, api: str) -> DataFrame:
     """Each line of a run with its ``outcome``, its stamp unless it was deleted, and its city's ``stored_listings``."""
-    counts = worklist.as_requested(run.store.read().groupBy(*PLACE).count())
+    counts = worklist.as_requested(run.store.listing_counts())
     lines, stamp = run.report.select("*", *worklist.request_names()), worklist.stamp_column(api)
     kept_stamp = F.when(F.col("outcome") != worklist.DELETED, F.col(stamp)).alias(stamp)
     stored = or_zero("count").alias("stored_listings")

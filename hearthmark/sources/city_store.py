@@ -1,5 +1,6 @@
 """Stores of listings in which a city is replaced whole while all other cities stay untouched."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,13 +35,21 @@ class CityStore:
 
     def read(self) -> DataFrame:
         """The current listings of all cities. A column that a run did not have is null for its cities."""
+        return self._current(())
+
+    def listing_counts(self) -> DataFrame:
+        """The ``count`` of current listings of every city that has any, taken from the stored files."""
+        return self._current(self.keys).groupBy(*self.keys).count()
+
+    def _current(self, columns: Sequence[str]) -> DataFrame:
         newest, versions = self.folder.current(), self.folder.versions()
         if len(versions) == 1:
-            return self._read(newest)
+            return self._read(newest, columns)
         cities = read_versions(versions, "cities")
         owners = materialize(cities.groupBy(*self.keys).agg(F.max("_version").alias("_version")))
         in_use = {newest.number, *owners.agg(F.collect_set("_version")).first()[0]}
-        layers = [self._read(v).withColumn("_version", F.lit(v.number)) for v in versions if v.number in in_use]
+        used = [version for version in versions if version.number in in_use]
+        layers = [self._read(version, columns).withColumn("_version", F.lit(version.number)) for version in used]
         stacked = reduce(lambda lower, upper: lower.unionByName(upper, allowMissingColumns=True), layers)
         current = lookup(stacked, owners, [*self.keys, "_version"], "left_semi")
         return current.select(*stacked.drop("_version").columns)
@@ -48,8 +57,8 @@ class CityStore:
     def _write(self, version: Version, listings: DataFrame) -> None:
         version.write(listings=listings)
 
-    def _read(self, version: Version) -> DataFrame:
-        return version.read("listings")
+    def _read(self, version: Version, columns: Sequence[str]) -> DataFrame:
+        return version.read("listings").select(*(columns or ["*"]))
 
 
 class CsvCityStore(CityStore):
@@ -70,10 +79,10 @@ class CsvCityStore(CityStore):
             write_csv(ranged, path, folders, compression="gzip")
         version.write(schema=listings.limit(0))
 
-    def _read(self, version: Version) -> DataFrame:
+    def _read(self, version: Version, columns: Sequence[str]) -> DataFrame:
         path, schema = version.path_of("listings"), version.read("schema").schema
         if version.has("files"):
-            listings = read_csv_folders(version.read("files", "file STRING"), path, schema)
+            listings = read_csv_folders(version.read("files", "file STRING"), path, schema, columns)
         else:
-            listings = read_csv(version.spark, path, schema)
+            listings = read_csv(version.spark, path, schema).select(*(columns or ["*"]))
         return listings.fillna("", self.keys)

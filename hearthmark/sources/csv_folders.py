@@ -11,7 +11,7 @@ import io
 import sys
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
@@ -98,17 +98,21 @@ def _as_batch(records: list[list[str]], names: list[str]) -> pa.RecordBatch:
     return pa.record_batch([pc.if_else(pc.equal(column, ""), None, column) for column in columns], names=names)
 
 
-def read_csv_folders(manifest: DataFrame, path: str, schema: StructType) -> DataFrame:
-    """Read what :func:`write_csv_folders` wrote for rows of ``schema``. A missing or damaged file is an error."""
-    uri, names = qualified_uri(manifest.sparkSession, path), schema.names
+def read_csv_folders(manifest: DataFrame, path: str, schema: StructType, columns: Sequence[str] = ()) -> DataFrame:
+    """Read what :func:`write_csv_folders` wrote for rows of ``schema``. A missing or damaged file is an error.
+
+    Spark cannot prune this scan, so name the ``columns`` if only some are needed. Every record is still read whole.
+    """
+    uri, names = qualified_uri(manifest.sparkSession, path), list(columns or schema.names)
+    width, places = len(schema), [schema.names.index(name) for name in columns]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(sys.maxsize)
         (files, root), records, held = fs.FileSystem.from_uri(uri), [], 0
         for file in (file for batch in batches for file in batch["file"].to_pylist()):
-            for record in _records(files, f"{root}/{file}", len(names)):
-                records.append(record)
-                held += sum(map(len, record), len(record))
+            for record in _records(files, f"{root}/{file}", width):
+                records.append([record[place] for place in places] if places else record)
+                held += len(",".join(records[-1])) + 1
                 if held >= CHARACTERS_PER_BATCH:
                     yield _as_batch(records, names)
                     records, held = [], 0
@@ -121,4 +125,4 @@ def read_csv_folders(manifest: DataFrame, path: str, schema: StructType) -> Data
 
     dealt = manifest.repartition(task_count(manifest.sparkSession), "file")
     texts = dealt.mapInArrow(read, StructType([StructField(name, StringType()) for name in names]))
-    return texts.select(*map(typed, schema))
+    return texts.select(*(typed(schema[name]) for name in names))
