@@ -68,15 +68,28 @@ class CsvCityStore(CityStore):
     Spark's own writer and reader stand in, which take far longer for each city.
     """
 
+    def _dealt(self, listings: DataFrame) -> DataFrame:
+        """Give most cities one task and file, and a large city as many as its size calls for.
+
+        The sizes come from the keys alone. Partitioning by range would compute every column twice, once for its sample.
+        """
+        tasks, place = task_count(listings.sparkSession), F.xxhash64(*self.keys)
+        counts = materialize(listings.groupBy(place.alias("place")).count())
+        part_rows = (counts.agg(F.sum("count")).first()[0] or 0) // tasks + 1
+        parts = counts.select("place", F.ceil(F.col("count") / part_rows)).where(F.col("count") > part_rows).collect()
+        parts_of = F.create_map(*(F.lit(number).cast("bigint") for large in parts for number in large))
+        part = F.pmod(F.xxhash64(*listings.columns), F.try_element_at(parts_of, place)) if parts else F.lit(0)
+        task = F.pmod(place, F.lit(tasks)) + F.coalesce(part, F.lit(0))
+        return listings.repartitionById(tasks, (task % tasks).cast("int"))
+
     def _write(self, version: Version, listings: DataFrame) -> None:
         state, city = self.keys
-        # Ranges give most cities one file, and a large city as many files and tasks as its size calls for.
-        ranged = listings.repartitionByRange(task_count(version.spark), state, city, F.xxhash64(*listings.columns))
+        dealt = self._dealt(listings)
         folders = {"by-state": folder_name(F.col(state)), "by-city": folder_name(F.col(city))}
         if arrow_reaches(version.spark, path := version.path_of("listings")):
-            version.write(files=write_csv_folders(ranged, path, folders))
+            version.write(files=write_csv_folders(dealt, path, folders))
         else:
-            write_csv(ranged, path, folders, compression="gzip")
+            write_csv(dealt, path, folders, compression="gzip")
         version.write(schema=listings.limit(0))
 
     def _read(self, version: Version, columns: Sequence[str]) -> DataFrame:

@@ -19,3 +19,17 @@ def test_counting_listings_takes_no_column_but_the_keys(spark, out_dir, kind):
     counts = store.listing_counts()
     assert_same_rows(counts, [("AA", "ELM", 2), ("AA", "OAK", 1), ("AA", "", 1)])
     assert "remarks" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_landing_computes_each_listing_once_and_spreads_only_a_large_city(spark, out_dir, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+    costly = F.udf(lambda number: computed.add(1) or str(number))
+    city = F.when(F.col("id") < 990, "ELM").otherwise("OAK").alias("city")
+    listings = spark.range(1000).select(F.lit("AA").alias("state_code"), city, costly("id").alias("remarks"))
+    store = CsvCityStore(VersionedFolder(spark, out_dir), PLACE)
+    store.replace(listings)
+    assert computed.value == 1000
+    assert_same_rows(store.read(), [("AA", "ELM" if number < 990 else "OAK", str(number)) for number in range(1000)])
+    folders = [file.parent for file in tmp_path.rglob("part-*.csv.gz")]
+    few, many = sorted(map(folders.count, set(folders)))
+    assert few == 1 and many >= 8
