@@ -3,7 +3,7 @@
 import numpy as np
 
 from hearthmark.models import boosting
-from hearthmark.models.boosting import BoostedTrees
+from hearthmark.models.boosting import BoostedTrees, boost
 from hearthmark.models.shards import Shards
 from tests.samples import curved_rows
 
@@ -24,3 +24,31 @@ def test_only_the_bins_that_features_use_are_collected(spark, monkeypatch):
     monkeypatch.setattr(Shards, "gather", counting_gather)
     assert booster.fit(train, ABC).forest.to_nodes() == expected.to_nodes()
     assert max(numbers) == 2 + 2 * rows[ABC].nunique().sum()
+
+
+def shuffled_topics(monkeypatch) -> list[int]:
+    """From now on, the number of topics of every exchange. The first of a run finds the bins."""
+    exchange, topics = Shards.exchange, []
+    monkeypatch.setattr(Shards, "exchange", lambda *given: topics.append(given[1]) or exchange(*given))
+    return topics
+
+
+def test_a_deep_trial_does_not_make_the_shallow_ones_shuffle_their_rows(spark, monkeypatch):
+    rows, boosters = curved_rows(900), [BoostedTrees(8, temperature=0.7, rounds=1), BoostedTrees(1, rounds=8)]
+    x, by_exchange, shuffled = rows[ABC].to_numpy(np.float32), boosting._step_by_exchange, []
+    with Shards.for_one_fit(spark.createDataFrame(rows), ABC) as shards:
+        expected = boost(boosters, shards, stop_early=False)
+        monkeypatch.setattr(boosting, "LEAST_ROWS_PER_COLLECTED_NODE", 300)
+        monkeypatch.setattr(boosting, "ROWS_SHUFFLED_PER_JOB", 500)
+        monkeypatch.setattr(boosting, "_step_by_exchange", lambda *step: shuffled.extend(step[2]) or by_exchange(*step))
+        found = boost(boosters, shards, stop_early=False)
+    assert {fit.trial for fit in shuffled} == {0}
+    for own, other in zip(found, expected, strict=True):
+        assert own.models[0].forest.total(x).tolist() == other.models[0].forest.total(x).tolist()
+
+
+def test_rows_are_not_shuffled_for_the_last_level_alone(spark, monkeypatch):
+    train, booster = spark.createDataFrame(curved_rows(900)), BoostedTrees(depth=3, rounds=2)
+    expected, topics = booster.fit(train, ABC).forest, shuffled_topics(monkeypatch)
+    monkeypatch.setattr(boosting, "LEAST_ROWS_PER_COLLECTED_NODE", 400)
+    assert booster.fit(train, ABC).forest.to_nodes() == expected.to_nodes() and topics == [len(ABC)]
