@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmark.functions.numbers import or_zero
@@ -19,6 +19,9 @@ from hearthmark.sources.versions import Version
 # The last digits of a mean depend on the order of the rows, and would decide between equally good splits.
 INTERCEPT_DECIMALS = 9
 
+# What a forest caches per row and tree if it keeps the rows' nodes: the resample, and the nodes of the last levels.
+CACHED_BYTES_PER_DRAW = 20
+
 
 @dataclass(frozen=True)
 class TreeModel(Model):
@@ -42,6 +45,14 @@ class TreeModel(Model):
         return cls(version.read("model", cls.SCHEMA).first().intercept, PipelineModel.load(version.path_of("trees")))
 
 
+def _free_cache_bytes(spark: SparkSession) -> int:
+    """The memory that the application has left for caching."""
+    stores, free = spark._jsc.sc().getExecutorMemoryStatus().valuesIterator(), 0
+    while stores.hasNext():
+        free += stores.next()._2()
+    return free
+
+
 def _fit_trees(estimator: Estimator, train: DataFrame, features: Sequence[str]) -> TreeModel:
     """Spark ML draws its random numbers by partition, so the rows are first dealt by their ids.
 
@@ -90,6 +101,9 @@ class RandomForest(Regressor):
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.bins,
             featureSubsetStrategy=str(self.feature_share),
+            # This saves a walk from every root at each level. Once the nodes spill, it takes disk and gains little.
+            cacheNodeIds=train.count() * self.trees * CACHED_BYTES_PER_DRAW <= _free_cache_bytes(train.sparkSession),
+            checkpointInterval=-1,
             seed=SEED,
         )
         return _fit_trees(forest, train, features)
