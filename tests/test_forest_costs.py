@@ -1,5 +1,7 @@
 """What keeps a random forest affordable, none of which changes its trees."""
 
+import threading
+
 from hearthmark.models import trees
 from hearthmark.models.trees import RandomForest
 from tests.samples import curved_rows
@@ -18,3 +20,13 @@ def test_rows_keep_their_nodes_if_memory_allows_and_the_trees_stay_the_same(spar
     cramped = forest.fit(train, ABC)
     assert [model.pipeline.stages[-1].getCacheNodeIds() for model in (roomy, cramped)] == [True, False]
     assert predictions(roomy, train) == predictions(cramped, train)
+
+
+def test_the_forests_of_large_folds_take_turns_and_stay_the_same(spark, monkeypatch):
+    folded, forest = spark.createDataFrame(curved_rows(300)), RandomForest(trees=3, depth=2)
+    side_by_side, fit_trees, threads = forest.fit_folds(folded, ABC), trees._fit_trees, set()
+    monkeypatch.setattr(trees, "MOST_ROWS_SIDE_BY_SIDE", 299)
+    monkeypatch.setattr(trees, "_fit_trees", lambda *given: threads.add(threading.get_ident()) or fit_trees(*given))
+    in_turn = forest.fit_folds(folded, ABC)
+    assert threads == {threading.get_ident()}
+    assert [predictions(model, folded) for model in in_turn] == [predictions(model, folded) for model in side_by_side]
