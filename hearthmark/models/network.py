@@ -8,7 +8,7 @@ every single epoch is measured on all rows, by the job that follows.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -59,19 +59,58 @@ def _output_in_steps(x: np.ndarray, layers: Sequence[np.ndarray]) -> np.ndarray:
     return np.concatenate([_output(part, layers) for part in np.split(x, range(CACHED_ROWS, len(x), CACHED_ROWS))])
 
 
-def loss_gradient(x: np.ndarray, y: np.ndarray, layers: Sequence[np.ndarray], kept: np.ndarray | None) -> np.ndarray:
-    """The gradient of half the mean squared error. For dropout, ``kept`` scales the last hidden layer's outputs."""
-    inputs = _activations(x, layers[:-1])
-    gates = [entering > 0 for entering in inputs]
+class _BatchLayer:
+    """Views of one layer's weights and of their gradient, and room for its outputs on a batch of ``rows``."""
+
+    def __init__(self, layer: np.ndarray, gradient: np.ndarray, rows: int, zeros: np.ndarray):
+        self.weights, self.bias = layer[:-1], layer[-1]
+        self.weight_gradient, self.bias_gradient = gradient[:-1], gradient[-1]
+        self._outputs = np.empty((rows, len(self.bias)), layer.dtype)
+        self._biases = np.empty((math.gcd(rows, JOINED_ROWS), len(self.bias)), layer.dtype)
+        self._joined = self._outputs.reshape(-1, *self._biases.shape)
+        self._zeros = zeros[: self._outputs.size].reshape(self._outputs.shape)
+
+    def rectified(self, x: np.ndarray) -> np.ndarray:
+        x.dot(self.weights, self._outputs)
+        self._biases[:] = self.bias
+        self._joined += self._biases
+        return np.maximum(self._outputs, self._zeros, out=self._outputs)
+
+
+class _Scratch:
+    """The arrays in which :func:`loss_gradient` works. Setting them up for each small batch would be much of a step."""
+
+    def __init__(self, layers: Sequence[np.ndarray], rows: int):
+        sizes, kind = (len(layers[0]) - 1, *(layer.shape[1] for layer in layers)), layers[0].dtype
+        self.gradient = np.empty(sum(layer.size for layer in layers), kind)
+        self.ones, zeros = np.ones(rows, kind), np.zeros(rows * max(sizes), kind)
+        self.layers = [_BatchLayer(*pair, rows, zeros) for pair in zip(layers, _layers(self.gradient, sizes))]
+
+
+def loss_gradient(
+    x: np.ndarray, y: np.ndarray, layers: Sequence[np.ndarray], kept: np.ndarray | None, scratch: _Scratch | None = None
+) -> np.ndarray:
+    """The gradient of half the mean squared error. For dropout, ``kept`` scales the last hidden layer's outputs.
+
+    A ``scratch`` for these ``layers`` serves all batches of one size; each call then overwrites the last one's result.
+    """
+    scratch = scratch or _Scratch(layers, len(y))
+    inputs, last = [x], scratch.layers[-1]
+    for layer in scratch.layers[:-1]:
+        inputs.append(layer.rectified(inputs[-1]))
     if kept is not None:
-        inputs[-1], gates[-1] = inputs[-1] * kept, gates[-1] * kept
-    slope, gradients = (inputs[-1].dot(layers[-1][:-1]) + layers[-1][-1] - y[:, None]) / len(y), []
-    for depth in reversed(range(len(layers))):
-        gradients = [inputs[depth].T.dot(slope).ravel(), np.ones(len(y), slope.dtype).dot(slope), *gradients]
-        if depth:
-            slope = slope.dot(layers[depth][:-1].T)
-            slope *= gates[depth]
-    return np.concatenate(gradients)
+        inputs[-1] = inputs[-1] * kept
+    slope = (inputs[-1].dot(last.weights) + last.bias - y[:, None]) / len(y)
+    for layer in reversed(scratch.layers):
+        entering = inputs.pop()
+        entering.T.dot(slope, layer.weight_gradient)
+        scratch.ones.dot(slope, layer.bias_gradient)
+        if inputs:
+            gates = entering > 0
+            # The activations have served, so their slope takes their place.
+            slope = slope.dot(layer.weights.T, entering)
+            slope *= gates * kept if layer is last and kept is not None else gates.view(np.uint8)
+    return scratch.gradient
 
 
 @dataclass(frozen=True)
@@ -237,16 +276,23 @@ class DenseNetwork(Regressor):
         """Take Adam steps over shuffled batches, changing ``state`` in place. Returns the weights after each epoch."""
         weights, mean, mean_square = state
         layers, trail = _layers(weights, sizes), np.empty((epochs, len(weights)))
+        scratch_for = cache(partial(_Scratch, layers))
+        # Numpy would convert plain numbers anew in every step.
+        mean_share, square_share, epsilon = (
+            np.array(number, state.dtype) for number in (1 - GRADIENT_DECAY, 1 - SQUARE_DECAY, ADAM_EPSILON)
+        )
         for epoch in range(epochs):
             order = random.permutation(len(y))
+            shuffled_x, shuffled_y = x.take(order, axis=0), y.take(order)
             for start in range(0, len(y), self.batch_size):
-                batch, kept, step = order[start : start + self.batch_size], None, step + 1
+                batch, kept, step = slice(start, start + self.batch_size), None, step + 1
+                labels = shuffled_y[batch]
                 if self.dropout:
-                    kept = (random.random((len(batch), sizes[-2])) >= self.dropout) / x.dtype.type(1 - self.dropout)
-                gradient = loss_gradient(x.take(batch, axis=0), y.take(batch), layers, kept)
-                mean += (1 - GRADIENT_DECAY) * (gradient - mean)
-                mean_square += (1 - SQUARE_DECAY) * (np.square(gradient) - mean_square)
+                    kept = (random.random((len(labels), sizes[-2])) >= self.dropout) / x.dtype.type(1 - self.dropout)
+                gradient = loss_gradient(shuffled_x[batch], labels, layers, kept, scratch_for(len(labels)))
+                mean += mean_share * (gradient - mean)
+                mean_square += square_share * (np.square(gradient) - mean_square)
                 rate = self.learning_rate * math.sqrt(1 - SQUARE_DECAY**step) / (1 - GRADIENT_DECAY**step)
-                weights -= rate * mean / (np.sqrt(mean_square) + ADAM_EPSILON)
+                weights -= rate * mean / (np.sqrt(mean_square) + epsilon)
             trail[epoch] = weights
         return trail

@@ -22,6 +22,9 @@ INTERCEPT_DECIMALS = 9
 # What a forest caches per row and tree if it keeps the rows' nodes: the resample, and the nodes of the last levels.
 CACHED_BYTES_PER_DRAW = 20
 
+# That may come to this many times the free cache. The excess goes to the executors' disks, so this bounds their use.
+MOST_CACHE_OVERFLOW = 8
+
 # With more rows than this one forest keeps a cluster busy, and growing several at once would only take more memory.
 MOST_ROWS_SIDE_BY_SIDE = 200_000
 
@@ -97,6 +100,7 @@ class RandomForest(Regressor):
     feature_share: float = 0.5
 
     def fit(self, train: DataFrame, features: Sequence[str]) -> TreeModel:
+        cached_bytes = train.count() * self.trees * CACHED_BYTES_PER_DRAW
         forest = RandomForestRegressor(
             numTrees=self.trees,
             bootstrap=True,
@@ -104,8 +108,8 @@ class RandomForest(Regressor):
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.bins,
             featureSubsetStrategy=str(self.feature_share),
-            # This saves a walk from every root at each level. Once the nodes spill, it takes disk and gains little.
-            cacheNodeIds=train.count() * self.trees * CACHED_BYTES_PER_DRAW <= _free_cache_bytes(train.sparkSession),
+            # This saves a walk from every root at each level, which costs more than reading the nodes back from disk.
+            cacheNodeIds=cached_bytes <= MOST_CACHE_OVERFLOW * _free_cache_bytes(train.sparkSession),
             checkpointInterval=-1,
             seed=SEED,
         )

@@ -22,6 +22,16 @@ def test_rows_keep_their_nodes_if_memory_allows_and_the_trees_stay_the_same(spar
     assert predictions(roomy, train) == predictions(cramped, train)
 
 
+def test_rows_keep_their_nodes_beyond_the_cache_while_the_overflow_is_bounded(spark, monkeypatch):
+    train, forest, models = spark.createDataFrame(curved_rows(600)), RandomForest(trees=8, depth=5), []
+    for overflow in (6, 10):
+        free = 600 * forest.trees * trees.CACHED_BYTES_PER_DRAW // overflow
+        monkeypatch.setattr(trees, "_free_cache_bytes", lambda _, free=free: free)
+        models.append(forest.fit(train, ABC))
+    assert [model.pipeline.stages[-1].getCacheNodeIds() for model in models] == [True, False]
+    assert predictions(models[0], train) == predictions(models[1], train)
+
+
 def test_the_forests_of_large_folds_take_turns_and_stay_the_same(spark, monkeypatch):
     folded, forest = spark.createDataFrame(curved_rows(300)), RandomForest(trees=3, depth=2)
     side_by_side, fit_trees, threads = forest.fit_folds(folded, ABC), trees._fit_trees, set()
